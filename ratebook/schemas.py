@@ -70,9 +70,10 @@ ERROR_LOG = Table(
 
 # Read as inputs and also kept in the warehouse.
 
+# The length of a code is checked on the way in. Loads leave the rows already there as they are.
 HISTORY = Table(
     "rate_history",
-    f"yr int, code {TEXT}, unit_value {RATE}, start_date timestamp_ntz, end_date timestamp_ntz, "
+    f"yr int, code string, unit_value {RATE}, start_date timestamp_ntz, end_date timestamp_ntz, "
     "insert_dttm timestamp_ntz",
     key=("code", "start_date", "end_date"),
     partition="yr",
@@ -101,7 +102,7 @@ QUARANTINED_RATES = Table(
     f"{STAGED_RATES.ddl}, file_name string, reason string, source_name string, "
     "logged_at timestamp_ntz",
 )
-REFUSED_HISTORY = Table("refused_history", f"{HISTORY.schema}, reason string")
+REFUSED_HISTORY = Table("refused_history", f"{HISTORY.ddl}, reason string")
 DATED_HISTORY = Table(
     "dated_history",
     f"{HISTORY.ddl}, release_name string",
