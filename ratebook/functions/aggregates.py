@@ -1,24 +1,34 @@
-"""Aggregates shared by the reports and models."""
+"""Aggregates shared by the reports and models. Each takes its input as SQL."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratebook.schemas import RATE
 
-# The grid for medians is logarithmic with steps of 0.1%, and linear below this magnitude.
+# The grid for quantiles is logarithmic with steps of 0.1%, and linear below this magnitude.
 _GRID_FLOOR = 0.001
 
 
-def total(values: Column | str, data_type: str = RATE) -> Column:
+def total(values: str, data_type: str = RATE) -> Column:
     """The sum of the non-null values, 0 if there are none."""
-    return F.coalesce(F.sum(values), F.lit(0)).cast(data_type)
+    return F.expr(f"CAST(zeroifnull(sum({values})) AS {data_type})")
 
 
-def grid_quantile(values: Column, share: float = 0.5) -> Column:
-    """A quantile, by default the median, of values first rounded to within 0.05%.
+def days_in_one_year(dates: str) -> Column:
+    """The exact number of distinct dates, all of one year, kept as one bit per day.
 
-    Rounding bounds the histogram that Spark keeps, however large the group. Unlike
+    Beside another distinct count, ``count_distinct`` would make Spark triple the rows.
+    """
+    day = f"dayofyear({dates})"
+    words = (f"bit_or(IF({day} DIV 64 = {word}, shiftleft(1L, {day}), 0L))" for word in range(6))
+    return F.expr(" + ".join(f"bigint(bit_count({word}))" for word in words))
+
+
+def grid_quantile(values: str, share: float = 0.5) -> Column:
+    """A quantile, by default the median, of values first moved by at most 0.05% onto a grid.
+
+    The grid bounds the histogram that Spark keeps, however large the group. Unlike
     ``percentile_approx``, the result does not depend on the order or partitioning of the rows.
     """
-    on_grid = F.rint(F.asinh(values.cast("double") / _GRID_FLOOR) * 1000).cast("int")
-    return F.sinh(F.percentile(on_grid, share) / 1000) * _GRID_FLOOR
+    on_grid = f"int(rint(asinh(double({values}) / {_GRID_FLOOR}) * 1000))"
+    return F.expr(f"sinh(percentile({on_grid}, {share}D) / 1000) * {_GRID_FLOOR}")

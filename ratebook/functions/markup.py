@@ -11,17 +11,17 @@ _VALUE = rf"""(?:[{_SPACE}]*+=[{_SPACE}]*+(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+)
 _ATTRIBUTE = rf"[{_SPACE}/]++|[^{_SPACE}/>][^{_SPACE}/>=]*+{_VALUE}"
 _ATTRIBUTES = rf"(?=[{_SPACE}/>])(?:{_ATTRIBUTE})*+"
 
-# Every kind of markup is matched whole, so text that only looks like a link inside one is
-# passed over. Possessive quantifiers keep the scan linear on long or broken pages.
-_MARKUP = "(?is)" + "|".join(
-    (
-        r"<!--(?:-?>|.*?(?:--!?>|\z))",
-        rf"<(script|style){_ATTRIBUTES}.*?(?:</\1(?=[{_SPACE}/>])|\z)",
-        rf"<a(?={_ATTRIBUTES}>)(?:(href(?=[{_SPACE}/>=]){_VALUE})|{_ATTRIBUTE})*+",
-        rf"</?[a-z][^{_SPACE}/>]*+(?:{_ATTRIBUTE})*+",
-        r"<[!?/][^>]*+",
-    )
+# What can follow "<": a comment, a script or style element, an anchor, another tag or a
+# declaration. Each is matched whole, so text that only looks like a link inside one is passed
+# over. Possessive quantifiers keep the scan linear on long or broken pages.
+_KINDS_OF_MARKUP = (
+    r"!--(?:-?>|.*?(?:--!?>|\z))",
+    rf"(script|style){_ATTRIBUTES}.*?(?:</\1(?=[{_SPACE}/>])|\z)",
+    rf"a(?={_ATTRIBUTES}>)(?:(href(?=[{_SPACE}/>=]){_VALUE})|{_ATTRIBUTE})*+",
+    rf"/?[a-z][^{_SPACE}/>]*+(?:{_ATTRIBUTE})*+",
+    r"[!?/][^>]*+",
 )
+_MARKUP = f"<(?is:{'|'.join(_KINDS_OF_MARKUP)})"
 _LAST_HREF_GROUP = 2
 _HREF_VALUE = rf"""(?is)^href(?:[{_SPACE}]*+=[{_SPACE}]*+(?:"(.*)"|'(.*)'|(.*)))?\z"""
 
@@ -38,7 +38,7 @@ _CONTROLS_AS_READ = "".join(
 )
 
 
-def link_targets(html: Column) -> Column:
+def link_targets(html: Column | str) -> Column:
     """The decoded ``href`` of every anchor outside comments, scripts and styles, in order."""
     attributes = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), _LAST_HREF_GROUP), "")
     values = F.transform(attributes, lambda text: F.regexp_replace(text, _HREF_VALUE, "$1$2$3"))

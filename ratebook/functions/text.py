@@ -45,7 +45,7 @@ def plain_code(code: Column) -> Column:
     return F.ltrim(ascii_upper(F.trim(code)), F.lit("0"))
 
 
-def too_long(text: Column) -> Column:
+def too_long(text: Column | str) -> Column:
     """Whether text would not fit a column of the staging or history table."""
     return F.length(text) > MAX_TEXT_LENGTH
 

@@ -55,10 +55,9 @@ def microseconds_between(start: Column, end: Column) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
-def first_midnight(moment: Column) -> Column:
-    """The first day that begins at or after a moment."""
-    day = moment.cast("date")
-    return F.date_add(day, (day.cast("timestamp_ntz") < moment).cast("int"))
+def first_midnight(moment: str) -> Column:
+    """The first day that begins at or after the moment in the named column."""
+    return F.expr(f"date_add(date({moment}), int(date({moment}) < {moment}))")
 
 
 def month_in_text(text: Column) -> Column:

@@ -8,147 +8,182 @@ loaded is never merged again: replaying an old release would close the versions
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.times import time_literal
+from ratebook.operators import discovery
 from ratebook.operators.billing import billed_codes
-from ratebook.operators.discovery import archives_among, held_archives, pending_releases
+from ratebook.operators.extract import Extract, extract_rates
 from ratebook.operators.history import key_statistics
 from ratebook.operators.merge import (
     BY_RELEASE_AND_DATE,
     BY_RELEASE_AND_FILE,
     Failure,
     Merge,
+    ahead_of,
     first_failure,
     merge_around_clashes,
     merge_until_clash,
     merge_until_failure,
-    precedes,
 )
-from ratebook.operators.rates import YEAR_AND_CODE
-from ratebook.operators.skew import join_lookup
-from ratebook.operators.staging import Extract, extract_rates, type_staging
+from ratebook.operators.skew import join_lookup, shuffle_partitions, spread
+from ratebook.operators.staging import type_staging
 from ratebook.publisher import FEE_SCHEDULE, Publisher
-from ratebook.schemas import HISTORY, HISTORY_STATISTICS, LEDGER, STAGING
+from ratebook.schemas import (
+    BILLED_CODES,
+    CODE_AND_YEAR,
+    HISTORY,
+    HISTORY_STATISTICS,
+    LEDGER,
+    STAGING,
+)
 from ratebook.sources.inputs import Inputs
 from ratebook.sources.run_log import RunLog
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Write
+from ratebook.sources.warehouse import Append, Replace, Write, no_rows
 
-# The stamp on new versions unless a job is given the time, which makes trial runs repeatable.
 TRIAL_LOAD_TIME = datetime(2024, 1, 1)
 
 _COUNTS = ("n_staged", "n_inserted", "n_closed", "n_backdated")
 
 
+def default_load_time(target: str | None) -> datetime:
+    """The clock for a real load. A trial, which has no target, is repeatable instead."""
+    return datetime.now() if target else TRIAL_LOAD_TIME
+
+
 @dataclass(frozen=True)
 class Loader:
-    """Loads into the warehouse of ``log``. Until that has a history, the inputs' one stands in."""
+    """One load into the warehouse of ``log``, starting from the inputs' history if it has none.
+
+    Versions made from archives are stamped with ``load_time``; staged rows bring their own stamp.
+    """
 
     log: RunLog
     inputs: Inputs
-    load_time: datetime = TRIAL_LOAD_TIME
+    load_time: datetime
     publisher: Publisher = FEE_SCHEDULE
 
     def load_in_order(self, downloads: DataFrame, files: DataFrame) -> list[Write]:
-        """Merge the releases of a download list from the landed files, up to the first failure."""
-        archives = archives_among(files, self.publisher)
-        landed = archives.groupBy("url").agg(F.max("file_name")).toDF("archive_url", "file_name")
-        pending = pending_releases(downloads, self._loaded)
-        queue = materialize(join_lookup(pending, landed, ["archive_url"]))
-        extract = self._extract(archives.join(queue, "file_name", "left_semi"))
-
-        # A release goes by its name on the site, which need not be that of its file.
-        names = queue.select("release_name", "file_name")
-        rates = extract.rates.drop("release_name").join(names, "file_name")
-        queue = queue.join(extract.verdicts.drop("release_name"), "file_name", "left")
-
-        blocked = first_failure(_unloadable(queue))
-        staged = materialize(rates.where(precedes(F.col("release_name"), blocked)))
+        """Merge pending downloads from the landed files, up to the first release that fails."""
+        archives = discovery.archives_among(files, self.publisher)
+        listed = discovery.in_load_order(discovery.with_landed_file(downloads, archives))
+        queue = discovery.pending_releases(listed, self._loaded)
+
+        # Each check looks only at the releases ahead of what the checks before it found.
+        failure = first_failure(discovery.missing_archives(queue))
+        extract = self.extract_queued(queue.where(ahead_of(failure)), archives)
+        failure = first_failure(extract.rejected.withColumn("stage", F.lit("extract"))) or failure
+        staged = extract.candidates.where(ahead_of(failure))
         merge, clash = merge_until_clash(self._history, staged, BY_RELEASE_AND_FILE)
-        failure = clash or blocked
+        failure = clash or failure
+
+        counts = extract.verdicts.select("release_name", "n_staged")
+        entries = self._stamped(queue.join(counts, "release_name", "left"))
         return [
-            Replace(STAGING, staged.where(precedes(F.col("release_name"), failure))),
-            *self._store_up_to(failure, merge, queue),
+            Replace(STAGING, staged.where(ahead_of(failure))),
+            *self._store_up_to(failure, merge, entries),
         ]
 
     def merge_in_order(self, staged: DataFrame) -> list[Write]:
         """Merge staged text release by release, up to the first faulty or clashing one."""
-        typed = materialize(type_staging(pending_releases(staged, self._loaded)))
+        typed = self._type_pending(staged)
         merge, failure = merge_until_failure(self._history, typed)
-        return self._store_up_to(failure, merge, _releases(typed))
+        return self._store_up_to(failure, merge, _staged_releases(typed))
 
     def merge_reopening(self, staged: DataFrame) -> list[Write]:
         """Merge staged text so that values can return, setting faulty and clashing rows aside."""
-        typed = materialize(type_staging(pending_releases(staged, self._loaded)))
-        is_faulty = F.col("fault").isNotNull()
+        typed = self._type_pending(staged)
         merge, clashing = merge_around_clashes(
-            self._history, typed.where(~is_faulty), BY_RELEASE_AND_DATE, reopen=True
+            self._history, typed.where("fault IS NULL"), BY_RELEASE_AND_DATE, reopen=True
         )
-        refused = typed.where(is_faulty).unionByName(clashing)
+        refused = typed.where("fault IS NOT NULL").unionByName(clashing.drop("step"))
         return [
             self._store(merge),
-            Append(LEDGER, _ledger(_releases(typed), merge)),
-            self.log.quarantine(refused.withColumn("reason", F.coalesce("fault", F.lit("clash")))),
+            Append(LEDGER, _ledger(_staged_releases(typed), merge)),
+            self.log.quarantine(refused.withColumn("reason", F.expr("coalesce(fault, 'clash')"))),
         ]
 
     def load_around_faults(
         self, files: DataFrame, order: Sequence[str] = BY_RELEASE_AND_FILE
     ) -> list[Write]:
         """Merge the archives that are not held, setting rejects and clashing rows aside."""
-        archives = pending_releases(archives_among(files, self.publisher), self._held)
-        extract = self._extract(archives.join(self._loaded, "file_name", "left_anti"))
+        archives = discovery.pending_releases(self._archives(files), self._held)
+        extract = self.extract(archives.join(self._loaded, "file_name", "left_anti"))
         merge, clashing = merge_around_clashes(self._history, extract.rates, order)
         return [
             self._store(merge),
-            Append(LEDGER, _ledger(extract.accepted, merge)),
+            Append(LEDGER, _ledger(self._stamped(extract.accepted), merge)),
             *self._set_aside(extract, clashing),
         ]
 
     def rebuild(self, files: DataFrame) -> list[Write]:
         """Replace the history and the ledger by the outcome of loading archives from nothing."""
-        extract = self._extract(archives_among(files, self.publisher))
+        extract = self.extract(self._archives(files))
         merge, clashing = merge_around_clashes(self._no_history, extract.rates, BY_RELEASE_AND_FILE)
         return [
             Replace(HISTORY, merge.versions),
-            Replace(LEDGER, _ledger(extract.accepted, merge)),
+            Replace(LEDGER, _ledger(self._stamped(extract.accepted), merge)),
             *self._set_aside(extract, clashing),
         ]
 
     def fill_gaps(self, files: DataFrame) -> tuple[DataFrame, list[Write]]:
         """Build, from held archives, the versions of years and codes that the history lacks."""
-        held = self._held.select("release_name").distinct()
-        archives = archives_among(files, self.publisher)
-        extract = self._extract(join_lookup(archives, held, ["release_name"], "left_semi"))
-        covered = self._history.select(*YEAR_AND_CODE).distinct()
-        missing = materialize(join_lookup(extract.rates, covered, YEAR_AND_CODE, "left_anti"))
+        done = self._held.select("release_name").union(self._loaded.select("release_name"))
+        extract = self.extract(discovery.done_releases(self._archives(files), done))
+        covered = self._history.select(*CODE_AND_YEAR).distinct()
+        missing = materialize(join_lookup(extract.rates, covered, CODE_AND_YEAR, "left_anti"))
         merge, clashing = merge_around_clashes(self._no_history, missing, BY_RELEASE_AND_FILE)
         added = merge.history
         rows = added if self.log.warehouse.has(HISTORY) else self._history.unionByName(added)
         return added, [Append(HISTORY, rows), *self._set_aside(extract, clashing)]
 
-    @property
+    def extract(self, archives: DataFrame) -> Extract:
+        """Read archives. The charges are scanned unless a stream keeps the billed codes."""
+        warehouse = self.log.warehouse
+        if warehouse.has(BILLED_CODES):
+            billed = warehouse.read(BILLED_CODES)
+        else:
+            billed = billed_codes(self.inputs.charges, self.inputs.units)
+        contents = archives.drop("url", "landed_at")
+        return extract_rates(contents, billed, self.load_time, self.publisher)
+
+    def extract_queued(self, queue: DataFrame, archives: DataFrame) -> Extract:
+        """Read each queued release's archive. It goes by its name on the site, not its file's."""
+        wanted = queue.select("release_name", "file_name")
+        contents = wanted.join(archives.select("file_name", "file_bytes"), "file_name")
+        # Any number of releases may link to one file, and its task must not get them all.
+        n_tasks = shuffle_partitions(queue.sparkSession)
+        return self.extract(contents.repartition(n_tasks, "release_name"))
+
+    @cached_property
     def _history(self) -> DataFrame:
         warehouse = self.log.warehouse
         return warehouse.read(HISTORY) if warehouse.has(HISTORY) else self.inputs.history
 
-    @property
+    @cached_property
     def _no_history(self) -> DataFrame:
-        return self.log.warehouse.read(HISTORY, partitions=[])
+        return no_rows(self.inputs.spark, HISTORY)
 
-    @property
+    @cached_property
     def _loaded(self) -> DataFrame:
-        return self.log.warehouse.read(LEDGER).where(F.col("status") == "loaded")
+        return self.log.warehouse.read(LEDGER).where("status = 'loaded'")
 
-    @property
+    @cached_property
     def _held(self) -> DataFrame:
-        return held_archives(self.inputs.held_files, self.publisher)
+        return discovery.held_archives(self.inputs.held_files, self.publisher)
 
-    def _extract(self, archives: DataFrame) -> Extract:
-        billed = billed_codes(self.inputs.charges, self.inputs.units)
-        contents = archives.drop("url", "landed_at")
-        return extract_rates(contents, billed, self.load_time, self.publisher)
+    def _archives(self, files: DataFrame) -> DataFrame:
+        return spread(discovery.archives_among(files, self.publisher), "file_name")
+
+    def _type_pending(self, staged: DataFrame) -> DataFrame:
+        return materialize(type_staging(discovery.pending_releases(staged, self._loaded)))
+
+    def _stamped(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("loaded_at", time_literal(self.load_time))
 
     def _store(self, merge: Merge) -> Write:
         """Rewrite the years that a merge touched, or all if the warehouse has no history yet."""
@@ -156,11 +191,15 @@ class Loader:
             return Replace(HISTORY, merge.versions, merge.years)
         return Replace(HISTORY, merge.history)
 
-    def _store_up_to(self, failure: Failure | None, merge: Merge, queue: DataFrame) -> list[Write]:
+    def _store_up_to(
+        self, failure: Failure | None, merge: Merge, entries: DataFrame
+    ) -> list[Write]:
+        stop = F.lit(failure.release_name if failure else None).cast("string")
+        ledger = _ledger(entries.withColumn("stops_at", stop), merge)
         writes = [
             self._store(merge),
             Replace(HISTORY_STATISTICS, key_statistics(merge.history)),
-            Replace(LEDGER, self._loaded.unionByName(_ledger(queue, merge, failure))),
+            Replace(LEDGER, self._loaded.unionByName(ledger)),
         ]
         return [*writes, self.log.failure(**asdict(failure))] if failure else writes
 
@@ -171,33 +210,34 @@ class Loader:
         ]
 
 
-def _unloadable(queue: DataFrame) -> DataFrame:
-    """The queued releases that have no archive or a rejected one, as failures."""
-    is_missing = F.col("file_name").isNull()
-    why_missing = F.when(F.col("status") == "ok", "not_landed").otherwise(F.col("status"))
-    address = F.coalesce("archive_url", "detail_url")
-    return queue.where(is_missing | F.col("reason").isNotNull()).select(
-        "release_name",
-        F.when(is_missing, "fetch").otherwise("extract").alias("stage"),
-        F.coalesce("reason", why_missing).alias("reason"),
-        F.coalesce("detail", F.concat(F.lit("no archive came from "), address)).alias("detail"),
+def _staged_releases(typed: DataFrame) -> DataFrame:
+    return typed.groupBy("release_name").agg(
+        F.expr("count(*) AS n_staged"), F.expr("max(inserted_at) AS loaded_at")
     )
 
 
-def _releases(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("release_name").agg(F.count("*").alias("n_staged"))
+def _ledger(entries: DataFrame, merge: Merge) -> DataFrame:
+    """A ledger row for each release or archive. Only those loaded have counts and a time.
 
-
-def _ledger(queue: DataFrame, merge: Merge, failure: Failure | None = None) -> DataFrame:
-    """A ledger row for each queued release or archive. Only those loaded have counts."""
-    key = [name for name in BY_RELEASE_AND_FILE if name in queue.columns]
-    absent = {name: F.lit(None) for name in ("file_name", "load_seq") if name not in queue.columns}
-    is_loaded = precedes(F.col("release_name"), failure)
-    has_failed = F.col("release_name") == (failure.release_name if failure else None)
-    status = F.when(is_loaded, "loaded").when(has_failed, "failed").otherwise("waiting")
-    counts = {name: F.when(is_loaded, F.zeroifnull(name)) for name in _COUNTS}
+    Entries are loaded unless they have a ``stops_at``, the failed release, that is not after them.
+    """
+    key = [name for name in BY_RELEASE_AND_FILE if name in entries.columns]
+    absent = {"file_name", "load_seq", "stops_at"} - set(entries.columns)
+    status = """CASE
+        WHEN release_name = stops_at THEN 'failed'
+        WHEN release_name > stops_at THEN 'waiting'
+        ELSE 'loaded'
+        END"""
     return (
-        queue.join(merge.effects(*key), key, "left")
-        .withColumns({"status": status, **counts, **absent})
-        .select(*LEDGER.columns)
+        entries.join(merge.effects(*key), key, "left")
+        .withColumns({name: F.lit(None) for name in absent})
+        .withColumn("status", F.expr(status))
+        .selectExpr(
+            "release_name",
+            "file_name",
+            "load_seq",
+            "status",
+            *(f"IF(status = 'loaded', zeroifnull({name}), NULL) AS {name}" for name in _COUNTS),
+            "IF(status = 'loaded', loaded_at, NULL) AS loaded_at",
+        )
     )

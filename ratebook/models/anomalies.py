@@ -41,8 +41,10 @@ def suspicious_values(sound: DataFrame, history: DataFrame, limit: float = 6.0)
     staged = materialize(sound).withColumns(
         {"day": F.col("start_date").cast("date"), "value": F.col("unit_value").cast("double")}
     )
-    newcomers = _expectations(staged, "staged").where("n_values > 2")
-    expectations = _expectations(stored, "history").unionByName(newcomers.join(stored, "code", "left_anti"))
+    newcomers = join_lookup(staged, stored.select("code").distinct(), ["code"], "left_anti")
+    expectations = _expectations(stored, "history").unionByName(
+        _expectations(newcomers, "staged").where("n_values > 2")
+    )
 
     value, last, usual = F.col("value"), F.col("last_value"), F.col("usual_value")
     is_closer = (F.col("basis") == "history") & (_distance(value, last) <= _distance(value, usual))
@@ -71,7 +73,7 @@ def _expectations(values: DataFrame, basis: str) -> DataFrame:
         F.count("*").alias("n_values"),
         F.max("day").alias("last_day"),
         F.max_by("value", "day").alias("last_value"),
-        grid_quantile(F.col("value")).alias("usual_value"),
+        grid_quantile("value").alias("usual_value"),
     )
 
 
@@ -79,7 +81,7 @@ def _spread(stored: DataFrame) -> float:
     """The standard deviation of a normal revaluation. A code has at most one value per day."""
     previous = F.lag("value").over(Window.partitionBy("code").orderBy("day"))
     moves = stored.select(_distance(F.col("value"), previous).alias("move")).where("move > 0")
-    typical = moves.agg(grid_quantile(F.col("move"), 0.9)).first()[0]
+    typical = moves.agg(grid_quantile("move", 0.9)).first()[0]
     return _ASSUMED_SPREAD if typical is None else max(typical / _NINETY_PERCENT, _LEAST_SPREAD)
 
 

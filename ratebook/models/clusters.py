@@ -17,10 +17,9 @@ RATE_BANDS = {
 
 def cluster_providers(valued: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Each provider's shares of rated charges per band of rates, and their k-means cluster."""
-    shares = [(F.count_if(F.expr(band)) / F.count("*")).alias(name) for name, band in RATE_BANDS.items()]
-    providers = materialize(
-        valued.where("rate IS NOT NULL AND provider_id IS NOT NULL").groupBy("provider_id").agg(*shares)
-    )
+    rated = valued.where("rate IS NOT NULL AND provider_id IS NOT NULL")
+    shares = [F.expr(f"count_if({band}) / count(*) AS {name}") for name, band in RATE_BANDS.items()]
+    providers = materialize(rated.groupBy("provider_id").agg(*shares))
     if providers.isEmpty():
         return providers.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(RATE_BANDS), outputCol="features").transform(providers)

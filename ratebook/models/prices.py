@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.aggregates import grid_quantile
 from ratebook.operators.billing import each_charge_once
-from ratebook.operators.rates import YEAR_AND_CODE
+from ratebook.operators.rates import in_years_of
+from ratebook.schemas import CODE_AND_YEAR
 from ratebook.sources.scratch import materialize
 
 
@@ -15,11 +16,12 @@ def estimate_values(charges: DataFrame, history: DataFrame, first_year: int) ->
     The model is learned from the earlier years, and sees nothing of a code but its median unit
     price. Without anything to learn from, the estimates are null.
     """
-    examples = materialize(_unit_prices(charges).join(_last_values(history), YEAR_AND_CODE, "left"))
+    known = _last_values(in_years_of(history, charges, "service_date"))
+    examples = materialize(_unit_prices(charges).join(known, list(CODE_AND_YEAR), "left"))
     is_past = F.col("yr") < first_year
     estimate = _fit_line(examples.where(is_past & F.col("known_value").isNotNull()))
     return examples.where(~is_past).select(
-        *YEAR_AND_CODE, "n_charges", "known_value", estimate.alias("estimated_value")
+        "yr", "code", "n_charges", "known_value", estimate.alias("estimated_value")
     )
 
 
@@ -27,10 +29,10 @@ def _unit_prices(charges: DataFrame) -> DataFrame:
     priced = charges.where(
         "code IS NOT NULL AND service_date IS NOT NULL AND quantity > 0 AND amount > 0"
     )
-    unit_price = F.col("amount").cast("double") / F.col("quantity")
+    unit_price = "double(amount) / quantity"
     return (
         each_charge_once(priced, "code", "service_date", "quantity", "amount")
-        .groupBy(F.year("service_date").alias("yr"), "code")
+        .groupBy("code", F.year("service_date").alias("yr"))
         .agg(F.count("*").alias("n_charges"), grid_quantile(unit_price).alias("price"))
     )
 
@@ -38,7 +40,7 @@ def _unit_prices(charges: DataFrame) -> DataFrame:
 def _last_values(history: DataFrame) -> DataFrame:
     last = F.max(F.struct("start_date", "unit_value"))["unit_value"]
     usable = history.dropna(subset=["start_date", "unit_value"])
-    return usable.groupBy(*YEAR_AND_CODE).agg(last.alias("known_value"))
+    return usable.groupBy(*CODE_AND_YEAR).agg(last.alias("known_value"))
 
 
 def _fit_line(training: DataFrame) -> Column:
@@ -47,11 +49,11 @@ def _fit_line(training: DataFrame) -> Column:
     A few prices are a hundred times too high, and would pull a least-squares line flat.
     """
     price = F.col("price")
-    low, high = training.agg(grid_quantile(price, 1 / 3), grid_quantile(price, 2 / 3)).first()
+    low, high = training.agg(grid_quantile("price", 1 / 3), grid_quantile("price", 2 / 3)).first()
     if low is None:
         return F.lit(None).cast("double")
     third = F.when(price <= low, 0).when(price < high, 1).otherwise(2)
-    medians = training.groupBy(third).agg(grid_quantile(price), grid_quantile(F.col("known_value")))
+    medians = training.groupBy(third).agg(grid_quantile("price"), grid_quantile("known_value"))
     points = sorted(row[1:] for row in medians.collect())
     (cheap_price, cheap_value), (dear_price, dear_value) = points[0], points[-1]
     if dear_price > cheap_price:

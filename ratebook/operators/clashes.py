@@ -13,8 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.skew import OrderedGroups, join_lookup, max_before
-from ratebook.schemas import HISTORY
+from ratebook.operators.skew import OrderedGroups, join_lookup, max_before, min_hot_rows
+from ratebook.schemas import CODE_AND_YEAR, HISTORY
 from ratebook.sources.scratch import materialize
 
 # Tasks carry this code with them, so the package need not be installed on the executors.
@@ -31,13 +31,17 @@ def clashing_steps(versions: DataFrame) -> DataFrame:
     open_stays = versions.where("end_date IS NULL OR closed_by IS NOT NULL").selectExpr(
         "code", "start_date", "opened_by AS step", "closed_by AS leaves"
     )
-    closed_stays = versions.where("end_date IS NOT NULL").selectExpr(*HISTORY.key, "closed_by AS step")
+    closed_stays = versions.where("end_date IS NOT NULL").selectExpr(
+        *HISTORY.key, "closed_by AS step"
+    )
     stays = open_stays.unionByName(closed_stays, allowMissingColumns=True)
-    until = F.struct(F.col("leaves").isNull().alias("forever"), "leaves")
-    arrivals = stays.groupBy(*HISTORY.key, "step").agg(F.count("*").alias("n_rows"), F.max(until).alias("until"))
+    arrivals = stays.groupBy(*HISTORY.key, "step").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("max(struct(leaves IS NULL AS forever, leaves)) AS stay"),
+    )
     return (
         OrderedGroups(stays.where("step IS NOT NULL"), HISTORY.key, ["step"])
-        .scan(arrivals, held=max_before("until"))
+        .scan(arrivals, held=max_before("stay"))
         .where("step IS NOT NULL AND (n_rows > 1 OR held.forever OR held.leaves >= step)")
         .select("code", "step")
     )
@@ -52,99 +56,159 @@ def rows_to_set_aside(
     decision has to be taken in order. It is kept small. A clash needs two rows that start
     together, so only codes with such a start take part, and of their history only the distinct
     rows on those starts. Spark sorts them, and tasks walk through them a batch at a time.
+
+    A hot code is salted into lanes that are walked side by side. Few of its rows can take effect,
+    since each that does uses up a pair of dates. Those found to do so are shown to every lane in
+    the next pass. Once no lane finds another, all have seen the true course of events.
     """
-    contested = materialize(_contested_starts(history, staged, reopen))
+    starts = materialize(_starts(history, staged, reopen).where("n_rows > 1 OR n_staged > 0"))
+    if starts.where("is_contested").isEmpty():
+        return staged.select("code", "step").limit(0)
+
+    events = _events(history, staged, blocking_values, starts)
+    while True:
+        walked = materialize(_walk_lanes(events, reopen))
+        if walked.where("outcome = 'applied' AND NOT in_every_lane").isEmpty():
+            return walked.where("outcome = 'clash'").select("code", "step")
+        in_every_lane = F.expr("in_every_lane OR outcome = 'applied'")
+        events = walked.withColumn("in_every_lane", in_every_lane).drop("outcome")
+
+
+def _starts(history: DataFrame, staged: DataFrame, reopen: bool) -> DataFrame:
+    """Each code and start, with whether two different versions could come to begin on it."""
+    columns = [*CODE_AND_YEAR, "unit_value", "start_date"]
+    stored = history.where("code IS NOT NULL").selectExpr(*columns, "end_date", "0 AS is_staged")
+    one_version = "count(value) = count(*) AND min(value) = max(value) AND sum(1 - is_staged) < 2"
+    if reopen:
+        # A value that is staged again makes a second version if the first was closed meanwhile.
+        one_version += " AND sum(is_staged) < 2 AND count(end_date) = 0"
+    return (
+        staged.selectExpr(*columns, "1 AS is_staged")
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("value", F.expr("IF(yr = year(start_date), unit_value, NULL)"))
+        .groupBy("code", "start_date")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("sum(is_staged) AS n_staged"),
+            F.expr(f"count(*) > 1 AND NOT ({one_version}) AS is_contested"),
+        )
+    )
+
+
+def _events(
+    history: DataFrame, staged: DataFrame, blocking_values: DataFrame, starts: DataFrame
+) -> DataFrame:
+    """The stored and staged rows that the walk needs, each with its code's number of lanes."""
+    # With this many lanes, the rows shown to all of them add about as much as there is already.
+    n_lanes = "greatest(int(try_divide(sqrt(sum(n_staged)), count_if(n_staged > 0))), 1)"
+    is_hot = f"sum(n_staged) > {min_hot_rows(staged.sparkSession)}"
+    contested = (
+        starts.groupBy("code")
+        .agg(
+            F.expr(f"IF({is_hot}, {n_lanes}, 1) AS n_lanes"),
+            F.expr("bool_or(is_contested) AS is_contested"),
+        )
+        .where("is_contested")
+    )
+    shared_starts = starts.where("n_rows > 1")
     stored = (
-        join_lookup(history, contested, ["code", "start_date"], "left_semi", match_nulls=True)
-        .groupBy(*HISTORY.key, "yr", F.when(F.col("end_date").isNull(), F.col("unit_value")).alias("unit_value"))
-        .agg(F.count("*").alias("n_stored"))
+        join_lookup(history, shared_starts, ["code", "start_date"], "left_semi", match_nulls=True)
+        .groupBy(*HISTORY.key, "yr", F.expr("IF(end_date IS NULL, unit_value, NULL) AS unit_value"))
+        .agg(F.expr("count(*) AS n_stored"))
     )
-    arriving = join_lookup(
-        staged.join(contested.select("code"), "code", "left_semi"),
-        blocking_values.withColumn("is_blocked", F.lit(True)),
-        ["yr", "code", "unit_value"],
+    arriving = staged.select(*CODE_AND_YEAR, "unit_value", "start_date", "step")
+    blocked = blocking_values.withColumn("is_blocked", F.lit(True))
+    return (
+        stored.unionByName(arriving, allowMissingColumns=True)
+        .transform(join_lookup, contested, ["code"], "inner")
+        .transform(join_lookup, blocked, [*CODE_AND_YEAR, "unit_value"])
+        .selectExpr(
+            *CODE_AND_YEAR,
+            # The walk only compares these, and text is much the fastest to hand to Python.
+            *(f"string({name}) AS {name}" for name in ("unit_value", "start_date", "end_date")),
+            "n_stored",
+            "is_blocked",
+            "step",
+            "n_lanes",
+            "n_lanes = 1 OR step IS NULL AS in_every_lane",
+        )
     )
-    facts = ["code", "yr", "unit_value", "start_date", "end_date", "n_stored", "is_blocked"]
+
+
+def _walk_lanes(events: DataFrame, reopen: bool) -> DataFrame:
+    """Add each row's ``outcome`` in its own lane."""
+    facts = ["yr", "unit_value", "start_date", "end_date", "n_stored", "is_blocked"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_code, keys = None, None
+        current_lane, keys = None, None
         for batch in batches:
-            clashes = []
-            for code, yr, value, start, end, n_stored, is_blocked in zip(*(batch[name].to_pylist() for name in facts)):
-                if code != current_code:
-                    current_code, keys = code, _KeysOfCode(reopen)
+            outcomes = []
+            columns = (batch[name].to_pylist() for name in ["code", "lane", *facts])
+            for code, lane, yr, value, start, end, n_stored, is_blocked in zip(*columns):
+                if (code, lane) != current_lane:
+                    current_lane, keys = (code, lane), _KeysOfCode(reopen)
                 if n_stored:
                     keys.add_stored(yr, value, start, end, n_stored)
-                clashes.append(not n_stored and not keys.admit(yr, value, start, is_blocked))
-            yield batch.select(["code", "step"]).filter(pa.array(clashes, pa.bool_()))
+                outcomes.append("stored" if n_stored else keys.apply(yr, value, start, is_blocked))
+            yield batch.append_column("outcome", pa.array(outcomes, pa.string()))
 
-    # The walk only compares values and dates, and text is much the fastest to hand to Python.
-    as_text = {name: F.col(name).cast("string") for name in ("unit_value", "start_date", "end_date")}
-    events = stored.unionByName(arriving, allowMissingColumns=True).select(*facts, "step")
+    own_lane = "pmod(hash(step), n_lanes)"
+    lanes = f"IF(in_every_lane, sequence(0, n_lanes - 1), array({own_lane}))"
+    in_lanes = events.withColumn("lane", F.expr(f"explode({lanes})"))
     return (
-        events.repartition("code")
-        .sortWithinPartitions("code", "step")
-        .withColumns(as_text)
-        .mapInArrow(walk, events.select("code", "step").schema)
+        in_lanes.repartition("code", "lane")
+        .sortWithinPartitions("code", "lane", "step")
+        .mapInArrow(walk, in_lanes.withColumn("outcome", F.lit("")).schema)
+        .where(f"lane = {own_lane}")
+        .drop("lane")
     )
 
 
-def _contested_starts(history: DataFrame, staged: DataFrame, reopen: bool) -> DataFrame:
-    """The codes and starts on which two different versions could come to begin."""
-    columns = ["code", "start_date", "yr", "unit_value"]
-    starts = staged.select(*columns, F.lit(False).alias("is_stored")).unionByName(
-        history.where(F.col("code").isNotNull()).select(*columns, F.lit(True).alias("is_stored"))
-    )
-    value = F.when(F.col("yr") == F.year("start_date"), F.col("unit_value"))
-    n_rows = F.count("*")
-    # Unless it can be reopened, a value that is staged again is still the same version.
-    one_version = (F.count(value) == n_rows) & (F.min(value) == F.max(value)) & (F.count_if("is_stored") < 2)
-    is_contested = (n_rows > 1) & (F.lit(reopen) | ~one_version)
-    return starts.groupBy("code", "start_date").agg(is_contested.alias("is_contested")).where("is_contested")
-
-
 class _KeysOfCode:
     """The keys that one code's versions hold while its staged rows are applied."""
 
     def __init__(self, reopen: bool):
         self._reopen = reopen
-        self._n_open = Counter()
+        self._open_by_start = Counter()
         self._closed = set()
-        self._closable = defaultdict(list)
+        self._closable_by_year = defaultdict(list)
         self._applied = set()
-        self._current = {}
+        self._last_value = {}
 
     def add_stored(self, yr: int, value: str, start: str, end: str, copies: int) -> None:
         if end is not None:
             self._closed.add((start, end))
             return
-        self._n_open[start] += copies
+        self._open_by_start[start] += copies
         if value is not None:
-            self._closable[yr] += [(start, value)] * min(copies, 2)
-
-    def admit(self, yr: int, value: str, date: str, is_blocked: bool) -> bool:
-        """Apply a staged row, or return False and change nothing if it clashes."""
-        if self._current.get(yr) == value:
-            return True
-        if self._reopen:
-            inserts = yr in self._current or not is_blocked
+            self._closable_by_year[yr] += [(start, value)] * min(copies, 2)
+
+    def apply(self, yr: int, value: str, date: str, is_blocked: bool) -> str:
+        """Take a staged row. Only the outcome ``applied`` changes anything."""
+        if self._reopen and yr in self._last_value:
+            inserts = value != self._last_value[yr]
         else:
             inserts = not is_blocked and (yr, value) not in self._applied
-        if inserts and self._n_open[date]:
-            return False
-        closing = set()
-        for start, other in self._closable[yr]:
-            if other != value:
-                if start in closing or (start, date) in self._closed:
-                    return False
+        if inserts and self._open_by_start[date]:
+            return "clash"
+
+        closing, staying = set(), []
+        for start, other in self._closable_by_year[yr]:
+            if other == value:
+                staying.append((start, other))
+            elif start in closing or (start, date) in self._closed:
+                return "clash"
+            else:
                 closing.add(start)
+        if not inserts and not closing and yr in self._last_value:
+            return "unchanged"
 
-        self._n_open.subtract(closing)
+        self._open_by_start.subtract(closing)
         self._closed.update((start, date) for start in closing)
-        self._closable[yr] = [version for version in self._closable[yr] if version[1] == value]
         if inserts:
-            self._n_open[date] += 1
-            self._closable[yr].append((date, value))
+            self._open_by_start[date] += 1
+            staying.append((date, value))
+        self._closable_by_year[yr] = staying
         self._applied.add((yr, value))
-        self._current[yr] = value
-        return True
+        self._last_value[yr] = value
+        return "applied"

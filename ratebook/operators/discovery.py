@@ -6,58 +6,48 @@ from pyspark.sql import functions as F
 from ratebook.functions.markup import link_targets
 from ratebook.functions.text import contains_any_case, first_number, release_of_file
 from ratebook.operators import graphs
-from ratebook.operators.skew import OrderedGroups, join_lookup, max_before
+from ratebook.operators.skew import OrderedGroups, join_lookup, previous
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.sources.scratch import materialize
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by one row per link: its ``pos`` from 0 and its ``href``."""
-    return pages.select("*", F.posexplode(link_targets(F.col("html"))).alias("pos", "href")).drop("html")
+    return pages.select("*", F.posexplode(link_targets("html")).alias("pos", "href")).drop("html")
 
 
 def release_links(pages: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """The links on index pages that lead to a release after the cut-off, with its name."""
     # A double holds a number of any length well enough to compare it with the cut-off.
-    recent = F.col("number").try_cast("double") > publisher.release_cutoff
-    return _likely_releases(pages, publisher).where(F.col("reason").isNull() & recent).drop("number", "reason")
+    is_recent = f"reason IS NULL AND try_cast(number AS double) > {publisher.release_cutoff}"
+    return _likely_releases(pages, publisher).where(is_recent).drop("number", "reason")
 
 
 def release_link_warnings(pages: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """The index links that look like releases but have no whole number to date them by."""
     return (
         _likely_releases(pages, publisher)
-        .where(F.col("reason").isNotNull())
+        .where("reason IS NOT NULL")
         .groupBy("href", "reason")
         .agg(F.count("*").alias("n_links"), F.max("page_id").alias("last_page_id"))
     )
 
 
-def _likely_releases(pages: DataFrame, publisher: Publisher) -> DataFrame:
-    number = F.col("number")
-    return (
-        extract_links(pages.where(F.col("page_kind") == "index"))
-        .where(contains_any_case(F.col("href"), publisher.release_token))
-        .withColumn("release_name", F.substring_index("href", "/", -1))
-        .withColumn("number", first_number(F.col("release_name")))
-        .withColumn("reason", F.when(number == "", "no_number").when(number.contains("."), "decimal_number"))
-    )
-
-
 def release_catalog(pages: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """One row per release on offer, with the link to it that was seen last."""
     return (
         release_links(pages, publisher)
         .groupBy("release_name")
-        .agg(F.max(F.struct("page_id", "pos", "href")).alias("last"))
-        .select("release_name", "last.href", "last.page_id")
+        .agg(F.expr("max(struct(page_id, pos, href)) AS latest"))
+        .select("release_name", "latest.href", "latest.page_id")
     )
 
 
 def archives_among(files: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """The files that are named like archives, with the ``release_name`` of each."""
     name = F.col("file_name")
-    return files.where(name.contains(publisher.archive_marker)).withColumn("release_name", release_of_file(name))
+    archives = files.where(name.contains(publisher.archive_marker))
+    return archives.withColumn("release_name", release_of_file(name))
 
 
 def held_archives(held_files: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
@@ -71,39 +61,62 @@ def pending_releases(releases: DataFrame, done: DataFrame) -> DataFrame:
     return join_lookup(releases, names, ["release_name"], "left_anti")
 
 
-def download_list(pages: DataFrame, held_files: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
-    """The releases on offer and not held, in load order, with the address of each archive.
+def done_releases(releases: DataFrame, done: DataFrame) -> DataFrame:
+    """The rows whose ``release_name`` is among those done."""
+    names = done.select("release_name").distinct()
+    return join_lookup(releases, names, ["release_name"], "left_semi")
+
+
+def pending_downloads(
+    pages: DataFrame, held_files: DataFrame, publisher: Publisher = FEE_SCHEDULE
+) -> DataFrame:
+    """The releases on offer and not held, with the address of each one's page and archive.
 
     ``status`` is ``no_page`` if the release's page was never fetched and ``no_link`` if its
     latest fetch offers no archive. An address is never borrowed from another release.
     """
-    pending = pending_releases(release_catalog(pages, publisher), held_archives(held_files, publisher))
-    details = _latest_fetches(pages, _last_archive_link(publisher).alias("archive_href"))
-    downloads = materialize(
-        pending.select("release_name", _page_url(F.col("href"), publisher).alias("url"))
-        .join(details, "url", "left")
-        .select(
-            F.lit(publisher.site_url).alias("site"),
-            "release_name",
-            F.col("url").alias("detail_url"),
-            F.concat(F.lit(publisher.site_url), "archive_href").alias("archive_url"),
-            F.when(F.col("page_id").isNull(), "no_page")
-            .when(F.col("archive_href").isNull(), "no_link")
-            .otherwise("ok")
-            .alias("status"),
-        )
+    catalog, held = release_catalog(pages, publisher), held_archives(held_files, publisher)
+    archive_url = F.concat(F.lit(publisher.site_url), _last_archive_link(publisher))
+    status = (
+        "CASE WHEN page_id IS NULL THEN 'no_page' WHEN archive_url IS NULL THEN 'no_link'"
+        " ELSE 'ok' END AS status"
+    )
+    return (
+        pending_releases(catalog, held)
+        .select("release_name", _page_url("href", publisher).alias("url"))
+        .join(_latest_fetches(pages, archive_url.alias("archive_url")), "url", "left")
+        .selectExpr("release_name", "url AS detail_url", "archive_url", status)
+    )
+
+
+def with_landed_file(downloads: DataFrame, archives: DataFrame) -> DataFrame:
+    """Add the ``file_name`` of the archive fetched from each address; of several, the greatest."""
+    landed = archives.groupBy("url").agg(F.max("file_name")).toDF("archive_url", "file_name")
+    return join_lookup(downloads, landed, ["archive_url"])
+
+
+def missing_archives(queue: DataFrame) -> DataFrame:
+    """As failures, the downloads ``with_landed_file`` for which there is none."""
+    return queue.where("file_name IS NULL").selectExpr(
+        "release_name",
+        "'fetch' AS stage",
+        "IF(status = 'ok', 'not_landed', status) AS reason",
+        "concat('no archive came from ', coalesce(archive_url, detail_url)) AS detail",
     )
-    numbered = OrderedGroups(downloads, ["site"], ["release_name"]).number(downloads, "load_seq")
-    return numbered.select("release_name", "load_seq", "detail_url", "archive_url", "status")
+
+
+def in_load_order(releases: DataFrame) -> DataFrame:
+    """Store one row per release, and add its ``load_seq``: its place by name, from 1."""
+    queue = materialize(releases.withColumn("queue", F.lit(0)))
+    return OrderedGroups(queue, ["queue"], ["release_name"]).number(queue, "load_seq").drop("queue")
 
 
 def catalog_counts(catalog: DataFrame, held: DataFrame) -> DataFrame:
     """One row: the numbers of releases on offer, of archives held and of releases pending."""
-    offered = F.col("offered")
-    return _tally(catalog, held).agg(
-        F.count_if(offered).alias("n_available"),
-        F.zeroifnull(F.sum("n_held")).alias("n_held"),
-        F.count_if(offered & (F.col("n_held") == 0)).alias("n_pending"),
+    return _tally(catalog, held).selectExpr(
+        "count_if(offered) AS n_available",
+        "zeroifnull(sum(n_held)) AS n_held",
+        "count_if(offered AND n_held = 0) AS n_pending",
     )
 
 
@@ -117,65 +130,75 @@ def release_inventory(catalog: DataFrame, held: DataFrame, landed: DataFrame) ->
     return _tally(catalog, held).join(landings, "release_name", "full").fillna(0).fillna(False)
 
 
-def _tally(catalog: DataFrame, held: DataFrame) -> DataFrame:
-    offers = catalog.select("release_name", F.lit(True).alias("offered"))
-    holdings = held.select("release_name", F.lit(False).alias("offered"))
-    return (
-        offers.unionByName(holdings)
-        .groupBy("release_name")
-        .agg(F.bool_or("offered").alias("offered"), F.count_if(~F.col("offered")).alias("n_held"))
-    )
-
-
 def changed_archive_links(pages: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """The fetches of a detail page whose archive link differs from that of the fetch before."""
     fetches = materialize(
-        pages.where((F.col("page_kind") == "detail") & F.col("html").isNotNull()).select(
-            "page_id", "url", "fetched_at", _last_archive_link(publisher).alias("new_href")
+        pages.where("page_kind = 'detail' AND html IS NOT NULL").select(
+            "page_id", "url", "fetched_at", _last_archive_link(publisher).alias("href")
         )
     )
-    before = max_before(F.struct("page_id", F.col("new_href").alias("old_href")))
     return (
         OrderedGroups(fetches, ["url"], ["page_id"])
-        .scan(fetches, before=before)
-        .where(F.col("before").isNotNull() & ~F.col("before.old_href").eqNullSafe(F.col("new_href")))
-        .select("page_id", "url", "fetched_at", "before.old_href", "new_href")
+        .scan(fetches, before=previous("struct(href)"))
+        .where("before IS NOT NULL AND before.href IS DISTINCT FROM href")
+        .selectExpr("page_id", "url", "fetched_at", "before.href AS old_href", "href AS new_href")
     )
 
 
 def crawl_depths(pages: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """Each page's least number of links from a first index page; null if none leads to it."""
-    latest = materialize(
-        _latest_fetches(pages, "page_kind", F.array_distinct(link_targets(F.col("html"))).alias("hrefs"))
-    )
+    hrefs = F.array_distinct(link_targets("html")).alias("hrefs")
+    latest = materialize(_latest_fetches(pages, "page_kind", hrefs))
     is_root = (F.col("page_kind") == "index") & F.col("url").endswith(publisher.first_page_suffix)
-    nodes = latest.select(F.col("url").alias("node"), is_root.alias("is_root"))
     # Crawlers work outwards, so the likeliest way to a page is from the earliest index page.
     links = latest.withColumn("href", F.explode("hrefs")).select(
-        F.col("url").alias("source"),
-        _page_url(F.col("href"), publisher).alias("target"),
-        F.struct((F.col("page_kind") != "index").alias("aside"), "page_id").alias("detour"),
+        F.col("page_id").alias("source"),
+        _page_url("href", publisher).alias("url"),
+        F.expr("struct(page_kind <> 'index' AS is_aside, page_id) AS detour"),
+    )
+    edges = join_lookup(links, latest.selectExpr("url", "page_id AS target"), ["url"], "inner")
+    nodes = latest.select(F.col("page_id").alias("node"), is_root.alias("is_root"))
+    depths = graphs.shortest_depths(nodes, edges.drop("url"))
+    return latest.join(depths, F.expr("page_id = node")).select("url", "page_kind", "depth")
+
+
+def _likely_releases(pages: DataFrame, publisher: Publisher) -> DataFrame:
+    """The index links that carry the release token, with a ``reason`` if they cannot be dated."""
+    reason = "IF(number = '', 'no_number', IF(number LIKE '%.%', 'decimal_number', NULL))"
+    return (
+        extract_links(pages.where("page_kind = 'index'"))
+        .where(contains_any_case(F.col("href"), publisher.release_token))
+        .withColumn("release_name", F.substring_index("href", "/", -1))
+        .withColumn("number", first_number(F.col("release_name")))
+        .withColumn("reason", F.expr(reason))
+    )
+
+
+def _tally(catalog: DataFrame, held: DataFrame) -> DataFrame:
+    return (
+        catalog.selectExpr("release_name", "true AS offered")
+        .unionByName(held.selectExpr("release_name", "false AS offered"))
+        .groupBy("release_name")
+        .agg(F.expr("bool_or(offered) AS offered"), F.expr("count_if(NOT offered) AS n_held"))
     )
-    depths = graphs.shortest_depths(nodes, links).withColumnRenamed("node", "url")
-    return latest.select("url", "page_kind").join(depths, "url")
 
 
 def _latest_fetches(pages: DataFrame, *facts: Column | str) -> DataFrame:
     """Facts about each url's latest successful fetch. Only they are shuffled, not the HTML."""
     return (
-        pages.where(F.col("html").isNotNull())
-        .select("url", F.struct("page_id", *facts).alias("fetch"))
+        pages.where("html IS NOT NULL")
+        .select("url", F.struct("page_id", *facts).alias("facts"))
         .groupBy("url")
-        .agg(F.max("fetch").alias("fetch"))
-        .select("url", "fetch.*")
+        .agg(F.max("facts").alias("facts"))
+        .select("url", "facts.*")
     )
 
 
 def _last_archive_link(publisher: Publisher) -> Column:
-    links = F.filter(link_targets(F.col("html")), lambda href: href.contains(publisher.archive_marker))
+    links = F.filter(link_targets("html"), lambda href: href.contains(publisher.archive_marker))
     return F.try_element_at(links, F.lit(-1))
 
 
-def _page_url(href: Column, publisher: Publisher) -> Column:
+def _page_url(href: str, publisher: Publisher) -> Column:
     # The crawler adds the slash even where the link begins with one, and stores the url so.
     return F.concat(F.lit(f"{publisher.site_url}/"), href)

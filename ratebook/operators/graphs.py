@@ -1,5 +1,8 @@
-"""Graph searches as repeated joins. Each pass is written to the shared folder, so plans stay
-short and a lost executor costs one pass at most."""
+"""Graph searches as repeated joins.
+
+Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass
+at most.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,44 +14,44 @@ from ratebook.sources.scratch import materialize
 def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``depth``: the least number of edges from a root, else null.
 
-    ``nodes`` has ``node`` and ``is_root``; ``edges`` has ``source``, ``target`` and ``detour``.
-    Sources must be nodes, and edges to anything else are ignored.
+    ``nodes`` has ``node`` and ``is_root``; ``edges`` has the nodes ``source`` and ``target``,
+    and a ``detour``.
 
     Each pass carries improved depths along every edge, until none improves, which makes the
     result exact. So that a long chain does not take a pass per step, each node also keeps a
     shortcut from an ancestor, at first the source with the least ``detour``, and doubles its
     length in every pass.
     """
-    edges = edges.where(F.col("source") != F.col("target")).withColumnRenamed("target", "node")
-    edges = materialize(join_lookup(edges, nodes.where(~F.col("is_root")), ["node"], "left_semi"))
-    parents = edges.groupBy("node").agg(F.min(F.struct("detour", "source"))["source"].alias("ancestor"))
-    state = nodes.join(parents, "node", "left").select(
-        "node",
-        F.when(F.col("is_root"), 0).cast("bigint").alias("depth"),
-        F.col("is_root").alias("improved"),
-        "ancestor",
-        F.lit(1).cast("bigint").alias("span"),
+    edges = materialize(edges.where("source <> target").withColumnRenamed("target", "node"))
+    parents = edges.groupBy("node").agg(F.min_by("source", "detour").alias("parent"))
+    state = materialize(
+        nodes.join(parents, "node", "left").selectExpr(
+            "node",
+            "IF(is_root, 0L, NULL) AS depth",
+            "is_root AS improved",
+            "IF(is_root, NULL, parent) AS ancestor",
+            "1L AS span",
+        )
     )
-    while True:
+    while not state.where("improved").isEmpty():
         state = materialize(_improve_depths(state, edges))
-        if state.where("improved").isEmpty():
-            return state.select("node", F.col("depth").cast("int"))
+    return state.selectExpr("node", "int(depth) AS depth")
 
 
 def _improve_depths(state: DataFrame, edges: DataFrame) -> DataFrame:
-    frontier = state.where("improved").select(F.col("node").alias("source"), "depth")
-    by_edge = edges.join(frontier, "source").groupBy("node").agg((F.min("depth") + 1).alias("by_edge"))
-    ancestors = state.select(F.col("node").alias("ancestor"), F.struct("depth", "ancestor", "span").alias("above"))
-    depth = F.least("depth", "by_edge", F.try_add("above.depth", "span"))
+    frontier = state.where("improved").selectExpr("node AS source", "depth + 1 AS depth")
+    by_edge = edges.join(frontier, "source").groupBy("node").agg(F.expr("min(depth) AS by_edge"))
+    ancestors = state.selectExpr("node AS ancestor", "struct(depth, ancestor, span) AS above")
+    best = "least(depth, by_edge, try_add(above.depth, span))"
     return (
         state.join(by_edge, "node", "left")
         .join(ancestors, "ancestor", "left")
-        .select(
+        .selectExpr(
             "node",
-            depth.alias("depth"),
-            (~depth.eqNullSafe(F.col("depth"))).alias("improved"),
+            f"{best} AS depth",
+            f"{best} IS DISTINCT FROM depth AS improved",
             "above.ancestor",
-            F.try_add("span", "above.span").alias("span"),
+            "try_add(span, above.span) AS span",
         )
     )
 
@@ -60,32 +63,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014), which never add edges and shorten long chains geometrically.
     """
-    links = edges.where(F.col("node") != F.col("other")).select(
-        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    links = edges.where("node <> other").selectExpr(
+        "greatest(node, other) AS node", "least(node, other) AS other"
     )
     while True:
         links = materialize(links.distinct())
         if _only_stars(links):
             return links.withColumnRenamed("other", "least")
-        links = _small_star(_large_star(links))
+        links = _small_star(materialize(_large_star(links)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to its own least neighbour."""
     least = links.groupBy("node").agg(F.min("other")).toDF("other", "least")
-    moved = F.coalesce("least", "other")
-    return join_lookup(links, least, ["other"]).select("node", moved.alias("other"))
+    return join_lookup(links, least, ["other"]).selectExpr("node", "nvl(least, other) AS other")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
-    moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return join_lookup(links, least, ["node"]).select(moved.alias("node"), F.col("least").alias("other"))
+    return join_lookup(links, least, ["node"]).selectExpr(
+        "IF(other = least, node, other) AS node", "least AS other"
+    )
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node has either a single link downwards or only links upwards."""
-    ends = links.select(F.posexplode(F.array("node", "other")).alias("side", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"), F.min("side").alias("side"))
-    return degrees.where("n_links > 1 AND side = 0").isEmpty()
+    return (
+        links.selectExpr("stack(2, node, true, other, false) AS (node, is_upper_end)")
+        .groupBy("node")
+        .agg(F.expr("count(*) > 1 AND bool_or(is_upper_end) AS is_tangled"))
+        .where("is_tangled")
+        .isEmpty()
+    )

@@ -1,17 +1,26 @@
 """Checks on the history table, and its upkeep."""
 
+import functools
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import too_long
 from ratebook.functions.times import format_time, time_literal
-from ratebook.operators.rates import YEAR_AND_CODE
 from ratebook.operators.skew import OrderedGroups, join_lookup, sum_before
-from ratebook.schemas import HISTORY
+from ratebook.schemas import CODE_AND_YEAR, HISTORY
 from ratebook.sources.scratch import materialize
 
+# What the interval audit counts among the rows of a code and year.
+_ROW_COUNTS = {
+    "n_rows": "true",
+    "n_open": "end_date IS NULL",
+    "n_incomplete": "yr IS NULL OR code IS NULL OR unit_value IS NULL OR start_date IS NULL",
+    "n_wrong_year": "year(start_date) <> yr",
+    "n_inverted": "end_date <= start_date",
+}
+
 
 def key_violations(history: DataFrame) -> DataFrame:
     """The keys of code, start and end that more than one row has. Nulls equal each other."""
@@ -30,50 +39,37 @@ def screen_export(export: DataFrame) -> DataFrame:
     copies apart in a way that a rerun task cannot change.
     """
     rows = materialize(export.withColumn("row_id", F.monotonically_increasing_id()))
-    nulls_last = [
-        part for name in ("insert_dttm", "unit_value", "yr") for part in (F.isnull(name), name)
-    ]
-    contested = (
-        rows.groupBy(*HISTORY.key)
-        .agg(
-            F.min_by("row_id", F.struct(*nulls_last, "row_id")).alias("winner"),
-            F.count("*").alias("n_rows"),
-        )
-        .where("n_rows > 1")
-    )
-    is_beaten = F.col("row_id") != F.col("winner")
-    reason = F.when(too_long(F.col("code")), "bad_code").when(is_beaten, "repeated_key")
-    return join_lookup(rows, contested, HISTORY.key, match_nulls=True).select(
-        *HISTORY.columns, reason.alias("reason")
+    shared_keys = rows.groupBy(*HISTORY.key).count().where("count > 1")
+    merit = ", ".join(f"{name} IS NULL, {name}" for name in ("insert_dttm", "unit_value", "yr"))
+    winners = materialize(
+        join_lookup(rows, shared_keys, HISTORY.key, "left_semi", match_nulls=True)
+        .groupBy(*HISTORY.key)
+        .agg(F.expr(f"min_by(row_id, struct({merit}, row_id)) AS winner"))
     )
+    reason = F.when(too_long("code"), "bad_code").when(F.expr("row_id <> winner"), "repeated_key")
+    screened = join_lookup(rows, winners, HISTORY.key, match_nulls=True)
+    return screened.select(*HISTORY.columns, reason.alias("reason"))
 
 
 def key_statistics(history: DataFrame) -> DataFrame:
     """Counts and ranges of each key column, and counts of the three together as ``joint``."""
-    n_rows = F.col("count")
 
-    def profile(name: str, is_null: Column, n_distinct: Column, *bounds: Column) -> Column:
-        return F.struct(
+    def profile(name: str, *columns: str) -> DataFrame:
+        has_null = " OR ".join(f"{column} IS NULL" for column in columns)
+        figures = [
             F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum(n_rows)).alias("n_rows"),
-            F.zeroifnull(F.sum(F.when(is_null, n_rows))).alias("n_null"),
-            n_distinct.alias("n_distinct"),
-            *(bound.alias(side) for bound, side in zip(bounds, ("min_value", "max_value"))),
-        )
-
-    def column_profile(name: str) -> Column:
-        bounds = [F.min(name), F.max(name)]
-        if HISTORY.types[name] == "timestamp_ntz":
-            bounds = map(format_time, bounds)
-        return profile(name, F.isnull(name), F.count_distinct(name), *bounds)
+            F.expr("zeroifnull(sum(count)) AS n_rows"),
+            F.expr(f"zeroifnull(sum(count) FILTER (WHERE {has_null})) AS n_null"),
+            F.count(name if name in columns else "*").alias("n_distinct"),
+        ]
+        if name in columns:
+            for side, bound in (("min_value", F.min(name)), ("max_value", F.max(name))):
+                is_time = HISTORY.types[name] == "timestamp_ntz"
+                figures.append((format_time(bound) if is_time else bound).alias(side))
+        return history.groupBy(*columns).count().agg(*figures)
 
-    no_value = F.lit(None).cast("string")
-    any_null = F.greatest(*map(F.isnull, HISTORY.key))
-    profiles = F.array(
-        *map(column_profile, HISTORY.key), profile("joint", any_null, F.count("*"), no_value, no_value)
-    )
-    keys = history.groupBy(*HISTORY.key).count()
-    return keys.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    profiles = [*(profile(name, name) for name in HISTORY.key), profile("joint", *HISTORY.key)]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), profiles)
 
 
 def interval_audit(history: DataFrame) -> DataFrame:
@@ -82,36 +78,29 @@ def interval_audit(history: DataFrame) -> DataFrame:
     Overlaps and gaps are counted by sweeping over the moments at which intervals begin and end,
     keeping count of those in force, so no pairs of rows are formed.
     """
-    start, end = F.col("start_date"), F.col("end_date")
-    flags = {
-        "n_rows": F.lit(True),
-        "n_open": end.isNull(),
-        "n_incomplete": F.greatest(*map(F.isnull, ("yr", "code", "unit_value", "start_date"))),
-        "n_wrong_year": F.year(start) != F.col("yr"),
-        "n_inverted": end <= start,
-    }
-    is_interval = start.isNotNull() & (end.isNull() | (start < end))
-    at_start = F.col("side") == 0
+    is_interval = "start_date IS NOT NULL AND (end_date IS NULL OR start_date < end_date)"
     moments = (
-        history.select("*", F.posexplode(F.array(start, end)).alias("side", "moment"))
-        .where(at_start | (start < end))
-        .groupBy(*YEAR_AND_CODE, "moment")
+        history.selectExpr("*", "stack(2, true, start_date, false, end_date) AS (at_start, moment)")
+        .where("at_start OR start_date < end_date")
+        .groupBy(*CODE_AND_YEAR, "moment")
         .agg(
-            F.count_if(at_start & is_interval).alias("begun"),
-            F.count_if(~at_start).alias("ended"),
-            *(F.count_if(at_start & flag).alias(name) for name, flag in flags.items()),
+            F.expr(f"count_if(at_start AND {is_interval}) AS begun"),
+            F.expr("count_if(NOT at_start) AS ended"),
+            *(
+                F.expr(f"count_if(at_start AND ({test})) AS {name}")
+                for name, test in _ROW_COUNTS.items()
+            ),
         )
     )
-    groups = OrderedGroups(history.withColumn("moment", start), YEAR_AND_CODE, ["moment"])
-    swept = groups.scan(moments, in_force=sum_before(F.expr("begun - ended"))).fillna({"in_force": 0})
-    overlaps = F.expr("begun * (in_force - ended) + begun * (begun - 1) DIV 2")
-    n_stretches = F.count_if(F.expr("begun > 0 AND in_force = 0"))
     return (
-        swept.groupBy(*YEAR_AND_CODE)
+        OrderedGroups(history, CODE_AND_YEAR, ["moment"])
+        .scan(moments, in_force=sum_before("begun - ended"))
+        .fillna({"in_force": 0})
+        .groupBy("yr", "code")
         .agg(
-            *(F.sum(name).alias(name) for name in flags),
-            F.sum(overlaps).alias("n_overlaps"),
-            F.greatest(n_stretches - 1, F.lit(0)).alias("n_gaps"),
+            *(F.sum(name).alias(name) for name in _ROW_COUNTS),
+            F.expr("sum(begun * (in_force - ended) + begun * (begun - 1) DIV 2) AS n_overlaps"),
+            F.expr("greatest(count_if(begun > 0 AND in_force = 0) - 1, 0) AS n_gaps"),
         )
         .where("n_open <> 1 OR n_incomplete + n_wrong_year + n_inverted + n_overlaps + n_gaps > 0")
     )
@@ -123,10 +112,12 @@ def roll_back(history: DataFrame, cutoff: datetime) -> DataFrame:
     A close that inserted no row left no stamp, and so cannot be undone.
     """
     is_later = F.col("insert_dttm") > time_literal(cutoff)
-    closings = history.where(is_later).selectExpr("yr", "code", "start_date AS end_date", "true AS undone")
-    remaining = history.where(~is_later | F.col("insert_dttm").isNull())
+    closings = history.where(is_later).selectExpr(
+        *CODE_AND_YEAR, "start_date AS end_date", "true AS is_undone"
+    )
+    remaining = history.where(~is_later | F.isnull("insert_dttm"))
     return (
-        join_lookup(remaining, closings.distinct(), [*YEAR_AND_CODE, "end_date"])
-        .withColumn("end_date", F.when(F.col("undone").isNull(), F.col("end_date")))
+        join_lookup(remaining, closings.distinct(), [*CODE_AND_YEAR, "end_date"])
+        .withColumn("end_date", F.expr("IF(is_undone, NULL, end_date)"))
         .select(*HISTORY.columns)
     )

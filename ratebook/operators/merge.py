@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.clashes import clashing_steps, rows_to_set_aside
-from ratebook.operators.rates import YEAR_AND_CODE
-from ratebook.operators.skew import OrderedGroups, join_lookup, max_before, min_after
-from ratebook.schemas import HISTORY
+from ratebook.operators.skew import OrderedGroups, following, join_lookup, previous
+from ratebook.schemas import CODE_AND_YEAR, HISTORY
 from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import partitions_of
 
@@ -32,6 +31,8 @@ from ratebook.sources.warehouse import partitions_of
 BY_RELEASE_AND_DATE = ("release_name", "start_date")
 BY_RELEASE_AND_FILE = ("release_name", "file_name")
 
+_VALUE_KEY = (*CODE_AND_YEAR, "unit_value")
+
 
 @dataclass(frozen=True)
 class Failure:
@@ -59,27 +60,40 @@ class Merge:
     def history(self) -> DataFrame:
         return self.other_years.unionByName(self.versions.select(*HISTORY.columns))
 
-    def stopped_by(self, failure: Failure | None) -> Merge:
-        """The merge without the failed release and its successors, which earlier ones never see."""
-        undone = ~precedes(F.col("closed_by.release_name"), failure)
-        kept = F.col("opened_by").isNull() | precedes(F.col("opened_by.release_name"), failure)
-        reopened = {name: F.when(undone, None).otherwise(F.col(name)) for name in ("end_date", "closed_by")}
-        return replace(self, versions=self.versions.where(kept).withColumns(reopened))
+    def clashes(self) -> DataFrame:
+        """As failures, the steps that broke the history key."""
+        bystanders = self.other_years.where(_dated_in(self.years))
+        steps = clashing_steps(self.versions.unionByName(bystanders, allowMissingColumns=True))
+        return steps.selectExpr(
+            "step.release_name",
+            "'merge' AS stage",
+            "'clash' AS reason",
+            "format_string('code \"%s\" would break the history key', code) AS detail",
+        )
+
+    def before(self, release_name: Column) -> Merge:
+        """The merge without a release and its successors, which earlier ones never see."""
+        is_undone = F.col("closed_by.release_name") >= release_name
+        is_kept = F.coalesce(F.col("opened_by.release_name") < release_name, F.lit(True))
+        reopened = {
+            name: F.when(is_undone, None).otherwise(F.col(name))
+            for name in ("end_date", "closed_by")
+        }
+        return replace(self, versions=self.versions.where(is_kept).withColumns(reopened))
 
     def effects(self, *step_fields: str) -> DataFrame:
         """Per step, the rows it inserted, closed, and closed before their own start."""
-        events = self.versions.select(
-            F.posexplode(F.array("opened_by", "closed_by")).alias("closes", "step"),
-            (F.col("end_date") < F.col("start_date")).alias("is_inverted"),
-        )
-        closes = F.col("closes") == 1
         return (
-            events.where(F.col("step").isNotNull())
+            self.versions.selectExpr(
+                "stack(2, false, opened_by, true, closed_by) AS (closes, step)",
+                "end_date < start_date AS is_inverted",
+            )
+            .where("step IS NOT NULL")
             .groupBy(*(f"step.{field}" for field in step_fields))
             .agg(
-                F.count_if(~closes).alias("n_inserted"),
-                F.count_if(closes).alias("n_closed"),
-                F.count_if(closes & F.col("is_inverted")).alias("n_backdated"),
+                F.expr("count_if(NOT closes) AS n_inserted"),
+                F.expr("count_if(closes) AS n_closed"),
+                F.expr("count_if(closes AND is_inverted) AS n_backdated"),
             )
         )
 
@@ -91,9 +105,20 @@ def first_failure(failures: DataFrame) -> Failure | None:
     return Failure(*first) if first else None
 
 
-def precedes(release_name: Column, failure: Failure | None) -> Column:
-    """Whether a release is loaded before the failed one. Without a failure, all are."""
-    return release_name < failure.release_name if failure else F.lit(True)
+def ahead_of(failure: Failure | None) -> Column:
+    """Whether a row's release is loaded before the failed one. Without a failure, all are."""
+    return F.col("release_name") < failure.release_name if failure else F.lit(True)
+
+
+def row_faults(typed: DataFrame) -> DataFrame:
+    """As failures, the typed staging rows that have a ``fault``."""
+    text = "to_json(struct(code, rvu, effective_date, insert_dttm))"
+    return typed.where("fault IS NOT NULL").selectExpr(
+        "release_name",
+        "'validate' AS stage",
+        "fault AS reason",
+        f"concat(fault, ' in the staged row ', {text}) AS detail",
+    )
 
 
 def merge_until_failure(history: DataFrame, typed: DataFrame) -> tuple[Merge, Failure | None]:
@@ -101,53 +126,41 @@ def merge_until_failure(history: DataFrame, typed: DataFrame) -> tuple[Merge, Fa
 
     A release fails if any of its rows has a ``fault`` or clashes. It is returned too.
     """
-    text = F.to_json(F.struct("code", "rvu", "effective_date", "insert_dttm"))
-    faulty = first_failure(
-        typed.where(F.col("fault").isNotNull()).select(
-            "release_name",
-            F.lit("validate").alias("stage"),
-            F.col("fault").alias("reason"),
-            F.format_string("%s in the staged row %s", "fault", text).alias("detail"),
-        )
-    )
-    sound = typed.where(precedes(F.col("release_name"), faulty))
-    merge, clash = merge_until_clash(history, sound, BY_RELEASE_AND_DATE)
+    faulty = first_failure(row_faults(typed))
+    merge, clash = merge_until_clash(history, typed.where(ahead_of(faulty)), BY_RELEASE_AND_DATE)
     return merge, clash or faulty
 
 
 def merge_until_clash(
-    history: DataFrame, staged: DataFrame, order: Sequence[str], reopen: bool = False
+    history: DataFrame, staged: DataFrame, order: Sequence[str]
 ) -> tuple[Merge, Failure | None]:
     """Merge whole releases up to the first that has a clashing row, which is returned too.
 
     ``staged`` holds sound, typed rows; ``order`` begins with ``release_name``.
     """
-    staged = staged.withColumn("step", F.struct(*order))
-    merge = merge_releases(history, staged, reopen)
-    bystanders = merge.other_years.where(_dated_in(merge.years))
-    clashes = clashing_steps(merge.versions.unionByName(bystanders, allowMissingColumns=True))
-    failure = first_failure(
-        clashes.select(
-            "step.release_name",
-            F.lit("merge").alias("stage"),
-            F.lit("clash").alias("reason"),
-            F.format_string('code "%s" would break the history key', "code").alias("detail"),
-        )
-    )
-    return merge.stopped_by(failure), failure
+    merge = merge_releases(history, with_step(staged, order))
+    failure = first_failure(merge.clashes())
+    return merge.before(F.lit(failure.release_name)) if failure else merge, failure
 
 
 def merge_around_clashes(
     history: DataFrame, staged: DataFrame, order: Sequence[str], reopen: bool = False
 ) -> tuple[Merge, DataFrame]:
     """Merge all sound, typed rows in the given order except those that clash, returned apart."""
-    staged = staged.withColumn("step", F.struct(*order))
     years = partitions_of(staged, HISTORY)
+    fitting, clashing = split_off_clashes(history, with_step(staged, order), reopen, years)
+    return merge_releases(history, fitting, reopen, years), clashing
+
+
+def split_off_clashes(
+    history: DataFrame, staged: DataFrame, reopen: bool = False, years: list[int] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The staged rows that can be applied in the order of their ``step``, and those that clash."""
+    years = partitions_of(staged, HISTORY) if years is None else years
     in_reach = history.where(F.col("yr").isin(years) | _dated_in(years))
-    set_aside = materialize(rows_to_set_aside(in_reach, staged, _blocking_values(in_reach, reopen), reopen))
+    clashing = rows_to_set_aside(in_reach, staged, _blocking_values(in_reach, reopen), reopen)
     key = ["code", "step"]
-    merge = merge_releases(history, staged.join(set_aside, key, "left_anti"), reopen, years)
-    return merge, staged.join(set_aside, key, "left_semi").drop("step")
+    return staged.join(clashing, key, "left_anti"), staged.join(clashing, key, "left_semi")
 
 
 def merge_releases(
@@ -157,69 +170,73 @@ def merge_releases(
     years = partitions_of(staged, HISTORY) if years is None else years
     is_touched = F.col("yr").isin(years)
     stored = history.where(is_touched)
-    changes = value_changes(staged)
+    changes = value_changes(staged.select(*_VALUE_KEY, "start_date", "inserted_at", "step"))
     versions = close_versions(stored, changes).unionByName(
         new_versions(changes, stored, reopen), allowMissingColumns=True
     )
-    return Merge(years, materialize(versions), history.where(~is_touched | F.col("yr").isNull()))
+    return Merge(years, materialize(versions), history.where(~is_touched | F.isnull("yr")))
+
+
+def with_step(staged: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the ``step`` that places each row in a load order."""
+    return staged.withColumn("step", F.struct(*order))
 
 
 def value_changes(staged: DataFrame) -> DataFrame:
     """The staged rows that are the first of their year and code or change its value.
 
-    ``previous`` is the row before, and ``next`` the change after; either may be null.
+    ``previous_value`` is that of the row before, and ``next`` the change after; either may be null.
     """
-    groups = OrderedGroups(staged, YEAR_AND_CODE, ["step"])
-    compared = groups.scan(staged, previous=max_before(F.struct("step", "unit_value")))
-    changes = compared.where(~F.col("previous.unit_value").eqNullSafe(F.col("unit_value")))
-    return groups.scan(changes, next=min_after(F.struct("step", "start_date")))
+    groups = OrderedGroups(staged, CODE_AND_YEAR, ["step"])
+    compared = groups.scan(staged, previous_value=previous("unit_value"))
+    changes = compared.where("unit_value IS DISTINCT FROM previous_value")
+    return groups.scan(changes, next=following("struct(step, start_date)"))
 
 
 def new_versions(changes: DataFrame, history: DataFrame, reopen: bool = False) -> DataFrame:
     """The versions that the changes insert, each already ended by the change after it."""
-    key = [*YEAR_AND_CODE, "unit_value"]
     blocked = _blocking_values(history, reopen)
     if reopen:
         # The first change closes every other stored value, so only it can be blocked.
-        inserts = join_lookup(changes, blocked, key, "left_anti", F.col("previous").isNull())
+        inserts = join_lookup(changes, blocked, _VALUE_KEY, "left_anti", "previous_value IS NULL")
     else:
-        first = F.min(F.struct("step", "start_date", "inserted_at", "next"))
-        firsts = changes.groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
-        inserts = firsts.join(blocked, key, "left_anti")
-    return inserts.select(
-        *key,
+        inserts = (
+            changes.groupBy(*_VALUE_KEY)
+            .agg(F.expr("min(struct(step, start_date, inserted_at, next)) AS earliest"))
+            .join(blocked, list(_VALUE_KEY), "left_anti")
+            .select(*_VALUE_KEY, "earliest.*")
+        )
+    return inserts.selectExpr(
+        *_VALUE_KEY,
         "start_date",
-        F.col("next.start_date").alias("end_date"),
-        F.col("inserted_at").alias("insert_dttm"),
-        F.col("step").alias("opened_by"),
-        F.col("next.step").alias("closed_by"),
+        "next.start_date AS end_date",
+        "inserted_at AS insert_dttm",
+        "step AS opened_by",
+        "next.step AS closed_by",
     )
 
 
 def close_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Every stored row, with each open one ended by the first change to another value."""
-    openers = changes.where(F.col("previous").isNull()).select(
-        *YEAR_AND_CODE,
-        F.col("unit_value").alias("first_value"),
-        F.struct("step", "start_date").alias("first"),
-        "next",
-    )
-    value, first_value, is_open = F.col("unit_value"), F.col("first_value"), F.col("end_date").isNull()
-    closer = F.when(is_open & (value != first_value), F.col("first")).when(
-        is_open & (value == first_value), F.col("next")
+    first_changes = changes.where("previous_value IS NULL").selectExpr(
+        *CODE_AND_YEAR, "unit_value AS new_value", "struct(step, start_date) AS first", "next"
     )
+    closer = """CASE
+        WHEN end_date IS NULL AND unit_value <> new_value THEN first
+        WHEN end_date IS NULL AND unit_value = new_value THEN next
+        END"""
     return (
-        join_lookup(history, openers, YEAR_AND_CODE)
-        .withColumn("closer", closer)
+        join_lookup(history, first_changes, CODE_AND_YEAR)
+        .withColumn("closer", F.expr(closer))
         .withColumn("end_date", F.coalesce("end_date", "closer.start_date"))
-        .select(*HISTORY.columns, F.col("closer.step").alias("closed_by"))
+        .selectExpr(*HISTORY.columns, "closer.step AS closed_by")
     )
 
 
 def _blocking_values(history: DataFrame, reopen: bool) -> DataFrame:
-    """The years, codes and values whose stored rows keep an equal staged row from inserting."""
-    blocking = history.where(F.col("end_date").isNull()) if reopen else history
-    return blocking.select(*YEAR_AND_CODE, "unit_value").distinct()
+    """The codes, years and values whose stored rows keep an equal staged row from inserting."""
+    blocking = history.where("end_date IS NULL") if reopen else history
+    return blocking.select(*_VALUE_KEY).distinct()
 
 
 def _dated_in(years: list[int]) -> Column:

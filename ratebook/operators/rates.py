@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.times import first_midnight
 from ratebook.operators.skew import join_lookup
+from ratebook.schemas import CODE_AND_YEAR
 
-YEAR_AND_CODE = ["yr", "code"]
 _QUARTER_MONTHS = (1, 4, 7, 10)
 
+# Sorted spans that each end where the next begins, as nearly all do, are periods already.
+_IS_CHAIN = "slice(spans.valid_to, 1, size(spans) - 1) = slice(spans.valid_from, 2, size(spans))"
+_BOUNDS = "sort_array(array_union(spans.valid_from, spans.valid_to))"
+_BETWEEN_BOUNDS = f"""
+    zip_with({_BOUNDS}, slice({_BOUNDS}, 2, 2 * size(spans)), (day, next_bound) -> named_struct(
+        'valid_from', day,
+        'valid_to', next_bound,
+        'version', array_max(filter(spans, s -> s.valid_from <= day AND day < s.valid_to).version)
+    ))"""
+
 
 def with_days_in_force(history: DataFrame) -> DataFrame:
     """The rows that could apply to a day, with their ``version`` and the days that they cover.
@@ -24,15 +34,17 @@ def with_days_in_force(history: DataFrame) -> DataFrame:
     Those run from ``valid_from`` up to ``valid_to``, within a year that stops at ``year_end``.
     Of two versions, the greater wins.
     """
-    year_start, year_end = _first_day(F.col("yr"), 1), F.add_months(_first_day(F.col("yr"), 1), 12)
-    return history.where(
+    year_start = _first_day(month=1)
+    year_end = F.add_months(year_start, 12)
+    usable = history.where(
         "yr BETWEEN 1 AND 9999 AND code IS NOT NULL"
         " AND unit_value IS NOT NULL AND start_date IS NOT NULL"
-    ).withColumns(
+    )
+    return usable.withColumns(
         {
-            "version": F.struct("start_date", "unit_value"),
-            "valid_from": F.greatest(first_midnight(F.col("start_date")), year_start),
-            "valid_to": F.least(first_midnight(F.col("end_date")), year_end),
+            "version": F.expr("struct(start_date, unit_value)"),
+            "valid_from": F.greatest(first_midnight("start_date"), year_start),
+            "valid_to": F.least(first_midnight("end_date"), year_end),
             "year_end": year_end,
         }
     )
@@ -44,59 +56,68 @@ def resolve_periods(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     The keys must include the year. Once spans with the same days are reduced to their winner,
     the calendar bounds the list that is gathered per key, whatever the number of rows.
     """
-    gathered = (
+    return (
         spans.where("valid_from < valid_to")
         .groupBy(*keys, "valid_from", "valid_to")
-        .agg(F.max("version").alias("version"))
+        .agg(F.expr("max(version) AS version"))
         .groupBy(*keys)
-        .agg(F.collect_list(F.struct("valid_from", "valid_to", "version")).alias("spans"))
-        .withColumn("bounds", F.sort_array(F.array_union("spans.valid_from", "spans.valid_to")))
+        .agg(F.expr("sort_array(collect_list(struct(valid_from, valid_to, version))) AS spans"))
+        .selectExpr(*keys, f"inline(IF({_IS_CHAIN}, spans, {_BETWEEN_BOUNDS}))")
+        .where("version IS NOT NULL")
     )
 
-    def period(day: Column, position: Column) -> Column:
-        covering = F.filter("spans", lambda span: (span.valid_from <= day) & (day < span.valid_to))
-        return F.struct(
-            day.alias("valid_from"),
-            F.get("bounds", position + 1).alias("valid_to"),
-            F.array_max(covering["version"]).alias("version"),
-        )
 
-    periods = gathered.select(*keys, F.inline(F.transform("bounds", period)))
-    return periods.where(F.col("version").isNotNull())
+def rate_periods(history: DataFrame) -> DataFrame:
+    """Per code and year, the periods of days in which each version is the one in force."""
+    return resolve_periods(with_days_in_force(history), CODE_AND_YEAR)
 
 
-def rate_periods(history: DataFrame) -> DataFrame:
-    """Per year and code, the periods of days in which each version is the one in force."""
-    return resolve_periods(with_days_in_force(history), YEAR_AND_CODE)
+def in_period(day: str) -> str:
+    """SQL for whether a period includes a day."""
+    return f"valid_from <= {day} AND {day} < valid_to"
 
 
-def in_period(day: Column) -> Column:
-    return (F.col("valid_from") <= day) & (day < F.col("valid_to"))
+def in_years_of(history: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """The history of just the years in which the rows' days lie; the others need no resolving."""
+    # The calendar bounds the number of distinct years.
+    years = F.broadcast(rows.selectExpr(f"year({day}) AS yr").distinct())
+    return history.join(years, "yr", "left_semi")
 
 
-def with_rate(rows: DataFrame, periods: DataFrame, day: Column) -> DataFrame:
+def with_rate(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:
     """Add the day's ``yr``, the ``rate`` of the row's code on that day and its ``rate_start``."""
-    return (
-        join_lookup(rows.withColumn("yr", F.year(day)), periods, YEAR_AND_CODE, "left", in_period(day))
-        .withColumns({"rate": F.col("version.unit_value"), "rate_start": F.col("version.start_date")})
-        .drop("valid_from", "valid_to", "version")
+    rates = periods.selectExpr(
+        *CODE_AND_YEAR,
+        "valid_from",
+        "valid_to",
+        "version.unit_value AS rate",
+        "version.start_date AS rate_start",
     )
+    dated = rows.withColumn("yr", F.expr(f"year({day})"))
+    rated = join_lookup(dated, rates, CODE_AND_YEAR, "left", in_period(day))
+    return rated.drop("valid_from", "valid_to")
 
 
 def quarterly_snapshots(history: DataFrame) -> DataFrame:
     """Per year and code, the rates in force on the first day of each quarter."""
 
     def rate_on(month: int) -> Column:
-        moment = _first_day(F.col("yr"), month).cast("timestamp_ntz")
+        moment = _first_day(month).cast("timestamp_ntz")
         has_ended = F.coalesce(F.col("end_date") <= moment, F.lit(False))
-        applies = F.col("unit_value").isNotNull() & (F.col("start_date") <= moment) & ~has_ended
-        return F.max(F.when(applies, F.struct("start_date", "unit_value")))["unit_value"]
+        applies = (F.col("start_date") <= moment) & ~has_ended
+        return F.max(F.when(applies, version))["unit_value"]
 
-    rates = [
-        rate_on(month).alias(f"q{quarter}_value")
+    version = F.expr("IF(unit_value IS NOT NULL, struct(start_date, unit_value), NULL)")
+    rates = {
+        f"q{quarter}_value": rate_on(month)
         for quarter, month in enumerate(_QUARTER_MONTHS, start=1)
-    ]
-    return history.where("yr IS NOT NULL AND code IS NOT NULL").groupBy(*YEAR_AND_CODE).agg(*rates)
+    }
+    return (
+        history.where("yr IS NOT NULL AND code IS NOT NULL")
+        .groupBy(*CODE_AND_YEAR)
+        .agg(*(rate.alias(name) for name, rate in rates.items()))
+        .select("yr", "code", *rates)
+    )
 
 
 def continuous_timeline(history: DataFrame) -> DataFrame:
@@ -106,57 +127,64 @@ def continuous_timeline(history: DataFrame) -> DataFrame:
     because the day after its last cannot be written.
     """
     by_day = Window.partitionBy("code").orderBy("valid_from")
-    continues = F.lag(F.struct("valid_to", "unit_value")).over(by_day).eqNullSafe(
-        F.struct(F.col("valid_from").alias("valid_to"), "unit_value")
+    periods = rate_periods(history.where("yr < 9999")).selectExpr(
+        "code", "valid_from", "valid_to", "version.unit_value"
     )
+    continues = "before.valid_to = valid_from AND before.unit_value = unit_value"
     return (
-        rate_periods(history.where("yr < 9999"))
-        .withColumn("unit_value", F.col("version.unit_value"))
-        .withColumn("run_start", F.when(~continues, F.col("valid_from")))
-        .withColumn("run_start", F.max("run_start").over(by_day))
+        periods.withColumn("before", F.lag(F.struct("valid_to", "unit_value")).over(by_day))
+        .withColumn("run_start", F.expr(f"max(IF({continues}, NULL, valid_from))").over(by_day))
         .groupBy("code", "run_start", "unit_value")
-        .agg(F.max("valid_to").alias("valid_to"))
+        .agg(F.expr("max(valid_to) AS valid_to"))
         .selectExpr("code", "run_start AS valid_from", "valid_to", "unit_value")
     )
 
 
 def year_over_year(history: DataFrame) -> DataFrame:
-    """Per year and code, the opening value against that of the year before."""
+    """Per year and code, the opening value against that of the year before.
+
+    The window sees one row per year of a code.
+    """
     openings = (
-        history.dropna(subset=[*YEAR_AND_CODE, "unit_value", "start_date"])
-        .groupBy(*YEAR_AND_CODE, "unit_value")
-        .agg(F.min("start_date").alias("start_date"))
-        .groupBy(*YEAR_AND_CODE)
+        history.dropna(subset=[*CODE_AND_YEAR, "unit_value", "start_date"])
+        .groupBy(*CODE_AND_YEAR, "unit_value")
+        .agg(F.expr("min(start_date) AS start_date"))
+        .groupBy(*CODE_AND_YEAR)
         .agg(
-            F.min_by("unit_value", F.struct("start_date", -F.col("unit_value"))).alias("opening_value"),
-            F.count("*").alias("n_values"),
+            F.expr("min_by(unit_value, struct(start_date, -unit_value)) AS opening_value"),
+            F.expr("count(*) AS n_values"),
         )
     )
     by_year = Window.partitionBy("code").orderBy("yr")
-    follows_on = F.lag("yr").over(by_year) + 1 == F.col("yr")
-    change, prior = F.col("value_change"), F.col("prior_value")
-    return (
-        openings.withColumn("prior_value", F.when(follows_on, F.lag("opening_value").over(by_year)))
-        .withColumn("value_change", F.col("opening_value") - prior)
-        .withColumn("relative_change", F.try_divide(change.cast("double"), prior.cast("double")))
+    compared = openings.withColumn("before", F.lag(F.struct("yr", "opening_value")).over(by_year))
+    return compared.selectExpr(
+        "yr",
+        "code",
+        "opening_value",
+        "n_values",
+        "IF(before.yr + 1 = yr, before.opening_value, NULL) AS prior_value",
+        "opening_value - prior_value AS value_change",
+        "try_divide(double(value_change), double(prior_value)) AS relative_change",
     )
 
 
 def reconcile(staged: DataFrame, history: DataFrame) -> DataFrame:
     """The typed staging rows whose value is not the one in force on their effective date."""
+    periods = rate_periods(in_years_of(history, staged, "start_date"))
     return (
-        with_rate(staged, rate_periods(history), F.col("start_date").cast("date"))
-        .where(~F.col("rate").eqNullSafe(F.col("unit_value")))
-        .select(
+        with_rate(staged, periods, "date(start_date)")
+        .where("rate IS DISTINCT FROM unit_value")
+        .selectExpr(
             "file_name",
             "code",
-            F.col("start_date").alias("effective_date"),
-            F.col("unit_value").alias("sheet_value"),
-            F.col("rate").alias("history_value"),
-            F.when(F.col("rate").isNull(), "missing").otherwise("differs").alias("finding"),
+            "start_date AS effective_date",
+            "unit_value AS sheet_value",
+            "rate AS history_value",
+            "IF(rate IS NULL, 'missing', 'differs') AS finding",
         )
     )
 
 
-def _first_day(year: Column, month: int) -> Column:
-    return F.make_date(F.when(year.between(1, 9999), year), F.lit(month), F.lit(1))
+def _first_day(month: int) -> Column:
+    """The first day of a month in the row's year; null if that is no calendar year."""
+    return F.expr(f"make_date(IF(yr BETWEEN 1 AND 9999, yr, NULL), {month}, 1)")

@@ -3,49 +3,52 @@
 Every function here takes ``sound`` rows: typed staging rows that have no fault.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators import graphs
-from ratebook.operators.merge import BY_RELEASE_AND_DATE, value_changes
-from ratebook.operators.rates import YEAR_AND_CODE
+from ratebook.operators.merge import BY_RELEASE_AND_DATE, value_changes, with_step
 from ratebook.operators.skew import OrderedGroups, join_lookup, max_before
+from ratebook.schemas import CODE_AND_YEAR
 from ratebook.sources.scratch import materialize
 
+_VALUE_KEY = (*CODE_AND_YEAR, "unit_value")
+
 
 def merge_preview(sound: DataFrame, history: DataFrame) -> DataFrame:
-    """What each row would insert or close if it alone were merged; rows with no effect are left out."""
-    is_closable = F.col("end_date").isNull() & F.col("unit_value").isNotNull()
-    value_key = [*YEAR_AND_CODE, "unit_value"]
-    values = history.groupBy(*value_key).agg(F.count_if(is_closable).alias("n_open_alike"))
-    years = history.groupBy(*YEAR_AND_CODE).agg(F.count_if(is_closable).alias("n_open"))
-    codes = history.select("code", F.lit(True).alias("is_known")).distinct()
-    action = (
-        F.when(F.col("is_known").isNull(), "new_code")
-        .when(F.col("n_open").isNull(), "new_year")
-        .when(F.col("n_open_alike").isNull(), "new_value")
-        .otherwise("close_only")
-    )
+    """What each row would insert or close if it alone were merged; idle rows are left out."""
+    n_closable = F.expr("count_if(end_date IS NULL AND unit_value IS NOT NULL)")
+    values = history.groupBy(*_VALUE_KEY).agg(n_closable.alias("n_open_alike"))
+    years = history.groupBy(*CODE_AND_YEAR).agg(n_closable.alias("n_open"))
+    codes = history.selectExpr("code", "true AS is_known").distinct()
+    action = """CASE
+        WHEN is_known IS NULL THEN 'new_code'
+        WHEN n_open IS NULL THEN 'new_year'
+        WHEN n_open_alike IS NULL THEN 'new_value'
+        ELSE 'close_only'
+        END AS action"""
     return (
-        sound.transform(join_lookup, values, value_key)
-        .transform(join_lookup, years, YEAR_AND_CODE)
-        .withColumn("n_closed", F.zeroifnull("n_open") - F.zeroifnull("n_open_alike"))
+        sound.transform(join_lookup, values, _VALUE_KEY)
+        .transform(join_lookup, years, CODE_AND_YEAR)
+        .withColumn("n_closed", F.expr("zeroifnull(n_open) - zeroifnull(n_open_alike)"))
         .where("n_open_alike IS NULL OR n_closed > 0")
         .transform(join_lookup, codes, ["code"])
-        .withColumn("action", action)
-        .select("release_name", "code", "start_date", "yr", "unit_value", "action", "n_closed")
+        .selectExpr("release_name", "code", "start_date", "yr", "unit_value", action, "n_closed")
     )
 
 
 def history_by_date(sound: DataFrame) -> DataFrame:
     """A history built in order of effective date. On one date, the last release by name wins."""
     winners = materialize(
-        sound.groupBy(*YEAR_AND_CODE, "start_date")
-        .agg(F.max(F.struct("release_name", "unit_value", "inserted_at")).alias("last"))
-        .select(*YEAR_AND_CODE, "start_date", "last.*")
+        sound.groupBy(*CODE_AND_YEAR, "start_date")
+        .agg(F.expr("max(struct(release_name, unit_value, inserted_at)) AS winner"))
+        .select(*CODE_AND_YEAR, "start_date", "winner.*")
     )
-    return value_changes(winners.withColumn("step", F.col("start_date"))).selectExpr(
-        *YEAR_AND_CODE,
+    return value_changes(with_step(winners, ["start_date"])).selectExpr(
+        "yr",
+        "code",
         "unit_value",
         "start_date",
         "next.start_date AS end_date",
@@ -56,58 +59,61 @@ def history_by_date(sound: DataFrame) -> DataFrame:
 
 def reverted_values(sound: DataFrame) -> DataFrame:
     """The rows that, in load order, change a code back to a value it had earlier in the year."""
-    steps = materialize(sound).withColumn("step", F.struct(*BY_RELEASE_AND_DATE))
-    changes = value_changes(steps)
-    key = [*YEAR_AND_CODE, "unit_value"]
+    rows = materialize(sound.select(*_VALUE_KEY, *BY_RELEASE_AND_DATE))
+    changes = value_changes(with_step(rows, BY_RELEASE_AND_DATE))
     recurring = (
-        changes.groupBy(*key)
-        .agg(F.min("step").alias("first"), F.count("*").alias("n_changes"))
+        changes.groupBy(*_VALUE_KEY)
+        .agg(F.expr("min(step) AS first_step"), F.expr("count(*) AS n_changes"))
         .where("n_changes > 1")
     )
-    return join_lookup(changes, recurring, key, "inner", F.col("step") > F.col("first")).selectExpr(
+    return join_lookup(changes, recurring, _VALUE_KEY, "inner", "step > first_step").selectExpr(
         "release_name",
         "code",
         "start_date",
         "unit_value",
-        "previous.unit_value AS previous_value",
-        "first.release_name AS first_release",
+        "previous_value",
+        "first_step.release_name AS first_release",
     )
 
 
 def out_of_order_releases(sound: DataFrame) -> DataFrame:
     """The releases with rows for which a release loaded earlier has a later date in the year."""
-    rows = materialize(sound)
+    rows = materialize(sound.select(*CODE_AND_YEAR, *BY_RELEASE_AND_DATE))
     # A release's own rows come in date order, so only an earlier release can supply a later date.
-    scanned = OrderedGroups(rows, YEAR_AND_CODE, BY_RELEASE_AND_DATE).scan(
-        rows, newest=max_before("start_date")
-    )
-    overtaking = F.when(F.col("newest") > F.col("start_date"), F.col("newest"))
+    overtaking = "IF(newest > start_date, newest, NULL)"
     return (
-        scanned.groupBy("release_name")
+        OrderedGroups(rows, CODE_AND_YEAR, BY_RELEASE_AND_DATE)
+        .scan(rows, newest=max_before("start_date"))
+        .groupBy("release_name")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count(overtaking).alias("n_overtaken"),
-            F.max(overtaking).alias("newest_date"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count({overtaking}) AS n_overtaken"),
+            F.expr(f"max({overtaking}) AS newest_date"),
         )
         .where("n_overtaken > 0")
     )
 
 
-def load_groups(releases: DataFrame, sound: DataFrame) -> DataFrame:
-    """Each of the releases with its group: those it is chained to by a shared year and code.
+def group_releases(releases: DataFrame, sound: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """Each of the releases with its ``group_name``: the least release that it is chained to.
 
-    The releases that share a year and code are each linked to the first of them, not to each
-    other, which connects them just the same.
+    Releases are linked by rows that agree in the ``shared`` columns. Those that share a value
+    are each linked to the first of them, not to each other, which connects them just the same.
     """
-    touches = materialize(sound.select(*YEAR_AND_CODE, F.col("release_name").alias("node")))
-    firsts = touches.groupBy(*YEAR_AND_CODE).agg(F.min("node").alias("other"))
-    components = graphs.connected_components(join_lookup(touches, firsts, YEAR_AND_CODE))
-    members = materialize(
+    touches = materialize(sound.selectExpr(*shared, "release_name AS node"))
+    firsts = touches.groupBy(*shared).agg(F.min("node").alias("other"))
+    components = graphs.connected_components(join_lookup(touches, firsts, shared))
+    return materialize(
         releases.select("release_name")
         .distinct()
-        .join(components, F.col("release_name") == F.col("node"), "left")
-        .select("release_name", F.coalesce("least", "release_name").alias("group_name"))
+        .join(components, F.expr("release_name = node"), "left")
+        .selectExpr("release_name", "coalesce(least, release_name) AS group_name")
     )
+
+
+def load_groups(releases: DataFrame, sound: DataFrame) -> DataFrame:
+    """The releases in groups that share no code and year, each with its place in its group."""
+    members = group_releases(releases, sound, CODE_AND_YEAR)
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     numbered = OrderedGroups(members, ["group_name"], ["release_name"]).number(members, "load_seq")
     return join_lookup(numbered, sizes, ["group_name"]).select(

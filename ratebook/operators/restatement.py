@@ -1,111 +1,163 @@
 """Rates as they were known when a charge was posted.
 
-The load stamps of a year and code divide time into *epochs*: epoch 0 before the first stamp,
-epoch n from the nth. A version is known from the epoch of its own stamp on. Until the last row
-that starts at its end was loaded, it also seemed to run to the end of the year.
-
-Comparing every charge with every version of its code would be quadratic for a code that has
-very many of both. So each range of epochs is filed under a few aligned *cells* of 1, 8, 64...
-epochs, as in a segment tree, and a charge looks only into the one cell of each width that holds
-its epoch. A code with fewer than eight stamps in a year, which is usual, has just one width.
+A version is known from its load stamp on. Until the last row that starts at its end was loaded,
+which is its ``end_stamp``, it also seemed to run to the end of the year.
+
+Nearly every code has a handful of versions in a year, and its charges are simply compared with
+each. That would be quadratic for a *crowded* code and year, which goes through an index instead.
+Its load stamps divide time into *epochs*: epoch 0 before the first stamp, epoch n from the nth.
+Each range of epochs is filed under a few aligned *cells* of 1, 4, 16... epochs, as in a segment
+tree, and a charge looks only into the one cell of each width that holds its epoch.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.times import first_midnight
 from ratebook.operators.billing import charges_in_units, each_charge_once
-from ratebook.operators.rates import YEAR_AND_CODE, in_period, resolve_periods, with_days_in_force
+from ratebook.operators.rates import (
+    in_period,
+    in_years_of,
+    rate_periods,
+    resolve_periods,
+    with_days_in_force,
+    with_rate,
+)
 from ratebook.operators.skew import OrderedGroups, join_lookup, sum_before
+from ratebook.schemas import CODE_AND_YEAR
 from ratebook.sources.scratch import materialize
 
-_FAN_OUT = 8
-_CHARGE = ["charge_id", "code", "service_date", "posted_at"]
+MOST_VERSIONS_COMPARED = 32
+_FAN_OUT = 4
+_CHARGE = ("charge_id", "code", "service_date", "posted_at")
 
 
-def restated_charges(charges: DataFrame, units: DataFrame, history: DataFrame) -> DataFrame:
+def restated_charges(
+    charges: DataFrame,
+    units: DataFrame,
+    history: DataFrame,
+    most_compared: int = MOST_VERSIONS_COMPARED,
+) -> DataFrame:
     """The charges of the listed units whose ``rate_now`` differs from their ``rate_then``."""
-    timeline = _timeline(charges_in_units(charges, units), history)
-    stamps = timeline.where(F.col("charge_id").isNull())
-    last_epochs = stamps.groupBy(*YEAR_AND_CODE).agg(F.max("epoch").alias("last_epoch"))
-    knowledge = _knowledge(join_lookup(history, last_epochs, YEAR_AND_CODE, "inner"), stamps)
-    cell_key = [*YEAR_AND_CODE, "width", "cell"]
-    periods = resolve_periods(_in_cells(knowledge), cell_key)
-
-    postings = timeline.where(F.col("charge_id").isNotNull()).withColumnRenamed("moment", "posted_at")
-    questions = (
-        join_lookup(postings, last_epochs, YEAR_AND_CODE, "inner")
-        .transform(_at_each_width)
-        .selectExpr("*", "stack(2, false, epoch DIV width, true, last_epoch DIV width) AS (now, cell)")
+    history = in_years_of(history, charges, "service_date")
+    suspects = materialize(_posted_before_a_load(charges_in_units(charges, units), history))
+    concerned = suspects.select(*CODE_AND_YEAR).distinct()
+    history = materialize(join_lookup(history, concerned, CODE_AND_YEAR, "left_semi"))
+
+    crowded = history.groupBy(*CODE_AND_YEAR).count().where(f"count > {most_compared}")
+    if crowded.isEmpty():
+        rates = _rates_by_comparing(suspects, history)
+    else:
+        crowded = materialize(crowded)
+        usual, busy = (
+            [join_lookup(rows, crowded, CODE_AND_YEAR, how) for rows in (suspects, history)]
+            for how in ("left_anti", "left_semi")
+        )
+        rates = _rates_by_comparing(*usual).unionByName(_rates_by_index(*busy))
+    return rates.where("rate_then IS DISTINCT FROM rate_now")
+
+
+def _posted_before_a_load(charges: DataFrame, history: DataFrame) -> DataFrame:
+    """The charges posted before a row that starts by their service date was loaded.
+
+    No other charge can have been restated. A code and year has at most one load per day here.
+    """
+    year_start = F.expr("make_date(yr, 1, 1)")
+    first_day = F.greatest(first_midnight("start_date"), year_start)
+    loads = (
+        history.where("yr BETWEEN 1 AND 9999 AND start_date IS NOT NULL")
+        .groupBy(*CODE_AND_YEAR, F.least(first_day, F.add_months(year_start, 12)).alias("day"))
+        .agg(F.max("insert_dttm").alias("loaded_at"))
     )
-    now, version = F.col("now"), F.col("version")
+    dated = charges.withColumn("yr", F.year("service_date"))
+    is_overtaken = "day <= service_date AND posted_at < loaded_at"
+    overtaken = join_lookup(dated, loads, CODE_AND_YEAR, "left_semi", is_overtaken)
+    return each_charge_once(overtaken, *CODE_AND_YEAR, "service_date", "posted_at")
+
+
+def _with_end_stamp(history: DataFrame, stamp: str) -> DataFrame:
+    """The versions, with their days and the last ``stamp`` of the rows that start at their end."""
+    successors = history.groupBy(*CODE_AND_YEAR, F.col("start_date").alias("end_date")).agg(
+        F.max(stamp).alias("end_stamp")
+    )
+    return join_lookup(with_days_in_force(history), successors, [*CODE_AND_YEAR, "end_date"])
+
+
+def _rates_by_comparing(charges: DataFrame, history: DataFrame) -> DataFrame:
+    applies = "service_date < valid_to"
+    was_known = "insert_dttm IS NULL OR insert_dttm <= posted_at"
+    seemed_to_apply = f"({was_known}) AND ({applies} OR posted_at < end_stamp)"
+    versions = _with_end_stamp(history, "insert_dttm")
     return (
-        join_lookup(questions, periods, cell_key, "inner", in_period(F.col("service_date")))
+        join_lookup(charges, versions, CODE_AND_YEAR, "inner", "valid_from <= service_date")
         .groupBy(*_CHARGE)
         .agg(
-            F.max(F.when(~now, version))["unit_value"].alias("rate_then"),
-            F.max(F.when(now, version))["unit_value"].alias("rate_now"),
+            F.expr(f"max(IF({seemed_to_apply}, version, NULL)).unit_value AS rate_then"),
+            F.expr(f"max(IF({applies}, version, NULL)).unit_value AS rate_now"),
         )
-        .where(~F.col("rate_then").eqNullSafe(F.col("rate_now")))
     )
 
 
-def _timeline(charges: DataFrame, history: DataFrame) -> DataFrame:
-    """Load stamps, and the postings that some stamp follows, each with its ``epoch``."""
-    stamps = history.select(*YEAR_AND_CODE, F.col("insert_dttm").alias("moment")).dropna()
-    last_stamps = stamps.groupBy(*YEAR_AND_CODE).agg(F.max("moment").alias("last_stamp"))
-    overtaken = join_lookup(
-        charges.withColumn("yr", F.year("service_date")).withColumnRenamed("posted_at", "moment"),
-        last_stamps,
-        YEAR_AND_CODE,
-        "left_semi",
-        F.col("moment") < F.col("last_stamp"),
+def _rates_by_index(charges: DataFrame, history: DataFrame) -> DataFrame:
+    timeline = _timeline(with_rate(charges, rate_periods(history), "service_date"), history)
+    epochs = timeline.where("charge_id IS NULL").selectExpr(
+        *CODE_AND_YEAR, "moment AS insert_dttm", "epoch"
     )
-    events = materialize(
-        each_charge_once(
-            overtaken.unionByName(stamps, allowMissingColumns=True),
-            *YEAR_AND_CODE,
-            "service_date",
-            "moment",
-        )
+    last_epoch = F.max("epoch").alias("last_epoch")
+    last_epochs = materialize(timeline.groupBy(*CODE_AND_YEAR).agg(last_epoch))
+    beliefs = _beliefs(join_lookup(history, last_epochs, CODE_AND_YEAR), epochs)
+    cell_key = [*CODE_AND_YEAR, "width", "cell"]
+    periods = resolve_periods(_in_cells(beliefs), cell_key)
+
+    postings = timeline.where("charge_id IS NOT NULL").withColumnRenamed("moment", "posted_at")
+    questions = _at_each_width(join_lookup(postings, last_epochs, CODE_AND_YEAR))
+    return (
+        questions.withColumn("cell", F.expr("epoch DIV width"))
+        .transform(join_lookup, periods, cell_key, "left", in_period("service_date"))
+        .groupBy(*_CHARGE, F.col("rate").alias("rate_now"))
+        .agg(F.expr("max(version).unit_value AS rate_then"))
     )
+
+
+def _timeline(charges: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct load stamps and the postings, each as a ``moment`` with its ``epoch``."""
+    stamps = history.selectExpr(*CODE_AND_YEAR, "insert_dttm AS moment").dropna().distinct()
+    postings = charges.withColumnRenamed("posted_at", "moment").drop("rate_start")
+    events = materialize(postings.unionByName(stamps, allowMissingColumns=True))
     # A stamp has no charge id, so it sorts before the postings of the same moment.
-    is_stamp = F.col("charge_id").isNull().cast("bigint")
+    is_stamp = "bigint(charge_id IS NULL)"
     return materialize(
-        OrderedGroups(events, YEAR_AND_CODE, ["moment", "charge_id"])
+        OrderedGroups(events, CODE_AND_YEAR, ["moment", "charge_id"])
         .scan(events, epoch=sum_before(is_stamp))
-        .withColumn("epoch", F.zeroifnull("epoch") + is_stamp)
+        .withColumn("epoch", F.expr(f"zeroifnull(epoch) + {is_stamp}"))
     )
 
 
-def _knowledge(history: DataFrame, stamps: DataFrame) -> DataFrame:
+def _beliefs(history: DataFrame, epochs: DataFrame) -> DataFrame:
     """The days that each version seemed to cover in the epochs ``known_from`` to ``known_to``."""
-    epochs = stamps.selectExpr(*YEAR_AND_CODE, "moment AS insert_dttm", "epoch")
-    stamped = join_lookup(history, epochs, [*YEAR_AND_CODE, "insert_dttm"])
-    successors = stamped.groupBy(*YEAR_AND_CODE, F.col("start_date").alias("end_date")).agg(
-        F.max("epoch").alias("end_known_from")
-    )
     return (
-        join_lookup(with_days_in_force(stamped), successors, [*YEAR_AND_CODE, "end_date"])
+        _with_end_stamp(join_lookup(history, epochs, [*CODE_AND_YEAR, "insert_dttm"]), "epoch")
         .selectExpr(
-            *YEAR_AND_CODE,
+            *CODE_AND_YEAR,
             "last_epoch",
             "version",
             "valid_from",
             "zeroifnull(epoch) AS known_from",
-            "stack(2, valid_to, last_epoch + 1, year_end, end_known_from) AS (valid_to, known_to)",
+            "stack(2, valid_to, last_epoch + 1, year_end, end_stamp) AS (valid_to, known_to)",
         )
         .where("known_from < known_to AND valid_from < valid_to")
+        .distinct()
     )
 
 
 def _at_each_width(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every cell ``width`` that its year and code has."""
-    n_widths = F.length(F.conv(F.col("last_epoch").cast("string"), 10, _FAN_OUT))
-    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), n_widths - 1)))
-    return levels.withColumn("width", F.pow(F.lit(_FAN_OUT), "level").cast("bigint"))
+    """Repeat each row for every cell ``width`` that its code and year has."""
+    levels = f"sequence(0, length(conv(string(last_epoch), 10, {_FAN_OUT})) - 1)"
+    at_each_level = rows.withColumn("level", F.expr(f"explode({levels})"))
+    return at_each_level.withColumn("width", F.expr(f"bigint(pow({_FAN_OUT}, level))"))
 
 
-def _in_cells(knowledge: DataFrame) -> DataFrame:
+def _in_cells(beliefs: DataFrame) -> DataFrame:
     """Repeat each row for the cells that lie within its epochs while no wider cell does."""
     width = F.col("width")
     first, stop = _whole_cells(width)
@@ -113,11 +165,15 @@ def _in_cells(knowledge: DataFrame) -> DataFrame:
     has_wider = (wider_first < wider_stop) & (width * _FAN_OUT <= F.col("last_epoch"))
     margins = F.concat(_range(first, wider_first * _FAN_OUT), _range(wider_stop * _FAN_OUT, stop))
     cells = F.when(has_wider, margins).otherwise(_range(first, stop))
-    return _at_each_width(knowledge).withColumn("cell", F.explode(cells))
+    return _at_each_width(beliefs).withColumn("cell", F.explode(cells))
 
 
 def _whole_cells(width: Column) -> tuple[Column, Column]:
-    return F.ceil(F.col("known_from") / width), F.floor(F.col("known_to") / width)
+    """The first cell within a row's epochs, and the one after the last. None follow the present."""
+    stop = F.col("known_to") / width
+    is_current = F.expr("known_to > last_epoch")
+    stop = F.when(is_current, F.ceil(stop)).otherwise(F.floor(stop))
+    return F.ceil(F.col("known_from") / width), stop
 
 
 def _range(start: Column, stop: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import duration_literal, microseconds_between
-from ratebook.operators.skew import OrderedGroups, max_before, min_after, sum_before
+from ratebook.operators.skew import OrderedGroups, following, previous, sum_before
 
 RUN_TIME_LIMIT = timedelta(hours=1)
 
@@ -16,41 +16,33 @@ def run_events(process_log: DataFrame, error_log: DataFrame) -> DataFrame:
 
     An error's texts, which can be long, are replaced by a ``fingerprint``.
     """
-    texts = F.to_json(F.array("error_desc", "warning_desc"))
-    errors = error_log.select(
+    errors = error_log.selectExpr(
         "source_name",
         "logged_at",
-        F.lit("Error").alias("event_name"),
-        F.sha2(texts, 256).alias("fingerprint"),
+        "'Error' AS event_name",
+        "sha2(to_json(array(error_desc, warning_desc)), 256) AS fingerprint",
     )
-    marks = process_log.where(F.col("event_name").isin("Start", "End"))
+    marks = process_log.where("event_name IN ('Start', 'End')")
     return errors.unionByName(marks, allowMissingColumns=True)
 
 
 def run_outcomes(events: DataFrame) -> DataFrame:
     """One row per ``Start``, with what its source logged from then until its next one."""
-    started = F.when(F.col("n_starts") > 0, F.col("logged_at"))
-    ended_at = F.col("ended_at")
+    outcome = (
+        "CASE WHEN ended_at IS NOT NULL THEN 'ended' WHEN n_errors > 0 THEN 'failed'"
+        " ELSE 'silent' END AS outcome"
+    )
+    duration = microseconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_us")
     return (
-        _by_source(events)
-        .scan(_moments(events), last_start=max_before(started))
-        .groupBy("source_name", F.coalesce(started, "last_start").alias("started_at"))
+        OrderedGroups(events, ["source_name"], ["logged_at"])
+        .scan(_moments(events), last_start=previous("started_at"))
+        .groupBy("source_name", F.coalesce("started_at", "last_start").alias("started_at"))
         .agg(
-            F.min(F.when(F.col("n_ends") > 0, F.col("logged_at"))).alias("ended_at"),
-            F.sum("n_errors").alias("n_errors"),
-        )
-        .where(F.col("started_at").isNotNull())
-        .select(
-            "source_name",
-            "started_at",
-            ended_at,
-            microseconds_between(F.col("started_at"), ended_at).alias("duration_us"),
-            "n_errors",
-            F.when(ended_at.isNotNull(), "ended")
-            .when(F.col("n_errors") > 0, "failed")
-            .otherwise("silent")
-            .alias("outcome"),
+            F.expr("min(logged_at) FILTER (WHERE n_ends > 0) AS ended_at"),
+            F.expr("sum(n_errors) AS n_errors"),
         )
+        .where("started_at IS NOT NULL")
+        .select("source_name", "started_at", "ended_at", duration, "n_errors", F.expr(outcome))
     )
 
 
@@ -60,30 +52,28 @@ def overdue_runs(events: DataFrame, limit: timedelta = RUN_TIME_LIMIT) -> DataFr
     Each start puts a deadline on its source's timeline. What happened in between is the
     difference of the running counts at the two, so starts and events are never paired.
     """
-    moments = _moments(events).withColumn("started_at", F.expr("IF(n_starts > 0, logged_at, NULL)"))
-    deadlines = moments.where("n_starts > 0").select(
+    moments = _moments(events).withColumn("deadline", F.col("started_at") + duration_literal(limit))
+    timeline = moments.selectExpr(
         "source_name",
         "started_at",
-        (F.col("logged_at") + duration_literal(limit)).alias("logged_at"),
-        F.lit(True).alias("is_deadline"),
-    )
-    timeline = moments.withColumn("is_deadline", F.lit(False)).unionByName(deadlines, allowMissingColumns=True)
-    failed_at = F.when(F.col("n_errors") > 0, F.col("logged_at"))
-    scanned = _by_source(events.withColumn("is_deadline", F.lit(False)), "is_deadline").scan(
-        timeline,
-        ends_before=sum_before("n_ends"),
-        errors_before=sum_before("n_errors"),
-        next_error=min_after(failed_at),
-    )
-    is_deadline = F.col("is_deadline")
-    sign = F.when(is_deadline, 1).otherwise(-1)
+        "stack(2, logged_at, false, n_ends, n_errors, deadline, true, 0L, 0L)"
+        " AS (moment, is_deadline, n_ends, n_errors)",
+    ).where("moment IS NOT NULL")
+    failed_at = "IF(n_errors > 0, moment, NULL)"
     return (
-        scanned.where(F.col("started_at").isNotNull())
+        OrderedGroups(events, ["source_name"], ["moment", "is_deadline"])
+        .scan(
+            timeline,
+            ends_before=sum_before("n_ends"),
+            errors_before=sum_before("n_errors"),
+            next_error=following(failed_at),
+        )
+        .where("started_at IS NOT NULL")
         .groupBy("source_name", "started_at")
         .agg(
-            F.sum(sign * F.col("ends_before")).alias("n_ends"),
-            F.sum(sign * F.col("errors_before")).alias("n_errors"),
-            F.min(F.when(~is_deadline, F.coalesce(failed_at, "next_error"))).alias("next_error"),
+            F.expr("sum(IF(is_deadline, ends_before, -ends_before)) AS n_ends"),
+            F.expr("sum(IF(is_deadline, errors_before, -errors_before)) AS n_errors"),
+            F.expr(f"min(coalesce({failed_at}, next_error)) AS next_error"),
         )
         .where("n_ends = 0")
         .selectExpr(
@@ -95,31 +85,15 @@ def overdue_runs(events: DataFrame, limit: timedelta = RUN_TIME_LIMIT) -> DataFr
     )
 
 
-def _moments(events: DataFrame) -> DataFrame:
-    name = F.col("event_name")
-    return (
-        events.distinct()
-        .groupBy("source_name", "logged_at")
-        .agg(
-            F.count_if(name == "Start").alias("n_starts"),
-            F.count_if(name == "End").alias("n_ends"),
-            F.count_if(name == "Error").alias("n_errors"),
-        )
-    )
-
-
-def _by_source(events: DataFrame, *then_by: str) -> OrderedGroups:
-    return OrderedGroups(events, ["source_name"], ["logged_at", *then_by])
-
-
 def error_summary(error_log: DataFrame) -> DataFrame:
     """Errors by month and by the stage that their text names before its first colon."""
-    month_start = F.trunc(F.col("logged_at").cast("date"), "month").alias("month_start")
-    stage = F.substring_index("error_desc", ":", 1).alias("stage")
     last = F.max(F.struct("logged_at", "error_desc"))
     return (
         error_log.distinct()
-        .groupBy(month_start, stage)
+        .groupBy(
+            F.expr("trunc(date(logged_at), 'month') AS month_start"),
+            F.expr("substring_index(error_desc, ':', 1) AS stage"),
+        )
         .agg(
             F.count("*").alias("n_errors"),
             F.count_distinct("source_name").alias("n_sources"),
@@ -127,3 +101,16 @@ def error_summary(error_log: DataFrame) -> DataFrame:
             last["error_desc"].alias("last_error"),
         )
     )
+
+
+def _moments(events: DataFrame) -> DataFrame:
+    """One row per source and time; ``started_at`` is that time if a run began then."""
+    return (
+        events.distinct()
+        .groupBy("source_name", "logged_at")
+        .agg(
+            F.expr("max(IF(event_name = 'Start', logged_at, NULL)) AS started_at"),
+            F.expr("count_if(event_name = 'End') AS n_ends"),
+            F.expr("count_if(event_name = 'Error') AS n_errors"),
+        )
+    )

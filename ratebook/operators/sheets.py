@@ -1,7 +1,7 @@
 """What rate sheets say: their records, dates, layouts and rates.
 
-The input of these functions is the output of ``sources.archives.read_sheets``. Titles and label
-positions are worked out once per chunk of records, before the chunk is exploded.
+These functions take what the readers of ``sources.archives`` return. Titles and label positions
+are worked out once per chunk of records, before the chunk is exploded.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.text import first_number, parse_rate, series_of_release
 from ratebook.functions.times import month_in_text, month_of_abbreviation
-from ratebook.operators.skew import OrderedGroups, join_lookup, max_before, min_after
+from ratebook.operators.skew import OrderedGroups, following, join_lookup, previous
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.sources.scratch import materialize
 
 
-def sheet_records(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+def sheet_records(sheets: DataFrame) -> DataFrame:
     """One row per record, with its cells as ``fields``."""
-    return _explode_records(sheets).select(
-        "file_name",
-        "member_name",
-        "rec_no",
-        F.transform("cells", lambda cell: _present(cell, publisher)).alias("fields"),
-    ).where(F.col("fields").isNotNull())
+    records = _explode_records(sheets.where("size(records) > 0"))
+    return records.select("file_name", "member_name", "rec_no", "fields")
 
 
 def with_effective_date(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
@@ -34,50 +30,50 @@ def with_effective_date(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE)
     title = F.col("title")
     year = F.regexp_extract(first_number(title), "^[1-9][0-9]{3}$", 0).try_cast("int")
     title_month = month_in_text(title)
-    member_month = month_of_abbreviation(F.split_part("member_name", F.lit("_"), F.lit(2)))
+    member_month = month_of_abbreviation(F.expr("split_part(member_name, '_', 2)"))
     first_day = F.make_date(year, F.coalesce(title_month, member_month), F.lit(1))
-    return sheets.withColumn(
-        "title", _present(F.get(F.get("head", publisher.title_record), publisher.title_cell), publisher)
-    ).withColumns(
-        {
-            "effective_date": first_day.cast("timestamp_ntz"),
-            "date_source": F.when(year.isNull(), "no_year")
-            .when(title_month.isNotNull(), "title")
-            .when(member_month.isNotNull(), "member")
-            .otherwise("no_month"),
-        }
+    source = (
+        F.when(year.isNull(), "no_year")
+        .when(title_month.isNotNull(), "title")
+        .when(member_month.isNotNull(), "member")
+        .otherwise("no_month")
+    )
+    title_cell = F.get(F.get("head", publisher.title_record), publisher.title_cell)
+    return sheets.withColumn("title", title_cell).withColumns(
+        {"effective_date": first_day.cast("timestamp_ntz"), "date_source": source}
     )
 
 
-def effective_dates(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
-    """One row per sheet that has records, with the date from which its rates apply."""
-    first_chunks = sheets.where((F.col("first_rec_no") == 0) & (F.size("head") > 0))
-    return with_effective_date(first_chunks, publisher).select(
+def effective_dates(heads: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+    """One row per sheet, with the date from which its rates apply."""
+    return with_effective_date(heads, publisher).select(
         "file_name", "member_name", "title", "effective_date", "date_source"
     )
 
 
 def with_layout(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """Add the sheet's ``labels``, where each needed label first stands, and whether all do."""
+    labels = F.get("head", publisher.label_record)
 
     def position(label: str) -> Column:
-        return F.nullif(F.array_position("labels", label), F.lit(0)).cast("int") - 1
+        return F.nullif(F.array_position(labels, label), F.lit(0)).cast("int") - 1
 
-    labels = F.transform(F.get("head", publisher.label_record), lambda cell: _present(cell, publisher))
-    positions = {
+    layout = {
+        "labels": labels,
         "code_pos": position(publisher.code_label),
         "mod_pos": position(publisher.modifier_label),
         "rvu_pos": position(publisher.value_label),
     }
     has_labels = F.expr("code_pos IS NOT NULL AND mod_pos IS NOT NULL AND rvu_pos IS NOT NULL")
-    return sheets.withColumn("labels", labels).withColumns(positions).withColumn("has_labels", has_labels)
+    return sheets.withColumns(layout).withColumn("has_labels", has_labels)
 
 
-def sheet_layouts(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+def sheet_layouts(heads: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """One row per distinct record of labels, with the number of sheets that use it."""
+    value_labels = F.filter("labels", lambda label: label == publisher.value_label)
     return (
-        with_layout(sheets.where(F.col("first_rec_no") == 0), publisher)
-        .where(F.col("labels").isNotNull())
+        with_layout(heads, publisher)
+        .where("labels IS NOT NULL")
         .groupBy("labels", "code_pos", "mod_pos", "rvu_pos")
         .agg(F.min("file_name").alias("first_file"), F.count("*").alias("n_sheets"))
         .select(
@@ -86,67 +82,63 @@ def sheet_layouts(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> Dat
             "code_pos",
             "mod_pos",
             "rvu_pos",
-            F.size(F.filter("labels", lambda label: label == publisher.value_label)).alias("n_rvu"),
+            F.size(value_labels).alias("n_rvu"),
             "n_sheets",
         )
     )
 
 
-def sheet_lines(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
-    """One row per record with its ``code``, ``modifier`` and ``rvu`` cells and ``unit_value``.
+def sheet_lines(laid_out: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+    """One row per record of sheets ``with_layout``, with its ``code``, ``modifier`` and ``rvu``.
 
     ``is_data`` marks the records below a complete set of labels, and ``is_rate`` those of them
     that have a code and no modifier. An archive without records still gives a row numbered 0.
     """
-
-    def cell(position: str) -> Column:
-        return _present(F.get("cells", position), publisher)
-
-    is_data = F.col("has_labels") & (F.col("rec_no") > publisher.label_record)
-    return (
-        _explode_records(with_layout(sheets, publisher))
-        .withColumns({"code": cell("code_pos"), "modifier": cell("mod_pos"), "rvu": cell("rvu_pos")})
-        .withColumns(
-            {
-                "unit_value": parse_rate(F.col("rvu")),
-                "is_data": is_data,
-                "is_rate": is_data & F.col("modifier").isNull() & F.col("code").isNotNull(),
-            }
-        )
+    return _explode_records(laid_out).selectExpr(
+        "*",
+        "get(fields, code_pos) AS code",
+        "get(fields, mod_pos) AS modifier",
+        "get(fields, rvu_pos) AS rvu",
+        f"has_labels AND rec_no > {publisher.label_record} AS is_data",
+        "is_data AND modifier IS NULL AND code IS NOT NULL AS is_rate",
     )
 
 
 def unmodified_rates(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
-    """The published price list: every data record that has a code and no modifier."""
-    return sheet_lines(sheets, publisher).where("is_rate").select("file_name", "rec_no", "code", "rvu", "unit_value")
+    """The published price list: the lines with a code and no modifier, with a ``unit_value``."""
+    rates = sheet_lines(with_layout(sheets, publisher), publisher).where("is_rate")
+    return rates.withColumn("unit_value", parse_rate(F.col("rvu")))
 
 
-def row_funnel(sheets: DataFrame, billed: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+def row_funnel(
+    sheets: DataFrame, billed: DataFrame, publisher: Publisher = FEE_SCHEDULE
+) -> DataFrame:
     """Per labelled sheet, its data records counted by the first filter that drops them."""
-    lines = sheet_lines(sheets, publisher).where("has_labels AND (is_data OR rec_no = 0)")
-    is_data, is_rate, is_billed = F.col("is_data"), F.col("is_rate"), F.col("billed").isNotNull()
-    is_modified = F.col("modifier").isNotNull()
+    classes = {
+        "n_records": "is_data",
+        "n_modified": "is_data AND modifier IS NOT NULL",
+        "n_no_code": "is_data AND modifier IS NULL AND code IS NULL",
+        "n_billed": "is_rate AND is_billed",
+        "n_unbilled": "is_rate AND is_billed IS NULL",
+    }
+    labelled = with_layout(sheets, publisher).where("has_labels")
+    lines = sheet_lines(labelled, publisher).where("is_data OR rec_no = 0")
     return (
-        join_lookup(lines, billed.withColumn("billed", F.lit(True)), ["code"])
+        join_lookup(lines, billed.selectExpr("code", "true AS is_billed"), ["code"])
         .groupBy("file_name")
-        .agg(
-            F.count_if(is_data).alias("n_records"),
-            F.count_if(is_data & is_modified).alias("n_modified"),
-            F.count_if(is_data & ~is_modified & ~is_rate).alias("n_no_code"),
-            F.count_if(is_rate & is_billed).alias("n_billed"),
-            F.count_if(is_rate & ~is_billed).alias("n_unbilled"),
-        )
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in classes.items()))
     )
 
 
 def duplicate_sheets(digests: DataFrame) -> DataFrame:
     """The files whose sheet has the same ``digest`` as another's, each with its group."""
+    digests = materialize(digests.select("file_name", "digest"))
     groups = (
         digests.groupBy("digest")
         .agg(F.min("file_name").alias("first_file"), F.count("*").alias("n_files"))
         .where("n_files > 1")
     )
-    return join_lookup(digests, groups, ["digest"], "inner").select("file_name", "first_file", "n_files")
+    return join_lookup(digests, groups, ["digest"], "inner").drop("digest")
 
 
 def release_diff(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
@@ -155,47 +147,48 @@ def release_diff(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> Data
     Sheets are compared within their series. Every rate is filed twice, as a new value under its
     own sheet and as an old value under the next, so one aggregation makes all comparisons.
     """
-    rates = materialize(
-        sheet_lines(with_effective_date(sheets, publisher), publisher)
-        .where("is_rate AND effective_date IS NOT NULL")
-        .select("file_name", "release_name", "effective_date", "code", "unit_value")
-    ).where(F.col("unit_value").isNotNull())
-    series = series_of_release(F.col("release_name")).alias("series")
-    files = materialize(rates.select(series, "effective_date", "file_name").distinct())
-    place = F.struct("effective_date", "file_name")
-    neighbours = (
-        OrderedGroups(files, ["series"], ["effective_date", "file_name"])
-        .scan(files, before=max_before(place), after=min_after(place))
-        .selectExpr("file_name", "before.file_name AS before", "after.file_name AS after")
+    change_kind = (
+        "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'dropped'"
+        " ELSE 'changed' END AS change_kind"
     )
-    old, new = F.col("old_value"), F.col("new_value")
     return (
-        join_lookup(rates, neighbours, ["file_name"], "inner")
+        rates_in_series(sheets, publisher)
         .selectExpr(
             "code",
-            "stack(2, file_name, before, NULL, unit_value, after, file_name, unit_value, NULL)"
+            "stack(2, file_name, previous_file, NULL, unit_value,"
+            " next_sheet.file_name, file_name, unit_value, NULL)"
             " AS (file_name, previous_file, old_value, new_value)",
         )
         .where("file_name IS NOT NULL AND previous_file IS NOT NULL")
         .groupBy("file_name", "code", "previous_file")
-        .agg(F.max(old).alias("old_value"), F.max(new).alias("new_value"))
-        .where(~old.eqNullSafe(new))
-        .select(
-            "file_name",
-            "code",
-            "previous_file",
-            F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("changed").alias("change_kind"),
-            old,
-            new,
-        )
+        .agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+        .where("old_value IS DISTINCT FROM new_value")
+        .selectExpr("file_name", "code", "previous_file", change_kind, "old_value", "new_value")
     )
 
 
-def _explode_records(sheets: DataFrame) -> DataFrame:
-    exploded = sheets.select("*", F.posexplode_outer("records").alias("offset", "cells"))
-    rec_no = F.col("first_rec_no") + F.zeroifnull(F.col("offset"))
-    return exploded.withColumn("rec_no", rec_no).drop("head", "records", "first_rec_no", "offset")
+def rates_in_series(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+    """The numeric rates of dated sheets, with the ``previous_file`` and the ``next_sheet``.
 
+    Those are the neighbours in the sheet's series, by effective date and then file name.
+    """
+    dated = with_effective_date(sheets, publisher).where("effective_date IS NOT NULL")
+    order = ["effective_date", "file_name"]
+    series = series_of_release(F.col("release_name")).alias("series")
+    rates = unmodified_rates(dated, publisher).select(series, *order, "code", "unit_value")
+    rates = materialize(rates).where("unit_value IS NOT NULL")
+    files = materialize(rates.select("series", *order).distinct())
+    neighbours = OrderedGroups(files, ["series"], order).scan(
+        files,
+        previous_file=previous("file_name"),
+        next_sheet=following("struct(effective_date, file_name)"),
+    )
+    return join_lookup(rates, neighbours.drop("series", "effective_date"), ["file_name"])
 
-def _present(cell: Column, publisher: Publisher) -> Column:
-    return F.when(~cell.isin(*publisher.missing_cells), cell)
+
+def _explode_records(sheets: DataFrame) -> DataFrame:
+    return (
+        sheets.selectExpr("*", "posexplode_outer(records) AS (place, fields)")
+        .withColumn("rec_no", F.expr("first_rec_no + zeroifnull(place)"))
+        .drop("head", "records", "first_rec_no", "place")
+    )

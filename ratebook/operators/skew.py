@@ -1,21 +1,38 @@
 """Joins and windows that stay parallel when one key holds a large share of the rows."""
 
-import itertools
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-# Session setting: groups are not cut into blocks of fewer rows than this.
-MIN_BLOCK_ROWS = "spark.ratebook.minBlockRows"
-_DEFAULT_MIN_BLOCK_ROWS = 2000
+from ratebook.sources.scratch import materialize
 
+# Session setting: a group of at most this many rows is never split, whatever its share.
+MIN_HOT_ROWS = "spark.ratebook.minHotRows"
+_DEFAULT_MIN_HOT_ROWS = 2000
+
+_MAX_HOT_GROUPS = 4096
 _BLOCKS_PER_PARTITION = 4
-_MAX_BLOCKS = 4096
-_SAMPLES_PER_BLOCK = 16
+_EARLIER_ROWS = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out rows that are costly to parse, if their scan would leave most cores idle.
+
+    Spark sizes scan tasks by bytes, and compressed archives are much work for their size. A
+    large input already has tasks enough and is not shuffled.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores, key) if 2 * scan.rdd.getNumPartitions() < n_cores else scan
 
 
 def join_lookup(
@@ -23,155 +40,149 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    condition: Column | None = None,
+    condition: str = "true",
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a lookup with few rows per key.
 
-    Spark broadcasts the lookup if it is small enough. Otherwise adaptive execution splits a hot
-    key's partition, but only if both sides come straight from the join's own shuffles, which is
-    not so when the lookup was just aggregated on the same columns. Joining on one struct of the
-    keys makes sure of it.
+    Spark broadcasts the lookup only if it finds it small enough. Otherwise adaptive execution
+    splits a hot key's partition, but only if both sides come straight from the join's own
+    shuffles, which is not so when the lookup was just aggregated on the same columns. Joining on
+    a hash of the keys as well makes sure of it, and gives the sort a cheap first column.
+    """
+    types = dict(rows.dtypes)
+    theirs = [f"_{key}" for key in keys]
+    lookup = lookup.selectExpr(
+        *(f"CAST({key} AS {types[key]}) AS _{key}" for key in keys),
+        *(name for name in lookup.columns if name not in keys),
+    )
+    equals = "<=>" if match_nulls else "="
+    terms = [f"{_hash(keys)} = {_hash(theirs)}", *(f"{key} {equals} _{key}" for key in keys)]
+    return rows.join(lookup, F.expr(" AND ".join([*terms, f"({condition})"])), how).drop(*theirs)
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the groups that are each larger than a shuffle partition should be.
+
+    They are found in one pass with a frequent-items sketch of fixed size.
     """
-    if not match_nulls:
-        lookup = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    matches = F.struct(*keys) == F.col("_key")
-    return rows.join(lookup, matches if condition is None else matches & condition, how).drop("_key")
+    spark = rows.sparkSession
+    n_groups = min(shuffle_partitions(spark), _MAX_HOT_GROUPS)
+    sketch = f"approx_top_k({_hash(keys)}, {n_groups}, {16 * n_groups})"
+    leaders, n_rows = rows.selectExpr(sketch, "count(*)").first()
+    fair_size = max(n_rows / n_groups, min_hot_rows(spark))
+    return [group for group, size in leaders if size > fair_size]
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows before or after the current one; null if there are none."""
+    """A figure drawn from the rows before or after the current one; null if they give none.
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
+    ``window_function`` is SQL that takes it from the ``value`` of other rows. ``summarize``
+    reduces a block's values, given their positions, to one that stands for them all. ``combine``
+    joins the figure from a row's own block with that from the other blocks.
+    """
+
+    value: str
+    window_function: str
+    summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
 
+    def over(self, keys: Sequence[str], order: Sequence[str], value: str | None = None) -> Column:
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        return F.expr(self.window_function.format(value=value or self.value, window=window))
 
-def sum_before(value: Column | str) -> Running:
-    return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
+def previous(value: str) -> Running:
+    """The nearest earlier value that is not null."""
+    return Running(value, "lag({value}) IGNORE NULLS OVER ({window})", F.max_by, F.coalesce)
 
-def max_before(value: Column | str) -> Running:
-    """Of a struct that begins with the order columns, this is the previous row."""
-    return Running(value, F.max, F.greatest)
 
+def following(value: str) -> Running:
+    """The nearest later value that is not null."""
+    return Running(value, "lead({value}) IGNORE NULLS OVER ({window})", F.min_by, F.coalesce)
 
-def min_after(value: Column | str) -> Running:
-    """Of a struct that begins with the order columns, this is the next row."""
-    return Running(value, F.min, F.least, looks_ahead=True)
+
+def sum_before(value: str) -> Running:
+    """The sum of the earlier values."""
+    return Running(
+        value,
+        "sum({value}) OVER " + _EARLIER_ROWS,
+        lambda values, _: F.sum(values),
+        lambda own, other: F.coalesce(own + other, own, other),
+    )
+
+
+def max_before(value: str) -> Running:
+    """The greatest of the earlier values."""
+    return Running(
+        value, "max({value}) OVER " + _EARLIER_ROWS, lambda values, _: F.max(values), F.greatest
+    )
 
 
 class OrderedGroups:
-    """Running aggregates within ordered groups, without sending a hot group through one task.
+    """Windows over ordered groups that never send a hot group through one task.
 
-    A bounded sample of ``like`` shows which groups are too large, and gives points at which to
-    cut each into blocks of consecutive rows. The window then runs per block, and each block
-    receives the combined totals of the blocks before it. The cuts affect only how the work is
-    spread, never the result, and without a hot group ``scan`` is a plain window.
+    The key columns of ``like`` are read once to find the hot groups. Without any, ``scan`` is a
+    plain window. Otherwise the rows are range-partitioned, which cuts each hot group into blocks
+    of consecutive rows. The window then runs per block, and each block is handed a summary of
+    the others. The cuts affect only how the work is spread, never the result.
 
-    ``like`` should be cheap to read twice, and distributed like the rows to be scanned. Null is
-    a key like any other. Within a group, no two scanned rows may tie in ``order``.
+    Null is a key like any other. Within a group, no two scanned rows may tie in ``order``.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._block = self._choose_blocks(like)
+        self._hot = hot_groups(like, keys)
 
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add one column for each named running aggregate."""
-        if self._block is None:
-            return rows.withColumns(_windowed(columns, self._keys, self._order))
+    def scan(self, rows: DataFrame, **figures: Running) -> DataFrame:
+        """Add one column for each named figure."""
+        if not self._hot:
+            return rows.withColumns(
+                {name: figure.over(self._keys, self._order) for name, figure in figures.items()}
+            )
 
-        rows = rows.withColumn("_block", self._block)
-        within = _windowed(columns, [*self._keys, "_block"], self._order)
-        # There are at most two blocks per cut, and the cuts are limited by _MAX_BLOCKS.
-        carried = F.broadcast(self._carried_into_blocks(rows, columns))
+        blocks, block_keys = self._cut_into_blocks(rows), [*self._keys, "_block"]
+        # At most one row per range partition and one more per hot group, whatever the data.
+        carried = F.broadcast(self._from_other_blocks(blocks, figures))
+        combined = {
+            name: figure.combine(figure.over(block_keys, self._order), F.col(f"_carried.{name}"))
+            for name, figure in figures.items()
+        }
         return (
-            join_lookup(rows, carried, [*self._keys, "_block"], match_nulls=True)
-            .withColumns(
-                {
-                    name: running.combine(within[name], F.col(f"_carried.{name}"))
-                    for name, running in columns.items()
-                }
-            )
+            join_lookup(blocks, carried, block_keys, match_nulls=True)
+            .withColumns(combined)
             .drop("_block", "_carried")
         )
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1."""
-        counted = self.scan(rows, **{name: sum_before(F.lit(1))})
-        return counted.withColumn(name, F.zeroifnull(F.col(name)) + 1)
-
-    def _carried_into_blocks(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        totals = (
-            rows.where(F.col("_block").isNotNull())
+        counted = self.scan(rows, **{name: sum_before("1")})
+        return counted.withColumn(name, F.expr(f"zeroifnull({name}) + 1"))
+
+    def _cut_into_blocks(self, rows: DataFrame) -> DataFrame:
+        """Number the blocks of hot groups. The rows are stored so that every reader agrees."""
+        n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        is_hot = F.expr(f"{_hash(self._keys)} IN ({', '.join(map(str, self._hot))})")
+        ranges = rows.repartitionByRange(n_blocks, *self._keys, *self._order)
+        return materialize(ranges.withColumn("_block", F.when(is_hot, F.spark_partition_id())))
+
+    def _from_other_blocks(self, blocks: DataFrame, figures: dict[str, Running]) -> DataFrame:
+        def summary(figure: Running) -> Column:
+            value = F.expr(figure.value)
+            return figure.summarize(value, F.when(value.isNotNull(), F.struct(*self._order)))
+
+        summaries = (
+            blocks.where("_block IS NOT NULL")
             .groupBy(*self._keys, "_block")
-            .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+            .agg(*(summary(figure).alias(name) for name, figure in figures.items()))
         )
         carried = [
-            running.aggregate(name).over(_frame(running, self._keys, ["_block"])).alias(name)
-            for name, running in columns.items()
+            figure.over(self._keys, ["_block"], name).alias(name)
+            for name, figure in figures.items()
         ]
-        return totals.select(*self._keys, "_block", F.struct(*carried).alias("_carried"))
-
-    def _choose_blocks(self, like: DataFrame) -> Column | None:
-        """An expression that numbers the blocks of hot groups and is null in all others."""
-        group = F.xxhash64(*self._keys)
-        position = F.struct(*self._keys, *self._order)
-        positions = like.select(group.alias("group"), position.alias("position"))
-        cuts = _sample_cuts(positions)
-        if not cuts:
-            return None
-        points = F.from_json(
-            F.lit(f"[{','.join(point for _, point in cuts)}]"),
-            ArrayType(positions.schema["position"].dataType),
-        )
-        strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(points, passed + stride - 1) <= position, stride).otherwise(0)
-
-        hot_groups = sorted({hot for hot, _ in cuts})
-        return F.when(group.isin(hot_groups), F.aggregate(strides, F.lit(0), bisect))
-
-
-def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
-    """The group and, as JSON, the position of each cut, in order."""
-    settings = positions.sparkSession.conf
-    n_blocks = int(settings.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_PARTITION
-    n_blocks = min(n_blocks, _MAX_BLOCKS)
-    n_rows = positions.count()
-    block_rows = max(n_rows / n_blocks, int(settings.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS))))
-    if n_rows <= block_rows:
-        return []
-    per_block = min(_SAMPLES_PER_BLOCK, int(block_rows))
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    sample = (
-        positions.sample(per_block / block_rows, seed=0)
-        .orderBy("position")
-        .limit(2 * per_block * n_blocks)
-        .select("group", F.to_json("position", exact_times))
-        .collect()
-    )
-    return [
-        tuple(cut)
-        for _, members in itertools.groupby(sample, operator.itemgetter(0))
-        for cut in itertools.islice(members, per_block, None, per_block)
-    ]
-
-
-def _windowed(columns: dict[str, Running], keys: list[str], order: list[str]) -> dict[str, Column]:
-    return {
-        name: running.aggregate(running.value).over(_frame(running, keys, order))
-        for name, running in columns.items()
-    }
+        return summaries.select(*self._keys, "_block", F.struct(*carried).alias("_carried"))
 
 
-def _frame(running: Running, keys: list[str], order: list[str]) -> WindowSpec:
-    # Spark evaluates a frame that shrinks in quadratic time, so looking ahead sorts backwards.
-    direction = F.desc if running.looks_ahead else F.asc
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"

@@ -1,125 +1,14 @@
-"""Staging rows: making them from sheets, typing them, and finding those that cannot be merged."""
+"""Staged text: giving it the history's types, and finding the rows that cannot be merged."""
 
-from dataclasses import dataclass
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import parse_rate, too_long
-from ratebook.functions.times import format_time, parse_time, time_literal
-from ratebook.operators.sheets import sheet_lines, with_effective_date
+from ratebook.functions.times import parse_time
 from ratebook.operators.skew import join_lookup
-from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.schemas import STAGING
-from ratebook.sources.archives import read_sheets
-from ratebook.sources.scratch import materialize
-
-
-@dataclass(frozen=True)
-class Extract:
-    """What a set of archives yields. Each archive is staged wholly or not at all.
-
-    ``verdicts`` has one row per archive: ``file_name``, ``release_name``, ``n_staged`` and, if
-    it is rejected, a ``reason`` and a ``detail``. ``rates`` has the typed staging rows of the
-    other archives.
-    """
 
-    verdicts: DataFrame
-    rates: DataFrame
-
-    @property
-    def accepted(self) -> DataFrame:
-        return self.verdicts.where(F.col("reason").isNull())
-
-    @property
-    def rejected(self) -> DataFrame:
-        return self.verdicts.where(F.col("reason").isNotNull())
-
-
-def extract_rates(
-    archives: DataFrame, billed: DataFrame, load_time: datetime, publisher: Publisher = FEE_SCHEDULE
-) -> Extract:
-    """Unpack archives once, keep the unmodified rates of billed codes and validate them.
-
-    Values and the staging key are checked after the billed filter, so a fault in a code that
-    nobody bills does not hold up a release. Other columns of ``archives`` are carried along.
-    """
-    sheets = with_effective_date(read_sheets(archives, publisher), publisher)
-    # Record 0 stands for its archive, so that one with no billed rate still gets a verdict.
-    is_marker = F.col("rec_no") == 0
-    lines = (
-        sheet_lines(sheets, publisher)
-        .where(is_marker | F.col("is_rate"))
-        .select(
-            *archives.drop("file_bytes").columns,
-            F.when(is_marker, _sheet_fault(publisher)).alias("sheet_fault"),
-            F.when(~is_marker, F.col("code")).alias("code"),
-            "rvu",
-            "unit_value",
-            F.col("effective_date").alias("start_date"),
-        )
-    )
-    lines = materialize(
-        join_lookup(lines, billed.select("code", F.lit(True).alias("billed")), ["code"])
-        .where("billed OR code IS NULL")
-        .drop("billed")
-    )
-    verdicts = materialize(_verdicts(lines))
-    rejected = verdicts.where(F.col("reason").isNotNull())
-    rates = (
-        lines.where(F.col("code").isNotNull())
-        .join(rejected, "file_name", "left_anti")
-        .drop("sheet_fault")
-        .withColumns(
-            {
-                "effective_date": format_time(F.col("start_date")),
-                "insert_dttm": format_time(time_literal(load_time)),
-                "yr": F.year("start_date"),
-                "inserted_at": time_literal(load_time),
-            }
-        )
-    )
-    return Extract(verdicts, rates)
-
-
-def _sheet_fault(publisher: Publisher) -> Column:
-    labels = f"{publisher.code_label}, {publisher.modifier_label} or {publisher.value_label}"
-    undated = F.format_string('no effective date follows from the title "%s"', "title")
-    return (
-        F.when(F.col("reason").isNotNull(), _fault(F.col("reason"), F.col("detail")))
-        .when(F.col("effective_date").isNull(), _fault(F.col("date_source"), undated))
-        .when(~F.col("has_labels"), _fault(F.lit("no_label"), F.lit(f"the labels lack {labels}")))
-    )
-
-
-def _verdicts(lines: DataFrame) -> DataFrame:
-    code, n_rows = F.col("code"), F.col("n_rows")
-    is_bad = F.col("unit_value").isNull() | too_long(code) | too_long(F.col("rvu"))
-    row_faults = (
-        lines.where(code.isNotNull())
-        .groupBy("file_name", "code")
-        .agg(F.count("*").alias("n_rows"), F.bool_or(is_bad).alias("is_bad"))
-        .groupBy("file_name")
-        .agg(
-            F.sum(n_rows).alias("n_staged"),
-            F.min(F.when(F.col("is_bad"), code)).alias("bad"),
-            F.min(F.when(n_rows > 1, code)).alias("repeated"),
-        )
-    )
-    bad_row = _fault(F.lit("bad_row"), F.format_string('code "%s" or its value is unusable', "bad"))
-    repeat = _fault(F.lit("repeated_code"), F.format_string('code "%s" is repeated', "repeated"))
-    row_fault = F.when(F.col("bad").isNotNull(), bad_row).when(F.col("repeated").isNotNull(), repeat)
-    return (
-        lines.where(code.isNull())
-        .join(row_faults, "file_name", "left")
-        .withColumn("fault", F.coalesce("sheet_fault", row_fault))
-        .select("file_name", "release_name", F.zeroifnull("n_staged").alias("n_staged"), "fault.*")
-    )
-
-
-def _fault(reason: Column, detail: Column) -> Column:
-    return F.struct(reason.alias("reason"), detail.alias("detail"))
+_TYPED_KEY = ("code", "start_date", "release_name")
 
 
 def type_rows(staged: DataFrame) -> DataFrame:
@@ -127,31 +16,30 @@ def type_rows(staged: DataFrame) -> DataFrame:
 
     ``fault`` is what a row shows by itself: ``bad_code``, ``bad_value``, ``bad_date`` or null.
     """
-    code, rvu = F.col("code"), F.col("rvu")
     typed = staged.withColumns(
         {
-            "unit_value": F.when(~too_long(rvu), parse_rate(rvu)),
+            "unit_value": F.when(~too_long("rvu"), parse_rate(F.col("rvu"))),
             "start_date": parse_time(F.col("effective_date")),
             "inserted_at": parse_time(F.col("insert_dttm")),
         }
     )
     fault = (
-        F.when(code.isNull() | too_long(code), "bad_code")
-        .when(F.col("unit_value").isNull(), "bad_value")
-        .when(F.col("start_date").isNull() | F.col("inserted_at").isNull(), "bad_date")
+        F.when(F.isnull("code") | too_long("code"), "bad_code")
+        .when(F.isnull("unit_value"), "bad_value")
+        .when(F.isnull("start_date") | F.isnull("inserted_at"), "bad_date")
     )
     return typed.withColumns({"yr": F.year("start_date"), "fault": fault})
 
 
-_TYPED_KEY = ["release_name", "code", "start_date"]
-
-
 def type_staging(staged: DataFrame) -> DataFrame:
     """As ``type_rows``, with the fault ``repeated_key`` on rows that share the staging key."""
     typed = type_rows(staged)
-    repeated = typed.groupBy(*_TYPED_KEY).count().where("count > 1")
-    fault = F.coalesce("fault", F.when(F.col("count").isNotNull(), "repeated_key"))
-    return join_lookup(typed, repeated, _TYPED_KEY).withColumn("fault", fault).drop("count")
+    repeated = typed.groupBy(*_TYPED_KEY).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
+    return (
+        join_lookup(typed, repeated, _TYPED_KEY, match_nulls=True)
+        .withColumn("fault", F.expr("coalesce(fault, IF(n_rows > 1, 'repeated_key', NULL))"))
+        .drop("n_rows")
+    )
 
 
 def sound_rows(staged: DataFrame) -> DataFrame:
@@ -160,9 +48,9 @@ def sound_rows(staged: DataFrame) -> DataFrame:
         type_rows(staged)
         .groupBy(*_TYPED_KEY, "yr")
         .agg(
-            F.max("unit_value").alias("unit_value"),
-            F.max("inserted_at").alias("inserted_at"),
-            ((F.count("*") == 1) & (F.count("fault") == 0)).alias("is_sound"),
+            F.expr("max(unit_value) AS unit_value"),
+            F.expr("max(inserted_at) AS inserted_at"),
+            F.expr("count(*) = 1 AND count(fault) = 0 AS is_sound"),
         )
         .where("is_sound")
         .drop("is_sound")

@@ -3,57 +3,58 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.aggregates import total
+from ratebook.functions.aggregates import days_in_one_year, total
 from ratebook.operators.billing import charges_in_units, each_charge_once
-from ratebook.operators.rates import YEAR_AND_CODE, rate_periods, with_rate
+from ratebook.operators.rates import in_years_of, rate_periods, with_rate
 from ratebook.operators.skew import OrderedGroups, join_lookup, sum_before
-from ratebook.schemas import MONEY
+from ratebook.schemas import CODE_AND_YEAR, MONEY
 from ratebook.sources.scratch import materialize
 
-UNIT_AND_YEAR = ["unit_code", "yr"]
+UNIT_AND_YEAR = ("unit_code", "yr")
 
+# The columns of a charge that valuing it needs, beside its id.
+VALUED_COLUMNS = ("code", "unit_code", "service_date", "quantity")
 
-def value_charges(charges: DataFrame, units: DataFrame, history: DataFrame, *also: str) -> DataFrame:
+
+def value_charges(
+    charges: DataFrame, units: DataFrame, history: DataFrame, *also: str
+) -> DataFrame:
     """Each charge of the listed units once, with ``yr``, ``rate``, ``rate_start`` and ``rvu``.
 
     The charge's id, code, unit, service date and quantity are kept, and ``also`` the named
     columns.
     """
-    columns = ["code", "unit_code", "service_date", "quantity", *also]
-    in_scope = each_charge_once(charges_in_units(charges, units), *columns)
-    return with_rvu(in_scope, rate_periods(history))
+    in_scope = each_charge_once(charges_in_units(charges, units), *VALUED_COLUMNS, *also)
+    return with_rvu(in_scope, rate_periods(in_years_of(history, charges, "service_date")))
 
 
 def with_rvu(charges: DataFrame, periods: DataFrame) -> DataFrame:
     """Add the rate on the service date, and the ``rvu``: quantity times rate."""
-    rated = with_rate(charges, periods, F.col("service_date"))
-    return rated.withColumn("rvu", F.col("quantity") * F.col("rate"))
+    return with_rate(charges, periods, "service_date").withColumn("rvu", F.expr("quantity * rate"))
 
 
 def service_month() -> Column:
-    return F.trunc("service_date", "month").alias("month_start")
+    return F.expr("trunc(service_date, 'month') AS month_start")
 
 
 def unrated_charges(valued: DataFrame, history: DataFrame) -> DataFrame:
     """Per code and year, the charges that have no rate, their amount and the first cause."""
-    years = history.select(*YEAR_AND_CODE, F.lit(True).alias("has_year")).distinct()
-    codes = history.select("code", F.lit(True).alias("has_code")).distinct()
-    unrated = (
-        valued.where(F.col("rate").isNull())
-        .groupBy("code", "yr")
-        .agg(F.count("*").alias("n_charges"), total("amount", MONEY).alias("amount"))
-    )
-    reason = (
-        F.when(F.col("code").isNull(), "no_code")
-        .when(F.col("yr").isNull(), "no_date")
-        .when(F.col("has_code").isNull(), "unknown_code")
-        .when(F.col("has_year").isNull(), "no_year")
-        .otherwise("no_version")
-    )
+    reason = """CASE
+        WHEN code IS NULL THEN 'no_code'
+        WHEN yr IS NULL THEN 'no_date'
+        WHEN has_code IS NULL THEN 'unknown_code'
+        WHEN has_year IS NULL THEN 'no_year'
+        ELSE 'no_version'
+        END AS reason"""
+    years = history.selectExpr(*CODE_AND_YEAR, "true AS has_year").distinct()
+    codes = history.selectExpr("code", "true AS has_code").distinct()
     return (
-        unrated.join(years, ["code", "yr"], "left")
+        valued.where("rate IS NULL")
+        .groupBy(*CODE_AND_YEAR)
+        .agg(F.count("*").alias("n_charges"), total("amount", MONEY).alias("amount"))
+        .join(years, list(CODE_AND_YEAR), "left")
         .join(codes, "code", "left")
-        .select("code", "yr", reason.alias("reason"), "n_charges", "amount")
+        .selectExpr("code", "yr", reason, "n_charges", "amount")
     )
 
 
@@ -63,20 +64,19 @@ def unit_rollup(valued: DataFrame) -> DataFrame:
     The charges are summed by month first, so only those sums are repeated for the subtotals.
     """
     months = valued.groupBy(*UNIT_AND_YEAR, F.month("service_date").alias("mo")).agg(
-        F.count("*").alias("n_charges"),
-        F.count_if(F.col("rate").isNull()).alias("n_unrated"),
-        F.sum("rvu").alias("rvu"),
-        F.sum("amount").alias("amount"),
+        F.expr("count(*) AS n_charges"),
+        F.expr("count_if(rate IS NULL) AS n_unrated"),
+        F.expr("sum(rvu) AS rvu"),
+        F.expr("sum(amount) AS amount"),
     )
-    grain = F.get(F.lit(["month", "year", "unit", "all"]), F.bit_count(F.grouping_id()))
     totals = months.rollup(*UNIT_AND_YEAR, "mo").agg(
-        F.sum("n_charges").alias("n_charges"),
-        F.sum("n_unrated").alias("n_unrated"),
+        F.expr("array('month', 'year', 'unit', 'all')[bit_count(grouping_id())] AS grain"),
+        F.expr("sum(n_charges) AS n_charges"),
+        F.expr("sum(n_unrated) AS n_unrated"),
         total("rvu").alias("rvu"),
         total("amount", MONEY).alias("amount"),
-        grain.alias("grain"),
     )
-    return totals.select("grain", *totals.drop("grain").columns)
+    return totals.selectExpr("grain", "* EXCEPT (grain)")
 
 
 def provider_productivity(valued: DataFrame) -> DataFrame:
@@ -87,35 +87,43 @@ def provider_productivity(valued: DataFrame) -> DataFrame:
         .agg(
             total("rvu").alias("rvu"),
             F.count_distinct("encounter_id").alias("n_encounters"),
-            F.count_distinct("service_date").alias("n_days"),
+            days_in_one_year("service_date").alias("n_days"),
         )
     )
-    descending = providers.withColumn("negated", -F.col("rvu"))
-    scores = descending.groupBy(*UNIT_AND_YEAR, "rvu", "negated").count()
+    scores = providers.groupBy(*UNIT_AND_YEAR, "rvu", F.expr("-rvu AS best_first")).count()
     ranks = (
-        OrderedGroups(descending, UNIT_AND_YEAR, ["negated"])
+        OrderedGroups(providers, UNIT_AND_YEAR, ["best_first"])
         .scan(scores, n_better=sum_before("count"))
-        .select(*UNIT_AND_YEAR, "rvu", (F.zeroifnull("n_better") + 1).cast("int").alias("unit_rank"))
-    )
-    per_encounter = F.try_divide(F.col("rvu").cast("double"), "n_encounters")
-    return join_lookup(
-        providers.withColumn("rvu_per_encounter", per_encounter), ranks, [*UNIT_AND_YEAR, "rvu"]
+        .selectExpr(*UNIT_AND_YEAR, "rvu", "int(zeroifnull(n_better) + 1) AS unit_rank")
     )
+    per_encounter = "try_divide(double(rvu), n_encounters) AS rvu_per_encounter"
+    return join_lookup(providers.selectExpr("*", per_encounter), ranks, [*UNIT_AND_YEAR, "rvu"])
 
 
 def top_codes(valued: DataFrame, n_places: int = 10) -> DataFrame:
     """The codes that earn each unit the most in each year, with their share of its total.
 
-    Spark applies the limit on places in every task before the shuffle, so a unit with very many
-    codes does not gather them in one.
+    The unit's total is ranked ahead of its codes, so one pass yields both. Spark applies the
+    limit on places in every task before the shuffle, so a unit with very many codes does not
+    gather them in one.
     """
-    codes = _code_totals(valued)
-    by_rvu = Window.partitionBy(*UNIT_AND_YEAR).orderBy(F.desc("rvu"), "code")
-    best = codes.withColumn("place", F.row_number().over(by_rvu)).where(F.col("place") <= n_places)
-    totals = codes.groupBy(*UNIT_AND_YEAR).agg(F.sum("rvu").cast("double").alias("unit_rvu"))
-    share = F.try_divide(F.col("rvu").cast("double"), "unit_rvu")
-    return best.join(totals, UNIT_AND_YEAR).select(
-        *UNIT_AND_YEAR, "place", "code", "n_charges", "rvu", share.alias("rvu_share")
+    by_rvu = Window.partitionBy(*UNIT_AND_YEAR).orderBy(F.isnotnull("code"), F.desc("rvu"), "code")
+    return (
+        valued.where("rvu IS NOT NULL")
+        .groupingSets([[*UNIT_AND_YEAR, "code"], [*UNIT_AND_YEAR]], *UNIT_AND_YEAR, "code")
+        .agg(F.expr("count(*) AS n_charges"), F.expr("sum(rvu) AS rvu"))
+        .withColumn("position", F.row_number().over(by_rvu))
+        .where(f"position <= {n_places + 1}")
+        .withColumn("unit_rvu", F.first("rvu").over(by_rvu))
+        .where("position > 1")
+        .selectExpr(
+            *UNIT_AND_YEAR,
+            "position - 1 AS place",
+            "code",
+            "n_charges",
+            "rvu",
+            "try_divide(double(rvu), double(unit_rvu)) AS rvu_share",
+        )
     )
 
 
@@ -125,61 +133,63 @@ def growth_split(valued: DataFrame) -> DataFrame:
     For a code used in both years, this year's quantity at last year's average rate separates
     the effect of volume from that of rates. The other codes came or went.
     """
-    years = _code_totals(valued).selectExpr(
-        "unit_code",
-        "code",
-        "stack(2, yr, true, quantity, rvu, yr + 1, false, quantity, rvu)"
-        " AS (yr, is_current, quantity, rvu)",
-    )
-    current = F.col("is_current")
-    codes = years.groupBy(*UNIT_AND_YEAR, "code").agg(
-        total(F.when(~current, F.col("quantity")), "bigint").alias("q0"),
-        total(F.when(current, F.col("quantity")), "bigint").alias("q1"),
-        total(F.when(~current, F.col("rvu"))).alias("r0"),
-        total(F.when(current, F.col("rvu"))).alias("r1"),
-        F.bool_or(~current).alias("in_prior"),
-        F.bool_or(current).alias("in_current"),
-    )
-    q0, q1, r0, r1 = map(F.col, ("q0", "q1", "r0", "r1"))
-    at_old_rate = F.when((q0 != 0) & (q1 != 0), q1 * r0 / q0)
-    return (
-        codes.groupBy(*UNIT_AND_YEAR)
+    codes = (
+        valued.where("rvu IS NOT NULL")
+        .groupBy(*UNIT_AND_YEAR, "code")
+        .agg(F.expr("sum(quantity) AS quantity"), F.expr("sum(rvu) AS rvu"))
+        .selectExpr("* EXCEPT (yr)", "stack(2, yr, false, yr + 1, true) AS (yr, is_prior)")
+        .groupBy(*UNIT_AND_YEAR, "code")
         .agg(
-            total(r1 - r0).alias("rvu_change"),
-            total(at_old_rate - r0).alias("volume_effect"),
-            total(r1 - at_old_rate).alias("rate_effect"),
-            total(F.when(at_old_rate.isNull(), r1 - r0)).alias("code_effect"),
-            (F.bool_or("in_prior") & F.bool_or("in_current")).alias("in_both"),
+            total("IF(is_prior, quantity, NULL)", "bigint").alias("old_quantity"),
+            total("IF(is_prior, NULL, quantity)", "bigint").alias("new_quantity"),
+            total("IF(is_prior, rvu, NULL)").alias("old_rvu"),
+            total("IF(is_prior, NULL, rvu)").alias("new_rvu"),
+            F.expr("bool_or(is_prior) AS in_old_year"),
+            F.expr("bool_or(NOT is_prior) AS in_new_year"),
         )
-        .where("in_both")
-        .drop("in_both")
     )
-
-
-def _code_totals(valued: DataFrame) -> DataFrame:
+    at_old_rate = "nullif(new_quantity, 0) * old_rvu / nullif(old_quantity, 0)"
     return (
-        valued.where(F.col("rvu").isNotNull())
-        .groupBy(*UNIT_AND_YEAR, "code")
+        codes.withColumn("at_old_rate", F.expr(at_old_rate))
+        .groupBy(*UNIT_AND_YEAR)
         .agg(
-            F.count("*").alias("n_charges"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("rvu").alias("rvu"),
+            total("new_rvu - old_rvu").alias("rvu_change"),
+            total("at_old_rate - old_rvu").alias("volume_effect"),
+            total("new_rvu - at_old_rate").alias("rate_effect"),
+            total("IF(at_old_rate IS NULL, new_rvu - old_rvu, NULL)").alias("code_effect"),
+            F.expr("bool_or(in_old_year) AND bool_or(in_new_year) AS in_both_years"),
         )
+        .where("in_both_years")
+        .drop("in_both_years")
     )
 
 
-def release_impact(valued: DataFrame, merged_history: DataFrame) -> DataFrame:
-    """Per unit and month, how valued charges would fare against another history."""
-    before, after, quantity = F.col("rate_before"), F.col("rate"), F.col("quantity")
-    dated = valued.where(F.col("service_date").isNotNull()).withColumnRenamed("rate", "rate_before")
+def release_impact(
+    charges: DataFrame, units: DataFrame, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Per unit and month, how the charges would fare if one history replaced another.
+
+    The charges are first summed per code, unit and day. That leaves no hot code, and lets both
+    lookups share one shuffle.
+    """
+
+    def periods(history: DataFrame) -> DataFrame:
+        return rate_periods(in_years_of(history, charges, "service_date"))
+
+    dated = charges_in_units(charges, units).where("service_date IS NOT NULL")
     return (
-        with_rate(dated, rate_periods(merged_history), F.col("service_date"))
+        each_charge_once(dated, *VALUED_COLUMNS)
+        .groupBy("code", "unit_code", "service_date")
+        .agg(F.expr("count(*) AS n_charges"), F.expr("sum(quantity) AS quantity"))
+        .transform(with_rate, periods(before), "service_date")
+        .selectExpr("* EXCEPT (rate, rate_start)", "rate AS old_rate")
+        .transform(with_rate, periods(after), "service_date")
         .groupBy("unit_code", service_month())
         .agg(
-            F.count_if(before.isNull() & after.isNotNull()).alias("n_gained"),
-            F.count_if(before.isNotNull() & after.isNull()).alias("n_lost"),
-            F.count_if(before != after).alias("n_changed"),
-            total(quantity * before).alias("rvu_before"),
-            total(quantity * after).alias("rvu_after"),
+            F.expr("sum(IF(old_rate IS NULL AND rate IS NOT NULL, n_charges, 0)) AS n_gained"),
+            F.expr("sum(IF(old_rate IS NOT NULL AND rate IS NULL, n_charges, 0)) AS n_lost"),
+            F.expr("sum(IF(old_rate <> rate, n_charges, 0)) AS n_changed"),
+            total("quantity * old_rate").alias("rvu_before"),
+            total("quantity * rate").alias("rvu_after"),
         )
     )

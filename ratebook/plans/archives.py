@@ -3,16 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ratebook.loader import TRIAL_LOAD_TIME
+from ratebook.loader import default_load_time
 from ratebook.operators import rates, sheets, sketches
 from ratebook.operators.billing import billed_codes
-from ratebook.operators.discovery import archives_among, held_archives
-from ratebook.operators.staging import Extract, extract_rates
+from ratebook.operators.discovery import archives_among, done_releases, held_archives
+from ratebook.operators.extract import Extract, extract_rates
+from ratebook.operators.skew import spread
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.schemas import BILLED_FILTER, SHEET_RECORDS, STAGING
-from ratebook.sources.archives import read_members, read_sheet_digests, read_sheets
+from ratebook.sources.archives import (
+    read_members,
+    read_sheet_digests,
+    read_sheet_heads,
+    read_sheets,
+)
 from ratebook.sources.inputs import Inputs
 from ratebook.sources.run_log import RunLog
 from ratebook.sources.scratch import materialize
@@ -32,11 +37,10 @@ def sheet_records(
 ) -> DataFrame:
     """Unpack every rate sheet into a table of raw, ordered records; log those that fail."""
     warehouse = Warehouse(spark, target)
-    unpacked = materialize(_sheets(spark, source, publisher))
-    unreadable = unpacked.where(F.col("reason").isNotNull())
+    unpacked = materialize(_sheets(spark, source, publisher).drop("head"))
     warehouse.commit(
-        Replace(SHEET_RECORDS, sheets.sheet_records(unpacked, publisher)),
-        RunLog(warehouse, "sheet_records").errors("extract", unreadable),
+        Replace(SHEET_RECORDS, sheets.sheet_records(unpacked)),
+        RunLog(warehouse, "sheet_records").errors("extract", unpacked.where("reason IS NOT NULL")),
     )
     return warehouse.read(SHEET_RECORDS)
 
@@ -45,21 +49,24 @@ def effective_dates(
     spark: SparkSession, source: str, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
     """Each sheet's effective date, from its title or, for the month, from its name."""
-    return sheets.effective_dates(_sheets(spark, source, publisher), publisher)
+    heads = read_sheet_heads(_archives(Inputs(spark, source), publisher), publisher)
+    return sheets.effective_dates(heads, publisher)
 
 
 def unmodified_rates(
     spark: SparkSession, source: str, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
     """The whole published price list, billed or not, wherever a sheet puts its columns."""
-    return sheets.unmodified_rates(_sheets(spark, source, publisher), publisher)
+    price_list = sheets.unmodified_rates(_sheets(spark, source, publisher), publisher)
+    return price_list.select("file_name", "rec_no", "code", "rvu", "unit_value")
 
 
 def sheet_layouts(
     spark: SparkSession, source: str, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
     """The rows of labels that sheets use and where the needed columns stand: layout drift."""
-    return sheets.sheet_layouts(_sheets(spark, source, publisher), publisher)
+    heads = read_sheet_heads(_archives(Inputs(spark, source), publisher), publisher)
+    return sheets.sheet_layouts(heads, publisher)
 
 
 def sheet_row_funnel(
@@ -74,9 +81,9 @@ def sheet_row_funnel(
 def duplicate_sheets(
     spark: SparkSession, source: str, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
-    """Archives whose sheets are equal byte for byte: releases that came again under another name."""
+    """Archives whose sheets are equal byte for byte: releases that came again under a new name."""
     archives = _archives(Inputs(spark, source), publisher)
-    return sheets.duplicate_sheets(materialize(read_sheet_digests(archives, publisher)))
+    return sheets.duplicate_sheets(read_sheet_digests(archives, publisher))
 
 
 def release_diff(
@@ -90,11 +97,11 @@ def stage_releases(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    load_time: datetime = TRIAL_LOAD_TIME,
+    load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
 ) -> DataFrame:
-    """Refill the staging table with the unmodified rates of billed codes from all sound archives."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
+    """Refill the staging table with the unmodified rates of billed codes in all sound archives."""
+    inputs, warehouse = Inputs(spark, source, target), Warehouse(spark, target)
     extract = _extract(inputs, _archives(inputs, publisher), publisher, load_time)
     warehouse.commit(
         Replace(STAGING, extract.rates),
@@ -115,13 +122,12 @@ def archive_rejects(
 
 
 def reconcile_history(
-    spark: SparkSession, source: str, publisher: Publisher = FEE_SCHEDULE
+    spark: SparkSession, source: str, target: str | None = None, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
-    """The rates of archives loaded earlier that the stored history lacks or has differently."""
-    inputs = Inputs(spark, source)
-    held = held_archives(inputs.held_files, publisher).select("release_name").distinct()
-    loaded = _archives(inputs, publisher).join(held, "release_name", "left_semi")
-    return rates.reconcile(_extract(inputs, loaded, publisher).rates, inputs.history)
+    """The rates of held archives that the stored history lacks or has differently."""
+    inputs = Inputs(spark, source, target)
+    held = done_releases(_archives(inputs, publisher), held_archives(inputs.held_files, publisher))
+    return rates.reconcile(_extract(inputs, held, publisher).rates, inputs.history)
 
 
 def approx_billed_filter(
@@ -140,7 +146,8 @@ def approx_billed_filter(
 
 
 def _archives(inputs: Inputs, publisher: Publisher) -> DataFrame:
-    return archives_among(inputs.landed_files.select("file_name", "file_bytes"), publisher)
+    files = inputs.landed_files.select("file_name", "file_bytes")
+    return spread(archives_among(files, publisher), "file_name")
 
 
 def _sheets(spark: SparkSession, source: str, publisher: Publisher) -> DataFrame:
@@ -148,6 +155,7 @@ def _sheets(spark: SparkSession, source: str, publisher: Publisher) -> DataFrame
 
 
 def _extract(
-    inputs: Inputs, archives: DataFrame, publisher: Publisher, load_time: datetime = TRIAL_LOAD_TIME
+    inputs: Inputs, archives: DataFrame, publisher: Publisher, load_time: datetime | None = None
 ) -> Extract:
-    return extract_rates(archives, billed_codes(inputs.charges, inputs.units), load_time, publisher)
+    billed = billed_codes(inputs.charges, inputs.units)
+    return extract_rates(archives, billed, load_time or default_load_time(inputs.target), publisher)

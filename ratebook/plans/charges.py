@@ -25,53 +25,57 @@ def unit_charge_scope(spark: SparkSession, source: str) -> DataFrame:
     return billing.unit_charge_scope(inputs.charges, inputs.units)
 
 
-def near_miss_codes(spark: SparkSession, source: str) -> DataFrame:
+def near_miss_codes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The likely intended code for billed codes that differ only in case, spaces or zeros."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, target)
     return billing.near_miss_codes(inputs.charges, inputs.units, inputs.history)
 
 
-def value_charges(spark: SparkSession, source: str) -> DataFrame:
+def value_charges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Every charge of the listed units, with the rate in force on its service date."""
-    return _valued(spark, source).drop("yr")
+    return _valued(Inputs(spark, source, target)).drop("yr")
 
 
-def unrated_charges(spark: SparkSession, source: str) -> DataFrame:
+def unrated_charges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The billed codes and amounts that get no rate, by cause: a work list for repairs."""
-    history = Inputs(spark, source).history
-    return valuation.unrated_charges(_valued(spark, source, "amount"), history)
+    inputs = Inputs(spark, source, target)
+    return valuation.unrated_charges(_valued(inputs, "amount"), inputs.history)
 
 
-def unit_rvu_rollup(spark: SparkSession, source: str) -> DataFrame:
+def unit_rvu_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Relative value and billed amounts by unit and month, with subtotals and a grand total."""
-    return valuation.unit_rollup(_valued(spark, source, "amount"))
+    return valuation.unit_rollup(_valued(Inputs(spark, source, target), "amount"))
 
 
-def provider_productivity(spark: SparkSession, source: str) -> DataFrame:
+def provider_productivity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Providers ranked within each unit and year by the relative value of their work."""
-    return valuation.provider_productivity(_valued(spark, source, "provider_id", "encounter_id"))
+    valued = _valued(Inputs(spark, source, target), "provider_id", "encounter_id")
+    return valuation.provider_productivity(valued)
 
 
-def top_codes_by_unit(spark: SparkSession, source: str) -> DataFrame:
-    """The ten codes that earn each unit the most relative value in each year."""
-    return valuation.top_codes(_valued(spark, source))
+def top_codes_by_unit(
+    spark: SparkSession, source: str, target: str | None = None, places: int = 10
+) -> DataFrame:
+    """The codes, by default ten, that earn each unit the most relative value in each year."""
+    return valuation.top_codes(_valued(Inputs(spark, source, target)), places)
 
 
-def rvu_growth_split(spark: SparkSession, source: str) -> DataFrame:
+def rvu_growth_split(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each unit's yearly change in relative value, split into volume, rates and mix of codes."""
-    return valuation.growth_split(_valued(spark, source))
+    return valuation.growth_split(_valued(Inputs(spark, source, target)))
 
 
-def staged_release_impact(spark: SparkSession, source: str) -> DataFrame:
+def staged_release_impact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How merging the staged releases would change each unit's monthly relative value."""
-    inputs = Inputs(spark, source)
-    merge, _ = merge_until_failure(inputs.history, materialize(type_staging(inputs.staged)))
-    return valuation.release_impact(_valued(spark, source), merge.history)
+    inputs = Inputs(spark, source, target)
+    history = inputs.history
+    merge, _ = merge_until_failure(history, materialize(type_staging(inputs.staged)))
+    return valuation.release_impact(inputs.charges, inputs.units, history, merge.history)
 
 
-def restated_charges(spark: SparkSession, source: str) -> DataFrame:
+def restated_charges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Charges whose rate has changed since they were posted, because a release loaded later."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, target)
     return restatement.restated_charges(inputs.charges, inputs.units, inputs.history)
 
 
@@ -81,9 +85,11 @@ def approx_unit_code_counts(spark: SparkSession, source: str) -> DataFrame:
     return sketches.unit_code_counts(billing.charges_in_units(inputs.charges, inputs.units))
 
 
-def approx_encounter_rvu_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_encounter_rvu_quantiles(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Estimates of the median and upper quantiles of relative value per encounter."""
-    return sketches.encounter_quantiles(_valued(spark, source, "encounter_id"))
+    return sketches.encounter_quantiles(_valued(Inputs(spark, source, target), "encounter_id"))
 
 
 def approx_frequent_codes(spark: SparkSession, source: str) -> DataFrame:
@@ -91,23 +97,28 @@ def approx_frequent_codes(spark: SparkSession, source: str) -> DataFrame:
     return sketches.frequent_codes(Inputs(spark, source).charges)
 
 
-def estimate_missing_rates(spark: SparkSession, source: str, year: int = BUDGET_YEAR) -> DataFrame:
+def estimate_missing_rates(
+    spark: SparkSession, source: str, target: str | None = None, year: int = BUDGET_YEAR
+) -> DataFrame:
     """Relative values learned from billed prices, to fill in where no rate is published."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, target)
     charges = billing.charges_in_units(inputs.charges, inputs.units)
     return prices.estimate_values(charges, inputs.history, year)
 
 
-def forecast_unit_rvu(spark: SparkSession, source: str, year: int = BUDGET_YEAR) -> DataFrame:
+def forecast_unit_rvu(
+    spark: SparkSession, source: str, target: str | None = None, year: int = BUDGET_YEAR
+) -> DataFrame:
     """Each unit's monthly relative value for a budget year, forecast from its earlier charges."""
-    return forecast.forecast_units(_valued(spark, source), year)
+    return forecast.forecast_units(_valued(Inputs(spark, source, target)), year)
 
 
-def provider_coding_clusters(spark: SparkSession, source: str) -> DataFrame:
+def provider_coding_clusters(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Providers grouped by how their charges spread over low and high rates: fair peer groups."""
-    return clusters.cluster_providers(_valued(spark, source, "provider_id"))
+    return clusters.cluster_providers(_valued(Inputs(spark, source, target), "provider_id"))
 
 
-def _valued(spark: SparkSession, source: str, *also: str) -> DataFrame:
-    inputs = Inputs(spark, source)
+def _valued(inputs: Inputs, *also: str) -> DataFrame:
     return valuation.value_charges(inputs.charges, inputs.units, inputs.history, *also)

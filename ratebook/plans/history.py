@@ -5,12 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.functions.times import time_literal
 from ratebook.operators import history, rates, sketches
-from ratebook.schemas import HISTORY, HISTORY_SKETCHES, HISTORY_STATISTICS, REFUSED_HISTORY, STAGING
+from ratebook.schemas import (
+    HISTORY,
+    HISTORY_SKETCHES,
+    HISTORY_STATISTICS,
+    LEDGER,
+    REFUSED_HISTORY,
+    STAGING,
+)
 from ratebook.sources.inputs import Inputs
-from ratebook.sources.warehouse import Replace, Warehouse
+from ratebook.sources.warehouse import Replace, Warehouse, no_rows
 
-# The time to roll back to unless another is given, which makes trial runs repeatable.
 TRIAL_CUTOFF = datetime(2021, 6, 1)
 
 
@@ -18,43 +25,57 @@ def create_rate_tables(spark: SparkSession, source: str, target: str | None = No
     """Create an empty staging table and a history table, and import an exported history.
 
     Rows that break the history's key, or whose code is too long, are kept apart with the reason.
+    The ledger starts empty too, since nothing has been loaded on top of the export.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     inputs.check_schema(HISTORY)
     screened = history.screen_export(inputs.history)
-    is_refused = F.col("reason").isNotNull()
     warehouse.commit(
-        Replace(STAGING, warehouse.read(STAGING, partitions=[])),
-        Replace(HISTORY, screened.where(~is_refused)),
-        Replace(REFUSED_HISTORY, screened.where(is_refused)),
+        Replace(STAGING, no_rows(spark, STAGING)),
+        Replace(LEDGER, no_rows(spark, LEDGER)),
+        Replace(HISTORY, screened.where("reason IS NULL")),
+        Replace(REFUSED_HISTORY, screened.where("reason IS NOT NULL")),
     )
     return warehouse.read(HISTORY)
 
 
 def roll_back_history(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = TRIAL_CUTOFF
+    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime | None = None
 ) -> DataFrame:
-    """Undo the loads after the cut-off, as far as their stamps allow, and store the result."""
-    warehouse = Warehouse(spark, target)
-    current = warehouse.read(HISTORY) if warehouse.has(HISTORY) else Inputs(spark, source).history
-    warehouse.commit(Replace(HISTORY, history.roll_back(current, cutoff)))
+    """Undo the loads after the cut-off, as far as their stamps allow, and store the result.
+
+    Their releases leave the ledger, so they can be loaded again. Only a trial, which has no
+    target, may leave out the cut-off.
+    """
+    if target and cutoff is None:
+        raise ValueError("rolling back a warehouse needs a cut-off")
+    cutoff, warehouse = cutoff or TRIAL_CUTOFF, Warehouse(spark, target)
+    writes = [Replace(HISTORY, history.roll_back(Inputs(spark, source, target).history, cutoff))]
+    if warehouse.has(LEDGER):
+        standing = warehouse.read(LEDGER).where(F.col("loaded_at") <= time_literal(cutoff))
+        writes.append(Replace(LEDGER, standing))
+    warehouse.commit(*writes)
     return warehouse.read(HISTORY)
 
 
-def history_key_violations(spark: SparkSession, source: str) -> DataFrame:
+def history_key_violations(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """The codes, starts and ends that several history rows share, against the table's key."""
-    return history.key_violations(Inputs(spark, source).history)
+    return history.key_violations(Inputs(spark, source, target).history)
 
 
-def history_interval_audit(spark: SparkSession, source: str) -> DataFrame:
+def history_interval_audit(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Years of a code with no current rate or several, overlaps, gaps or impossible intervals."""
-    return history.interval_audit(Inputs(spark, source).history)
+    return history.interval_audit(Inputs(spark, source, target).history)
 
 
 def history_statistics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Compute and store the exact statistics of the history's key columns."""
     warehouse = Warehouse(spark, target)
-    statistics = history.key_statistics(Inputs(spark, source).history)
+    statistics = history.key_statistics(Inputs(spark, source, target).history)
     warehouse.commit(Replace(HISTORY_STATISTICS, statistics))
     return warehouse.read(HISTORY_STATISTICS)
 
@@ -64,26 +85,31 @@ def approx_history_statistics(
 ) -> DataFrame:
     """Store a sketch of each year of the history, and estimate distinct counts from them.
 
-    With ``year``, only that year is read and sketched again; the others' sketches are kept.
+    With ``year``, only that year is read and sketched again if the others' sketches are stored.
     """
     warehouse = Warehouse(spark, target)
-    is_stale = F.lit(True) if year is None else F.col("yr").eqNullSafe(year)
-    fresh = sketches.history_sketches(Inputs(spark, source).history.where(is_stale))
+    is_partial = year is not None and warehouse.has(HISTORY_SKETCHES)
+    is_stale = F.col("yr").eqNullSafe(year) if is_partial else F.lit(True)
+    fresh = sketches.history_sketches(Inputs(spark, source, target).history.where(is_stale))
     kept = warehouse.read(HISTORY_SKETCHES).where(~is_stale)
     warehouse.commit(Replace(HISTORY_SKETCHES, kept.unionByName(fresh)))
     return sketches.history_estimates(warehouse.read(HISTORY_SKETCHES))
 
 
-def quarterly_rate_snapshots(spark: SparkSession, source: str) -> DataFrame:
+def quarterly_rate_snapshots(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Each code's rate at the start of every quarter, one row per year."""
-    return rates.quarterly_snapshots(Inputs(spark, source).history)
+    return rates.quarterly_snapshots(Inputs(spark, source, target).history)
 
 
-def continuous_rate_timeline(spark: SparkSession, source: str) -> DataFrame:
+def continuous_rate_timeline(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """The history as plain periods that never overlap, for readers who join on dates alone."""
-    return rates.continuous_timeline(Inputs(spark, source).history)
+    return rates.continuous_timeline(Inputs(spark, source, target).history)
 
 
-def year_over_year_rates(spark: SparkSession, source: str) -> DataFrame:
+def year_over_year_rates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each code's opening value against the year before: what each annual schedule changed."""
-    return rates.year_over_year(Inputs(spark, source).history)
+    return rates.year_over_year(Inputs(spark, source, target).history)

@@ -2,18 +2,20 @@
 
 Each reads from ``source`` and keeps its tables in the warehouse at ``target``. The first run on
 a warehouse starts from the source's ``rate_history``, and later runs from the warehouse's own.
-Without a target, the run is a trial in a new warehouse.
+New versions are stamped with ``load_time``, by default the clock. Without a target, the run is a
+trial in a new warehouse, with a fixed time that makes it repeatable.
 """
 
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.loader import TRIAL_LOAD_TIME, Loader
-from ratebook.operators.discovery import download_list
+from ratebook.loader import Loader, default_load_time
+from ratebook.operators.discovery import pending_downloads
 from ratebook.publisher import FEE_SCHEDULE, Publisher
-from ratebook.schemas import HISTORY, LEDGER
+from ratebook.schemas import HISTORY, LEDGER, STAGED_RATES, STAGING
 from ratebook.sources.inputs import Inputs
 from ratebook.sources.run_log import logged_run
 from ratebook.sources.warehouse import Warehouse
@@ -23,7 +25,7 @@ def load_new_releases(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    load_time: datetime = TRIAL_LOAD_TIME,
+    load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
 ) -> DataFrame:
     """The scheduled run: find new releases, read their archives and merge the billed codes.
@@ -32,7 +34,7 @@ def load_new_releases(
     history key is logged, and it and all later ones wait for the next run. Returns the history.
     """
     warehouse = Warehouse(spark, target)
-    _scheduled_run(Inputs(spark, source), warehouse, load_time, publisher)
+    _scheduled_run(source, warehouse, load_time or default_load_time(target), publisher)
     return warehouse.read(HISTORY)
 
 
@@ -40,41 +42,21 @@ def resume_stopped_load(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    load_time: datetime = TRIAL_LOAD_TIME,
+    load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
 ) -> DataFrame:
     """A recovery drill: stop the scheduled run at its worst moment, run it again, show the ledger.
 
     The first run is cut off when it has written its merge but not yet recorded it. The second
     knows only what is stored. The ledger has each release as ``loaded``, with its counts,
-    ``failed`` or ``waiting``, and should be that of an undisturbed run.
+    ``failed`` or ``waiting``, and is that of an undisturbed run.
     """
-    inputs, stopping = Inputs(spark, source), _StoppingWarehouse(spark, target)
-    with suppress(_Stopped):
-        _scheduled_run(inputs, stopping, load_time, publisher)
-    warehouse = Warehouse(spark, stopping.root)
-    _scheduled_run(inputs, warehouse, load_time, publisher)
-    return warehouse.read(LEDGER).drop("file_name", "n_backdated")
-
-
-class _Stopped(BaseException):
-    """Ends a run as a killed process would, without giving it the chance to log anything."""
-
-
-class _StoppingWarehouse(Warehouse):
-    def _publish(self, manifest: dict) -> None:
-        if manifest["tables"].get(LEDGER.name) != self._manifest()["tables"].get(LEDGER.name):
-            raise _Stopped
-        super()._publish(manifest)
-
-
-def _scheduled_run(
-    inputs: Inputs, warehouse: Warehouse, load_time: datetime, publisher: Publisher
-) -> None:
-    with logged_run(warehouse, "load_new_releases") as log:
-        downloads = download_list(inputs.pages, inputs.held_files, publisher)
-        loader = Loader(log, inputs, load_time, publisher)
-        warehouse.commit(*loader.load_in_order(downloads, inputs.landed_files))
+    load_time, root = load_time or default_load_time(target), Warehouse(spark, target).root
+    with suppress(_Killed):
+        _scheduled_run(source, Warehouse(spark, root), load_time, publisher, _kill)
+    warehouse = Warehouse(spark, root)
+    _scheduled_run(source, warehouse, load_time, publisher)
+    return warehouse.read(LEDGER).drop("file_name", "n_backdated", "loaded_at")
 
 
 def load_landed_archives(
@@ -82,7 +64,7 @@ def load_landed_archives(
     source: str,
     target: str | None = None,
     folder: str | None = None,
-    load_time: datetime = TRIAL_LOAD_TIME,
+    load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
 ) -> DataFrame:
     """Load the landing folder's new archives unattended, and return the history.
@@ -90,10 +72,9 @@ def load_landed_archives(
     Bad archives and rows that would break the history key are set aside and stop nothing. A
     rejected archive stays pending, so it loads once it has been replaced.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    with logged_run(warehouse, "load_landed_archives") as log:
-        loader = Loader(log, inputs, load_time, publisher)
-        warehouse.commit(*loader.load_around_faults(inputs.landing_folder(folder)))
+    warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
+    with _run("load_landed_archives", source, warehouse, load_time, publisher) as loader:
+        warehouse.commit(*loader.load_around_faults(loader.inputs.landing_folder(folder)))
     return warehouse.read(HISTORY)
 
 
@@ -101,13 +82,13 @@ def backfill_history(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    load_time: datetime = TRIAL_LOAD_TIME,
+    load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
 ) -> DataFrame:
     """Build the history afresh from all archives, as loading them one by one would have."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    with logged_run(warehouse, "backfill_history") as log:
-        warehouse.commit(*Loader(log, inputs, load_time, publisher).rebuild(inputs.landed_files))
+    warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
+    with _run("backfill_history", source, warehouse, load_time, publisher) as loader:
+        warehouse.commit(*loader.rebuild(loader.inputs.landed_files))
     return warehouse.read(HISTORY)
 
 
@@ -115,29 +96,33 @@ def backfill_newly_billed(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    load_time: datetime = TRIAL_LOAD_TIME,
+    load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
 ) -> DataFrame:
     """Add, and return, versions for codes that were first billed after their releases loaded.
 
-    The scheduled run never goes back to a held archive, so such codes would have no rate.
+    The scheduled run never goes back to an archive it has done, so such codes would have no rate.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    with logged_run(warehouse, "backfill_newly_billed") as log:
-        added, writes = Loader(log, inputs, load_time, publisher).fill_gaps(inputs.landed_files)
+    warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
+    with _run("backfill_newly_billed", source, warehouse, load_time, publisher) as loader:
+        added, writes = loader.fill_gaps(loader.inputs.landed_files)
         warehouse.commit(*writes)
     return added
 
 
-def merge_staged_releases(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def merge_staged_releases(
+    spark: SparkSession, source: str, target: str | None = None, own_staging: bool = False
+) -> DataFrame:
     """The merge alone: apply staged releases in name order, and return the history.
 
     The first release with a faulty row, or one that breaks the history key, is logged, and it
-    and all later ones change nothing.
+    and all later ones change nothing. The rows are the source's ``staged_rates`` or, with
+    ``own_staging``, those that ``stage_releases`` left in the warehouse.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    with logged_run(warehouse, "merge_staged_releases") as log:
-        warehouse.commit(*Loader(log, inputs).merge_in_order(inputs.staged))
+    warehouse = Warehouse(spark, target)
+    with _run("merge_staged_releases", source, warehouse, default_load_time(target)) as loader:
+        staged = warehouse.read(STAGING) if own_staging else loader.inputs.staged
+        warehouse.commit(*loader.merge_in_order(staged.select(*STAGED_RATES.columns)))
     return warehouse.read(HISTORY)
 
 
@@ -147,7 +132,41 @@ def merge_with_reopening(spark: SparkSession, source: str, target: str | None =
     The standard merge leaves such a code without a current rate. Faulty and clashing rows are
     quarantined and stop nothing. Returns the history.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    with logged_run(warehouse, "merge_with_reopening") as log:
-        warehouse.commit(*Loader(log, inputs).merge_reopening(inputs.staged))
+    warehouse = Warehouse(spark, target)
+    with _run("merge_with_reopening", source, warehouse, default_load_time(target)) as loader:
+        warehouse.commit(*loader.merge_reopening(loader.inputs.staged))
     return warehouse.read(HISTORY)
+
+
+@contextmanager
+def _run(
+    job: str,
+    source: str,
+    warehouse: Warehouse,
+    load_time: datetime,
+    publisher: Publisher = FEE_SCHEDULE,
+) -> Iterator[Loader]:
+    with logged_run(warehouse, job) as log:
+        yield Loader(log, Inputs(warehouse.spark, source), load_time, publisher)
+
+
+def _scheduled_run(
+    source: str,
+    warehouse: Warehouse,
+    load_time: datetime,
+    publisher: Publisher,
+    before_publishing: Callable[[], None] | None = None,
+) -> None:
+    with _run("load_new_releases", source, warehouse, load_time, publisher) as loader:
+        inputs = loader.inputs
+        downloads = pending_downloads(inputs.pages, inputs.held_files, publisher)
+        writes = loader.load_in_order(downloads, inputs.landed_files)
+        warehouse.commit(*writes, before_publishing=before_publishing)
+
+
+class _Killed(BaseException):
+    """Ends a run as a killed process would, without giving it the chance to log anything."""
+
+
+def _kill() -> None:
+    raise _Killed

@@ -6,12 +6,12 @@ from ratebook.operators import runs
 from ratebook.sources.inputs import Inputs
 
 
-def run_outcomes(spark: SparkSession, source: str) -> DataFrame:
+def run_outcomes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each loader run with its duration, and whether it ended, failed or died silently."""
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, source, target)
     return runs.run_outcomes(runs.run_events(inputs.process_log, inputs.error_log))
 
 
-def error_summary(spark: SparkSession, source: str) -> DataFrame:
+def error_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Logged errors by month and failing stage, with the latest of each."""
-    return runs.error_summary(Inputs(spark, source).error_log)
+    return runs.error_summary(Inputs(spark, source, target).error_log)

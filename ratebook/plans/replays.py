@@ -9,7 +9,6 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratebook import schemas
@@ -27,59 +26,60 @@ def stream_archives_to_history(
 ) -> DataFrame:
     """The history as it comes out when archives are merged on the day on which they land."""
     inputs = Inputs(spark, source)
-    tables = [schemas.RELEASE_ARCHIVES]
-    warehouse = _replay(inputs, tables, "landed_at", jobs.keep_history, inputs, load_time)
+    stored = {schemas.RELEASE_ARCHIVES: inputs.landed_files}
+    warehouse = _replay(stored, "landed_at", jobs.keep_history, inputs, load_time)
     return warehouse.read(schemas.HISTORY)
 
 
 def stream_release_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The catalog of releases, with when each was seen, as built up from arriving pages."""
-    tables = [schemas.SITE_PAGES]
-    warehouse = _replay(Inputs(spark, source), tables, "fetched_at", jobs.keep_release_catalog)
+    stored = {schemas.SITE_PAGES: Inputs(spark, source).pages}
+    warehouse = _replay(stored, "fetched_at", jobs.keep_release_catalog)
     return warehouse.read(schemas.RELEASE_CATALOG).drop("page_id")
 
 
 def stream_billed_codes(spark: SparkSession, source: str) -> DataFrame:
     """The billed codes as kept from the charge feed, which spares loads a scan of all charges."""
     inputs = Inputs(spark, source)
-    warehouse = _replay(inputs, [schemas.CHARGES], "posted_at", jobs.keep_billed_codes, inputs)
-    return warehouse.read(schemas.BILLED_CODES)
+    stored = {jobs.CHARGE_POSTINGS: inputs.charges}
+    return _replay(stored, "posted_at", jobs.keep_billed_codes, inputs).read(schemas.BILLED_CODES)
 
 
 def stream_latest_rates(spark: SparkSession, source: str) -> DataFrame:
     """Each code's latest value per year as kept from arriving staged rows, late ones included."""
-    tables = [schemas.STAGED_RATES]
-    warehouse = _replay(Inputs(spark, source), tables, "insert_dttm", jobs.keep_latest_rates)
-    return warehouse.read(schemas.LATEST_RATES)
+    stored = {schemas.STAGED_RATES: Inputs(spark, source).staged}
+    return _replay(stored, "insert_dttm", jobs.keep_latest_rates).read(schemas.LATEST_RATES)
 
 
 def stream_daily_unit_rvu(spark: SparkSession, source: str) -> DataFrame:
     """Each unit's daily relative value as kept from a feed with repeated and very late lines."""
     inputs = Inputs(spark, source)
-    warehouse = _replay(inputs, [schemas.CHARGES], "posted_at", jobs.keep_daily_unit_rvu, inputs)
+    stored = {jobs.CHARGE_QUANTITIES: inputs.charges}
+    warehouse = _replay(stored, "posted_at", jobs.keep_daily_unit_rvu, inputs)
     return warehouse.read(schemas.DAILY_UNIT_RVU)
 
 
 def stream_run_alerts(spark: SparkSession, source: str) -> DataFrame:
     """The runs that did not end within an hour, as found by watching both logs."""
-    tables = [schemas.PROCESS_LOG, schemas.ERROR_LOG]
-    warehouse = _replay(Inputs(spark, source), tables, "logged_at", jobs.keep_run_alerts)
-    return warehouse.read(schemas.RUN_ALERTS)
+    inputs = Inputs(spark, source)
+    stored = {schemas.PROCESS_LOG: inputs.process_log, schemas.ERROR_LOG: inputs.error_log}
+    return _replay(stored, "logged_at", jobs.keep_run_alerts).read(schemas.RUN_ALERTS)
 
 
 def _replay(
-    inputs: Inputs,
-    tables: list[Table],
+    stored: dict[Table, DataFrame],
     arrival: str,
     job: Callable[..., StreamingQuery],
     *arguments: object,
 ) -> Warehouse:
-    """Deliver the tables up to their median day of arrival, run the job, then do so for the rest."""
-    feed, warehouse = Feed(inputs.spark, scratch_path(inputs.spark)), Warehouse(inputs.spark)
-    day = F.zeroifnull(F.unix_date(F.col(arrival).try_cast("date")))
-    middle = inputs.read(tables[0]).agg(F.zeroifnull(F.median(day))).first()[0]
-    for instalment in (day <= middle, day > middle):
-        for table in tables:
-            inputs.read(table).where(instalment).write.parquet(feed.path(table), mode="append")
+    """Deliver the rows up to the median day of arrival and run the job, then do so for the rest."""
+    leading = next(iter(stored.values()))
+    spark = leading.sparkSession
+    feed, warehouse = Feed(spark, scratch_path(spark)), Warehouse(spark)
+    day = f"zeroifnull(unix_date(try_cast({arrival} AS date)))"
+    middle = leading.selectExpr(f"int(zeroifnull(median({day})))").first()[0]
+    for instalment in (f"{day} <= {middle}", f"{day} > {middle}"):
+        for table, rows in stored.items():
+            rows.where(instalment).select(*table.columns).write.parquet(feed.path(table), "append")
         job(feed, warehouse, *arguments).awaitTermination()
     return warehouse

@@ -1,7 +1,6 @@
 """What the publisher's site offers, and how that compares with the archives at hand."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook.operators import discovery
 from ratebook.publisher import FEE_SCHEDULE, Publisher
@@ -39,11 +38,12 @@ def download_list(
     An error is logged for each release whose archive has no address.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    downloads = discovery.download_list(inputs.pages, inputs.held_files, publisher)
-    unaddressed = downloads.where(F.col("status") != "ok").select(
+    pending = discovery.pending_downloads(inputs.pages, inputs.held_files, publisher)
+    downloads = discovery.in_load_order(pending)
+    unaddressed = downloads.where("status <> 'ok'").selectExpr(
         "release_name",
-        F.col("status").alias("reason"),
-        F.concat(F.lit("no archive link was found at "), "detail_url").alias("detail"),
+        "status AS reason",
+        "concat('no archive link was found at ', detail_url) AS detail",
     )
     warehouse.commit(
         Replace(DOWNLOADS, downloads),

@@ -1,5 +1,7 @@
 """Declared schemas of the tables that are read and of the tables that the jobs keep."""
 
+from __future__ import annotations
+
 import re
 from dataclasses import dataclass
 
@@ -8,12 +10,16 @@ TEXT = f"varchar({MAX_TEXT_LENGTH})"
 RATE = "decimal(38,6)"
 MONEY = "decimal(38,2)"
 
+# The scope of a chain of versions. The code comes first because Spark sorts by a prefix of the
+# first key, and falls back on comparing whole rows only where that ties.
+CODE_AND_YEAR = ("code", "yr")
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, columns and unique key.
 
-    ``partition`` is an integer SQL expression. Rows that agree in it are stored together, so a
+    ``partition`` is SQL that gives a calendar year. The rows of a year are stored together, so a
     job can read or rewrite them without touching the rest of the table.
     """
 
@@ -35,10 +41,9 @@ class Table:
         """The columns as Spark's readers take them, which is without limits on text length."""
         return re.sub(r"varchar\(\d+\)", "string", self.ddl)
 
-
-def month_number(column: str) -> str:
-    """SQL that numbers calendar months consecutively."""
-    return f"year({column}) * 12 + month({column}) - 1"
+    def only(self, *columns: str) -> Table:
+        """The same table as seen by a reader that needs just these columns."""
+        return Table(self.name, ", ".join(f"{name} {self.types[name]}" for name in columns))
 
 
 # Inputs.
@@ -91,7 +96,7 @@ STAGING = Table(
 LEDGER = Table(
     "load_ledger",
     "release_name string, file_name string, load_seq bigint, status string, n_staged bigint, "
-    "n_inserted bigint, n_closed bigint, n_backdated bigint",
+    "n_inserted bigint, n_closed bigint, n_backdated bigint, loaded_at timestamp_ntz",
 )
 LOAD_ERRORS = Table(
     "error_log",
@@ -149,17 +154,17 @@ BILLED_CODES = Table(
 SEEN_RATES = Table(
     "seen_rates",
     f"yr int, code {TEXT}, unit_value {RATE}, effective_date timestamp_ntz, release_name string",
-    key=("yr", "code", "unit_value"),
+    key=(*CODE_AND_YEAR, "unit_value"),
     partition="yr",
 )
 LATEST_RATES = Table(
-    "latest_rates", f"{SEEN_RATES.ddl}, n_values bigint", key=("yr", "code"), partition="yr"
+    "latest_rates", f"{SEEN_RATES.ddl}, n_values bigint", key=CODE_AND_YEAR, partition="yr"
 )
 COUNTED_CHARGES = Table(
     "counted_charges",
     "charge_id bigint, service_date date",
     key=("charge_id",),
-    partition=month_number("service_date"),
+    partition="year(service_date)",
 )
 DAILY_UNIT_RVU = Table(
     "daily_unit_rvu",

@@ -9,11 +9,12 @@ import hashlib
 import io
 import itertools
 import lzma
+import re
 import struct
 import sys
-import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,14 +29,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[Publisher.__module__])
 
 RECORDS_PER_CHUNK = 1024
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH = 64
+_CHARACTERS_PER_READ = 1024 * 1024
 
 # A larger sheet is read twice, once to check it and once to emit it, instead of being held.
 _LARGEST_HELD_SHEET = 16 * 1024 * 1024
 
 # What the standard library raises for damaged, encrypted or wrongly encoded content.
 _DAMAGE = (
-    zipfile.BadZipFile,
+    BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
@@ -51,6 +53,8 @@ _DAMAGE = (
 _LONE_RETURN = "\ud800"
 _END_OF_SHEET = "\ud801"
 
+Record = list[str | None]
+
 
 def read_members(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """One row per directory entry of each readable archive, with the rate sheet marked."""
@@ -68,8 +72,8 @@ def read_sheets(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> Dat
 
     ``first_rec_no`` places a chunk in its sheet, and is 0 on exactly one row per archive. Every
     chunk repeats the ``head``, the records up to the labels, so it can be read without a join.
-    An archive that cannot be read to its end gives one row with a ``reason`` (``not_zip``,
-    ``no_sheet`` or ``unreadable``), a ``detail`` and no records.
+    Cells that mean "no value" are null. An archive that cannot be read to its end gives one row
+    with a ``reason`` (``not_zip``, ``no_sheet`` or ``unreadable``), a ``detail`` and no records.
     """
     columns = (
         "member_name string, reason string, detail string, first_rec_no bigint, "
@@ -78,8 +82,20 @@ def read_sheets(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> Dat
     return _expand(archives, lambda content: _chunks(content, publisher), columns)
 
 
-def _expand(archives: DataFrame, read: Callable[[bytes], Iterable[dict]], columns: str) -> DataFrame:
-    """Replace each row's ``file_bytes`` by the rows that ``read`` makes of them."""
+def read_sheet_heads(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+    """The ``member_name`` and ``head`` of each sheet in which ``read_sheets`` finds records."""
+    heads = _expand(
+        archives,
+        lambda content: itertools.islice(_chunks(content, publisher), 1),
+        "member_name string, head array<array<string>>",
+    )
+    return heads.where("size(head) > 0")
+
+
+def _expand(
+    archives: DataFrame, read: Callable[[bytes], Iterable[dict]], columns: str
+) -> DataFrame:
+    """Replace each row's ``file_bytes`` by these columns of the rows that ``read`` makes."""
     added = StructType.fromDDL(columns)
     added_arrow = to_arrow_schema(added)
 
@@ -99,11 +115,11 @@ def _expand(archives: DataFrame, read: Callable[[bytes], Iterable[dict]], column
                     carried.schema.names + added.names,
                 )
 
-    carried_fields = archives.drop("file_bytes").schema.fields
+    carried_fields = [field for field in archives.schema if field.name != "file_bytes"]
     return archives.mapInArrow(expand, StructType(carried_fields + added.fields))
 
 
-def _find_sheet(archive: zipfile.ZipFile, publisher: Publisher) -> zipfile.ZipInfo | None:
+def _find_sheet(archive: ZipFile, publisher: Publisher) -> ZipInfo | None:
     token = publisher.release_token.upper()
     for member in archive.infolist():
         if token in member.filename.upper() and publisher.sheet_marker in member.filename:
@@ -113,7 +129,7 @@ def _find_sheet(archive: zipfile.ZipFile, publisher: Publisher) -> zipfile.ZipIn
 
 def _members(content: bytes, publisher: Publisher) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = ZipFile(io.BytesIO(content))
     except _DAMAGE:
         return
     sheet = _find_sheet(archive, publisher)
@@ -128,19 +144,22 @@ def _members(content: bytes, publisher: Publisher) -> Iterator[dict]:
 
 def _digest(content: bytes, publisher: Publisher) -> list[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = ZipFile(io.BytesIO(content))
         sheet = _find_sheet(archive, publisher)
         if sheet is None:
             return []
+        digest = hashlib.sha256()
         with archive.open(sheet) as stream:
-            return [{"digest": hashlib.file_digest(stream, "sha256").digest()}]
+            while block := stream.read(io.DEFAULT_BUFFER_SIZE):
+                digest.update(block)
+        return [{"digest": digest.digest()}]
     except _DAMAGE:
         return []
 
 
 def _chunks(content: bytes, publisher: Publisher) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = ZipFile(io.BytesIO(content))
     except _DAMAGE as error:
         yield _refusal("not_zip", f"the file is no readable ZIP archive ({error})")
         return
@@ -149,7 +168,7 @@ def _chunks(content: bytes, publisher: Publisher) -> Iterator[dict]:
         yield _refusal("no_sheet", "no member of the archive is named like a rate sheet")
         return
     try:
-        records = _checked_records(archive, sheet, publisher.encoding)
+        records = _checked_records(archive, sheet, publisher)
     except _DAMAGE as error:
         yield _refusal("unreadable", f"{sheet.filename} cannot be read ({error})")
         return
@@ -168,41 +187,38 @@ def _refusal(reason: str, detail: str) -> dict:
     return {"reason": reason, "detail": detail, "first_rec_no": 0}
 
 
-def _checked_records(
-    archive: zipfile.ZipFile, sheet: zipfile.ZipInfo, encoding: str
-) -> Iterator[list[str]]:
+def _checked_records(archive: ZipFile, sheet: ZipInfo, publisher: Publisher) -> Iterator[Record]:
     """The sheet's records, after making sure that all of them can be read."""
     if sheet.file_size <= _LARGEST_HELD_SHEET:
-        return iter(list(_records(archive, sheet, encoding)))
-    for _ in _records(archive, sheet, encoding):
+        return iter(list(_records(archive, sheet, publisher)))
+    for _ in _records(archive, sheet, publisher):
         pass
-    return _records(archive, sheet, encoding)
+    return _records(archive, sheet, publisher)
 
 
-def _records(archive: zipfile.ZipFile, sheet: zipfile.ZipInfo, encoding: str) -> Iterator[list[str]]:
+def _records(archive: ZipFile, sheet: ZipInfo, publisher: Publisher) -> Iterator[Record]:
     """The sheet's CSV records. Only CRLF and LF end one, and empty lines are none.
 
-    A marker line is read after the sheet: if it turns up inside a cell, a quote was left open.
+    A lone CR is data, so it is hidden from the CSV reader. A marker line is read after the
+    sheet: unless it comes back as a record of its own, a quote was left open.
     """
-    has_lone_returns = False
+    n_lone_returns = 0
 
     def lines() -> Iterator[str]:
-        nonlocal has_lone_returns
-        with io.TextIOWrapper(archive.open(sheet), encoding, newline="\n") as text:
-            for line in text:
-                if lone := line.count("\r") - line.endswith("\r\n"):
-                    has_lone_returns = True
-                    line = line.replace("\r", _LONE_RETURN, lone)
-                yield line
-        yield _END_OF_SHEET
-
+        nonlocal n_lone_returns
+        with io.TextIOWrapper(archive.open(sheet), publisher.encoding, newline="\n") as text:
+            while block := text.read(_CHARACTERS_PER_READ) + text.readline():
+                block, n_hidden = re.subn("\r(?!\n)", _LONE_RETURN, block)
+                n_lone_returns += n_hidden
+                yield from io.StringIO(block, newline="\n")
+        yield from ("\n", _END_OF_SHEET)
+
+    missing = frozenset(publisher.missing_cells)
     csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(lines())
-    lines_before = 0
-    for cells in reader:
-        if cells and cells[-1].endswith(_END_OF_SHEET):
-            if reader.line_num > lines_before + 1:
-                raise csv.Error("it ends inside quotes")
-        elif cells:
-            yield [cell.replace(_LONE_RETURN, "\r") for cell in cells] if has_lone_returns else cells
-        lines_before = reader.line_num
+    for cells in filter(None, csv.reader(lines())):
+        if cells[0] == _END_OF_SHEET:
+            return
+        if n_lone_returns:
+            cells = [cell.replace(_LONE_RETURN, "\r") for cell in cells]
+        yield [None if cell in missing else cell for cell in cells]
+    raise csv.Error("it ends inside quotes")

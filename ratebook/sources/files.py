@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,19 +28,32 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
+    def folder_until_exit(self, prefix: str) -> Location:
         """Create a new, uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = self._new_subfolder(prefix)
         self._files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a new, uniquely named subfolder that is removed on leaving the block."""
+        folder = self._new_subfolder(prefix)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def last_match(self, pattern: str) -> Location | None:
+        """Of this folder's entries that match a glob pattern, the last by name."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -56,3 +71,8 @@ class Location:
             stream.close()
         if final.exists() or not self._files.rename(draft._path, final._path):
             raise FileExistsError(final.uri)
+
+    def _new_subfolder(self, prefix: str) -> Location:
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder

@@ -9,53 +9,24 @@ from ratebook import schemas
 from ratebook.schemas import Table
 from ratebook.sources.landing import land_files, scan_folder
 from ratebook.sources.scratch import scratch_path
+from ratebook.sources.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables at one source: a folder of ``<table>.parquet``, or ``catalog:<database>``.
+    """The tables at one ``source``: a folder of ``<table>.parquet``, or ``catalog:<database>``.
 
     A catalog database may be of any kind that Spark supports, a JDBC catalog included.
+
+    With a ``target``, the root of a warehouse, the logs are those of that warehouse. So is the
+    history once the warehouse has one; the source's is only what the first load starts from.
     """
 
     spark: SparkSession
     source: str
-
-    def read(self, table: Table) -> DataFrame:
-        if self.source.startswith(CATALOG_PREFIX):
-            return self._read_as_stored(table).to(StructType.fromDDL(table.schema))
-        return self.spark.read.schema(table.schema).parquet(self._path(table))
-
-    def check_schema(self, table: Table) -> None:
-        """Raise unless the source has every declared column with its declared type."""
-        stored = dict(self._read_as_stored(table).dtypes)
-        faults = [
-            f"{field.name} is {stored.get(field.name, 'missing')}, expected {declared}"
-            for field in StructType.fromDDL(table.schema)
-            if stored.get(field.name) != (declared := field.dataType.simpleString())
-        ]
-        if faults:
-            raise ValueError(f"{table.name} does not match its schema: {'; '.join(faults)}")
-
-    def landing_folder(self, folder: str | None = None) -> DataFrame:
-        """The files of a landing folder.
-
-        Without a folder, the one recorded in ``release_archives`` is first restored to scratch.
-        """
-        if folder is None:
-            folder = scratch_path(self.spark)
-            land_files(self.landed_files, folder)
-        return scan_folder(self.spark, folder)
-
-    def _read_as_stored(self, table: Table) -> DataFrame:
-        if self.source.startswith(CATALOG_PREFIX):
-            return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{table.name}")
-        return self.spark.read.parquet(self._path(table))
-
-    def _path(self, table: Table) -> str:
-        return f"{self.source}/{table.name}.parquet"
+    target: str | None = None
 
     @property
     def charges(self) -> DataFrame:
@@ -83,12 +54,56 @@ class Inputs:
 
     @property
     def history(self) -> DataFrame:
+        if self.target and self._warehouse.has(schemas.HISTORY):
+            return self._warehouse.read(schemas.HISTORY)
         return self.read(schemas.HISTORY)
 
     @property
     def process_log(self) -> DataFrame:
-        return self.read(schemas.PROCESS_LOG)
+        return self._log(schemas.PROCESS_LOG)
 
     @property
     def error_log(self) -> DataFrame:
-        return self.read(schemas.ERROR_LOG)
+        return self._log(schemas.ERROR_LOG)
+
+    def read(self, table: Table) -> DataFrame:
+        """A table of the source, with just its declared columns."""
+        if self.source.startswith(CATALOG_PREFIX):
+            return self._read_as_stored(table).to(StructType.fromDDL(table.schema))
+        return self.spark.read.schema(table.schema).parquet(self._path(table))
+
+    def check_schema(self, table: Table) -> None:
+        """Raise unless the source has every declared column with its declared type."""
+        stored = dict(self._read_as_stored(table).dtypes)
+        faults = [
+            f"{field.name} is {stored.get(field.name, 'missing')}, expected {declared}"
+            for field in StructType.fromDDL(table.schema)
+            if stored.get(field.name) != (declared := field.dataType.simpleString())
+        ]
+        if faults:
+            raise ValueError(f"{table.name} does not match its schema: {'; '.join(faults)}")
+
+    def landing_folder(self, folder: str | None = None) -> DataFrame:
+        """The files of a landing folder.
+
+        Without a folder, the one recorded in ``release_archives`` is first restored to scratch.
+        """
+        if folder is None:
+            folder = scratch_path(self.spark)
+            land_files(self.landed_files, folder)
+        return scan_folder(self.spark, folder)
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.target)
+
+    def _log(self, table: Table) -> DataFrame:
+        return self._warehouse.read(table) if self.target else self.read(table)
+
+    def _read_as_stored(self, table: Table) -> DataFrame:
+        if self.source.startswith(CATALOG_PREFIX):
+            return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{table.name}")
+        return self.spark.read.parquet(self._path(table))
+
+    def _path(self, table: Table) -> str:
+        return f"{self.source}/{table.name}.parquet"

@@ -21,6 +21,7 @@ from ratebook.sources.files import Location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _AWKWARD = re.compile(r"^[._]|_$|[%/:\\*?\[\]{}\x00-\x1f]")
+_TASKS_PER_PARTITION = 2
 
 
 def land_files(files: DataFrame, folder: str) -> int:
@@ -60,10 +61,13 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Looking into subfolders and then dropping them stops Spark from taking one named like
     # "year=2022" for a partition and ignoring the files beside it.
     depth = uri.count("/") + 1
+    # Spark reckons 4 MB for opening a file, and would start a task for every few dozen archives.
+    n_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     filled = (
         spark.read.load(uri, format="binaryFile", recursiveFileLookup=True)
         .where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
         .select(F.substring_index("path", "/", -1).alias("name"), "content")
+        .coalesce(n_tasks)
     )
     # The binary source skips empty files, but a failed download must be seen to be rejected.
     empty = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, "name string")

@@ -3,13 +3,19 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.sources.files import Location
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_one_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks all run in its own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -26,11 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, cleared away when the application ends."""
-    folder = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
+    """An unused path in the shared folder, which lasts until its scope or the application ends."""
+    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
     return f"{folder}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear away, on leaving, the scratch tables made inside, so a stream does not pile them up."""
+    with Location(spark, shared_folder(spark)).temporary_folder("scratch") as folder:
+        token = _scope_folder.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, write them to the shared folder and return them as read back.
 
@@ -43,6 +60,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @functools.cache
-def _application_folder(application_id: str, shared: str) -> str:
-    parent = Location(SparkSession.active(), shared)
-    return parent.make_temporary_folder(f"scratch-{application_id}").uri
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    return Location(spark, shared).folder_until_exit("scratch").uri

@@ -1,14 +1,18 @@
 """The folder of Parquet tables that the jobs keep, changed only in all-or-nothing commits.
 
 A load must change the history and the record of what is loaded together, which plain Parquet
-cannot do. So rows always go to new folders, and a small numbered manifest, written last, says
-which folders make up each table. A crash before that leaves readers on the previous state.
-Nothing is overwritten or deleted. One job at a time may write to a warehouse.
+cannot do. So Spark always writes to new folders, and a small numbered manifest, written last,
+says which folders make up each table. A crash before that leaves readers on the previous state.
+Nothing is overwritten or deleted.
+
+One application at a time may write to a warehouse. Its jobs may run side by side as long as no
+two of them replace the same table.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,6 +24,8 @@ from ratebook.schemas import MAX_TEXT_LENGTH, TEXT, Table
 from ratebook.sources.files import Location
 from ratebook.sources.scratch import shared_folder
 
+_publishing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Append:
@@ -65,44 +71,48 @@ class Warehouse:
 
         Later commits do not change the returned rows.
         """
-        stored = self._manifest()["tables"].get(table.name, {"folders": []})
-        paths = [f"{self.root}/{name}" for name in _in_partitions(stored["folders"], partitions)]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        folders = _in_partitions(_folders(self._manifest(), table), partitions)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self.spark, table)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def last_batch(self, stream: str) -> int:
         """The id of the last micro-batch that a stream committed here, or -1."""
         return self._manifest()["batches"].get(stream, -1)
 
-    def commit(self, *writes: Write, batches: dict[str, int] | None = None) -> None:
+    def commit(
+        self,
+        *writes: Write,
+        batches: dict[str, int] | None = None,
+        before_publishing: Callable[[], None] | None = None,
+    ) -> None:
         """Run the writes side by side, then make all of them visible at once.
 
         ``batches`` records, in the same step, which micro-batch of a stream they came from.
+        ``before_publishing`` runs when all rows are written, and cancels the commit by raising.
         """
         with ThreadPoolExecutor() as pool:
-            written = [
+            running = [
                 pool.submit(inheritable_thread_target(self.spark)(self._write), write)
                 for write in writes
             ]
-        manifest = self._manifest()
-        for write, folders in zip(writes, written):
-            stored = manifest["tables"].get(write.table.name, {"folders": []})
-            manifest["tables"][write.table.name] = {
-                "columns": write.table.ddl,
-                "folders": write.survivors(stored["folders"]) + folders.result(),
-            }
-        manifest["batches"] |= batches or {}
-        manifest["version"] += 1
-        self._publish(manifest)
-
-    def _publish(self, manifest: dict) -> None:
-        self._manifests.add_text_file(f"{manifest['version']:010d}.json", json.dumps(manifest))
+        new_folders = [future.result() for future in running]
+        if before_publishing:
+            before_publishing()
+        with _publishing:
+            manifest = self._manifest()
+            for write, added in zip(writes, new_folders):
+                folders = write.survivors(_folders(manifest, write.table)) + added
+                manifest["tables"][write.table.name] = {"ddl": write.table.ddl, "folders": folders}
+            manifest["batches"] |= batches or {}
+            manifest["version"] += 1
+            self._manifests.add_text_file(f"{manifest['version']:010d}.json", json.dumps(manifest))
 
     def _manifest(self) -> dict:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "tables": {}, "batches": {}}
-        return json.loads((self._manifests / max(names)).read_text())
+        if latest := self._manifests.last_match("*.json"):
+            return json.loads(latest.read_text())
+        return {"version": 0, "tables": {}, "batches": {}}
 
     def _write(self, write: Write) -> list[str]:
         """Write rows where no reader looks yet, and name the folders that hold them."""
@@ -112,11 +122,17 @@ class Warehouse:
         if write.table.partition is None:
             rows.write.parquet(path)
             return [folder]
-        rows.withColumn("part", F.expr(write.table.partition)).write.parquet(path, partitionBy="part")
+        rows = rows.withColumn("part", F.expr(write.table.partition))
+        rows.write.partitionBy("part").parquet(path)
         parts = [name for name in Location(self.spark, path).names() if name.startswith("part=")]
         return [f"{folder}/{part}" for part in parts]
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that joins with it are planned away."""
+    return spark.createDataFrame([], table.schema).limit(0)
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in their declared types. Text that is too long fails the write."""
 
@@ -130,8 +146,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[int]:
-    """The table's partitions that rows fall in. They are years or months, so there are few."""
-    return sorted(rows.agg(F.collect_set(F.expr(table.partition))).first()[0])
+    """The table's partitions that rows fall in. They are calendar years, so there are few."""
+    return sorted(rows.selectExpr(f"collect_set({table.partition})").first()[0])
+
+
+def _folders(manifest: dict, table: Table) -> list[str]:
+    return manifest["tables"].get(table.name, {}).get("folders", [])
 
 
 def _in_partitions(folders: list[str], partitions: Collection[int] | None) -> list[str]:

@@ -1,14 +1,14 @@
 """Reading folders of arriving files as streams, and committing their micro-batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratebook.schemas import Table
-from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Replace, Warehouse, Write, partitions_of
+from ratebook.sources.scratch import scratch_scope
+from ratebook.sources.warehouse import Replace, Warehouse, Write
 
 
 @dataclass(frozen=True)
@@ -45,12 +45,13 @@ class Feed:
 
         The warehouse's tables are the stream's only state. There is no watermark, so no row is
         too late. The batch id is committed with the writes, so a batch that Spark replays after
-        a restart changes nothing. The checkpoint lies in the warehouse, as the two belong together.
+        a restart changes nothing. The checkpoint lies in the warehouse: the two belong together.
         """
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             if batch_id > warehouse.last_batch(name):
-                warehouse.commit(*apply(batch), batches={name: batch_id})
+                with scratch_scope(self.spark):
+                    warehouse.commit(*apply(batch), batches={name: batch_id})
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -61,14 +62,16 @@ class Feed:
         )
 
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, *aggregates: Column) -> Replace:
-    """Combine new rows with the stored ones of their key, rewriting only partitions they touch.
+def upsert(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    aggregates: Sequence[Column],
+    partitions: Collection[int] | None = None,
+) -> Replace:
+    """Combine new rows with the stored ones of their key, in the partitions that they fall in.
 
     The aggregates must give the table's other columns, and give the same if applied in stages.
     """
-    partitions = None
-    if table.partition:
-        rows = materialize(rows.groupBy(*table.key).agg(*aggregates))
-        partitions = partitions_of(rows, table)
     both = warehouse.read(table, partitions).unionByName(rows.select(*table.columns))
     return Replace(table, both.groupBy(*table.key).agg(*aggregates), partitions)

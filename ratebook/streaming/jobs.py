@@ -16,7 +16,7 @@ from ratebook.operators.discovery import release_links
 from ratebook.operators.merge import BY_RELEASE_AND_FILE
 from ratebook.operators.rates import rate_periods
 from ratebook.operators.staging import type_rows
-from ratebook.operators.valuation import with_rvu
+from ratebook.operators.valuation import VALUED_COLUMNS, with_rvu
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.sources.inputs import Inputs
 from ratebook.sources.run_log import RunLog
@@ -24,6 +24,10 @@ from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import Append, Replace, Warehouse, Write, partitions_of
 from ratebook.streaming.feeds import Feed, upsert
 
+# The columns that the two jobs on the charge feed read.
+CHARGE_POSTINGS = schemas.CHARGES.only("code", "unit_code", "service_date", "posted_at")
+CHARGE_QUANTITIES = schemas.CHARGES.only("charge_id", *VALUED_COLUMNS)
+
 
 def keep_history(
     feed: Feed,
@@ -42,7 +46,7 @@ def keep_history(
         loader = Loader(log, inputs, load_time or datetime.now(), publisher)
         return loader.load_around_faults(files, ["landed_on", *BY_RELEASE_AND_FILE])
 
-    files = feed.read(schemas.RELEASE_ARCHIVES).withColumn("landed_on", F.col("landed_at").cast("date"))
+    files = feed.read(schemas.RELEASE_ARCHIVES).withColumn("landed_on", F.to_date("landed_at"))
     return feed.start(log.source_name, files, warehouse, apply)
 
 
@@ -50,50 +54,48 @@ def keep_release_catalog(
     feed: Feed, warehouse: Warehouse, publisher: Publisher = FEE_SCHEDULE
 ) -> StreamingQuery:
     """Keep each release's link and when it was seen. An old page never replaces a newer link."""
+    combined = [
+        *_greatest_by("page_id", "href"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.sum("n_pages").alias("n_pages"),
+    ]
 
     def apply(links: DataFrame) -> list[Write]:
-        per_page = links.groupBy("release_name", "page_id").agg(
+        per_page = links.groupBy("page_id", "release_name").agg(
             F.max_by("href", "pos").alias("href"),
             F.min("fetched_at").alias("first_seen_at"),
             F.max("fetched_at").alias("last_seen_at"),
             F.lit(1).alias("n_pages"),
         )
-        combined = [
-            *_greatest_by("page_id", "href"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.sum("n_pages").alias("n_pages"),
-        ]
-        return [upsert(warehouse, schemas.RELEASE_CATALOG, per_page, *combined)]
+        return [upsert(warehouse, schemas.RELEASE_CATALOG, per_page, combined)]
 
     links = release_links(feed.read(schemas.SITE_PAGES).drop("url"), publisher)
     return feed.start("keep_release_catalog", links, warehouse, apply)
 
 
 def keep_billed_codes(feed: Feed, warehouse: Warehouse, inputs: Inputs) -> StreamingQuery:
-    """Keep the codes that the listed units bill, with when each was first and last posted."""
+    """Keep the codes that the listed units bill, with when each was first and last posted.
 
-    def apply(sightings: DataFrame) -> list[Write]:
-        combined = [
-            F.min("first_posted_at").alias("first_posted_at"),
-            F.max("last_posted_at").alias("last_posted_at"),
-            F.min("first_service_date").alias("first_service_date"),
-        ]
-        billed = charges_in_units(sightings, inputs.units)
-        return [upsert(warehouse, schemas.BILLED_CODES, billed, *combined)]
-
-    sightings = (
-        feed.read(schemas.CHARGES)
-        .where(F.col("code").isNotNull())
-        .selectExpr(
-            "unit_code",
+    Loads into the same warehouse then go by this table, so the feed must hold all charges.
+    """
+    combined = [
+        F.min("first_posted_at").alias("first_posted_at"),
+        F.max("last_posted_at").alias("last_posted_at"),
+        F.min("first_service_date").alias("first_service_date"),
+    ]
+
+    def apply(charges: DataFrame) -> list[Write]:
+        sightings = charges_in_units(charges, inputs.units).selectExpr(
             "code",
             "posted_at AS first_posted_at",
             "posted_at AS last_posted_at",
             "service_date AS first_service_date",
         )
-    )
-    return feed.start("keep_billed_codes", sightings, warehouse, apply)
+        return [upsert(warehouse, schemas.BILLED_CODES, sightings, combined)]
+
+    coded = feed.read(CHARGE_POSTINGS).where("code IS NOT NULL")
+    return feed.start("keep_billed_codes", coded, warehouse, apply)
 
 
 def keep_latest_rates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -102,19 +104,21 @@ def keep_latest_rates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     Counting distinct values exactly needs a second table, with a row per value seen.
     """
     log = RunLog(warehouse, "keep_latest_rates")
+    last_sighting = _greatest_by("effective_date", "release_name")
+    winner = _greatest_by("effective_date", "release_name", "unit_value")
 
-    def apply(typed: DataFrame) -> list[Write]:
-        is_faulty = F.col("fault").isNotNull()
-        usable = typed.where(~is_faulty).withColumn("effective_date", F.col("start_date"))
-        recency = ["effective_date", "release_name"]
-        seen = upsert(warehouse, schemas.SEEN_RATES, usable, *_greatest_by(*recency))
+    def apply(batch: DataFrame) -> list[Write]:
+        typed = materialize(batch)
+        usable = typed.where("fault IS NULL").withColumn("effective_date", F.col("start_date"))
+        years = partitions_of(usable, schemas.SEEN_RATES)
+        seen = upsert(warehouse, schemas.SEEN_RATES, usable, last_sighting, years)
         latest = seen.rows.groupBy(*schemas.LATEST_RATES.key).agg(
-            *_greatest_by(*recency, "unit_value"), F.count("*").alias("n_values")
+            *winner, F.count("*").alias("n_values")
         )
         return [
             seen,
-            Replace(schemas.LATEST_RATES, latest, seen.partitions),
-            log.quarantine(typed.where(is_faulty).withColumnRenamed("fault", "reason")),
+            Replace(schemas.LATEST_RATES, latest, years),
+            log.quarantine(typed.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")),
         ]
 
     return feed.start(log.source_name, type_rows(feed.read(schemas.STAGED_RATES)), warehouse, apply)
@@ -123,28 +127,35 @@ def keep_latest_rates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, inputs: Inputs) -> StreamingQuery:
     """Keep each unit's relative value per service day, counting each charge once however late.
 
-    The ids already counted are stored by service month. A repeat has the same date as its
-    original, so a batch reads only the ids, and the rates, of the months that it touches.
+    The ids already counted are stored by service year. A repeat has the same date as its
+    original, so a batch reads only the ids and the rates of the years that it touches, and skips
+    the files whose ids lie outside its own range.
     """
-    columns = ["code", "unit_code", "service_date", "quantity"]
+    sums = [
+        F.sum("n_charges").alias("n_charges"),
+        F.sum("n_unrated").alias("n_unrated"),
+        total("rvu").alias("rvu"),
+    ]
 
     def apply(batch: DataFrame) -> list[Write]:
-        months = partitions_of(batch, schemas.COUNTED_CHARGES)
-        counted = warehouse.read(schemas.COUNTED_CHARGES, months)
-        charges = each_charge_once(charges_in_units(batch, inputs.units), *columns)
+        years, first_id, last_id = batch.selectExpr(
+            "collect_set(year(service_date))", "min(charge_id)", "max(charge_id)"
+        ).first()
+        counted = warehouse.read(schemas.COUNTED_CHARGES, years)
+        counted = counted.where(F.col("charge_id").between(first_id, last_id))
+        charges = each_charge_once(charges_in_units(batch, inputs.units), *VALUED_COLUMNS)
         new = materialize(charges.join(counted, "charge_id", "left_anti"))
-        history = inputs.history.where(F.col("yr").isin(sorted({month // 12 for month in months})))
-        valued = with_rvu(new, rate_periods(history)).withColumns(
-            {"n_charges": F.lit(1), "n_unrated": F.col("rate").isNull().cast("int")}
+        periods = rate_periods(inputs.history.where(F.col("yr").isin(years)))
+        valued = with_rvu(new, periods).selectExpr(
+            "*", "1 AS n_charges", "int(rate IS NULL) AS n_unrated"
         )
-        sums = [F.sum(name).alias(name) for name in ("n_charges", "n_unrated")]
         return [
             Append(schemas.COUNTED_CHARGES, new),
-            upsert(warehouse, schemas.DAILY_UNIT_RVU, valued, *sums, total("rvu").alias("rvu")),
+            upsert(warehouse, schemas.DAILY_UNIT_RVU, valued, sums, years),
         ]
 
-    dated = feed.read(schemas.CHARGES).where(F.col("service_date").isNotNull())
-    return feed.start("keep_daily_unit_rvu", dated.select("charge_id", *columns), warehouse, apply)
+    dated = feed.read(CHARGE_QUANTITIES).where("service_date IS NOT NULL")
+    return feed.start("keep_daily_unit_rvu", dated, warehouse, apply)
 
 
 def keep_run_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -154,17 +165,16 @@ def keep_run_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     them. A run that is still going is listed until its End arrives.
     """
     limit = duration_literal(runs.RUN_TIME_LIMIT)
-    logged_at = F.col("logged_at")
+    reach = [F.min("logged_at") - limit, F.max("logged_at"), F.max("logged_at") + limit]
 
     def apply(batch: DataFrame) -> list[Write]:
-        batch = materialize(batch.distinct())
-        bounds = F.array(F.min(logged_at - limit), F.max(logged_at), F.max(logged_at + limit))
-        first, last, horizon = batch.agg(bounds).first()[0]
-        if first is None:
+        first_start, last_start, last_deadline = batch.agg(*reach).first()
+        if first_start is None:
             return []
-        years = range(first.year, horizon.year + 1)
-        nearby = warehouse.read(schemas.RUN_EVENTS, years).where(_between(logged_at, first, horizon))
-        is_affected = _between(F.col("started_at"), first, last)
+        years = range(first_start.year, last_deadline.year + 1)
+        stored = warehouse.read(schemas.RUN_EVENTS, years)
+        nearby = stored.where(_between("logged_at", first_start, last_deadline))
+        is_affected = _between("started_at", first_start, last_start)
         decided = runs.overdue_runs(nearby.unionByName(batch)).where(is_affected)
         alerts = warehouse.read(schemas.RUN_ALERTS, years).where(~is_affected).unionByName(decided)
         return [Append(schemas.RUN_EVENTS, batch), Replace(schemas.RUN_ALERTS, alerts, years)]
@@ -175,8 +185,9 @@ def keep_run_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
 def _greatest_by(*columns: str) -> list[Column]:
     """Aggregates that give the named columns of the row that is greatest in them."""
-    return [F.max(F.struct(*columns))[name].alias(name) for name in columns]
+    greatest = F.max(F.struct(*columns))
+    return [greatest[name].alias(name) for name in columns]
 
 
-def _between(moment: Column, first: datetime, last: datetime) -> Column:
-    return moment.between(time_literal(first), time_literal(last))
+def _between(moment: str, first: datetime, last: datetime) -> Column:
+    return F.col(moment).between(time_literal(first), time_literal(last))

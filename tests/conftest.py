@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ratebook.operators.skew import MIN_BLOCK_ROWS
+from ratebook.operators.skew import MIN_HOT_ROWS
 from ratebook.session import build_session
 from tests.awkward import awkward_tables
 from tests.helpers import session_settings, write_tables
@@ -52,7 +52,7 @@ def table_set(request, tmp_path_factory) -> Path:
 @pytest.fixture
 def source(spark, table_set):
     """A set of tables. Those built here are so small that hot groups are cut only on request."""
-    settings = {MIN_BLOCK_ROWS: "4"} if table_set.name.startswith("awkward") else {}
+    settings = {MIN_HOT_ROWS: "4"} if table_set.name.startswith("awkward") else {}
     with session_settings(spark, settings):
         yield str(table_set)
 
@@ -67,5 +67,5 @@ def realistic_source() -> str:
 def blocking(request, spark):
     """Run a test both with plain windows and with hot groups cut into small blocks."""
     rows = "1000000" if request.param == "whole groups" else "4"
-    with session_settings(spark, {MIN_BLOCK_ROWS: rows}):
+    with session_settings(spark, {MIN_HOT_ROWS: rows}):
         yield
