@@ -29,6 +29,8 @@ def grid_quantile(values: str, share: float = 0.5) -> Column:
 
     The grid bounds the histogram that Spark keeps, however large the group. Unlike
     ``percentile_approx``, the result does not depend on the order or partitioning of the rows.
+    Of two middle values it is the lower, never a blend of a sound one and an outlier.
     """
     on_grid = f"int(rint(asinh(double({values}) / {_GRID_FLOOR}) * 1000))"
-    return F.expr(f"sinh(percentile({on_grid}, {share}D) / 1000) * {_GRID_FLOOR}")
+    quantile = f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {on_grid})"
+    return F.expr(f"sinh({quantile} / 1000) * {_GRID_FLOOR}")

@@ -34,10 +34,10 @@ def release_of_file(file_name: Column) -> Column:
     return F.substring_index(file_name, ".", 1)
 
 
-def series_of_release(release_name: Column) -> Column:
+def series_of_release(release_name: Column | str) -> Column:
     """The series that a release belongs to: its name after the last dash, else empty."""
     series = F.substring_index(release_name, "-", -1)
-    return F.when(release_name.contains("-"), series).otherwise("")
+    return F.when(F.contains(release_name, F.lit("-")), series).otherwise("")
 
 
 def plain_code(code: Column) -> Column:

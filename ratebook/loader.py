@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.times import time_literal
 from ratebook.operators import discovery
 from ratebook.operators.billing import billed_codes
-from ratebook.operators.extract import Extract, extract_rates
+from ratebook.operators.extract import Extract, extract_rates, queued_archives
 from ratebook.operators.history import key_statistics
 from ratebook.operators.merge import (
     BY_RELEASE_AND_DATE,
@@ -26,10 +26,12 @@ from ratebook.operators.merge import (
     ahead_of,
     first_failure,
     merge_around_clashes,
+    merge_each_group,
     merge_until_clash,
     merge_until_failure,
 )
-from ratebook.operators.skew import join_lookup, shuffle_partitions, spread
+from ratebook.operators.releases import group_releases
+from ratebook.operators.skew import join_lookup, spread
 from ratebook.operators.staging import type_staging
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.schemas import (
@@ -75,8 +77,8 @@ class Loader:
 
         # Each check looks only at the releases ahead of what the checks before it found.
         failure = first_failure(discovery.missing_archives(queue))
-        extract = self.extract_queued(queue.where(ahead_of(failure)), archives)
-        failure = first_failure(extract.rejected.withColumn("stage", F.lit("extract"))) or failure
+        extract = self._extract(queued_archives(queue.where(ahead_of(failure)), archives))
+        failure = first_failure(extract.failures) or failure
         staged = extract.candidates.where(ahead_of(failure))
         merge, clash = merge_until_clash(self._history, staged, BY_RELEASE_AND_FILE)
         failure = clash or failure
@@ -94,6 +96,16 @@ class Loader:
         merge, failure = merge_until_failure(self._history, typed)
         return self._store_up_to(failure, merge, _staged_releases(typed))
 
+    def merge_by_group(self, staged: DataFrame) -> list[Write]:
+        """Merge staged text so that a failure holds up only releases chained to it by a code."""
+        typed = self._type_pending(staged)
+        groups = group_releases(typed, typed, ["code"])
+        merge, failures = merge_each_group(self._history, typed, groups)
+        stops = failures.selectExpr("group_name", "release_name AS stops_at")
+        entries = _staged_releases(typed).join(groups, "release_name")
+        writes = self._store_stopped(merge, join_lookup(entries, stops, ["group_name"]))
+        return writes if failures.isEmpty() else [*writes, self.log.failures(failures)]
+
     def merge_reopening(self, staged: DataFrame) -> list[Write]:
         """Merge staged text so that values can return, setting faulty and clashing rows aside."""
         typed = self._type_pending(staged)
@@ -112,7 +124,7 @@ class Loader:
     ) -> list[Write]:
         """Merge the archives that are not held, setting rejects and clashing rows aside."""
         archives = discovery.pending_releases(self._archives(files), self._held)
-        extract = self.extract(archives.join(self._loaded, "file_name", "left_anti"))
+        extract = self._extract(archives.join(self._loaded, "file_name", "left_anti"))
         merge, clashing = merge_around_clashes(self._history, extract.rates, order)
         return [
             self._store(merge),
@@ -122,7 +134,7 @@ class Loader:
 
     def rebuild(self, files: DataFrame) -> list[Write]:
         """Replace the history and the ledger by the outcome of loading archives from nothing."""
-        extract = self.extract(self._archives(files))
+        extract = self._extract(self._archives(files))
         merge, clashing = merge_around_clashes(self._no_history, extract.rates, BY_RELEASE_AND_FILE)
         return [
             Replace(HISTORY, merge.versions),
@@ -131,9 +143,9 @@ class Loader:
         ]
 
     def fill_gaps(self, files: DataFrame) -> tuple[DataFrame, list[Write]]:
-        """Build, from held archives, the versions of years and codes that the history lacks."""
-        done = self._held.select("release_name").union(self._loaded.select("release_name"))
-        extract = self.extract(discovery.done_releases(self._archives(files), done))
+        """Build, from archives done before, the versions of years and codes that are missing."""
+        done = discovery.done_releases(self._archives(files), self._held, self._loaded)
+        extract = self._extract(done)
         covered = self._history.select(*CODE_AND_YEAR).distinct()
         missing = materialize(join_lookup(extract.rates, covered, CODE_AND_YEAR, "left_anti"))
         merge, clashing = merge_around_clashes(self._no_history, missing, BY_RELEASE_AND_FILE)
@@ -141,7 +153,7 @@ class Loader:
         rows = added if self.log.warehouse.has(HISTORY) else self._history.unionByName(added)
         return added, [Append(HISTORY, rows), *self._set_aside(extract, clashing)]
 
-    def extract(self, archives: DataFrame) -> Extract:
+    def _extract(self, archives: DataFrame) -> Extract:
         """Read archives. The charges are scanned unless a stream keeps the billed codes."""
         warehouse = self.log.warehouse
         if warehouse.has(BILLED_CODES):
@@ -151,14 +163,6 @@ class Loader:
         contents = archives.drop("url", "landed_at")
         return extract_rates(contents, billed, self.load_time, self.publisher)
 
-    def extract_queued(self, queue: DataFrame, archives: DataFrame) -> Extract:
-        """Read each queued release's archive. It goes by its name on the site, not its file's."""
-        wanted = queue.select("release_name", "file_name")
-        contents = wanted.join(archives.select("file_name", "file_bytes"), "file_name")
-        # Any number of releases may link to one file, and its task must not get them all.
-        n_tasks = shuffle_partitions(queue.sparkSession)
-        return self.extract(contents.repartition(n_tasks, "release_name"))
-
     @cached_property
     def _history(self) -> DataFrame:
         warehouse = self.log.warehouse
@@ -195,13 +199,16 @@ class Loader:
         self, failure: Failure | None, merge: Merge, entries: DataFrame
     ) -> list[Write]:
         stop = F.lit(failure.release_name if failure else None).cast("string")
-        ledger = _ledger(entries.withColumn("stops_at", stop), merge)
-        writes = [
+        writes = self._store_stopped(merge, entries.withColumn("stops_at", stop))
+        return [*writes, self.log.failure(**asdict(failure))] if failure else writes
+
+    def _store_stopped(self, merge: Merge, entries: DataFrame) -> list[Write]:
+        """Store a merge that may have stopped. Its entries supersede those still open."""
+        return [
             self._store(merge),
             Replace(HISTORY_STATISTICS, key_statistics(merge.history)),
-            Replace(LEDGER, self._loaded.unionByName(ledger)),
+            Replace(LEDGER, self._loaded.unionByName(_ledger(entries, merge))),
         ]
-        return [*writes, self.log.failure(**asdict(failure))] if failure else writes
 
     def _set_aside(self, extract: Extract, clashing: DataFrame) -> list[Write]:
         return [

@@ -1,10 +1,11 @@
 """Spotting staged values that are probably publishing errors.
 
 Rates move by a few percent at a time, while a misplaced point moves them tenfold. The history
-holds such errors too, so everything is learned from it by medians and quantiles.
+holds such errors too, so everything is learned from it by medians and quantiles. Zero means that
+a code is not valued, and says nothing about what its first rate should be.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.aggregates import grid_quantile
@@ -12,7 +13,7 @@ from ratebook.operators.skew import join_lookup
 from ratebook.sources.scratch import materialize
 
 # Changes are measured in proportion to the value, except below about this size, where they
-# count absolutely: a rate of zero can change, and a cent on a tiny rate is no great leap.
+# count absolutely: a cent on a tiny rate is no great leap.
 _SMALL_RATE = 0.1
 
 # Nine in ten normally distributed values lie within this many standard deviations of the mean.
@@ -29,61 +30,61 @@ def suspicious_values(sound: DataFrame, history: DataFrame, limit: float = 6.0)
     """The sound staging rows whose value scores above the limit.
 
     ``score`` is the distance from the ``expected_value`` in standard deviations of a normal
-    revaluation, allowing for drift since that value's date. A value has to be far from both the
-    code's last and its usual stored value, so putting an earlier error right is not flagged. A
-    code with no history is compared with its usual staged value; ``basis`` tells which was used.
+    revaluation, allowing for drift since the code's last stored one. The expected value is the
+    middle one of three views, so that any one may be wrong: the code's last stored value, its
+    usual stored value and its usual staged value. A code that the history does not value has
+    only the last of these, and needs three staged values; ``basis`` tells which case applies.
     """
     stored = materialize(
-        history.dropna(subset=["code", "unit_value", "start_date"])
-        .groupBy("code", F.col("start_date").cast("date").alias("day"))
-        .agg(F.max("unit_value").cast("double").alias("value"))
+        history.dropna(subset=["code", "start_date", "unit_value"])
+        .groupBy("code", F.to_date("start_date").alias("day"))
+        .agg(F.expr("max(double(unit_value)) AS value"))
     )
-    staged = materialize(sound).withColumns(
-        {"day": F.col("start_date").cast("date"), "value": F.col("unit_value").cast("double")}
-    )
-    newcomers = join_lookup(staged, stored.select("code").distinct(), ["code"], "left_anti")
-    expectations = _expectations(stored, "history").unionByName(
-        _expectations(newcomers, "staged").where("n_values > 2")
-    )
-
-    value, last, usual = F.col("value"), F.col("last_value"), F.col("usual_value")
-    is_closer = (F.col("basis") == "history") & (_distance(value, last) <= _distance(value, usual))
-    releases_apart = F.greatest(F.abs(F.datediff("day", "last_day")) / _DAYS_PER_RELEASE, F.lit(1))
-    score = _distance(value, F.col("expected_value")) / F.sqrt(releases_apart) / _spread(stored)
+    staged = materialize(sound.select("release_name", "code", "start_date", "unit_value"))
+    releases_apart = f"greatest(abs(datediff(start_date, last_day)) / {_DAYS_PER_RELEASE}, 1)"
+    deviation = f"sqrt({releases_apart}) * {normal_spread(stored)}D"
     return (
-        join_lookup(staged, expectations, ["code"], "inner")
-        .withColumn("expected_value", F.when(is_closer, last).otherwise(usual))
-        .select(
-            "release_name",
-            "code",
-            "start_date",
-            "unit_value",
-            "expected_value",
-            "basis",
-            F.try_divide(value, "expected_value").alias("ratio"),
-            score.alias("score"),
+        join_lookup(staged, _expectations(stored, staged), ["code"])
+        .where("unit_value <> 0 OR last_day IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (last_day)",
+            "IF(last_day IS NULL, 'staged', 'history') AS basis",
+            "try_divide(double(unit_value), expected_value) AS ratio",
+            f"{_distance('unit_value', 'expected_value')} / ({deviation}) AS score",
         )
         .where(F.col("score") > limit)
     )
 
 
-def _expectations(values: DataFrame, basis: str) -> DataFrame:
-    return values.groupBy("code").agg(
-        F.lit(basis).alias("basis"),
-        F.count("*").alias("n_values"),
-        F.max("day").alias("last_day"),
-        F.max_by("value", "day").alias("last_value"),
-        grid_quantile("value").alias("usual_value"),
-    )
+def normal_spread(stored: DataFrame) -> float:
+    """The standard deviation of a normal revaluation, from one ``value`` per code and ``day``."""
+    by_day = Window.partitionBy("code").orderBy("day")
+    valued = stored.where("value <> 0")
+    moves = valued.withColumn("before", F.lag("value").over(by_day)).where("value <> before")
+    typical = moves.agg(grid_quantile(_distance("value", "before"), 0.9)).first()[0]
+    return _ASSUMED_SPREAD if typical is None else max(typical / _NINETY_PERCENT, _LEAST_SPREAD)
 
 
-def _spread(stored: DataFrame) -> float:
-    """The standard deviation of a normal revaluation. A code has at most one value per day."""
-    previous = F.lag("value").over(Window.partitionBy("code").orderBy("day"))
-    moves = stored.select(_distance(F.col("value"), previous).alias("move")).where("move > 0")
-    typical = moves.agg(grid_quantile("move", 0.9)).first()[0]
-    return _ASSUMED_SPREAD if typical is None else max(typical / _NINETY_PERCENT, _LEAST_SPREAD)
+def _expectations(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    stored_views = stored.groupBy("code").agg(
+        F.max("day").alias("last_day"),
+        F.max_by("value", "day").alias("last_stored"),
+        grid_quantile("nullif(value, 0)").alias("usual_stored"),
+    )
+    expected = """CASE
+        WHEN last_day IS NOT NULL THEN sort_array(array(last_stored, usual_stored, usual_staged))[1]
+        WHEN n_staged > 2 THEN usual_staged
+        END AS expected_value"""
+    return (
+        staged.groupBy("code")
+        .agg(
+            F.expr("count_if(unit_value <> 0) AS n_staged"),
+            F.zeroifnull(grid_quantile("nullif(unit_value, 0)")).alias("usual_staged"),
+        )
+        .join(stored_views.where("last_stored <> 0"), "code", "left")
+        .selectExpr("code", "last_day", expected)
+    )
 
 
-def _distance(value: Column, other: Column) -> Column:
-    return F.abs(F.asinh(value / _SMALL_RATE) - F.asinh(other / _SMALL_RATE))
+def _distance(value: str, other: str) -> str:
+    return f"abs(asinh(double({value}) / {_SMALL_RATE}) - asinh({other} / {_SMALL_RATE}))"

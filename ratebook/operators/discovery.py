@@ -61,9 +61,9 @@ def pending_releases(releases: DataFrame, done: DataFrame) -> DataFrame:
     return join_lookup(releases, names, ["release_name"], "left_anti")
 
 
-def done_releases(releases: DataFrame, done: DataFrame) -> DataFrame:
-    """The rows whose ``release_name`` is among those done."""
-    names = done.select("release_name").distinct()
+def done_releases(releases: DataFrame, held: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows whose ``release_name`` is among those held or those loaded since."""
+    names = held.select("release_name").union(loaded.select("release_name")).distinct()
     return join_lookup(releases, names, ["release_name"], "left_semi")
 
 

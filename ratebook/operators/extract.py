@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.text import parse_rate, too_long
 from ratebook.functions.times import format_time, time_literal
 from ratebook.operators.sheets import sheet_lines, with_effective_date, with_layout
-from ratebook.operators.skew import join_lookup
+from ratebook.operators.skew import join_lookup, shuffle_partitions
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.sources.archives import read_sheets
 from ratebook.sources.scratch import materialize
@@ -35,12 +35,24 @@ class Extract:
     def rejected(self) -> DataFrame:
         return self.verdicts.where("reason IS NOT NULL")
 
+    @property
+    def failures(self) -> DataFrame:
+        return self.rejected.selectExpr("release_name", "'extract' AS stage", "reason", "detail")
+
     @property
     def rates(self) -> DataFrame:
         """The rows of the accepted archives: each archive is staged wholly or not at all."""
         return self.candidates.join(self.rejected, "file_name", "left_anti")
 
 
+def queued_archives(queue: DataFrame, files: DataFrame) -> DataFrame:
+    """The archive of each queued release, under the release's name on the site, not its file's."""
+    wanted = queue.select("release_name", "file_name")
+    archives = wanted.join(files.select("file_name", "file_bytes"), "file_name")
+    # Any number of releases may link to one file, and its task must not have to parse them all.
+    return archives.repartition(shuffle_partitions(queue.sparkSession), "release_name")
+
+
 def extract_rates(
     archives: DataFrame, billed: DataFrame, load_time: datetime, publisher: Publisher = FEE_SCHEDULE
 ) -> Extract:

@@ -32,6 +32,7 @@ BY_RELEASE_AND_DATE = ("release_name", "start_date")
 BY_RELEASE_AND_FILE = ("release_name", "file_name")
 
 _VALUE_KEY = (*CODE_AND_YEAR, "unit_value")
+_FAILURE_FIELDS = ("release_name", "stage", "reason", "detail")
 
 
 @dataclass(frozen=True)
@@ -63,13 +64,8 @@ class Merge:
     def clashes(self) -> DataFrame:
         """As failures, the steps that broke the history key."""
         bystanders = self.other_years.where(_dated_in(self.years))
-        steps = clashing_steps(self.versions.unionByName(bystanders, allowMissingColumns=True))
-        return steps.selectExpr(
-            "step.release_name",
-            "'merge' AS stage",
-            "'clash' AS reason",
-            "format_string('code \"%s\" would break the history key', code) AS detail",
-        )
+        rows = self.versions.unionByName(bystanders, allowMissingColumns=True)
+        return as_clashes(clashing_steps(rows))
 
     def before(self, release_name: Column) -> Merge:
         """The merge without a release and its successors, which earlier ones never see."""
@@ -100,8 +96,7 @@ class Merge:
 
 def first_failure(failures: DataFrame) -> Failure | None:
     """Of rows with the fields of a failure, the one whose release is loaded first."""
-    fields = ["release_name", "stage", "reason", "detail"]
-    first = failures.select(*fields).orderBy(*fields).first()
+    first = failures.select(*_FAILURE_FIELDS).orderBy(*_FAILURE_FIELDS).first()
     return Failure(*first) if first else None
 
 
@@ -121,6 +116,16 @@ def row_faults(typed: DataFrame) -> DataFrame:
     )
 
 
+def as_clashes(rows: DataFrame) -> DataFrame:
+    """As failures, rows that name a clashing ``code`` and ``step``."""
+    return rows.selectExpr(
+        "step.release_name",
+        "'merge' AS stage",
+        "'clash' AS reason",
+        "concat('a row for code ', code, ' would break the history key') AS detail",
+    )
+
+
 def merge_until_failure(history: DataFrame, typed: DataFrame) -> tuple[Merge, Failure | None]:
     """Merge typed staging rows by release name, then date, up to the first release that fails.
 
@@ -143,6 +148,28 @@ def merge_until_clash(
     return merge.before(F.lit(failure.release_name)) if failure else merge, failure
 
 
+def merge_each_group(
+    history: DataFrame, typed: DataFrame, groups: DataFrame
+) -> tuple[Merge, DataFrame]:
+    """As ``merge_until_failure``, but a failure stops only its own group. Also returns those.
+
+    ``groups`` gives each ``release_name`` a ``group_name``. No code may occur in two groups.
+    """
+    merge = merge_releases(history, with_step(typed.where("fault IS NULL"), BY_RELEASE_AND_DATE))
+    failures = materialize(
+        join_lookup(row_faults(typed).unionByName(merge.clashes()), groups, ["release_name"])
+        .groupBy("group_name")
+        # Within a release, a faulty row is found before the merge could clash.
+        .agg(F.expr("min(struct(release_name, stage = 'merge', stage, reason, detail)) AS first"))
+        .select("group_name", *(f"first.{name}" for name in _FAILURE_FIELDS))
+    )
+    stops = groups.join(failures.selectExpr("group_name", "release_name AS stops_at"), "group_name")
+    stopped_codes = join_lookup(typed, stops, ["release_name"], "inner").select("code", "stops_at")
+    versions = join_lookup(merge.versions, stopped_codes.distinct(), ["code"])
+    stopped = replace(merge, versions=versions).before(F.col("stops_at"))
+    return replace(stopped, versions=materialize(stopped.versions.drop("stops_at"))), failures
+
+
 def merge_around_clashes(
     history: DataFrame, staged: DataFrame, order: Sequence[str], reopen: bool = False
 ) -> tuple[Merge, DataFrame]:

@@ -1,6 +1,6 @@
 """What staged releases would do to the history and to each other.
 
-Every function here takes ``sound`` rows: typed staging rows that have no fault.
+``sound`` rows are typed staging rows that have no fault.
 """
 
 from collections.abc import Sequence
@@ -94,13 +94,13 @@ def out_of_order_releases(sound: DataFrame) -> DataFrame:
     )
 
 
-def group_releases(releases: DataFrame, sound: DataFrame, shared: Sequence[str]) -> DataFrame:
+def group_releases(releases: DataFrame, rows: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Each of the releases with its ``group_name``: the least release that it is chained to.
 
     Releases are linked by rows that agree in the ``shared`` columns. Those that share a value
     are each linked to the first of them, not to each other, which connects them just the same.
     """
-    touches = materialize(sound.selectExpr(*shared, "release_name AS node"))
+    touches = materialize(rows.selectExpr(*shared, "release_name AS node"))
     firsts = touches.groupBy(*shared).agg(F.min("node").alias("other"))
     components = graphs.connected_components(join_lookup(touches, firsts, shared))
     return materialize(

@@ -174,7 +174,7 @@ def rates_in_series(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> D
     """
     dated = with_effective_date(sheets, publisher).where("effective_date IS NOT NULL")
     order = ["effective_date", "file_name"]
-    series = series_of_release(F.col("release_name")).alias("series")
+    series = series_of_release("release_name").alias("series")
     rates = unmodified_rates(dated, publisher).select(series, *order, "code", "unit_value")
     rates = materialize(rates).where("unit_value IS NOT NULL")
     files = materialize(rates.select("series", *order).distinct())

@@ -4,12 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.functions.text import series_of_release
 from ratebook.loader import default_load_time
-from ratebook.operators import rates, sheets, sketches
+from ratebook.operators import backlog, charge_checks, discovery, rates, sheets, sketches
 from ratebook.operators.billing import billed_codes
-from ratebook.operators.discovery import archives_among, done_releases, held_archives
-from ratebook.operators.extract import Extract, extract_rates
-from ratebook.operators.skew import spread
+from ratebook.operators.extract import Extract, extract_rates, queued_archives
+from ratebook.operators.skew import join_lookup, spread
+from ratebook.operators.valuation import value_charges
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.schemas import BILLED_FILTER, SHEET_RECORDS, STAGING
 from ratebook.sources.archives import (
@@ -121,13 +122,52 @@ def archive_rejects(
     return errors.rows.select("file_name", "release_name", "reason", "error_desc")
 
 
+def pending_release_blockers(
+    spark: SparkSession, source: str, target: str | None = None, publisher: Publisher = FEE_SCHEDULE
+) -> DataFrame:
+    """Every pending release that would stop the scheduled run, and how many wait on each.
+
+    The run itself reports only the first, so without this they come to light one run at a time.
+    """
+    inputs = Inputs(spark, source, target)
+    pending = discovery.pending_downloads(inputs.pages, inputs.held_files, publisher)
+    pending = discovery.pending_releases(pending, inputs.loaded_releases)
+    landed = discovery.archives_among(inputs.landed_files, publisher)
+    queue = discovery.in_load_order(discovery.with_landed_file(pending, landed))
+    extract = _extract(inputs, queued_archives(queue, landed), publisher)
+    return backlog.blockers(queue, extract, inputs.history)
+
+
+def release_arrival_delays(
+    spark: SparkSession, source: str, publisher: Publisher = FEE_SCHEDULE
+) -> DataFrame:
+    """How long after their effective date archives land, during which charges get stale rates."""
+    heads = read_sheet_heads(_archives(Inputs(spark, source), publisher, "landed_at"), publisher)
+    in_series = heads.withColumn("series", series_of_release("release_name"))
+    return backlog.arrival_delays(sheets.with_effective_date(in_series, publisher))
+
+
+def withdrawn_code_charges(
+    spark: SparkSession, source: str, target: str | None = None, publisher: Publisher = FEE_SCHEDULE
+) -> DataFrame:
+    """Charges for codes that the schedule had dropped, to which the history still gives a rate."""
+    inputs = Inputs(spark, source, target)
+    listed = sheets.rates_in_series(_sheets(spark, source, publisher), publisher)
+    withdrawn = materialize(charge_checks.withdrawals(listed))
+    charges = join_lookup(inputs.charges, withdrawn, ["code"], "left_semi")
+    history = join_lookup(inputs.history, withdrawn, ["code"], "left_semi")
+    valued = value_charges(charges, inputs.units, history, "amount")
+    return charge_checks.withdrawn_code_charges(valued, withdrawn)
+
+
 def reconcile_history(
     spark: SparkSession, source: str, target: str | None = None, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
-    """The rates of held archives that the stored history lacks or has differently."""
+    """The rates of archives loaded earlier that the stored history lacks or has differently."""
     inputs = Inputs(spark, source, target)
-    held = done_releases(_archives(inputs, publisher), held_archives(inputs.held_files, publisher))
-    return rates.reconcile(_extract(inputs, held, publisher).rates, inputs.history)
+    held = discovery.held_archives(inputs.held_files, publisher)
+    loaded = discovery.done_releases(_archives(inputs, publisher), held, inputs.loaded_releases)
+    return rates.reconcile(_extract(inputs, loaded, publisher).rates, inputs.history)
 
 
 def approx_billed_filter(
@@ -145,9 +185,9 @@ def approx_billed_filter(
     return sketches.screen_codes(candidates, warehouse.read(BILLED_FILTER))
 
 
-def _archives(inputs: Inputs, publisher: Publisher) -> DataFrame:
-    files = inputs.landed_files.select("file_name", "file_bytes")
-    return spread(archives_among(files, publisher), "file_name")
+def _archives(inputs: Inputs, publisher: Publisher, *also: str) -> DataFrame:
+    files = inputs.landed_files.select("file_name", "file_bytes", *also)
+    return spread(discovery.archives_among(files, publisher), "file_name")
 
 
 def _sheets(spark: SparkSession, source: str, publisher: Publisher) -> DataFrame:

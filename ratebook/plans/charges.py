@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.models import clusters, forecast, prices
-from ratebook.operators import billing, restatement, sketches, valuation
+from ratebook.operators import billing, charge_checks, restatement, sketches, valuation
 from ratebook.operators.merge import merge_until_failure
 from ratebook.operators.staging import type_staging
 from ratebook.sources.inputs import Inputs
@@ -79,6 +79,14 @@ def restated_charges(spark: SparkSession, source: str, target: str | None = None
     return restatement.restated_charges(inputs.charges, inputs.units, inputs.history)
 
 
+def mispriced_charges(
+    spark: SparkSession, source: str, target: str | None = None, factor: float = 20.0
+) -> DataFrame:
+    """Charges billed at many times, or a small fraction of, what their relative value implies."""
+    valued = _valued(Inputs(spark, source, target), "amount")
+    return charge_checks.mispriced_charges(valued, factor)
+
+
 def approx_unit_code_counts(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of the different codes and encounters that each unit bills, monthly and overall."""
     inputs = Inputs(spark, source)

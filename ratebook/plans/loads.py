@@ -126,6 +126,18 @@ def merge_staged_releases(
     return warehouse.read(HISTORY)
 
 
+def merge_by_load_group(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge staged releases so that a failed one holds up only its own group; return the history.
+
+    Releases that share a code, directly or through others, form a group. Each group is merged
+    as ``merge_staged_releases`` would merge it alone, so one bad series does not stall the rest.
+    """
+    warehouse = Warehouse(spark, target)
+    with _run("merge_by_load_group", source, warehouse, default_load_time(target)) as loader:
+        warehouse.commit(*loader.merge_by_group(loader.inputs.staged))
+    return warehouse.read(HISTORY)
+
+
 def merge_with_reopening(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge staged releases so that a value that returns within a year opens a new version.
 

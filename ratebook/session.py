@@ -13,7 +13,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("ratebook").config(map=SETTINGS | (settings or {}))
     if master:

@@ -18,7 +18,7 @@ _COLUMN_TYPES = (
     f"rvu VARCHAR({MAX_TEXT_LENGTH}), effective_date VARCHAR({MAX_TEXT_LENGTH}), "
     f"insert_dttm VARCHAR({MAX_TEXT_LENGTH})"
 )
-_ROWS_PER_INSERT = 10_000
+_ROWS_PER_EXCHANGE = 10_000
 _ROWS_PER_CONNECTION = 25_000
 _SAMPLES_PER_CONNECTION = 50
 _LOAD_ATTEMPTS = 3
@@ -60,7 +60,7 @@ class StagingDatabase:
         writer = rows.select(*STAGED_RATES.columns).write.options(
             truncate=True,
             createTableColumnTypes=_COLUMN_TYPES,
-            batchsize=_ROWS_PER_INSERT,
+            batchsize=_ROWS_PER_EXCHANGE,
             numPartitions=n_connections,
             isolationLevel="READ_COMMITTED",
         )
@@ -76,19 +76,18 @@ class StagingDatabase:
 
     def read(self, split_points: list[str]) -> DataFrame:
         """Read the table over one connection for each range of codes between the split points."""
-        code = self._quoted("code")
-        # CASE puts each row in exactly one range, whatever order the database sorts text in.
-        cases = " ".join(f"WHEN {code} < '{point}' THEN {n}" for n, point in enumerate(split_points, 1))
-        ranges = [f"CASE {cases} ELSE 0 END = {n}" for n in range(len(split_points) + 1)]
-        rows = self.spark.read.jdbc(
-            self.url, self.table, predicates=ranges if split_points else None, properties=self.properties
-        )
+        ranges = self._code_ranges(split_points) if split_points else None
+        reader = self.spark.read.option("fetchsize", _ROWS_PER_EXCHANGE)
+        rows = reader.jdbc(self.url, self.table, predicates=ranges, properties=self.properties)
         return rows.select(*(F.col(name).alias(name, metadata={}) for name in STAGED_RATES.columns))
 
-    def _quoted(self, column: str) -> str:
+    def _code_ranges(self, split_points: list[str]) -> list[str]:
+        """Predicates that give each row to exactly one range, however the database sorts text."""
         stored = self.spark.read.jdbc(self.url, self.table, properties=self.properties).columns
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(next(n for n in stored if n.lower() == column))
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        code = dialect.quoteIdentifier(next(name for name in stored if name.lower() == "code"))
+        cases = [f"WHEN {code} < '{point}' THEN {n}" for n, point in enumerate(split_points, 1)]
+        return [f"CASE {' '.join(cases)} ELSE 0 END = {n}" for n in range(len(cases) + 1)]
 
 
 def _split_points(rows: DataFrame, n_rows: int, n_ranges: int) -> list[str]:

@@ -9,7 +9,7 @@ from ratebook import schemas
 from ratebook.schemas import Table
 from ratebook.sources.landing import land_files, scan_folder
 from ratebook.sources.scratch import scratch_path
-from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.warehouse import Warehouse, no_rows
 
 CATALOG_PREFIX = "catalog:"
 
@@ -58,6 +58,13 @@ class Inputs:
             return self._warehouse.read(schemas.HISTORY)
         return self.read(schemas.HISTORY)
 
+    @property
+    def loaded_releases(self) -> DataFrame:
+        """The ledger's entries for what the warehouse has merged; none without a target."""
+        if not self.target:
+            return no_rows(self.spark, schemas.LEDGER)
+        return self._warehouse.read(schemas.LEDGER).where("status = 'loaded'")
+
     @property
     def process_log(self) -> DataFrame:
         return self._log(schemas.PROCESS_LOG)

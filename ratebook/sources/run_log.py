@@ -24,22 +24,27 @@ class RunLog:
 
     def errors(self, stage: str, problems: DataFrame) -> Append:
         """Log rows that have a ``reason``, a ``detail`` and perhaps a release and file name."""
-        # Alerting tools paste this text into SQL literals, so it never holds a single quote.
-        text = F.translate(F.concat(F.lit(f"{stage}: "), "detail"), "'", '"')
-        described = problems.withColumns(
-            {"stage": F.lit(stage), "error_desc": text, "warning_desc": F.lit("")}
-        )
-        return self._stamped(LOAD_ERRORS, described)
+        return self._described(problems.withColumn("stage", F.lit(stage)))
 
-    def failure(self, stage: str, **facts: str) -> Append:
-        """Log the error that stops this run, which will then get no End."""
+    def failures(self, problems: DataFrame) -> Append:
+        """Log errors, each with its ``stage``, that cut this run short. It will get no End."""
         self.has_failed = True
-        return self.errors(stage, self._one_row(**facts))
+        return self._described(problems)
+
+    def failure(self, **facts: str) -> Append:
+        """As ``failures``, for a single one."""
+        return self.failures(self._one_row(**facts))
 
     def quarantine(self, rows: DataFrame) -> Append:
         """Keep staging rows, as text, with the ``reason`` why each was not merged."""
         return self._stamped(QUARANTINED_RATES, rows)
 
+    def _described(self, problems: DataFrame) -> Append:
+        # Alerting tools paste this text into SQL literals, so it never holds a single quote.
+        text = F.translate(F.concat_ws(": ", "stage", "detail"), "'", '"')
+        described = problems.withColumns({"error_desc": text, "warning_desc": F.lit("")})
+        return self._stamped(LOAD_ERRORS, described)
+
     def _stamped(self, table: Table, rows: DataFrame) -> Append:
         absent = {name: F.lit(None) for name in table.columns if name not in rows.columns}
         stamps = {"source_name": F.lit(self.source_name), "logged_at": F.localtimestamp()}
@@ -58,7 +63,7 @@ def logged_run(warehouse: Warehouse, source_name: str) -> Iterator[RunLog]:
     try:
         yield log
     except Exception as error:
-        warehouse.commit(log.failure("run", reason=type(error).__name__, detail=str(error)))
+        warehouse.commit(log.failure(stage="run", reason=type(error).__name__, detail=str(error)))
         raise
     if not log.has_failed:
         warehouse.commit(log.event("End"))
