@@ -24,7 +24,20 @@ from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming import jobs as streams
 from ratebook.streaming.feeds import Feed
 
-_PLANS = (loads, site, archives, staged, history, charges, monitoring, replays)
+
+def _public_functions(*modules: ModuleType) -> list[Callable]:
+    """The functions that the modules define for others to call, in the order written."""
+    return [
+        member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    ]
+
+
+BATCH_JOBS = _public_functions(loads, site, archives, staged, history, charges, monitoring, replays)
+STREAMS = _public_functions(streams)
 
 # These return the history even if a release failed; the command then exits with status 1.
 _STOPPING_LOADS = (loads.load_new_releases, loads.merge_staged_releases, loads.merge_by_load_group)
@@ -47,17 +60,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return run(build_session(), job, **options)
 
 
-def public_functions(*modules: ModuleType) -> list[Callable]:
-    """The functions that the modules define for others to call, in the order written."""
-    return [
-        member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__
-        if not name.startswith("_")
-    ]
-
-
 def _run_batch(spark: SparkSession, job: Callable, output: str | None, **options: object) -> int:
     result = job(spark, **options)
     if output:
@@ -101,10 +103,10 @@ def _parser() -> argparse.ArgumentParser:
                 _add_option(command, parameter)
         return command
 
-    for job in public_functions(*_PLANS):
+    for job in BATCH_JOBS:
         command = add_command(job, _run_batch)
         command.add_argument("--output", help="write the result to this new folder, as Parquet")
-    for job in public_functions(streams):
+    for job in STREAMS:
         command = add_command(job, _run_stream)
         command.add_argument("--feed", required=True, help="folder in which files arrive")
         command.add_argument("--target", required=True, help=_HELP["target"])

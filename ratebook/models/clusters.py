@@ -23,5 +23,6 @@ def cluster_providers(valued: DataFrame, n_clusters: int = 4) -> DataFrame:
     if providers.isEmpty():
         return providers.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(RATE_BANDS), outputCol="features").transform(providers)
-    model = KMeans(k=n_clusters, predictionCol="cluster_id", tol=1e-3, seed=0).fit(points)
-    return model.transform(points).drop("features")
+    # The default solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=n_clusters, predictionCol="cluster_id", tol=1e-3, seed=0, solver="row")
+    return k_means.fit(points).transform(points).drop("features")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.aggregates import grid_quantile
 from ratebook.operators.billing import each_charge_once
-from ratebook.operators.rates import in_years_of
 from ratebook.schemas import CODE_AND_YEAR
 from ratebook.sources.scratch import materialize
 
@@ -16,7 +15,7 @@ def estimate_values(charges: DataFrame, history: DataFrame, first_year: int) ->
     The model is learned from the earlier years, and sees nothing of a code but its median unit
     price. Without anything to learn from, the estimates are null.
     """
-    known = _last_values(in_years_of(history, charges, "service_date"))
+    known = _last_values(history)
     examples = materialize(_unit_prices(charges).join(known, list(CODE_AND_YEAR), "left"))
     is_past = F.col("yr") < first_year
     estimate = _fit_line(examples.where(is_past & F.col("known_value").isNotNull()))

@@ -1,11 +1,12 @@
-"""Charges that the published schedule casts doubt on. These functions take valued charges."""
+"""Charges that the published schedule casts doubt on."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.aggregates import grid_quantile, total
+from ratebook.operators.billing import each_charge_once
 from ratebook.operators.skew import join_lookup
-from ratebook.operators.valuation import UNIT_AND_YEAR
+from ratebook.operators.valuation import UNIT_AND_YEAR, VALUED_COLUMNS, with_rvu
 from ratebook.schemas import MONEY
 from ratebook.sources.scratch import materialize
 
@@ -31,12 +32,17 @@ def withdrawals(rates: DataFrame) -> DataFrame:
     )
 
 
-def withdrawn_code_charges(valued: DataFrame, withdrawn: DataFrame) -> DataFrame:
+def withdrawn_code_charges(
+    charges: DataFrame, history: DataFrame, withdrawn: DataFrame
+) -> DataFrame:
     """Per code and withdrawal, the charges for services given while it lasted."""
     lasts = "withdrawn_on <= service_date AND (relisted_on IS NULL OR service_date < relisted_on)"
+    stretch = ["withdrawn_on", "relisted_on"]
+    affected = join_lookup(charges, withdrawn, ["code"], "inner", lasts)
+    affected = materialize(each_charge_once(affected, *VALUED_COLUMNS, "amount", *stretch))
     return (
-        join_lookup(valued, withdrawn, ["code"], "inner", lasts)
-        .groupBy("code", "withdrawn_on", "relisted_on")
+        with_rvu(affected, join_lookup(history, withdrawn, ["code"], "left_semi"))
+        .groupBy("code", *stretch)
         .agg(
             F.count("*").alias("n_charges"),
             F.count("rate").alias("n_rated"),

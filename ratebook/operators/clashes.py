@@ -5,7 +5,7 @@ which the open version began therefore clashes, although the finished rows would
 """
 
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +20,9 @@ from ratebook.sources.scratch import materialize
 # Tasks carry this code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The walk only compares these columns, so it gets them as text, the fastest to hand to Python.
+_COMPARED = ("yr", "unit_value", "start_date", "end_date")
+
 
 def clashing_steps(versions: DataFrame) -> DataFrame:
     """The ``code`` and ``step`` at which a merge that applies every row breaks the key.
@@ -123,11 +126,10 @@ def _events(
         .transform(join_lookup, contested, ["code"], "inner")
         .transform(join_lookup, blocked, [*CODE_AND_YEAR, "unit_value"])
         .selectExpr(
-            *CODE_AND_YEAR,
-            # The walk only compares these, and text is much the fastest to hand to Python.
-            *(f"string({name}) AS {name}" for name in ("unit_value", "start_date", "end_date")),
-            "n_stored",
-            "is_blocked",
+            "code",
+            *(f"string({name}) AS {name}" for name in _COMPARED),
+            "zeroifnull(n_stored) AS n_stored",
+            "is_blocked IS NOT NULL AS is_blocked",
             "step",
             "n_lanes",
             "n_lanes = 1 OR step IS NULL AS in_every_lane",
@@ -137,13 +139,13 @@ def _events(
 
 def _walk_lanes(events: DataFrame, reopen: bool) -> DataFrame:
     """Add each row's ``outcome`` in its own lane."""
-    facts = ["yr", "unit_value", "start_date", "end_date", "n_stored", "is_blocked"]
+    facts = ["code", "lane", *_COMPARED, "n_stored", "is_blocked"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_lane, keys = None, None
         for batch in batches:
             outcomes = []
-            columns = (batch[name].to_pylist() for name in ["code", "lane", *facts])
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in facts)
             for code, lane, yr, value, start, end, n_stored, is_blocked in zip(*columns):
                 if (code, lane) != current_lane:
                     current_lane, keys = (code, lane), _KeysOfCode(reopen)
@@ -169,7 +171,7 @@ class _KeysOfCode:
 
     def __init__(self, reopen: bool):
         self._reopen = reopen
-        self._open_by_start = Counter()
+        self._open_by_start = defaultdict(int)
         self._closed = set()
         self._closable_by_year = defaultdict(list)
         self._applied = set()
@@ -203,8 +205,9 @@ class _KeysOfCode:
         if not inserts and not closing and yr in self._last_value:
             return "unchanged"
 
-        self._open_by_start.subtract(closing)
-        self._closed.update((start, date) for start in closing)
+        for start in closing:
+            self._open_by_start[start] -= 1
+            self._closed.add((start, date))
         if inserts:
             self._open_by_start[date] += 1
             staying.append((date, value))

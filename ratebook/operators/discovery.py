@@ -150,11 +150,11 @@ def crawl_depths(pages: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataF
     hrefs = F.array_distinct(link_targets("html")).alias("hrefs")
     latest = materialize(_latest_fetches(pages, "page_kind", hrefs))
     is_root = (F.col("page_kind") == "index") & F.col("url").endswith(publisher.first_page_suffix)
-    # Crawlers work outwards, so the likeliest way to a page is from the earliest index page.
+    # The index pages form a chain, in about the order in which the crawler first came to them.
     links = latest.withColumn("href", F.explode("hrefs")).select(
         F.col("page_id").alias("source"),
         _page_url("href", publisher).alias("url"),
-        F.expr("struct(page_kind <> 'index' AS is_aside, page_id) AS detour"),
+        F.expr("IF(page_kind = 'index', first_page_id, NULL) AS position"),
     )
     edges = join_lookup(links, latest.selectExpr("url", "page_id AS target"), ["url"], "inner")
     nodes = latest.select(F.col("page_id").alias("node"), is_root.alias("is_root"))
@@ -187,10 +187,10 @@ def _latest_fetches(pages: DataFrame, *facts: Column | str) -> DataFrame:
     """Facts about each url's latest successful fetch. Only they are shuffled, not the HTML."""
     return (
         pages.where("html IS NOT NULL")
-        .select("url", F.struct("page_id", *facts).alias("facts"))
+        .select("url", "page_id", F.struct("page_id", *facts).alias("facts"))
         .groupBy("url")
-        .agg(F.max("facts").alias("facts"))
-        .select("url", "facts.*")
+        .agg(F.min("page_id").alias("first_page_id"), F.max("facts").alias("facts"))
+        .select("url", "first_page_id", "facts.*")
     )
 
 

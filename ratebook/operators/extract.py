@@ -81,8 +81,10 @@ def extract_rates(
             "IF(is_rate, rvu, NULL) AS rvu",
         )
     )
+    # Until they are stored, Spark takes the billed codes to be as large as the charges.
+    billed = materialize(billed.select("code")).withColumn("is_billed", F.lit(True))
     lines = materialize(
-        join_lookup(lines, billed.selectExpr("code", "true AS is_billed"), ["code"])
+        join_lookup(lines, billed, ["code"])
         .where("is_billed OR rec_no = 0")
         .drop("is_billed")
         .withColumn("unit_value", parse_rate(F.col("rvu")))

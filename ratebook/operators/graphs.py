@@ -14,25 +14,21 @@ from ratebook.sources.scratch import materialize
 def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``depth``: the least number of edges from a root, else null.
 
-    ``nodes`` has ``node`` and ``is_root``; ``edges`` has the nodes ``source`` and ``target``,
-    and a ``detour``.
+    ``nodes`` has ``node`` and ``is_root``. ``edges`` has the nodes ``source`` and ``target``, and
+    the source's ``position`` if it is likely to lie on a long chain, else null.
 
     Each pass carries improved depths along every edge, until none improves, which makes the
-    result exact. So that a long chain does not take a pass per step, each node also keeps a
-    shortcut from an ancestor, at first the source with the least ``detour``, and doubles its
-    length in every pass.
+    result exact. So that a chain does not take a pass per step, each node also keeps a shortcut
+    from either direction, and doubles their length in every pass. They begin at its sources with
+    the least and the greatest position, which therefore affects only the number of passes.
     """
     edges = materialize(edges.where("source <> target").withColumnRenamed("target", "node"))
-    parents = edges.groupBy("node").agg(F.min_by("source", "detour").alias("parent"))
-    state = materialize(
-        nodes.join(parents, "node", "left").selectExpr(
-            "node",
-            "IF(is_root, 0L, NULL) AS depth",
-            "is_root AS improved",
-            "IF(is_root, NULL, parent) AS ancestor",
-            "1L AS span",
-        )
+    shortcuts = edges.groupBy("node").agg(
+        F.expr("struct(min_by(source, position) AS origin, 1L AS length) AS from_behind"),
+        F.expr("struct(max_by(source, position) AS origin, 1L AS length) AS from_ahead"),
     )
+    at_start = nodes.selectExpr("node", "IF(is_root, 0L, NULL) AS depth", "is_root AS improved")
+    state = materialize(at_start.join(shortcuts, "node", "left"))
     while not state.where("improved").isEmpty():
         state = materialize(_improve_depths(state, edges))
     return state.selectExpr("node", "int(depth) AS depth")
@@ -40,20 +36,19 @@ def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _improve_depths(state: DataFrame, edges: DataFrame) -> DataFrame:
     frontier = state.where("improved").selectExpr("node AS source", "depth + 1 AS depth")
-    by_edge = edges.join(frontier, "source").groupBy("node").agg(F.expr("min(depth) AS by_edge"))
-    ancestors = state.selectExpr("node AS ancestor", "struct(depth, ancestor, span) AS above")
-    best = "least(depth, by_edge, try_add(above.depth, span))"
-    return (
-        state.join(by_edge, "node", "left")
-        .join(ancestors, "ancestor", "left")
-        .selectExpr(
-            "node",
-            f"{best} AS depth",
-            f"{best} IS DISTINCT FROM depth AS improved",
-            "above.ancestor",
-            "try_add(span, above.span) AS span",
-        )
-    )
+    by_edge = edges.join(frontier, "source").groupBy("node").agg(F.expr("min(depth) AS best"))
+    origins = state.selectExpr("node AS origin", "struct(depth, from_behind, from_ahead) AS there")
+    rows = state.join(by_edge, "node", "left")
+    for shortcut in ("from_behind", "from_ahead"):
+        length = f"try_add({shortcut}.length, there.{shortcut}.length)"
+        taken = {
+            "best": F.expr(f"least(best, depth, try_add(there.depth, {shortcut}.length))"),
+            shortcut: F.expr(f"struct(there.{shortcut}.origin, {length} AS length)"),
+        }
+        rows = rows.join(origins, F.expr(f"{shortcut}.origin = origin"), "left")
+        rows = rows.withColumns(taken).drop("origin", "there")
+    improved = "best IS DISTINCT FROM depth AS improved"
+    return rows.selectExpr("node", improved, "best AS depth", "from_behind", "from_ahead")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

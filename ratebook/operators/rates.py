@@ -7,12 +7,14 @@ periods that do not: at most one per code and day.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import first_midnight
-from ratebook.operators.skew import join_lookup
+from ratebook.operators.skew import hot_groups, join_salted
 from ratebook.schemas import CODE_AND_YEAR
 
 _QUARTER_MONTHS = (1, 4, 7, 10)
@@ -77,16 +79,32 @@ def in_period(day: str) -> str:
     return f"valid_from <= {day} AND {day} < valid_to"
 
 
-def in_years_of(history: DataFrame, rows: DataFrame, day: str) -> DataFrame:
-    """The history of just the years in which the rows' days lie; the others need no resolving."""
-    # The calendar bounds the number of distinct years.
-    years = F.broadcast(rows.selectExpr(f"year({day}) AS yr").distinct())
-    return history.join(years, "yr", "left_semi")
+@dataclass(frozen=True)
+class Demand:
+    """What rows with a code and a day will ask of the history: its years, and which are hot."""
 
+    years: list[int]
+    hot: dict[int, int]
 
-def with_rate(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:
-    """Add the day's ``yr``, the ``rate`` of the row's code on that day and its ``rate_start``."""
-    rates = periods.selectExpr(
+    @classmethod
+    def of(cls, rows: DataFrame, day: str) -> Self:
+        """Find out in one pass over the two columns."""
+        figures = [F.collect_set("yr"), hot_groups(rows.sparkSession, CODE_AND_YEAR)]
+        return cls(*rows.selectExpr("code", f"year({day}) AS yr").agg(*figures).first())
+
+    def needed_from(self, history: DataFrame) -> DataFrame:
+        return history.where(F.col("yr").isin(sorted(self.years)))
+
+
+def with_rate(
+    rows: DataFrame, history: DataFrame, day: str, demand: Demand | None = None
+) -> DataFrame:
+    """Add the day's ``yr``, the ``rate`` of the row's code on that day and its ``rate_start``.
+
+    If the rows are costly to compute, pass the ``demand`` of the table that they come from.
+    """
+    demand = demand or Demand.of(rows, day)
+    rates = rate_periods(demand.needed_from(history)).selectExpr(
         *CODE_AND_YEAR,
         "valid_from",
         "valid_to",
@@ -94,7 +112,7 @@ def with_rate(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:
         "version.start_date AS rate_start",
     )
     dated = rows.withColumn("yr", F.expr(f"year({day})"))
-    rated = join_lookup(dated, rates, CODE_AND_YEAR, "left", in_period(day))
+    rated = join_salted(dated, rates, CODE_AND_YEAR, demand.hot, "left", in_period(day))
     return rated.drop("valid_from", "valid_to")
 
 
@@ -170,9 +188,8 @@ def year_over_year(history: DataFrame) -> DataFrame:
 
 def reconcile(staged: DataFrame, history: DataFrame) -> DataFrame:
     """The typed staging rows whose value is not the one in force on their effective date."""
-    periods = rate_periods(in_years_of(history, staged, "start_date"))
     return (
-        with_rate(staged, periods, "date(start_date)")
+        with_rate(staged, history, "date(start_date)")
         .where("rate IS DISTINCT FROM unit_value")
         .selectExpr(
             "file_name",

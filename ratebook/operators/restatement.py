@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from ratebook.functions.times import first_midnight
 from ratebook.operators.billing import charges_in_units, each_charge_once
 from ratebook.operators.rates import (
+    Demand,
     in_period,
-    in_years_of,
-    rate_periods,
     resolve_periods,
     with_days_in_force,
     with_rate,
 )
-from ratebook.operators.skew import OrderedGroups, join_lookup, sum_before
+from ratebook.operators.skew import OrderedGroups, join_lookup, join_salted, sum_before
 from ratebook.schemas import CODE_AND_YEAR
 from ratebook.sources.scratch import materialize
 
@@ -39,8 +38,9 @@ def restated_charges(
     most_compared: int = MOST_VERSIONS_COMPARED,
 ) -> DataFrame:
     """The charges of the listed units whose ``rate_now`` differs from their ``rate_then``."""
-    history = in_years_of(history, charges, "service_date")
-    suspects = materialize(_posted_before_a_load(charges_in_units(charges, units), history))
+    demand = Demand.of(charges, "service_date")
+    history = demand.needed_from(history)
+    suspects = materialize(_posted_before_a_load(charges_in_units(charges, units), history, demand))
     concerned = suspects.select(*CODE_AND_YEAR).distinct()
     history = materialize(join_lookup(history, concerned, CODE_AND_YEAR, "left_semi"))
 
@@ -57,7 +57,7 @@ def restated_charges(
     return rates.where("rate_then IS DISTINCT FROM rate_now")
 
 
-def _posted_before_a_load(charges: DataFrame, history: DataFrame) -> DataFrame:
+def _posted_before_a_load(charges: DataFrame, history: DataFrame, demand: Demand) -> DataFrame:
     """The charges posted before a row that starts by their service date was loaded.
 
     No other charge can have been restated. A code and year has at most one load per day here.
@@ -69,9 +69,9 @@ def _posted_before_a_load(charges: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*CODE_AND_YEAR, F.least(first_day, F.add_months(year_start, 12)).alias("day"))
         .agg(F.max("insert_dttm").alias("loaded_at"))
     )
-    dated = charges.withColumn("yr", F.year("service_date"))
+    dated = charges.selectExpr(*_CHARGE, "year(service_date) AS yr")
     is_overtaken = "day <= service_date AND posted_at < loaded_at"
-    overtaken = join_lookup(dated, loads, CODE_AND_YEAR, "left_semi", is_overtaken)
+    overtaken = join_salted(dated, loads, CODE_AND_YEAR, demand.hot, "left_semi", is_overtaken)
     return each_charge_once(overtaken, *CODE_AND_YEAR, "service_date", "posted_at")
 
 
@@ -99,7 +99,7 @@ def _rates_by_comparing(charges: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _rates_by_index(charges: DataFrame, history: DataFrame) -> DataFrame:
-    timeline = _timeline(with_rate(charges, rate_periods(history), "service_date"), history)
+    timeline = _timeline(with_rate(charges, history, "service_date"), history)
     epochs = timeline.where("charge_id IS NULL").selectExpr(
         *CODE_AND_YEAR, "moment AS insert_dttm", "epoch"
     )

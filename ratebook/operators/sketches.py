@@ -118,7 +118,7 @@ def code_filter(codes: DataFrame) -> DataFrame:
     """
     codes = materialize(codes.where(F.col("code").isNotNull()))
     n_blocks = codes.count() // _CODES_PER_BLOCK + 1
-    words = F.array(*(F.bit_or(_code_bits(word)) for word in range(_WORDS_PER_BLOCK)))
+    words = F.array(*(F.expr(f"bit_or({_code_bits(word)})") for word in range(_WORDS_PER_BLOCK)))
     blocks = codes.groupBy(_code_block(n_blocks).alias("block")).agg(words.alias("words"))
     return blocks.withColumn("n_blocks", F.lit(n_blocks))
 
@@ -126,9 +126,9 @@ def code_filter(codes: DataFrame) -> DataFrame:
 def screen_codes(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """The rows whose code may be in the filter: all that are, and very few others."""
     sized = blocks.select("n_blocks").first()
-    has_bits = F.lit(True)
-    for word in range(_WORDS_PER_BLOCK):
-        has_bits &= F.col("words")[word].bitwiseAND(_code_bits(word)) == _code_bits(word)
+    has_bits = " AND ".join(
+        f"({_code_bits(word)} & ~words[{word}]) = 0" for word in range(_WORDS_PER_BLOCK)
+    )
     placed = rows.withColumn("block", _code_block(sized.n_blocks if sized else 1))
     return join_lookup(placed, blocks, ["block"], "left_semi", has_bits).drop("block")
 
@@ -137,6 +137,6 @@ def _code_block(n_blocks: int) -> Column:
     return F.pmod(F.xxhash64("code"), F.lit(n_blocks))
 
 
-def _code_bits(word: int) -> Column:
-    bit = "shiftleft(1L, int(xxhash64(code, {word}, {draw}) & 63))"
-    return F.expr(" | ".join(bit.format(word=word, draw=draw) for draw in (1, 2)))
+def _code_bits(word: int) -> str:
+    first, second = (f"shiftleft(1L, int(xxhash64(code, {word}, {draw}) & 63))" for draw in (1, 2))
+    return f"({first} | {second})"

@@ -1,6 +1,6 @@
 """Joins and windows that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ MIN_HOT_ROWS = "spark.ratebook.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 2000
 
 _MAX_HOT_GROUPS = 4096
-_BLOCKS_PER_PARTITION = 4
+_PARTS_PER_PARTITION = 4
 _EARLIER_ROWS = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
@@ -50,28 +50,48 @@ def join_lookup(
     shuffles, which is not so when the lookup was just aggregated on the same columns. Joining on
     a hash of the keys as well makes sure of it, and gives the sort a cheap first column.
     """
-    types = dict(rows.dtypes)
     theirs = [f"_{key}" for key in keys]
-    lookup = lookup.selectExpr(
-        *(f"CAST({key} AS {types[key]}) AS _{key}" for key in keys),
-        *(name for name in lookup.columns if name not in keys),
-    )
+    lookup = _with_key_types_of(rows, lookup, keys).withColumnsRenamed(dict(zip(keys, theirs)))
     equals = "<=>" if match_nulls else "="
     terms = [f"{_hash(keys)} = {_hash(theirs)}", *(f"{key} {equals} _{key}" for key in keys)]
     return rows.join(lookup, F.expr(" AND ".join([*terms, f"({condition})"])), how).drop(*theirs)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the groups that are each larger than a shuffle partition should be.
+def hot_groups(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """An aggregate that finds the groups that are each larger than a shuffle partition should be.
 
-    They are found in one pass with a frequent-items sketch of fixed size.
+    It gives a map from each one's hash to the number of parts to split it into, and needs one
+    pass and a frequent-items sketch of fixed size.
     """
-    spark = rows.sparkSession
-    n_groups = min(shuffle_partitions(spark), _MAX_HOT_GROUPS)
-    sketch = f"approx_top_k({_hash(keys)}, {n_groups}, {16 * n_groups})"
-    leaders, n_rows = rows.selectExpr(sketch, "count(*)").first()
-    fair_size = max(n_rows / n_groups, min_hot_rows(spark))
-    return [group for group, size in leaders if size > fair_size]
+    n_shares = min(shuffle_partitions(spark), _MAX_HOT_GROUPS)
+    fair_size = f"count(*) / {n_shares}"
+    leaders = f"approx_top_k({_hash(keys)}, {n_shares}, {16 * n_shares})"
+    hot = f"filter({leaders}, g -> g.count > greatest({fair_size}, {min_hot_rows(spark)}))"
+    n_parts = f"int(ceil({_PARTS_PER_PARTITION} * g.count / ({fair_size})))"
+    return F.expr(f"map_from_entries(transform({hot}, g -> struct(g.item, {n_parts})))")
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: dict[int, int],
+    how: str = "left",
+    condition: str = "true",
+) -> DataFrame:
+    """As ``join_lookup``, with the rows of known ``hot_groups`` split whatever Spark's settings.
+
+    Adaptive execution goes by bytes, and the narrow rows of one key compress so well that it
+    overlooks all but extreme skew in them. Only the lookup rows of hot keys are repeated.
+    """
+    if not hot:
+        return join_lookup(rows, lookup, keys, how, condition)
+    parts = ", ".join(f"{group}L, {n_parts}" for group, n_parts in hot.items())
+    n_parts = f"IF({_is_among(keys, hot)}, map({parts})[{_hash(keys)}], 1)"
+    rows = rows.withColumn("salt", F.expr(f"pmod(hash(*), {n_parts})"))
+    every_salt = F.expr(f"explode(sequence(0, {n_parts} - 1))")
+    lookup = _with_key_types_of(rows, lookup, keys).withColumn("salt", every_salt)
+    return join_lookup(rows, lookup, [*keys, "salt"], how, condition).drop("salt")
 
 
 @dataclass(frozen=True)
@@ -133,7 +153,7 @@ class OrderedGroups:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._hot = hot_groups(like, keys)
+        self._hot = like.agg(hot_groups(like.sparkSession, keys)).first()[0]
 
     def scan(self, rows: DataFrame, **figures: Running) -> DataFrame:
         """Add one column for each named figure."""
@@ -162,8 +182,8 @@ class OrderedGroups:
 
     def _cut_into_blocks(self, rows: DataFrame) -> DataFrame:
         """Number the blocks of hot groups. The rows are stored so that every reader agrees."""
-        n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        is_hot = F.expr(f"{_hash(self._keys)} IN ({', '.join(map(str, self._hot))})")
+        n_blocks = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        is_hot = F.expr(_is_among(self._keys, self._hot))
         ranges = rows.repartitionByRange(n_blocks, *self._keys, *self._order)
         return materialize(ranges.withColumn("_block", F.when(is_hot, F.spark_partition_id())))
 
@@ -184,5 +204,16 @@ class OrderedGroups:
         return summaries.select(*self._keys, "_block", F.struct(*carried).alias("_carried"))
 
 
+def _with_key_types_of(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal values hash alike only if they are of one type."""
+    ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)
+    casts = {key: F.col(key).cast(ours[key]) for key in keys if theirs[key] != ours[key]}
+    return lookup.withColumns(casts) if casts else lookup
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"{_hash(keys)} IN ({', '.join(map(str, hashes))})"
+
+
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

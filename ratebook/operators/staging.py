@@ -7,6 +7,7 @@ from ratebook.functions.text import parse_rate, too_long
 from ratebook.functions.times import parse_time
 from ratebook.operators.skew import join_lookup
 from ratebook.schemas import STAGING
+from ratebook.sources.scratch import materialize
 
 _TYPED_KEY = ("code", "start_date", "release_name")
 
@@ -35,8 +36,9 @@ def type_staging(staged: DataFrame) -> DataFrame:
     """As ``type_rows``, with the fault ``repeated_key`` on rows that share the staging key."""
     typed = type_rows(staged)
     repeated = typed.groupBy(*_TYPED_KEY).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
+    # Once stored, the repeats are seen to be few, which spares the rows a shuffle.
     return (
-        join_lookup(typed, repeated, _TYPED_KEY, match_nulls=True)
+        join_lookup(typed, materialize(repeated), _TYPED_KEY)
         .withColumn("fault", F.expr("coalesce(fault, IF(n_rows > 1, 'repeated_key', NULL))"))
         .drop("n_rows")
     )

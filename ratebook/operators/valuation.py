@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.aggregates import days_in_one_year, total
 from ratebook.operators.billing import charges_in_units, each_charge_once
-from ratebook.operators.rates import in_years_of, rate_periods, with_rate
+from ratebook.operators.rates import Demand, with_rate
 from ratebook.operators.skew import OrderedGroups, join_lookup, sum_before
 from ratebook.schemas import CODE_AND_YEAR, MONEY
 from ratebook.sources.scratch import materialize
@@ -25,12 +25,13 @@ def value_charges(
     columns.
     """
     in_scope = each_charge_once(charges_in_units(charges, units), *VALUED_COLUMNS, *also)
-    return with_rvu(in_scope, rate_periods(in_years_of(history, charges, "service_date")))
+    return with_rvu(in_scope, history, Demand.of(charges, "service_date"))
 
 
-def with_rvu(charges: DataFrame, periods: DataFrame) -> DataFrame:
+def with_rvu(charges: DataFrame, history: DataFrame, demand: Demand | None = None) -> DataFrame:
     """Add the rate on the service date, and the ``rvu``: quantity times rate."""
-    return with_rate(charges, periods, "service_date").withColumn("rvu", F.expr("quantity * rate"))
+    rated = with_rate(charges, history, "service_date", demand)
+    return rated.withColumn("rvu", F.expr("quantity * rate"))
 
 
 def service_month() -> Column:
@@ -167,28 +168,19 @@ def growth_split(valued: DataFrame) -> DataFrame:
 def release_impact(
     charges: DataFrame, units: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
-    """Per unit and month, how the charges would fare if one history replaced another.
-
-    The charges are first summed per code, unit and day. That leaves no hot code, and lets both
-    lookups share one shuffle.
-    """
-
-    def periods(history: DataFrame) -> DataFrame:
-        return rate_periods(in_years_of(history, charges, "service_date"))
-
+    """Per unit and month, how the charges would fare if one history replaced another."""
+    demand = Demand.of(charges, "service_date")
     dated = charges_in_units(charges, units).where("service_date IS NOT NULL")
     return (
         each_charge_once(dated, *VALUED_COLUMNS)
-        .groupBy("code", "unit_code", "service_date")
-        .agg(F.expr("count(*) AS n_charges"), F.expr("sum(quantity) AS quantity"))
-        .transform(with_rate, periods(before), "service_date")
+        .transform(with_rate, before, "service_date", demand)
         .selectExpr("* EXCEPT (rate, rate_start)", "rate AS old_rate")
-        .transform(with_rate, periods(after), "service_date")
+        .transform(with_rate, after, "service_date", demand)
         .groupBy("unit_code", service_month())
         .agg(
-            F.expr("sum(IF(old_rate IS NULL AND rate IS NOT NULL, n_charges, 0)) AS n_gained"),
-            F.expr("sum(IF(old_rate IS NOT NULL AND rate IS NULL, n_charges, 0)) AS n_lost"),
-            F.expr("sum(IF(old_rate <> rate, n_charges, 0)) AS n_changed"),
+            F.expr("count_if(old_rate IS NULL AND rate IS NOT NULL) AS n_gained"),
+            F.expr("count_if(old_rate IS NOT NULL AND rate IS NULL) AS n_lost"),
+            F.expr("count_if(old_rate <> rate) AS n_changed"),
             total("quantity * old_rate").alias("rvu_before"),
             total("quantity * rate").alias("rvu_after"),
         )

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.functions.text import series_of_release
 from ratebook.loader import default_load_time
 from ratebook.operators import backlog, charge_checks, discovery, rates, sheets, sketches
-from ratebook.operators.billing import billed_codes
+from ratebook.operators.billing import billed_codes, charges_in_units
 from ratebook.operators.extract import Extract, extract_rates, queued_archives
-from ratebook.operators.skew import join_lookup, spread
-from ratebook.operators.valuation import value_charges
+from ratebook.operators.skew import spread
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.schemas import BILLED_FILTER, SHEET_RECORDS, STAGING
 from ratebook.sources.archives import (
@@ -30,7 +29,7 @@ def archive_members(
 ) -> DataFrame:
     """The members of every archive in the landing folder, with the rate sheet marked."""
     files = Inputs(spark, source).landing_folder(folder)
-    return read_members(archives_among(files, publisher), publisher)
+    return read_members(discovery.archives_among(files, publisher), publisher)
 
 
 def sheet_records(
@@ -154,10 +153,8 @@ def withdrawn_code_charges(
     inputs = Inputs(spark, source, target)
     listed = sheets.rates_in_series(_sheets(spark, source, publisher), publisher)
     withdrawn = materialize(charge_checks.withdrawals(listed))
-    charges = join_lookup(inputs.charges, withdrawn, ["code"], "left_semi")
-    history = join_lookup(inputs.history, withdrawn, ["code"], "left_semi")
-    valued = value_charges(charges, inputs.units, history, "amount")
-    return charge_checks.withdrawn_code_charges(valued, withdrawn)
+    charges = charges_in_units(inputs.charges, inputs.units)
+    return charge_checks.withdrawn_code_charges(charges, inputs.history, withdrawn)
 
 
 def reconcile_history(

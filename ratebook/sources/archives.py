@@ -53,8 +53,6 @@ _DAMAGE = (
 _LONE_RETURN = "\ud800"
 _END_OF_SHEET = "\ud801"
 
-Record = list[str | None]
-
 
 def read_members(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """One row per directory entry of each readable archive, with the rate sheet marked."""
@@ -84,11 +82,8 @@ def read_sheets(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> Dat
 
 def read_sheet_heads(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
     """The ``member_name`` and ``head`` of each sheet in which ``read_sheets`` finds records."""
-    heads = _expand(
-        archives,
-        lambda content: itertools.islice(_chunks(content, publisher), 1),
-        "member_name string, head array<array<string>>",
-    )
+    columns = "member_name string, head array<array<string>>"
+    heads = _expand(archives, lambda content: _chunks(content, publisher, head_only=True), columns)
     return heads.where("size(head) > 0")
 
 
@@ -157,7 +152,7 @@ def _digest(content: bytes, publisher: Publisher) -> list[dict]:
         return []
 
 
-def _chunks(content: bytes, publisher: Publisher) -> Iterator[dict]:
+def _chunks(content: bytes, publisher: Publisher, head_only: bool = False) -> Iterator[dict]:
     try:
         archive = ZipFile(io.BytesIO(content))
     except _DAMAGE as error:
@@ -168,13 +163,15 @@ def _chunks(content: bytes, publisher: Publisher) -> Iterator[dict]:
         yield _refusal("no_sheet", "no member of the archive is named like a rate sheet")
         return
     try:
-        records = _checked_records(archive, sheet, publisher)
+        as_written = _checked_records(archive, sheet, publisher.encoding)
     except _DAMAGE as error:
         yield _refusal("unreadable", f"{sheet.filename} cannot be read ({error})")
         return
+    nulls = dict.fromkeys(publisher.missing_cells)
+    records = (list(map(nulls.get, cells, cells)) for cells in as_written)
     head = list(itertools.islice(records, max(publisher.label_record, publisher.title_record) + 1))
-    chunks = itertools.batched(itertools.chain(head, records), RECORDS_PER_CHUNK) if head else [()]
-    for number, chunk in enumerate(chunks):
+    chunks = itertools.batched(itertools.chain(head, records), RECORDS_PER_CHUNK)
+    for number, chunk in enumerate(chunks if head and not head_only else [()]):
         yield {
             "member_name": sheet.filename,
             "first_rec_no": number * RECORDS_PER_CHUNK,
@@ -187,16 +184,16 @@ def _refusal(reason: str, detail: str) -> dict:
     return {"reason": reason, "detail": detail, "first_rec_no": 0}
 
 
-def _checked_records(archive: ZipFile, sheet: ZipInfo, publisher: Publisher) -> Iterator[Record]:
+def _checked_records(archive: ZipFile, sheet: ZipInfo, encoding: str) -> Iterator[list[str]]:
     """The sheet's records, after making sure that all of them can be read."""
     if sheet.file_size <= _LARGEST_HELD_SHEET:
-        return iter(list(_records(archive, sheet, publisher)))
-    for _ in _records(archive, sheet, publisher):
+        return iter(list(_records(archive, sheet, encoding)))
+    for _ in _records(archive, sheet, encoding):
         pass
-    return _records(archive, sheet, publisher)
+    return _records(archive, sheet, encoding)
 
 
-def _records(archive: ZipFile, sheet: ZipInfo, publisher: Publisher) -> Iterator[Record]:
+def _records(archive: ZipFile, sheet: ZipInfo, encoding: str) -> Iterator[list[str]]:
     """The sheet's CSV records. Only CRLF and LF end one, and empty lines are none.
 
     A lone CR is data, so it is hidden from the CSV reader. A marker line is read after the
@@ -206,19 +203,16 @@ def _records(archive: ZipFile, sheet: ZipInfo, publisher: Publisher) -> Iterator
 
     def lines() -> Iterator[str]:
         nonlocal n_lone_returns
-        with io.TextIOWrapper(archive.open(sheet), publisher.encoding, newline="\n") as text:
+        with io.TextIOWrapper(archive.open(sheet), encoding, newline="\n") as text:
             while block := text.read(_CHARACTERS_PER_READ) + text.readline():
                 block, n_hidden = re.subn("\r(?!\n)", _LONE_RETURN, block)
                 n_lone_returns += n_hidden
                 yield from io.StringIO(block, newline="\n")
         yield from ("\n", _END_OF_SHEET)
 
-    missing = frozenset(publisher.missing_cells)
     csv.field_size_limit(sys.maxsize)
     for cells in filter(None, csv.reader(lines())):
         if cells[0] == _END_OF_SHEET:
             return
-        if n_lone_returns:
-            cells = [cell.replace(_LONE_RETURN, "\r") for cell in cells]
-        yield [None if cell in missing else cell for cell in cells]
+        yield [cell.replace(_LONE_RETURN, "\r") for cell in cells] if n_lone_returns else cells
     raise csv.Error("it ends inside quotes")

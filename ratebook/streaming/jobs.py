@@ -14,7 +14,6 @@ from ratebook.operators import runs
 from ratebook.operators.billing import charges_in_units, each_charge_once
 from ratebook.operators.discovery import release_links
 from ratebook.operators.merge import BY_RELEASE_AND_FILE
-from ratebook.operators.rates import rate_periods
 from ratebook.operators.staging import type_rows
 from ratebook.operators.valuation import VALUED_COLUMNS, with_rvu
 from ratebook.publisher import FEE_SCHEDULE, Publisher
@@ -145,8 +144,7 @@ def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, inputs: Inputs) -> Str
         counted = counted.where(F.col("charge_id").between(first_id, last_id))
         charges = each_charge_once(charges_in_units(batch, inputs.units), *VALUED_COLUMNS)
         new = materialize(charges.join(counted, "charge_id", "left_anti"))
-        periods = rate_periods(inputs.history.where(F.col("yr").isin(years)))
-        valued = with_rvu(new, periods).selectExpr(
+        valued = with_rvu(new, inputs.history).selectExpr(
             "*", "1 AS n_charges", "int(rate IS NULL) AS n_unrated"
         )
         return [

@@ -17,14 +17,17 @@ CODES = [f"{number:05d}" for number in range(100, 124)] + ["A01", "a01", "Café"
 ODD_CODES = [None, "", "000", "ß1", "😀" * 50, "Ａ", "X" * 51]
 VALUES = ["0", "0.5", "1.5", "1.50", " 2.25 ", "2.0000005", "4e0", "-1.25", "12.5"]
 BAD_VALUES = [None, "", "nan", "1,50", "9" * 33, "\t1.5", "1.5\n", "１", "0." + "0" * 50]
+BAD_TIMES = ["2023-02-30 00:00:00", "2023-10-01", "2023-10-01T00:00:00", "2023-10-01 24:00:00"]
 MONTH_NAMES = {1: "January", 4: "APRIL", 7: "july", 10: "October"}
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     archives = _archives(rng)
+    events = ["Start", "Start", "End", "end", "Error"]
+    errors = ["Fetch: a", "Fetch: b: c", " Fetch:", "lost", ""]
     return {
-        "accounting_units": [("U1", "One"), ("U1", "Uno"), ("02", None), (" U3", ""), (None, "x"), ("U9", "")],
+        "accounting_units": [("U1", "One"), ("U1", "Uno"), ("02",), (" U3",), (None, "x"), ("U9",)],
         "charges": _charges(rng),
         "rate_history": _history(rng),
         "staged_rates": _staged(rng),
@@ -39,12 +42,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("rvu22c-1.zip", False),
             ("rvu19a-withdrawn.zip", True),
         ],
-        "process_log": _log(rng, 300, lambda: (rng.choice(["Start", "Start", "End", "end", "Error"]),)),
-        "error_log": _log(
-            rng,
-            80,
-            lambda: (rng.choice(["Fetch: a", "Fetch: b: c", " Fetch:", "lost", ""]), rng.choice(["", None])),
-        ),
+        "process_log": _log(rng, 300, events),
+        "error_log": _log(rng, 80, errors, ["", None]),
     }
 
 
@@ -62,14 +61,16 @@ def _with_repeats(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 def _moment(rng: random.Random, year: int) -> datetime:
     # 02:30 on 14 March 2021 never showed on a clock in New York.
-    odd = [datetime(year, 3, 14, 2, 30), datetime(year, 12, 31, 0, 0, 0, 1), datetime(year, 7, 1, 12)]
-    return rng.choice(odd) if rng.random() < 0.2 else datetime(year, rng.choice(list(MONTH_NAMES)), 1)
+    if rng.random() < 0.2:
+        return datetime(year, *rng.choice([(3, 14, 2, 30), (12, 31, 0, 0, 0, 1), (7, 1, 12)]))
+    return datetime(year, rng.choice(list(MONTH_NAMES)), 1)
 
 
 def _charges(rng: random.Random) -> list[tuple]:
     rows = []
     for charge_id in range(900):
-        served = _moment(rng, rng.choice([2020, 2021, 2022])) + timedelta(rng.choice([-1, 0, 1, 40]))
+        served = _moment(rng, rng.choice([2020, 2021, 2022]))
+        served += timedelta(rng.choice([-1, 0, 1, 40]))
         rows.append(
             (
                 charge_id,
@@ -102,9 +103,11 @@ def _history(rng: random.Random) -> list[tuple]:
         )
     # 2022 is clean, so that loads get some way before a clash with the rows of 2023 stops them.
     january, next_april = datetime(2022, 1, 1), datetime(2023, 4, 1)
-    clean = [(2022, code, Decimal("1.5"), january, None, january) for code in [HOT_CODE, *CODES[::2]]]
+    clean = [
+        (2022, code, Decimal("1.5"), january, None, january) for code in [HOT_CODE, *CODES[::2]]
+    ]
     obstacles = [
-        (rng.choice([2022, 2023, None]), code, rng.choice([Decimal(4), None]), next_april, end, None)
+        (rng.choice([2022, 2023, None]), code, rng.choice([Decimal(4), None]), next_april, end)
         for code in rng.choices(CODES[:8], k=12)
         for end in [rng.choice([None, None, datetime(2023, 7, 1)])]
     ]
@@ -123,13 +126,12 @@ def _staged(rng: random.Random) -> list[tuple]:
                 name = f"rvu{year}{letter}-{_sometimes(rng, number // 3, number // 3 + 1)}"
                 name = name.upper() if name == "rvu22d-1" else name
                 rows.append((name, code, rng.choice(VALUES), effective, stamp))
-    bad_times = [None, "2023-02-30 00:00:00", "2023-10-01", "2023-10-01T00:00:00", "2023-10-01 24:00:00"]
     faulty = [
         (
             rng.choice(["rvu23e", "rvu23é", "rvu23😀", "rvu23Ａ"]),
             rng.choice(CODES[:6] + ODD_CODES),
             rng.choice(VALUES * 3 + BAD_VALUES),
-            rng.choice(["2023-10-01 00:00:00", "2023-10-01 00:00:00.000"] * 9 + bad_times),
+            rng.choice(["2023-10-01 00:00:00", "2023-10-01 00:00:00.000"] * 9 + [None, *BAD_TIMES]),
             _sometimes(rng, stamp, "NaT", f"{stamp}000000"),
         )
         for _ in range(90)
@@ -140,7 +142,7 @@ def _staged(rng: random.Random) -> list[tuple]:
 def _sheet(rng: random.Random, title: str, codes: list[str], *extra: tuple) -> bytes:
     rows = [(code, rng.choice(["", "NA", "null"]), rng.choice(VALUES)) for code in codes]
     rows += [(code, rng.choice(["26", " "]), "bad") for code in codes[:3]]
-    rows += [("NA", "", "1"), ("unbilled", "", "n/a"), ("unbilled", "", "7"), ("unbilled", "", "8"), *extra]
+    rows += [("NA", "", "1"), *(("unbilled", "", value) for value in ("n/a", "7", "8")), *extra]
     if rng.random() < 0.5:
         return sheet(title, [*rows, ("short",)])
     moved = [('a "b",\r\nc', value, modifier, "9.9", code) for code, modifier, value in rows]
@@ -152,12 +154,14 @@ def _archives(rng: random.Random) -> list[tuple]:
     for series in (1, 2, 3):
         for name in ("22a", "22b", "22c", "22d", "23a", "23b", "23br", "23c", "23cr", "23d"):
             month = list(MONTH_NAMES.values())["abcd".index(name[2])]
-            codes = rng.sample(CODES[series - 1 :: 3], 7) + [HOT_CODE] * (name > "23a" or series == 1)
+            codes = rng.sample(CODES[series - 1 :: 3], 7)
+            codes += [HOT_CODE] if name > "23a" or series == 1 else []
             title = f"FY20{name[:2]} rates\N{NO-BREAK SPACE}{month}{rng.choice(['', ','])} v1.2"
+            rates = _sheet(rng, title, codes if name != "22a" or series < 3 else [])
             contents[f"rvu{name}-{series}.zip"] = zipped(
                 ("notes/", b""),
                 ("RVU résumé.CSV", b"decoy"),
-                (f"data/zRvu_{month}.csv", _sheet(rng, title, codes if name != "22a" or series < 3 else [])),
+                (f"data/zRvu_{month}.csv", rates),
                 ("aRVU_DEC.csv", b"decoy"),
             )
     good = _sheet(rng, "2023 October", CODES[:5])
@@ -205,7 +209,7 @@ def _anchor(rng: random.Random, href: str) -> str:
 
 
 def _pages(rng: random.Random, archives: list[tuple]) -> list[tuple]:
-    decoys = '<!-- <a href="/rvu97.zip"> --><SCRIPT>"<a href=/rvu96.zip>"</SCRIPT><a name=top><a href>'
+    decoys = '<!-- <a href="/rvu97.zip"> --><SCRIPT>"<a href=/rvu96.zip>"</SCRIPT><a id=x><a href>'
 
     def page(*hrefs: str) -> str:
         return "".join(_anchor(rng, href) for href in hrefs) + decoys
@@ -215,15 +219,18 @@ def _pages(rng: random.Random, archives: list[tuple]) -> list[tuple]:
     unlanded = ["/RVU/x020", f"/f/rvu{'9' * 400}", "rvu24a.v2"]
     fetches = []
     for number in range(20):
-        offered = [f"/f/{name}" for name in releases[number::20]] + rng.sample(unusable + unlanded, 3)
+        offered = ["/old/rvu22b-1", *(f"/f/{name}" for name in releases[number::20])]
+        offered += rng.sample(unusable + unlanded, 3)
         paging = [f"list?size=9&page={other}" for other in (number - 1, number + 1)]
-        fetches.append((f"list?size=9&page={number}", "index", page("/old/rvu22b-1", *offered, *paging)))
+        fetches.append((f"list?size=9&page={number}", "index", page(*offered, *paging)))
     fetches.append(("list?size=9&page=19", "index", page("/f/rvu22b-1")))
     for name in releases:
-        link = f"/files/{name}.zip?a=1&b=2"
-        fetches.append((f"/f/{name}", "detail", page("/draft.zip", link, "/X.ZIP", "list?size=9&page=12")))
+        links = ["/draft.zip", f"/files/{name}.zip?a=1&b=2", "/X.ZIP", "list?size=9&page=12"]
+        fetches.append((f"/f/{name}", "detail", page(*links)))
         fetches.append((f"/f/{name}", "detail", None))
-    fetches += [("/f/busy", "detail", rng.choice([None, page(), page("/a.zip"), page("/b.zip")])) for _ in range(70)]
+    for _ in range(70):
+        html = rng.choice([None, page(), page("/a.zip"), page("/b.zip")])
+        fetches.append(("/f/busy", "detail", html))
     fetches += [("orphan", "other", page("/f/rvu30a")), ("/RVU/x020", "detail", page())]
     return [
         (number * 1_000_003, f"{SITE}/{path}", kind, _moment(rng, 2023), html)
@@ -231,10 +238,11 @@ def _pages(rng: random.Random, archives: list[tuple]) -> list[tuple]:
     ]
 
 
-def _log(rng: random.Random, n_rows: int, facts) -> list[tuple]:
+def _log(rng: random.Random, n_rows: int, *choices: list) -> list[tuple]:
     def logged_at() -> datetime:
         around = rng.choice([datetime(2021, 3, 14), datetime(2021, 12, 31, 12)])
-        return around + timedelta(minutes=30 * rng.randrange(60), microseconds=rng.choice([0, 0, 1]))
+        return around + timedelta(hours=rng.randrange(60) / 2, microseconds=rng.choice([0, 0, 1]))
 
     sources = ["busy", "busy", "Busy", "a", "b", ""]
-    return _with_repeats(rng, [(rng.choice(sources), *facts(), logged_at()) for _ in range(n_rows)])
+    rows = [(*map(rng.choice, (sources, *choices)), logged_at()) for _ in range(n_rows)]
+    return _with_repeats(rng, rows)

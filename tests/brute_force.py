@@ -5,12 +5,14 @@ import io
 import re
 import zipfile
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, namedtuple
 from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 from functools import cached_property
 from html.parser import HTMLParser
+from itertools import groupby
+from statistics import median
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -21,6 +23,7 @@ from tests.helpers import query_duckdb
 
 SITE = "https://fees.example"
 LOAD_TIME = datetime(2024, 1, 1)
+SHEET_NAME = re.compile(r"(?s)(?=.*\.csv).*(?i:rvu)")
 
 
 def links(html: str | None) -> list[str]:
@@ -70,6 +73,10 @@ def csv_records(text: str) -> list[list[str | None]]:
     return records
 
 
+def midnight(day) -> datetime:
+    return datetime.combine(day, datetime.min.time())
+
+
 def cell_at(cells: list, position: int):
     return cells[position] if position < len(cells) else None
 
@@ -90,10 +97,11 @@ class Archive:
 
     def __post_init__(self):
         self.release_name = self.file_name.partition(".")[0]
+        self.series = self.release_name.rpartition("-")[2] if "-" in self.release_name else ""
         try:
             archive = zipfile.ZipFile(io.BytesIO(self.file_bytes))
             self.members, self.problem = archive.infolist(), "no_sheet"
-            self.sheet = next(m for m in self.members if re.match(r"(?s)(?=.*\.csv).*(?i:rvu)", m.filename))
+            self.sheet = next(m for m in self.members if SHEET_NAME.match(m.filename))
             self.problem = "unreadable"
             self.unpacked = archive.read(self.sheet)
             self.records, self.problem = csv_records(self.unpacked.decode("windows-1252")), None
@@ -152,7 +160,11 @@ class Archive:
         return "repeated_code" if len({row[0] for row in rows}) < len(rows) else None
 
     def staged(self, billed: set) -> list[tuple]:
-        return [(code, value, self.dating[0], LOAD_TIME) for code, _, value in self.billed_rates(billed)]
+        date = self.dating[0]
+        return [(code, value, date, LOAD_TIME) for code, _, value in self.billed_rates(billed)]
+
+
+Version = namedtuple("Version", "yr code value start end stamp")
 
 
 class History:
@@ -162,7 +174,7 @@ class History:
         self.reopen = reopen
         self.by_code = defaultdict(list)
         for row in rows:
-            self.by_code[row[1]].append(tuple(row))
+            self.by_code[row[1]].append(Version(*row))
 
     @property
     def rows(self) -> list[tuple]:
@@ -172,17 +184,22 @@ class History:
         """The numbers of rows inserted and closed; None, and no change, if the row clashes."""
 
         def is_repeated(row) -> bool:
-            return sum(other[3:5] == row[3:5] for other in rows) > 1
+            return sum((other.start, other.end) == (row.start, row.end) for other in rows) > 1
 
         rows, yr = list(self.by_code[code]), date.year
-        inserts = not any(r[0] == yr and r[2] == value and not (self.reopen and r[4]) for r in rows)
+        alike = [row for row in rows if (row.yr, row.value) == (yr, value)]
+        inserts = all(row.end for row in alike) if self.reopen else not alike
         if inserts:
-            rows.append((yr, code, value, date, None, stamp))
+            rows.append(Version(yr, code, value, date, None, stamp))
             if is_repeated(rows[-1]):
                 return None
-        closing = [n for n, r in enumerate(rows) if r[0] == yr and r[2] not in (None, value) and not r[4]]
+        closing = [
+            n
+            for n, row in enumerate(rows)
+            if row.yr == yr and row.value not in (None, value) and row.end is None
+        ]
         for n in closing:
-            rows[n] = (*rows[n][:4], date, rows[n][5])
+            rows[n] = rows[n]._replace(end=date)
         if any(is_repeated(rows[n]) for n in closing):
             return None
         self.by_code[code] = rows
@@ -232,6 +249,8 @@ class BruteForce:
             key=lambda archive: (archive.release_name, archive.file_name),
         )
         self.accepted = [a for a in self.archives if not a.reject_reason(self.billed)]
+        self.new = [archive for archive in self.accepted if archive.release_name not in self.held]
+        self.by_url = {a.url: a for a in sorted(self.archives, key=lambda a: a.file_name) if a.url}
 
     def _read(self, table: str) -> list[SimpleNamespace]:
         rows = pq.read_table(f"{self.source}/{table}.parquet").to_pylist()
@@ -316,10 +335,13 @@ class BruteForce:
 
     def sheet_records(self):
         for a in self.archives:
-            yield from ((a.file_name, a.sheet.filename, *record) for record in enumerate(a.records))
+            for record in enumerate(a.records):
+                yield a.file_name, a.sheet.filename, *record
 
     def effective_dates(self):
-        return [(a.file_name, a.sheet.filename, a.title, *a.dating) for a in self.archives if a.records]
+        for a in self.archives:
+            if a.records:
+                yield a.file_name, a.sheet.filename, a.title, *a.dating
 
     def unmodified_rates(self):
         return [(archive.file_name, *row) for archive in self.archives for row in archive.rates]
@@ -350,17 +372,53 @@ class BruteForce:
                 groups[archive.unpacked].append(archive.file_name)
         return [(name, min(g), len(g)) for g in groups.values() if len(g) > 1 for name in g]
 
+    def _price_lists(self):
+        """The dated archives that have numeric rates, by date, each with its value per code."""
+        dated = [archive for archive in self.archives if archive.dating[0]]
+        for a in sorted(dated, key=lambda a: (a.dating[0], a.file_name)):
+            if values := sorted((row[1], row[3]) for row in a.rates if row[3] is not None):
+                yield a, dict(values)
+
     def release_diff(self):
         last = {}
-        for a in sorted((a for a in self.archives if a.dating[0]), key=lambda a: (a.dating[0], a.file_name)):
-            new = dict(sorted((code, value) for _, code, _, value in a.rates if value is not None))
-            series = a.release_name.rpartition("-")[2] if "-" in a.release_name else ""
-            if new:
-                previous_file, old = last.get(series, (None, new))
-                for code in {code for code, _ in old.items() ^ new.items()}:
-                    kind = "added" if code not in old else "changed" if code in new else "dropped"
-                    yield a.file_name, code, previous_file, kind, old.get(code), new.get(code)
-                last[series] = a.file_name, new
+        for a, new in self._price_lists():
+            previous_file, old = last.get(a.series, (None, new))
+            for code in {code for code, _ in old.items() ^ new.items()}:
+                kind = "added" if code not in old else "changed" if code in new else "dropped"
+                yield a.file_name, code, previous_file, kind, old.get(code), new.get(code)
+            last[a.series] = a.file_name, new
+
+    def withdrawn_code_charges(self):
+        in_force, listed, stretches = {}, set(), defaultdict(list)
+        for day, lists in groupby(self._price_lists(), lambda found: found[0].dating[0].date()):
+            in_force |= {archive.series: values for archive, values in lists}
+            before, listed = listed, set().union(*in_force.values())
+            for code in before - listed:
+                stretches[code].append([day, None])
+            for code in (listed - before) & stretches.keys():
+                stretches[code][-1][1] = day
+        history, affected = History(self.stored), defaultdict(list)
+        for c in self.charges.values():
+            for first, stop in stretches.get(c.code, []) if c.service_date else []:
+                if first <= c.service_date and (stop is None or c.service_date < stop):
+                    value = history.rate_on(c.code, midnight(c.service_date))
+                    rvu = (c.quantity or 0) * (value or 0)
+                    affected[c.code, first, stop].append((1, value is not None, rvu, c.amount or 0))
+        return [(*key, *map(sum, zip(*figures))) for key, figures in affected.items()]
+
+    def release_arrival_delays(self):
+        by_date, by_series = defaultdict(list), defaultdict(list)
+        for archive in (archive for archive in self.archives if archive.dating[0]):
+            by_date[archive.dating[0]].append(archive)
+            by_series[archive.series].append(archive)
+        for date, archives in by_date.items():
+            delays = [(a.landed_at.date() - date.date()).days for a in archives]
+            n_overtaken = sum(
+                any(b.landed_at < a.landed_at and b.dating[0] > date for b in by_series[a.series])
+                for a in archives
+            )
+            n_late = sum(delay > 0 for delay in delays)
+            yield date, len(delays), n_late, n_overtaken, float(median(delays)), max(delays)
 
     def stage_releases(self):
         for a in self.accepted:
@@ -381,11 +439,22 @@ class BruteForce:
                     finding = "missing" if stored is None else "differs"
                     yield archive.file_name, code, date, value, stored, finding
 
+    def pending_release_blockers(self):
+        history, found, queue = History(self.stored), [], list(self.download_list())
+        for name, load_seq, _, url, status in queue:
+            if url not in self.by_url:
+                found.append((name, load_seq, "fetch", "not_landed" if status == "ok" else status))
+            elif reason := self.by_url[url].reject_reason(self.billed):
+                found.append((name, load_seq, "extract", reason))
+            elif history.apply_each(self.by_url[url].staged(self.billed)):
+                found.append((name, load_seq, "merge", "clash"))
+        next_stops = [row[1] for row in found[1:]] + [len(queue) + 1]
+        return [(*row, stop - row[1]) for row, stop in zip(found, next_stops)]
+
     def _scheduled_run(self):
-        by_url = {a.url: a for a in sorted(self.archives, key=lambda a: a.file_name) if a.url}
         history, ledger, has_failed = History(self.stored), [], False
         for name, load_seq, _, url, _ in self.download_list():
-            archive, effects = by_url.get(url), None
+            archive, effects = self.by_url.get(url), None
             if not has_failed and archive and not archive.reject_reason(self.billed):
                 effects = history.apply_whole(staged := archive.staged(self.billed))
             if effects:
@@ -407,11 +476,10 @@ class BruteForce:
         return history.rows
 
     def load_landed_archives(self):
-        return self._load_each(self.stored, [a for a in self.accepted if a.release_name not in self.held])
+        return self._load_each(self.stored, self.new)
 
     def stream_archives_to_history(self):
-        new = [archive for archive in self.accepted if archive.release_name not in self.held]
-        return self._load_each(self.stored, sorted(new, key=lambda a: a.landed_at.date()))
+        return self._load_each(self.stored, sorted(self.new, key=lambda a: a.landed_at.date()))
 
     def backfill_history(self):
         return self._load_each([], self.accepted)
@@ -422,24 +490,40 @@ class BruteForce:
         return [row for row in built if row[:2] not in covered]
 
     def _staged_releases(self):
-        """Per release in load order, its sound rows and whether it has others."""
-        releases, faulty = defaultdict(list), set()
+        """Per release in load order, its sound rows and its faulty ones."""
+        releases = defaultdict(lambda: ([], []))
         ordered = f"{TYPED_STAGING} ORDER BY release_name, start_date"
         for name, _, *row, fault in query_duckdb(self.source, ordered).fetchall():
-            releases[name] += [] if fault else [row]
-            faulty |= {name} if fault else set()
-        return [(rows, name in faulty) for name, rows in releases.items()]
+            releases[name][fault is not None].append(row)
+        return releases
 
     def merge_staged_releases(self):
         history = History(self.stored)
-        for rows, is_faulty in self._staged_releases():
-            if is_faulty or not history.apply_whole(rows):
+        for sound, faulty in self._staged_releases().values():
+            if faulty or not history.apply_whole(sound):
                 break
         return history.rows
 
+    def merge_by_load_group(self):
+        releases = self._staged_releases().values()
+        codes = [{row[0] for row in sound + faulty} - {None} for sound, faulty in releases]
+        history, stopped = History(self.stored), set()
+        for (sound, faulty), own in zip(releases, codes):
+            if own.isdisjoint(stopped) and (faulty or not history.apply_whole(sound)):
+                while not own <= stopped:
+                    stopped |= own
+                    own = set().union(*(other for other in codes if other & stopped))
+        return history.rows
+
+    def clashing_staged_rows(self):
+        history = History(self.stored)
+        for name, (sound, _) in self._staged_releases().items():
+            for code, value, date, _ in history.apply_each(sound):
+                yield name, code, date, value
+
     def merge_with_reopening(self):
         history = History(self.stored, reopen=True)
-        history.apply_each(row for rows, _ in self._staged_releases() for row in rows)
+        history.apply_each(row for sound, _ in self._staged_releases().values() for row in sound)
         return history.rows
 
     def staged_release_impact(self):
@@ -447,8 +531,7 @@ class BruteForce:
         months = defaultdict(list)
         for c in self.charges.values():
             if c.service_date:
-                moment = datetime.combine(c.service_date, datetime.min.time())
-                old, new = (history.rate_on(c.code, moment) for history in histories)
+                old, new = (h.rate_on(c.code, midnight(c.service_date)) for h in histories)
                 kinds = old is None, new is None, None not in (old, new)
                 values = ((c.quantity or 0) * (value or 0) for value in (old, new))
                 figures = (*(kind and old != new for kind in kinds), *values)

@@ -51,7 +51,7 @@ def table_set(request, tmp_path_factory) -> Path:
 
 @pytest.fixture
 def source(spark, table_set):
-    """A set of tables. Those built here are so small that hot groups are cut only on request."""
+    """A set of tables. Those built here are so small that hot groups are split on request only."""
     settings = {MIN_HOT_ROWS: "4"} if table_set.name.startswith("awkward") else {}
     with session_settings(spark, settings):
         yield str(table_set)
@@ -63,9 +63,9 @@ def realistic_source() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(params=["whole groups", "groups cut into blocks"])
-def blocking(request, spark):
-    """Run a test both with plain windows and with hot groups cut into small blocks."""
+@pytest.fixture(params=["whole groups", "hot groups split"])
+def splitting(request, spark):
+    """Run a test both with groups left whole and with hot groups split, however small."""
     rows = "1000000" if request.param == "whole groups" else "4"
     with session_settings(spark, {MIN_HOT_ROWS: rows}):
         yield

@@ -7,13 +7,13 @@ import warnings
 import zipfile
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ratebook import schemas
 
@@ -43,12 +43,15 @@ _ARROW_TYPES = {
 }
 
 
-def write_rows(path: Path, table: schemas.Table, rows: Iterable[tuple]) -> None:
-    """Write tuples in the table's column order; columns missing at the end are null."""
+def _arrow_table(table: schemas.Table, rows: Iterable[tuple]) -> pa.Table:
+    """Tuples in the table's column order; columns missing at the end are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.types.items()})
+    return pa.Table.from_pylist([dict(zip(table.columns, row)) for row in rows], schema)
+
+
+def write_rows(path: Path, table: schemas.Table, rows: Iterable[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(table.columns, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(table, rows), path)
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
@@ -85,7 +88,20 @@ def sheet(title: str, rows: Iterable[Iterable], labels=("HCPCS", "MOD", "RVU", "
 
 def release_archive(title: str, **values: str) -> bytes:
     """An archive whose sheet lists the named codes, unmodified, with these values."""
-    return zipped(("RVU.csv", sheet(title, [(code, "", value, "0.1") for code, value in values.items()])))
+    rows = [(code, "", value, "0.1") for code, value in values.items()]
+    return zipped(("RVU.csv", sheet(title, rows)))
+
+
+def frame(spark: SparkSession, table: schemas.Table, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(table, rows), table.schema)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query, and return its physical plan as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
 
 
 @contextmanager
@@ -106,7 +122,8 @@ def session_settings(spark, settings: dict[str, str]):
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both sides hold the same rows equally often, in any order. Doubles may differ by rounding."""
     found, wanted = _tally(actual), _tally(expected)
-    extra, missing = (sorted(rows.elements(), key=_exact_part) for rows in (found - wanted, wanted - found))
+    extra = sorted((found - wanted).elements(), key=_exact_part)
+    missing = sorted((wanted - found).elements(), key=_exact_part)
     is_same = len(extra) == len(missing) and all(map(_nearly_equal, extra, missing))
     assert is_same, f"{len(extra)} extra: {extra[:4]}\n{len(missing)} missing: {missing[:4]}"
 
@@ -122,6 +139,6 @@ def _exact_part(row: tuple) -> int:
 
 def _nearly_equal(row: tuple, other: tuple) -> bool:
     return len(row) == len(other) and all(
-        math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b, rel_tol=1e-12) if type(a) is type(b) is float else a == b
         for a, b in zip(row, other)
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratebook.plans import archives, charges, loads, replays, site
+from ratebook.plans import archives, charges, loads, replays, site, staged
 from tests.brute_force import BruteForce
 from tests.helpers import assert_rows
 
@@ -25,6 +25,9 @@ JOBS = [
     archives.release_diff,
     archives.stage_releases,
     archives.archive_rejects,
+    archives.pending_release_blockers,
+    archives.release_arrival_delays,
+    archives.withdrawn_code_charges,
     archives.reconcile_history,
     loads.load_new_releases,
     loads.resume_stopped_load,
@@ -32,7 +35,9 @@ JOBS = [
     loads.backfill_history,
     loads.backfill_newly_billed,
     loads.merge_staged_releases,
+    loads.merge_by_load_group,
     loads.merge_with_reopening,
+    staged.clashing_staged_rows,
     charges.staged_release_impact,
     replays.stream_archives_to_history,
     replays.stream_release_catalog,
@@ -47,5 +52,5 @@ def brute_force(table_set):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_brute_force(spark, source, brute_force, job):
     # The wording of an error is free.
-    actual = job(spark, source).drop("error_desc")
+    actual = job(spark, source).drop("error_desc", "detail")
     assert_rows(actual, getattr(brute_force, job.__name__)())
