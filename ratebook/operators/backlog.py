@@ -28,7 +28,7 @@ def blockers(queue: DataFrame, extract: Extract, history: DataFrame) -> DataFram
     places = queue.selectExpr("release_name", "load_seq", "0 AS queue")
     stops = materialize(causes.join(places, "release_name"))
     return (
-        OrderedGroups(stops, ["queue"], ["load_seq"])
+        OrderedGroups.of(stops, ["queue"], ["load_seq"])
         .scan(stops, next_stop=following("load_seq"))
         .selectExpr(
             "release_name",
@@ -48,7 +48,7 @@ def arrival_delays(dated: DataFrame) -> DataFrame:
     order = ["landed_at", "effective_date", "file_name"]
     landings = materialize(dated.where("effective_date IS NOT NULL").select("series", *order))
     return (
-        OrderedGroups(landings, ["series"], order)
+        OrderedGroups.of(landings, ["series"], order)
         .scan(landings, newest=max_before("effective_date"))
         .withColumn("days_late", F.datediff("landed_at", "effective_date"))
         .groupBy("effective_date")

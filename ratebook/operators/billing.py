@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.text import plain_code
 from ratebook.operators.skew import join_lookup
+from ratebook.sources.scratch import materialize
 
 
 def charges_in_units(charges: DataFrame, units: DataFrame) -> DataFrame:
@@ -27,50 +28,45 @@ def billed_codes(charges: DataFrame, units: DataFrame) -> DataFrame:
 
 def unit_charge_scope(charges: DataFrame, units: DataFrame) -> DataFrame:
     """Per unit, its charges, its codes, and the codes that no other listed unit charges."""
-    listed = units.select("unit_code", F.lit(1).alias("listings")).dropna().distinct()
-    usage = (
-        each_charge_once(charges.where(F.col("unit_code").isNotNull()), "unit_code", "code")
-        .groupBy("unit_code", "code")
+    listed = units.selectExpr("unit_code", "1 AS is_listed").dropna().distinct()
+    usage = materialize(
+        each_charge_once(charges.where("unit_code IS NOT NULL"), "code", "unit_code")
+        .groupBy("code", "unit_code")
         .agg(F.count("*").alias("n_charges"))
+        .transform(join_lookup, listed, ["unit_code"])
     )
-    billers = (
-        charges_in_units(charges, units)
-        .groupBy("code")
-        .agg(F.min("unit_code").alias("first_biller"), F.max("unit_code").alias("last_biller"))
-    )
-    unit = F.col("unit_code")
-    is_shared = (F.col("first_biller") != unit) | (F.col("last_biller") != unit)
-    counts = (
+    billers = usage.groupBy("code").agg(F.count("is_listed").alias("n_listed_billers"))
+    is_sole = "code IS NOT NULL AND n_listed_billers = zeroifnull(is_listed)"
+    return (
         join_lookup(usage, billers, ["code"])
         .groupBy("unit_code")
         .agg(
-            F.sum("n_charges").alias("n_charges"),
-            F.count("code").alias("n_codes"),
-            (F.count("code") - F.count_if(is_shared)).alias("n_sole_codes"),
+            F.expr("sum(n_charges) AS n_charges"),
+            F.expr("count(code) AS n_codes"),
+            F.expr(f"count_if({is_sole}) AS n_sole_codes"),
         )
-    )
-    return (
-        counts.join(listed, "unit_code", "full")
+        .join(listed, "unit_code", "full")
         .fillna(0)
-        .selectExpr("unit_code", "listings > 0 AS listed", "n_charges", "n_codes", "n_sole_codes")
+        .selectExpr("unit_code", "is_listed = 1 AS listed", "n_charges", "n_codes", "n_sole_codes")
     )
 
 
 def near_miss_codes(charges: DataFrame, units: DataFrame, history: DataFrame) -> DataFrame:
-    """Billed codes that the history lacks, each beside the stored codes of the same plain form."""
+    """Billed codes that the history lacks, each beside the stored codes of the same plain form.
+
+    The codes are found first, so that only their own charges are shuffled to be counted.
+    """
     plain = F.nullif(plain_code(F.col("code")), F.lit("")).alias("plain")
-    known = history.select("code").where(F.col("code").isNotNull()).distinct()
-    unknown = (
-        each_charge_once(charges_in_units(charges, units), "code")
-        .groupBy("code")
-        .agg(F.count("*").alias("n_charges"))
-        .join(known, "code", "left_anti")
-        .select("code", plain, "n_charges")
-    )
+    known = history.select("code").where("code IS NOT NULL").distinct()
     candidates = known.select(F.col("code").alias("history_code"), plain)
     counts = candidates.groupBy("plain").agg(F.count("*").alias("n_candidates"))
+    unknown = join_lookup(billed_codes(charges, units), known, ["code"], "left_anti")
+    misses = materialize(join_lookup(unknown.select("code", plain), counts, ["plain"], "inner"))
+    missing = join_lookup(charges_in_units(charges, units), misses, ["code"], "inner")
     return (
-        join_lookup(unknown, counts, ["plain"], "inner")
+        each_charge_once(missing, *misses.columns)
+        .groupBy(*misses.columns)
+        .agg(F.count("*").alias("n_charges"))
         .join(candidates, "plain")
         .select("code", "history_code", "n_charges", "n_candidates")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.skew import OrderedGroups, join_lookup, max_before, min_hot_rows
-from ratebook.schemas import CODE_AND_YEAR, HISTORY
+from ratebook.schemas import HISTORY, VALUE_KEY
 from ratebook.sources.scratch import materialize
 
 # Tasks carry this code with them, so the package need not be installed on the executors.
@@ -43,7 +43,7 @@ def clashing_steps(versions: DataFrame) -> DataFrame:
         F.expr("max(struct(leaves IS NULL AS forever, leaves)) AS stay"),
     )
     return (
-        OrderedGroups(stays.where("step IS NOT NULL"), HISTORY.key, ["step"])
+        OrderedGroups.of(stays.where("step IS NOT NULL"), HISTORY.key, ["step"])
         .scan(arrivals, held=max_before("stay"))
         .where("step IS NOT NULL AND (n_rows > 1 OR held.forever OR held.leaves >= step)")
         .select("code", "step")
@@ -79,7 +79,7 @@ def rows_to_set_aside(
 
 def _starts(history: DataFrame, staged: DataFrame, reopen: bool) -> DataFrame:
     """Each code and start, with whether two different versions could come to begin on it."""
-    columns = [*CODE_AND_YEAR, "unit_value", "start_date"]
+    columns = [*VALUE_KEY, "start_date"]
     stored = history.where("code IS NOT NULL").selectExpr(*columns, "end_date", "0 AS is_staged")
     one_version = "count(value) = count(*) AND min(value) = max(value) AND sum(1 - is_staged) < 2"
     if reopen:
@@ -119,12 +119,12 @@ def _events(
         .groupBy(*HISTORY.key, "yr", F.expr("IF(end_date IS NULL, unit_value, NULL) AS unit_value"))
         .agg(F.expr("count(*) AS n_stored"))
     )
-    arriving = staged.select(*CODE_AND_YEAR, "unit_value", "start_date", "step")
+    arriving = staged.select(*VALUE_KEY, "start_date", "step")
     blocked = blocking_values.withColumn("is_blocked", F.lit(True))
     return (
         stored.unionByName(arriving, allowMissingColumns=True)
         .transform(join_lookup, contested, ["code"], "inner")
-        .transform(join_lookup, blocked, [*CODE_AND_YEAR, "unit_value"])
+        .transform(join_lookup, blocked, VALUE_KEY)
         .selectExpr(
             "code",
             *(f"string({name}) AS {name}" for name in _COMPARED),

@@ -108,7 +108,8 @@ def missing_archives(queue: DataFrame) -> DataFrame:
 def in_load_order(releases: DataFrame) -> DataFrame:
     """Store one row per release, and add its ``load_seq``: its place by name, from 1."""
     queue = materialize(releases.withColumn("queue", F.lit(0)))
-    return OrderedGroups(queue, ["queue"], ["release_name"]).number(queue, "load_seq").drop("queue")
+    by_name = OrderedGroups.of(queue, ["queue"], ["release_name"])
+    return by_name.number(queue, "load_seq").drop("queue")
 
 
 def catalog_counts(catalog: DataFrame, held: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def changed_archive_links(pages: DataFrame, publisher: Publisher = FEE_SCHEDULE)
         )
     )
     return (
-        OrderedGroups(fetches, ["url"], ["page_id"])
+        OrderedGroups.of(fetches, ["url"], ["page_id"])
         .scan(fetches, before=previous("struct(href)"))
         .where("before IS NOT NULL AND before.href IS DISTINCT FROM href")
         .selectExpr("page_id", "url", "fetched_at", "before.href AS old_href", "href AS new_href")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ratebook.functions.text import parse_rate, too_long
 from ratebook.functions.times import format_time, time_literal
 from ratebook.operators.sheets import sheet_lines, with_effective_date, with_layout
-from ratebook.operators.skew import join_lookup, shuffle_partitions
+from ratebook.operators.skew import join_lookup
 from ratebook.publisher import FEE_SCHEDULE, Publisher
+from ratebook.session import parallelism
 from ratebook.sources.archives import read_sheets
 from ratebook.sources.scratch import materialize
 
@@ -50,7 +51,7 @@ def queued_archives(queue: DataFrame, files: DataFrame) -> DataFrame:
     wanted = queue.select("release_name", "file_name")
     archives = wanted.join(files.select("file_name", "file_bytes"), "file_name")
     # Any number of releases may link to one file, and its task must not have to parse them all.
-    return archives.repartition(shuffle_partitions(queue.sparkSession), "release_name")
+    return archives.repartition(parallelism(queue.sparkSession), "release_name")
 
 
 def extract_rates(

@@ -93,7 +93,7 @@ def interval_audit(history: DataFrame) -> DataFrame:
         )
     )
     return (
-        OrderedGroups(history, CODE_AND_YEAR, ["moment"])
+        OrderedGroups.of(history, CODE_AND_YEAR, ["moment"])
         .scan(moments, in_force=sum_before("begun - ended"))
         .fillna({"in_force": 0})
         .groupBy("yr", "code")

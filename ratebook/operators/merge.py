@@ -22,16 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.clashes import clashing_steps, rows_to_set_aside
+from ratebook.operators.rates import Demand
 from ratebook.operators.skew import OrderedGroups, following, join_lookup, previous
-from ratebook.schemas import CODE_AND_YEAR, HISTORY
+from ratebook.schemas import CODE_AND_YEAR, HISTORY, VALUE_KEY
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import partitions_of
 
 # Load orders. Names decide, not dates, so a late release can end a version before its start.
 BY_RELEASE_AND_DATE = ("release_name", "start_date")
 BY_RELEASE_AND_FILE = ("release_name", "file_name")
 
-_VALUE_KEY = (*CODE_AND_YEAR, "unit_value")
 _FAILURE_FIELDS = ("release_name", "stage", "reason", "detail")
 
 
@@ -174,16 +173,16 @@ def merge_around_clashes(
     history: DataFrame, staged: DataFrame, order: Sequence[str], reopen: bool = False
 ) -> tuple[Merge, DataFrame]:
     """Merge all sound, typed rows in the given order except those that clash, returned apart."""
-    years = partitions_of(staged, HISTORY)
-    fitting, clashing = split_off_clashes(history, with_step(staged, order), reopen, years)
-    return merge_releases(history, fitting, reopen, years), clashing
+    demand = Demand.of(staged, "start_date")
+    fitting, clashing = split_off_clashes(history, with_step(staged, order), reopen, demand)
+    return merge_releases(history, fitting, reopen, demand), clashing
 
 
 def split_off_clashes(
-    history: DataFrame, staged: DataFrame, reopen: bool = False, years: list[int] | None = None
+    history: DataFrame, staged: DataFrame, reopen: bool = False, demand: Demand | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The staged rows that can be applied in the order of their ``step``, and those that clash."""
-    years = partitions_of(staged, HISTORY) if years is None else years
+    years = (demand or Demand.of(staged, "start_date")).years
     in_reach = history.where(F.col("yr").isin(years) | _dated_in(years))
     clashing = rows_to_set_aside(in_reach, staged, _blocking_values(in_reach, reopen), reopen)
     key = ["code", "step"]
@@ -191,33 +190,38 @@ def split_off_clashes(
 
 
 def merge_releases(
-    history: DataFrame, staged: DataFrame, reopen: bool = False, years: list[int] | None = None
+    history: DataFrame, staged: DataFrame, reopen: bool = False, demand: Demand | None = None
 ) -> Merge:
     """Apply every staged row in the order of its ``step``, without regard to clashes."""
-    years = partitions_of(staged, HISTORY) if years is None else years
-    is_touched = F.col("yr").isin(years)
-    stored = history.where(is_touched)
-    changes = value_changes(staged.select(*_VALUE_KEY, "start_date", "inserted_at", "step"))
+    demand = demand or Demand.of(staged, "start_date")
+    stored = demand.needed_from(history)
+    # Spark would add this filter for one of the two joins only, and shuffle the rows for each.
+    keyed = staged.select(*VALUE_KEY, "step").where("code IS NOT NULL AND yr IS NOT NULL")
+    changes = value_changes(keyed, demand)
     versions = close_versions(stored, changes).unionByName(
         new_versions(changes, stored, reopen), allowMissingColumns=True
     )
-    return Merge(years, materialize(versions), history.where(~is_touched | F.isnull("yr")))
+    other_years = history.where(~F.col("yr").isin(demand.years) | F.isnull("yr"))
+    return Merge(demand.years, materialize(versions), other_years)
 
 
 def with_step(staged: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add the ``step`` that places each row in a load order."""
-    return staged.withColumn("step", F.struct(*order))
+    """Add the ``step``, which places a row in a load order and carries its date and its stamp."""
+    carried = [name for name in ("start_date", "inserted_at") if name not in order]
+    return staged.withColumn("step", F.struct(*order, *carried))
 
 
-def value_changes(staged: DataFrame) -> DataFrame:
+def value_changes(staged: DataFrame, demand: Demand | None = None) -> DataFrame:
     """The staged rows that are the first of their year and code or change its value.
 
-    ``previous_value`` is that of the row before, and ``next`` the change after; either may be null.
+    ``previous_value`` is that of the row before, and ``next_step`` that of the change after.
+    Either may be null.
     """
-    groups = OrderedGroups(staged, CODE_AND_YEAR, ["step"])
+    demand = demand or Demand.of(staged, "step.start_date")
+    groups = OrderedGroups(CODE_AND_YEAR, ["step"], demand.hot)
     compared = groups.scan(staged, previous_value=previous("unit_value"))
     changes = compared.where("unit_value IS DISTINCT FROM previous_value")
-    return groups.scan(changes, next=following("struct(step, start_date)"))
+    return groups.scan(changes, next_step=following("step"))
 
 
 def new_versions(changes: DataFrame, history: DataFrame, reopen: bool = False) -> DataFrame:
@@ -225,45 +229,44 @@ def new_versions(changes: DataFrame, history: DataFrame, reopen: bool = False) -
     blocked = _blocking_values(history, reopen)
     if reopen:
         # The first change closes every other stored value, so only it can be blocked.
-        inserts = join_lookup(changes, blocked, _VALUE_KEY, "left_anti", "previous_value IS NULL")
+        inserts = join_lookup(changes, blocked, VALUE_KEY, "left_anti", "previous_value IS NULL")
     else:
         inserts = (
-            changes.groupBy(*_VALUE_KEY)
-            .agg(F.expr("min(struct(step, start_date, inserted_at, next)) AS earliest"))
-            .join(blocked, list(_VALUE_KEY), "left_anti")
-            .select(*_VALUE_KEY, "earliest.*")
+            changes.groupBy(*VALUE_KEY)
+            .agg(F.expr("min(struct(step, next_step)) AS earliest"))
+            .join(blocked, list(VALUE_KEY), "left_anti")
+            .select(*VALUE_KEY, "earliest.*")
         )
     return inserts.selectExpr(
-        *_VALUE_KEY,
-        "start_date",
-        "next.start_date AS end_date",
-        "inserted_at AS insert_dttm",
+        *VALUE_KEY,
+        "step.start_date",
+        "next_step.start_date AS end_date",
+        "step.inserted_at AS insert_dttm",
         "step AS opened_by",
-        "next.step AS closed_by",
+        "next_step AS closed_by",
     )
 
 
 def close_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Every stored row, with each open one ended by the first change to another value."""
     first_changes = changes.where("previous_value IS NULL").selectExpr(
-        *CODE_AND_YEAR, "unit_value AS new_value", "struct(step, start_date) AS first", "next"
+        *CODE_AND_YEAR, "unit_value AS new_value", "step", "next_step"
     )
-    closer = """CASE
-        WHEN end_date IS NULL AND unit_value <> new_value THEN first
-        WHEN end_date IS NULL AND unit_value = new_value THEN next
+    closed_by = """CASE
+        WHEN end_date IS NULL AND unit_value <> new_value THEN step
+        WHEN end_date IS NULL AND unit_value = new_value THEN next_step
         END"""
     return (
         join_lookup(history, first_changes, CODE_AND_YEAR)
-        .withColumn("closer", F.expr(closer))
-        .withColumn("end_date", F.coalesce("end_date", "closer.start_date"))
-        .selectExpr(*HISTORY.columns, "closer.step AS closed_by")
+        .selectExpr(*HISTORY.columns, f"{closed_by} AS closed_by")
+        .withColumn("end_date", F.coalesce("end_date", "closed_by.start_date"))
     )
 
 
 def _blocking_values(history: DataFrame, reopen: bool) -> DataFrame:
     """The codes, years and values whose stored rows keep an equal staged row from inserting."""
     blocking = history.where("end_date IS NULL") if reopen else history
-    return blocking.select(*_VALUE_KEY).distinct()
+    return blocking.select(*VALUE_KEY).distinct()
 
 
 def _dated_in(years: list[int]) -> Column:

@@ -88,12 +88,13 @@ class Demand:
 
     @classmethod
     def of(cls, rows: DataFrame, day: str) -> Self:
-        """Find out in one pass over the two columns."""
-        figures = [F.collect_set("yr"), hot_groups(rows.sparkSession, CODE_AND_YEAR)]
-        return cls(*rows.selectExpr("code", f"year({day}) AS yr").agg(*figures).first())
+        """Find out in one pass over the two columns. The calendar bounds the list of years."""
+        keys = rows.selectExpr("code", f"year({day}) AS yr")
+        hot, years = hot_groups(keys, CODE_AND_YEAR, F.collect_set("yr"))
+        return cls(sorted(years), hot)
 
     def needed_from(self, history: DataFrame) -> DataFrame:
-        return history.where(F.col("yr").isin(sorted(self.years)))
+        return history.where(F.col("yr").isin(self.years))
 
 
 def with_rate(

@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from ratebook.operators import graphs
 from ratebook.operators.merge import BY_RELEASE_AND_DATE, value_changes, with_step
 from ratebook.operators.skew import OrderedGroups, join_lookup, max_before
-from ratebook.schemas import CODE_AND_YEAR
+from ratebook.schemas import CODE_AND_YEAR, VALUE_KEY
 from ratebook.sources.scratch import materialize
 
-_VALUE_KEY = (*CODE_AND_YEAR, "unit_value")
-
 
 def merge_preview(sound: DataFrame, history: DataFrame) -> DataFrame:
     """What each row would insert or close if it alone were merged; idle rows are left out."""
     n_closable = F.expr("count_if(end_date IS NULL AND unit_value IS NOT NULL)")
-    values = history.groupBy(*_VALUE_KEY).agg(n_closable.alias("n_open_alike"))
+    values = history.groupBy(*VALUE_KEY).agg(n_closable.alias("n_open_alike"))
     years = history.groupBy(*CODE_AND_YEAR).agg(n_closable.alias("n_open"))
     codes = history.selectExpr("code", "true AS is_known").distinct()
     action = """CASE
@@ -30,7 +28,7 @@ def merge_preview(sound: DataFrame, history: DataFrame) -> DataFrame:
         ELSE 'close_only'
         END AS action"""
     return (
-        sound.transform(join_lookup, values, _VALUE_KEY)
+        sound.transform(join_lookup, values, VALUE_KEY)
         .transform(join_lookup, years, CODE_AND_YEAR)
         .withColumn("n_closed", F.expr("zeroifnull(n_open) - zeroifnull(n_open_alike)"))
         .where("n_open_alike IS NULL OR n_closed > 0")
@@ -51,7 +49,7 @@ def history_by_date(sound: DataFrame) -> DataFrame:
         "code",
         "unit_value",
         "start_date",
-        "next.start_date AS end_date",
+        "next_step.start_date AS end_date",
         "inserted_at AS insert_dttm",
         "release_name",
     )
@@ -59,14 +57,14 @@ def history_by_date(sound: DataFrame) -> DataFrame:
 
 def reverted_values(sound: DataFrame) -> DataFrame:
     """The rows that, in load order, change a code back to a value it had earlier in the year."""
-    rows = materialize(sound.select(*_VALUE_KEY, *BY_RELEASE_AND_DATE))
+    rows = materialize(sound)
     changes = value_changes(with_step(rows, BY_RELEASE_AND_DATE))
     recurring = (
-        changes.groupBy(*_VALUE_KEY)
+        changes.groupBy(*VALUE_KEY)
         .agg(F.expr("min(step) AS first_step"), F.expr("count(*) AS n_changes"))
         .where("n_changes > 1")
     )
-    return join_lookup(changes, recurring, _VALUE_KEY, "inner", "step > first_step").selectExpr(
+    return join_lookup(changes, recurring, VALUE_KEY, "inner", "step > first_step").selectExpr(
         "release_name",
         "code",
         "start_date",
@@ -82,7 +80,7 @@ def out_of_order_releases(sound: DataFrame) -> DataFrame:
     # A release's own rows come in date order, so only an earlier release can supply a later date.
     overtaking = "IF(newest > start_date, newest, NULL)"
     return (
-        OrderedGroups(rows, CODE_AND_YEAR, BY_RELEASE_AND_DATE)
+        OrderedGroups.of(rows, CODE_AND_YEAR, BY_RELEASE_AND_DATE)
         .scan(rows, newest=max_before("start_date"))
         .groupBy("release_name")
         .agg(
@@ -115,7 +113,7 @@ def load_groups(releases: DataFrame, sound: DataFrame) -> DataFrame:
     """The releases in groups that share no code and year, each with its place in its group."""
     members = group_releases(releases, sound, CODE_AND_YEAR)
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    numbered = OrderedGroups(members, ["group_name"], ["release_name"]).number(members, "load_seq")
-    return join_lookup(numbered, sizes, ["group_name"]).select(
+    groups = OrderedGroups.of(members, ["group_name"], ["release_name"])
+    return join_lookup(groups.number(members, "load_seq"), sizes, ["group_name"]).select(
         "release_name", "group_name", "group_size", "load_seq"
     )

@@ -127,7 +127,7 @@ def _timeline(charges: DataFrame, history: DataFrame) -> DataFrame:
     # A stamp has no charge id, so it sorts before the postings of the same moment.
     is_stamp = "bigint(charge_id IS NULL)"
     return materialize(
-        OrderedGroups(events, CODE_AND_YEAR, ["moment", "charge_id"])
+        OrderedGroups.of(events, CODE_AND_YEAR, ["moment", "charge_id"])
         .scan(events, epoch=sum_before(is_stamp))
         .withColumn("epoch", F.expr(f"zeroifnull(epoch) + {is_stamp}"))
     )

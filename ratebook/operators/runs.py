@@ -34,7 +34,7 @@ def run_outcomes(events: DataFrame) -> DataFrame:
     )
     duration = microseconds_between(F.col("started_at"), F.col("ended_at")).alias("duration_us")
     return (
-        OrderedGroups(events, ["source_name"], ["logged_at"])
+        OrderedGroups.of(events, ["source_name"], ["logged_at"])
         .scan(_moments(events), last_start=previous("started_at"))
         .groupBy("source_name", F.coalesce("started_at", "last_start").alias("started_at"))
         .agg(
@@ -61,7 +61,7 @@ def overdue_runs(events: DataFrame, limit: timedelta = RUN_TIME_LIMIT) -> DataFr
     ).where("moment IS NOT NULL")
     failed_at = "IF(n_errors > 0, moment, NULL)"
     return (
-        OrderedGroups(events, ["source_name"], ["moment", "is_deadline"])
+        OrderedGroups.of(events, ["source_name"], ["moment", "is_deadline"])
         .scan(
             timeline,
             ends_before=sum_before("n_ends"),

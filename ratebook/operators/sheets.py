@@ -178,7 +178,7 @@ def rates_in_series(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> D
     rates = unmodified_rates(dated, publisher).select(series, *order, "code", "unit_value")
     rates = materialize(rates).where("unit_value IS NOT NULL")
     files = materialize(rates.select("series", *order).distinct())
-    neighbours = OrderedGroups(files, ["series"], order).scan(
+    neighbours = OrderedGroups.of(files, ["series"], order).scan(
         files,
         previous_file=previous("file_name"),
         next_sheet=following("struct(effective_date, file_name)"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.skew import join_lookup
 from ratebook.operators.valuation import UNIT_AND_YEAR, service_month
+from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
 # HyperLogLog sketches of 2**14 registers: at most 16 kB each, with a standard error of 0.8%.
@@ -26,7 +27,8 @@ _CODES_PER_BLOCK = 14
 def history_sketches(history: DataFrame) -> DataFrame:
     """Per year, the number of rows and sketches of the distinct ``codes`` and ``keys``."""
     key = F.struct(F.isnull("code"), "code", F.isnull("start_date"), "start_date", "end_date")
-    return history.groupBy("yr").agg(
+    years = _in_few_tasks(history).groupBy("yr")
+    return years.agg(
         F.count("*").alias("n_rows"),
         _distinct_sketch(F.col("code")).alias("codes"),
         _distinct_sketch(key).alias("keys"),
@@ -67,6 +69,11 @@ def unit_code_counts(charges: DataFrame) -> DataFrame:
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """A group's sketches meet in one task, so a huge scan must not make one for every split."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def _distinct_sketch(value: Column) -> Column:
     # Hashing first admits structs, and empty text, which the sketch itself would skip.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
@@ -102,7 +109,7 @@ def encounter_quantiles(valued: DataFrame) -> DataFrame:
 
 def frequent_codes(charges: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The codes estimated to hold at least a share of the rows, in one scan and fixed memory."""
-    summary = charges.where(F.col("code").isNotNull()).selectExpr(
+    summary = _in_few_tasks(charges.where("code IS NOT NULL")).selectExpr(
         f"approx_top_k(code, {int(2 / min_share)}, {_TRACKED_CODES}) AS leaders",
         "count(*) AS n_total",
     )

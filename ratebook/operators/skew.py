@@ -1,19 +1,21 @@
 """Joins and windows that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
 # Session setting: a group of at most this many rows is never split, whatever its share.
 MIN_HOT_ROWS = "spark.ratebook.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 2000
 
-_MAX_HOT_GROUPS = 4096
-_PARTS_PER_PARTITION = 4
+_MAX_HOT_GROUPS = 512
+_PARTS_PER_TASK = 4
 _EARLIER_ROWS = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
@@ -21,10 +23,6 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share out rows that are costly to parse, if their scan would leave most cores idle.
 
@@ -57,18 +55,21 @@ def join_lookup(
     return rows.join(lookup, F.expr(" AND ".join([*terms, f"({condition})"])), how).drop(*theirs)
 
 
-def hot_groups(spark: SparkSession, keys: Sequence[str]) -> Column:
-    """An aggregate that finds the groups that are each larger than a shuffle partition should be.
+def hot_groups(rows: DataFrame, keys: Sequence[str], *also: Column) -> Row:
+    """Find the groups that are each more than one task's fair share of the rows.
 
-    It gives a map from each one's hash to the number of parts to split it into, and needs one
-    pass and a frequent-items sketch of fixed size.
+    The result's ``hot`` maps each one's hash to the number of parts to split it into. It takes
+    one pass, in which other aggregates are ``also`` computed, and a sketch of fixed size per task.
     """
-    n_shares = min(shuffle_partitions(spark), _MAX_HOT_GROUPS)
-    fair_size = f"count(*) / {n_shares}"
-    leaders = f"approx_top_k({_hash(keys)}, {n_shares}, {16 * n_shares})"
-    hot = f"filter({leaders}, g -> g.count > greatest({fair_size}, {min_hot_rows(spark)}))"
-    n_parts = f"int(ceil({_PARTS_PER_PARTITION} * g.count / ({fair_size})))"
-    return F.expr(f"map_from_entries(transform({hot}, g -> struct(g.item, {n_parts})))")
+    spark = rows.sparkSession
+    n_tasks = parallelism(spark)
+    n_shares = min(n_tasks, _MAX_HOT_GROUPS)
+    leaders = f"approx_top_k({_hash(keys)}, {n_shares}, {8 * n_shares})"
+    is_hot = f"g.count > greatest(count(*) / {n_shares}, {min_hot_rows(spark)})"
+    n_parts = f"int(ceil({_PARTS_PER_TASK * n_tasks} * g.count / count(*)))"
+    entries = f"transform(filter({leaders}, g -> {is_hot}), g -> struct(g.item, {n_parts}))"
+    # One task combines the sketches, so a scan of very many splits must not make one for each.
+    return rows.coalesce(n_tasks).agg(F.expr(f"map_from_entries({entries}) AS hot"), *also).first()
 
 
 def join_salted(
@@ -140,33 +141,39 @@ def max_before(value: str) -> Running:
     )
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
     """Windows over ordered groups that never send a hot group through one task.
 
-    The key columns of ``like`` are read once to find the hot groups. Without any, ``scan`` is a
-    plain window. Otherwise the rows are range-partitioned, which cuts each hot group into blocks
-    of consecutive rows. The window then runs per block, and each block is handed a summary of
-    the others. The cuts affect only how the work is spread, never the result.
+    Without ``hot`` groups, ``scan`` is a plain window. Otherwise the rows are range-partitioned,
+    which cuts each hot group into blocks of consecutive rows. The window then runs per block, and
+    each block is handed a summary of the others. The cuts affect only how the work is spread,
+    never the result.
 
     Null is a key like any other. Within a group, no two scanned rows may tie in ``order``.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
-        self._hot = like.agg(hot_groups(like.sparkSession, keys)).first()[0]
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot: Collection[int]
+
+    @classmethod
+    def of(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Take the hot groups from rows that are cheap to read and keyed like those to scan."""
+        return cls(keys, order, hot_groups(like, keys).hot)
 
     def scan(self, rows: DataFrame, **figures: Running) -> DataFrame:
         """Add one column for each named figure."""
-        if not self._hot:
+        if not self.hot:
             return rows.withColumns(
-                {name: figure.over(self._keys, self._order) for name, figure in figures.items()}
+                {name: figure.over(self.keys, self.order) for name, figure in figures.items()}
             )
 
-        blocks, block_keys = self._cut_into_blocks(rows), [*self._keys, "_block"]
+        blocks, block_keys = self._cut_into_blocks(rows), [*self.keys, "_block"]
         # At most one row per range partition and one more per hot group, whatever the data.
         carried = F.broadcast(self._from_other_blocks(blocks, figures))
         combined = {
-            name: figure.combine(figure.over(block_keys, self._order), F.col(f"_carried.{name}"))
+            name: figure.combine(figure.over(block_keys, self.order), F.col(f"_carried.{name}"))
             for name, figure in figures.items()
         }
         return (
@@ -182,26 +189,26 @@ class OrderedGroups:
 
     def _cut_into_blocks(self, rows: DataFrame) -> DataFrame:
         """Number the blocks of hot groups. The rows are stored so that every reader agrees."""
-        n_blocks = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        is_hot = F.expr(_is_among(self._keys, self._hot))
-        ranges = rows.repartitionByRange(n_blocks, *self._keys, *self._order)
+        n_blocks = _PARTS_PER_TASK * parallelism(rows.sparkSession)
+        is_hot = F.expr(_is_among(self.keys, self.hot))
+        ranges = rows.repartitionByRange(n_blocks, *self.keys, *self.order)
         return materialize(ranges.withColumn("_block", F.when(is_hot, F.spark_partition_id())))
 
     def _from_other_blocks(self, blocks: DataFrame, figures: dict[str, Running]) -> DataFrame:
         def summary(figure: Running) -> Column:
             value = F.expr(figure.value)
-            return figure.summarize(value, F.when(value.isNotNull(), F.struct(*self._order)))
+            return figure.summarize(value, F.when(value.isNotNull(), F.struct(*self.order)))
 
         summaries = (
             blocks.where("_block IS NOT NULL")
-            .groupBy(*self._keys, "_block")
+            .groupBy(*self.keys, "_block")
             .agg(*(summary(figure).alias(name) for name, figure in figures.items()))
         )
         carried = [
-            figure.over(self._keys, ["_block"], name).alias(name)
+            figure.over(self.keys, ["_block"], name).alias(name)
             for name, figure in figures.items()
         ]
-        return summaries.select(*self._keys, "_block", F.struct(*carried).alias("_carried"))
+        return summaries.select(*self.keys, "_block", F.struct(*carried).alias("_carried"))
 
 
 def _with_key_types_of(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -211,7 +218,7 @@ def _with_key_types_of(rows: DataFrame, lookup: DataFrame, keys: Sequence[str])
     return lookup.withColumns(casts) if casts else lookup
 
 
-def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+def _is_among(keys: Sequence[str], hashes: Collection[int]) -> str:
     return f"{_hash(keys)} IN ({', '.join(map(str, hashes))})"
 
 

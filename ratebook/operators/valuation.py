@@ -93,7 +93,7 @@ def provider_productivity(valued: DataFrame) -> DataFrame:
     )
     scores = providers.groupBy(*UNIT_AND_YEAR, "rvu", F.expr("-rvu AS best_first")).count()
     ranks = (
-        OrderedGroups(providers, UNIT_AND_YEAR, ["best_first"])
+        OrderedGroups.of(providers, UNIT_AND_YEAR, ["best_first"])
         .scan(scores, n_better=sum_before("count"))
         .selectExpr(*UNIT_AND_YEAR, "rvu", "int(zeroifnull(n_better) + 1) AS unit_rank")
     )

@@ -36,13 +36,16 @@ def sheet_records(
     spark: SparkSession, source: str, target: str | None = None, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
     """Unpack every rate sheet into a table of raw, ordered records; log those that fail."""
-    warehouse = Warehouse(spark, target)
-    unpacked = materialize(_sheets(spark, source, publisher).drop("head"))
-    warehouse.commit(
-        Replace(SHEET_RECORDS, sheets.sheet_records(unpacked)),
-        RunLog(warehouse, "sheet_records").errors("extract", unpacked.where("reason IS NOT NULL")),
-    )
-    return warehouse.read(SHEET_RECORDS)
+    archives, warehouse = _archives(Inputs(spark, source), publisher), Warehouse(spark, target)
+    warehouse.commit(Replace(SHEET_RECORDS, sheets.sheet_records(read_sheets(archives, publisher))))
+    records = warehouse.read(SHEET_RECORDS)
+
+    # Only the few archives that gave no record are opened again, to learn why.
+    silent = archives.select("file_name").join(records.where("rec_no = 0"), "file_name", "anti")
+    reopened = read_sheets(archives.join(materialize(silent), "file_name", "semi"), publisher)
+    log = RunLog(warehouse, "sheet_records")
+    warehouse.commit(log.errors("extract", reopened.where("reason IS NOT NULL")))
+    return records
 
 
 def effective_dates(

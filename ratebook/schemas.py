@@ -13,6 +13,7 @@ MONEY = "decimal(38,2)"
 # The scope of a chain of versions. The code comes first because Spark sorts by a prefix of the
 # first key, and falls back on comparing whole rows only where that ties.
 CODE_AND_YEAR = ("code", "yr")
+VALUE_KEY = (*CODE_AND_YEAR, "unit_value")
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ BILLED_CODES = Table(
 SEEN_RATES = Table(
     "seen_rates",
     f"yr int, code {TEXT}, unit_value {RATE}, effective_date timestamp_ntz, release_name string",
-    key=(*CODE_AND_YEAR, "unit_value"),
+    key=VALUE_KEY,
     partition="yr",
 )
 LATEST_RATES = Table(

@@ -21,3 +21,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a large stage should have: as for a shuffle, or one per core."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)

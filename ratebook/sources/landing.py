@@ -1,6 +1,6 @@
 """The landing folder, in which downloaded archives lie as files.
 
-Spark's file sources pass over names that begin with ``.`` or ``_`` and stumble over a few
+Spark's file sources pass over names that begin with ``.`` or ``_`` and stumble over unusual
 characters. ``land_files`` percent-encodes those and ``scan_folder`` decodes them again.
 """
 
@@ -15,13 +15,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.session import parallelism
 from ratebook.sources.files import Location
 
 # Tasks carry this code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_AWKWARD = re.compile(r"^[._]|_$|[%/:\\*?\[\]{}\x00-\x1f]")
-_TASKS_PER_PARTITION = 2
+_AWKWARD = re.compile(r"^[._]|_$|[^A-Za-z0-9._ -]")
 
 
 def land_files(files: DataFrame, folder: str) -> int:
@@ -41,7 +41,7 @@ def land_files(files: DataFrame, folder: str) -> int:
                 draft = f"{path}/.{uuid.uuid4().hex}"
                 with store.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                safe_name = _AWKWARD.sub(lambda found: f"%{ord(found[0]):02X}", name)
+                safe_name = _AWKWARD.sub(lambda found: "%" + found[0].encode().hex("%"), name)
                 store.move(draft, f"{path}/{safe_name}")
             yield batch.select(["file_name"])
 
@@ -61,13 +61,12 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Looking into subfolders and then dropping them stops Spark from taking one named like
     # "year=2022" for a partition and ignoring the files beside it.
     depth = uri.count("/") + 1
-    # Spark reckons 4 MB for opening a file, and would start a task for every few dozen archives.
-    n_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     filled = (
         spark.read.load(uri, format="binaryFile", recursiveFileLookup=True)
         .where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
         .select(F.substring_index("path", "/", -1).alias("name"), "content")
-        .coalesce(n_tasks)
+        # Spark reckons 4 MB for opening a file, and would start a task per few dozen archives.
+        .coalesce(parallelism(spark))
     )
     # The binary source skips empty files, but a failed download must be seen to be rejected.
     empty = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, "name string")

@@ -31,11 +31,11 @@ def largest_share(rows, *needed: str) -> float:
     return max(task[1] for task in tasks.collect()) / N_ROWS
 
 
-def test_hot_groups_are_found_and_sized(spark, lopsided):
-    hot = lopsided.agg(skew.hot_groups(spark, ["key"])).first()[0]
+def test_hot_groups_are_found_and_sized(lopsided):
+    hot = skew.hot_groups(lopsided, ["key"]).hot
     assert len(hot) == 2 and all(16 <= n_parts <= 32 for n_parts in hot.values())
-    assert lopsided.agg(skew.hot_groups(spark, ["id"])).first()[0] == {}
-    assert lopsided.limit(0).agg(skew.hot_groups(spark, ["key"])).first()[0] == {}
+    assert skew.hot_groups(lopsided, ["id"]).hot == {}
+    assert skew.hot_groups(lopsided.limit(0), ["key"]).hot == {}
 
 
 def test_a_scan_in_blocks_equals_a_plain_window(lopsided):
@@ -43,7 +43,7 @@ def test_a_scan_in_blocks_equals_a_plain_window(lopsided):
         kind.__name__: kind("sparse")
         for kind in (skew.previous, skew.following, skew.sum_before, skew.max_before)
     }
-    scanned = skew.OrderedGroups(lopsided, ["key"], ["id"]).scan(lopsided, **figures)
+    scanned = skew.OrderedGroups.of(lopsided, ["key"], ["id"]).scan(lopsided, **figures)
     earlier = "PARTITION BY key ORDER BY id {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     plain = lopsided.selectExpr(
         "*",
@@ -57,14 +57,14 @@ def test_a_scan_in_blocks_equals_a_plain_window(lopsided):
 
 
 def test_rows_are_numbered_across_blocks(lopsided):
-    numbered = skew.OrderedGroups(lopsided, ["key"], ["id"]).number(lopsided, "place")
+    numbered = skew.OrderedGroups.of(lopsided, ["key"], ["id"]).number(lopsided, "place")
     plain = lopsided.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)")
     assert_rows(numbered, plain)
 
 
 def test_a_salted_join_spreads_the_hot_keys(spark, lopsided):
     lookup = spark.range(500).selectExpr("int(id) AS key", "id * 2 AS doubled")
-    hot = lopsided.agg(skew.hot_groups(spark, ["key"])).first()[0]
+    hot = skew.hot_groups(lopsided, ["key"]).hot
     salted = skew.join_salted(lopsided, lookup, ["key"], hot)
     assert_rows(salted, lopsided.join(lookup, "key", "left").select(*salted.columns))
     assert largest_share(salted, "doubled") < 0.2
