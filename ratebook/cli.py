@@ -19,7 +19,6 @@ from ratebook.plans import archives, charges, history, loads, monitoring, replay
 from ratebook.publisher import Publisher
 from ratebook.schemas import LEDGER
 from ratebook.session import build_session
-from ratebook.sources.inputs import Inputs
 from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming import jobs as streams
 from ratebook.streaming.feeds import Feed
@@ -78,11 +77,8 @@ def _run_stream(
     feed: str,
     target: str,
     interval: str | None,
-    source: str | None = None,
     **options: object,
 ) -> int:
-    if source:
-        options["inputs"] = Inputs(spark, source, target)
     job(Feed(spark, feed, interval), Warehouse(spark, target), **options).awaitTermination()
     return 0
 
@@ -96,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job, run=run)
         parameters = inspect.signature(job).parameters
-        if parameters.keys() & {"source", "inputs"}:
+        if "source" in parameters:
             command.add_argument("--source", required=True, help=_HELP["source"])
         for parameter in parameters.values():
             if parameter.default is not parameter.empty:

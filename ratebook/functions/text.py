@@ -42,7 +42,7 @@ def series_of_release(release_name: Column | str) -> Column:
 
 def plain_code(code: Column) -> Column:
     """A code without what data entry tends to alter: padding, case and leading zeros."""
-    return F.ltrim(ascii_upper(F.trim(code)), F.lit("0"))
+    return F.regexp_replace(ascii_upper(F.trim(code)), "^0+", "")
 
 
 def too_long(text: Column | str) -> Column:

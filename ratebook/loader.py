@@ -18,11 +18,9 @@ from ratebook.operators import discovery
 from ratebook.operators.billing import billed_codes
 from ratebook.operators.extract import Extract, extract_rates, queued_archives
 from ratebook.operators.history import key_statistics
-from ratebook.operators.merge import (
-    BY_RELEASE_AND_DATE,
-    BY_RELEASE_AND_FILE,
+from ratebook.operators.merge import BY_RELEASE_AND_DATE, BY_RELEASE_AND_FILE, Merge
+from ratebook.operators.merge_policies import (
     Failure,
-    Merge,
     ahead_of,
     first_failure,
     merge_around_clashes,
@@ -57,30 +55,41 @@ def default_load_time(target: str | None) -> datetime:
     return datetime.now() if target else TRIAL_LOAD_TIME
 
 
+def current_billed_codes(inputs: Inputs) -> DataFrame:
+    """The billed codes: from a scan of the charges, unless a stream keeps them in the warehouse."""
+    if inputs.warehouse and inputs.warehouse.has(BILLED_CODES):
+        return inputs.warehouse.read(BILLED_CODES)
+    return billed_codes(inputs.charges, inputs.units)
+
+
 @dataclass(frozen=True)
 class Loader:
-    """One load into the warehouse of ``log``, starting from the inputs' history if it has none.
+    """One load into the warehouse of ``log``, starting from the source's history if it has none.
 
     Versions made from archives are stamped with ``load_time``; staged rows bring their own stamp.
     """
 
     log: RunLog
-    inputs: Inputs
+    source: str
     load_time: datetime
     publisher: Publisher = FEE_SCHEDULE
 
+    @cached_property
+    def inputs(self) -> Inputs:
+        return Inputs(self.log.warehouse.spark, self.source, self.log.warehouse.root)
+
     def load_in_order(self, downloads: DataFrame, files: DataFrame) -> list[Write]:
         """Merge pending downloads from the landed files, up to the first release that fails."""
         archives = discovery.archives_among(files, self.publisher)
         listed = discovery.in_load_order(discovery.with_landed_file(downloads, archives))
-        queue = discovery.pending_releases(listed, self._loaded)
+        queue = discovery.pending_releases(listed, self.inputs.loaded_releases)
 
         # Each check looks only at the releases ahead of what the checks before it found.
         failure = first_failure(discovery.missing_archives(queue))
         extract = self._extract(queued_archives(queue.where(ahead_of(failure)), archives))
         failure = first_failure(extract.failures) or failure
         staged = extract.candidates.where(ahead_of(failure))
-        merge, clash = merge_until_clash(self._history, staged, BY_RELEASE_AND_FILE)
+        merge, clash = merge_until_clash(self.inputs.history, staged, BY_RELEASE_AND_FILE)
         failure = clash or failure
 
         counts = extract.verdicts.select("release_name", "n_staged")
@@ -93,14 +102,14 @@ class Loader:
     def merge_in_order(self, staged: DataFrame) -> list[Write]:
         """Merge staged text release by release, up to the first faulty or clashing one."""
         typed = self._type_pending(staged)
-        merge, failure = merge_until_failure(self._history, typed)
+        merge, failure = merge_until_failure(self.inputs.history, typed)
         return self._store_up_to(failure, merge, _staged_releases(typed))
 
     def merge_by_group(self, staged: DataFrame) -> list[Write]:
         """Merge staged text so that a failure holds up only releases chained to it by a code."""
         typed = self._type_pending(staged)
         groups = group_releases(typed, typed, ["code"])
-        merge, failures = merge_each_group(self._history, typed, groups)
+        merge, failures = merge_each_group(self.inputs.history, typed, groups)
         stops = failures.selectExpr("group_name", "release_name AS stops_at")
         entries = _staged_releases(typed).join(groups, "release_name")
         writes = self._store_stopped(merge, join_lookup(entries, stops, ["group_name"]))
@@ -110,12 +119,12 @@ class Loader:
         """Merge staged text so that values can return, setting faulty and clashing rows aside."""
         typed = self._type_pending(staged)
         merge, clashing = merge_around_clashes(
-            self._history, typed.where("fault IS NULL"), BY_RELEASE_AND_DATE, reopen=True
+            self.inputs.history, typed.where("fault IS NULL"), BY_RELEASE_AND_DATE, reopen=True
         )
         refused = typed.where("fault IS NOT NULL").unionByName(clashing.drop("step"))
         return [
             self._store(merge),
-            Append(LEDGER, _ledger(_staged_releases(typed), merge)),
+            self._add_to_ledger(_ledger(_staged_releases(typed), merge)),
             self.log.quarantine(refused.withColumn("reason", F.expr("coalesce(fault, 'clash')"))),
         ]
 
@@ -124,18 +133,18 @@ class Loader:
     ) -> list[Write]:
         """Merge the archives that are not held, setting rejects and clashing rows aside."""
         archives = discovery.pending_releases(self._archives(files), self._held)
-        extract = self._extract(archives.join(self._loaded, "file_name", "left_anti"))
-        merge, clashing = merge_around_clashes(self._history, extract.rates, order)
+        extract = self._extract(archives.join(self.inputs.loaded_releases, "file_name", "anti"))
+        merge, clashing = merge_around_clashes(self.inputs.history, extract.rates, order)
         return [
             self._store(merge),
-            Append(LEDGER, _ledger(self._stamped(extract.accepted), merge)),
+            self._add_to_ledger(_ledger(self._stamped(extract.accepted), merge)),
             *self._set_aside(extract, clashing),
         ]
 
     def rebuild(self, files: DataFrame) -> list[Write]:
         """Replace the history and the ledger by the outcome of loading archives from nothing."""
         extract = self._extract(self._archives(files))
-        merge, clashing = merge_around_clashes(self._no_history, extract.rates, BY_RELEASE_AND_FILE)
+        merge, clashing = self._merge_from_nothing(extract.rates)
         return [
             Replace(HISTORY, merge.versions),
             Replace(LEDGER, _ledger(self._stamped(extract.accepted), merge)),
@@ -144,38 +153,15 @@ class Loader:
 
     def fill_gaps(self, files: DataFrame) -> tuple[DataFrame, list[Write]]:
         """Build, from archives done before, the versions of years and codes that are missing."""
-        done = discovery.done_releases(self._archives(files), self._held, self._loaded)
-        extract = self._extract(done)
-        covered = self._history.select(*CODE_AND_YEAR).distinct()
+        history, loaded = self.inputs.history, self.inputs.loaded_releases
+        extract = self._extract(discovery.done_releases(self._archives(files), self._held, loaded))
+        covered = history.select(*CODE_AND_YEAR).distinct()
         missing = materialize(join_lookup(extract.rates, covered, CODE_AND_YEAR, "left_anti"))
-        merge, clashing = merge_around_clashes(self._no_history, missing, BY_RELEASE_AND_FILE)
+        merge, clashing = self._merge_from_nothing(missing)
         added = merge.history
-        rows = added if self.log.warehouse.has(HISTORY) else self._history.unionByName(added)
+        rows = added if self.log.warehouse.has(HISTORY) else history.unionByName(added)
         return added, [Append(HISTORY, rows), *self._set_aside(extract, clashing)]
 
-    def _extract(self, archives: DataFrame) -> Extract:
-        """Read archives. The charges are scanned unless a stream keeps the billed codes."""
-        warehouse = self.log.warehouse
-        if warehouse.has(BILLED_CODES):
-            billed = warehouse.read(BILLED_CODES)
-        else:
-            billed = billed_codes(self.inputs.charges, self.inputs.units)
-        contents = archives.drop("url", "landed_at")
-        return extract_rates(contents, billed, self.load_time, self.publisher)
-
-    @cached_property
-    def _history(self) -> DataFrame:
-        warehouse = self.log.warehouse
-        return warehouse.read(HISTORY) if warehouse.has(HISTORY) else self.inputs.history
-
-    @cached_property
-    def _no_history(self) -> DataFrame:
-        return no_rows(self.inputs.spark, HISTORY)
-
-    @cached_property
-    def _loaded(self) -> DataFrame:
-        return self.log.warehouse.read(LEDGER).where("status = 'loaded'")
-
     @cached_property
     def _held(self) -> DataFrame:
         return discovery.held_archives(self.inputs.held_files, self.publisher)
@@ -183,8 +169,16 @@ class Loader:
     def _archives(self, files: DataFrame) -> DataFrame:
         return spread(discovery.archives_among(files, self.publisher), "file_name")
 
+    def _extract(self, archives: DataFrame) -> Extract:
+        contents, billed = archives.drop("url", "landed_at"), current_billed_codes(self.inputs)
+        return extract_rates(contents, billed, self.load_time, self.publisher)
+
+    def _merge_from_nothing(self, rates: DataFrame) -> tuple[Merge, DataFrame]:
+        return merge_around_clashes(no_rows(self.inputs.spark, HISTORY), rates, BY_RELEASE_AND_FILE)
+
     def _type_pending(self, staged: DataFrame) -> DataFrame:
-        return materialize(type_staging(discovery.pending_releases(staged, self._loaded)))
+        pending = discovery.pending_releases(staged, self.inputs.loaded_releases)
+        return materialize(type_staging(pending))
 
     def _stamped(self, entries: DataFrame) -> DataFrame:
         return entries.withColumn("loaded_at", time_literal(self.load_time))
@@ -203,13 +197,19 @@ class Loader:
         return [*writes, self.log.failure(**asdict(failure))] if failure else writes
 
     def _store_stopped(self, merge: Merge, entries: DataFrame) -> list[Write]:
-        """Store a merge that may have stopped. Its entries supersede those still open."""
+        """Store a merge that may have stopped. Its entries replace all unfinished ones."""
         return [
             self._store(merge),
             Replace(HISTORY_STATISTICS, key_statistics(merge.history)),
-            Replace(LEDGER, self._loaded.unionByName(_ledger(entries, merge))),
+            Replace(LEDGER, self.inputs.loaded_releases.unionByName(_ledger(entries, merge))),
         ]
 
+    def _add_to_ledger(self, entries: DataFrame) -> Write:
+        """Record loaded releases, which an earlier run may have left as failed or waiting."""
+        unfinished = self.log.warehouse.read(LEDGER).where("status <> 'loaded'")
+        updated = discovery.pending_releases(unfinished, entries).unionByName(entries)
+        return Replace(LEDGER, self.inputs.loaded_releases.unionByName(updated))
+
     def _set_aside(self, extract: Extract, clashing: DataFrame) -> list[Write]:
         return [
             self.log.errors("extract", extract.rejected),
@@ -226,7 +226,7 @@ def _staged_releases(typed: DataFrame) -> DataFrame:
 def _ledger(entries: DataFrame, merge: Merge) -> DataFrame:
     """A ledger row for each release or archive. Only those loaded have counts and a time.
 
-    Entries are loaded unless they have a ``stops_at``, the failed release, that is not after them.
+    An entry may have a ``stops_at``: the release at which its part of the load failed.
     """
     key = [name for name in BY_RELEASE_AND_FILE if name in entries.columns]
     absent = {"file_name", "load_seq", "stops_at"} - set(entries.columns)

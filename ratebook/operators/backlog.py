@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.discovery import missing_archives
 from ratebook.operators.extract import Extract
-from ratebook.operators.merge import BY_RELEASE_AND_FILE, as_clashes, split_off_clashes, with_step
-from ratebook.operators.skew import OrderedGroups, following, max_before
+from ratebook.operators.merge import BY_RELEASE_AND_FILE, split_off_clashes, with_step
+from ratebook.operators.merge_policies import as_clashes
+from ratebook.operators.windows import OrderedGroups, following, max_before
 from ratebook.sources.scratch import materialize
 
 

@@ -13,7 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.skew import OrderedGroups, join_lookup, max_before, min_hot_rows
+from ratebook.operators.skew import join_lookup, min_hot_rows
+from ratebook.operators.windows import OrderedGroups, max_before
 from ratebook.schemas import HISTORY, VALUE_KEY
 from ratebook.sources.scratch import materialize
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratebook.functions.markup import link_targets
 from ratebook.functions.text import contains_any_case, first_number, release_of_file
 from ratebook.operators import graphs
-from ratebook.operators.skew import OrderedGroups, join_lookup, previous
+from ratebook.operators.skew import join_lookup
+from ratebook.operators.windows import OrderedGroups, previous
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.sources.scratch import materialize
 

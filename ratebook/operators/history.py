@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.text import too_long
 from ratebook.functions.times import format_time, time_literal
-from ratebook.operators.skew import OrderedGroups, join_lookup, sum_before
+from ratebook.operators.skew import join_lookup
+from ratebook.operators.windows import OrderedGroups, sum_before
 from ratebook.schemas import CODE_AND_YEAR, HISTORY
 from ratebook.sources.scratch import materialize
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.clashes import clashing_steps, rows_to_set_aside
 from ratebook.operators.rates import Demand
-from ratebook.operators.skew import OrderedGroups, following, join_lookup, previous
+from ratebook.operators.skew import join_lookup
+from ratebook.operators.windows import OrderedGroups, following, previous
 from ratebook.schemas import CODE_AND_YEAR, HISTORY, VALUE_KEY
 from ratebook.sources.scratch import materialize
 
@@ -31,18 +32,6 @@ from ratebook.sources.scratch import materialize
 BY_RELEASE_AND_DATE = ("release_name", "start_date")
 BY_RELEASE_AND_FILE = ("release_name", "file_name")
 
-_FAILURE_FIELDS = ("release_name", "stage", "reason", "detail")
-
-
-@dataclass(frozen=True)
-class Failure:
-    """The release at which a load stops, and why."""
-
-    release_name: str
-    stage: str
-    reason: str
-    detail: str
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -61,10 +50,9 @@ class Merge:
         return self.other_years.unionByName(self.versions.select(*HISTORY.columns))
 
     def clashes(self) -> DataFrame:
-        """As failures, the steps that broke the history key."""
+        """The ``code`` and ``step`` of each row that broke the history key."""
         bystanders = self.other_years.where(_dated_in(self.years))
-        rows = self.versions.unionByName(bystanders, allowMissingColumns=True)
-        return as_clashes(clashing_steps(rows))
+        return clashing_steps(self.versions.unionByName(bystanders, allowMissingColumns=True))
 
     def before(self, release_name: Column) -> Merge:
         """The merge without a release and its successors, which earlier ones never see."""
@@ -93,100 +81,10 @@ class Merge:
         )
 
 
-def first_failure(failures: DataFrame) -> Failure | None:
-    """Of rows with the fields of a failure, the one whose release is loaded first."""
-    first = failures.select(*_FAILURE_FIELDS).orderBy(*_FAILURE_FIELDS).first()
-    return Failure(*first) if first else None
-
-
-def ahead_of(failure: Failure | None) -> Column:
-    """Whether a row's release is loaded before the failed one. Without a failure, all are."""
-    return F.col("release_name") < failure.release_name if failure else F.lit(True)
-
-
-def row_faults(typed: DataFrame) -> DataFrame:
-    """As failures, the typed staging rows that have a ``fault``."""
-    text = "to_json(struct(code, rvu, effective_date, insert_dttm))"
-    return typed.where("fault IS NOT NULL").selectExpr(
-        "release_name",
-        "'validate' AS stage",
-        "fault AS reason",
-        f"concat(fault, ' in the staged row ', {text}) AS detail",
-    )
-
-
-def as_clashes(rows: DataFrame) -> DataFrame:
-    """As failures, rows that name a clashing ``code`` and ``step``."""
-    return rows.selectExpr(
-        "step.release_name",
-        "'merge' AS stage",
-        "'clash' AS reason",
-        "concat('a row for code ', code, ' would break the history key') AS detail",
-    )
-
-
-def merge_until_failure(history: DataFrame, typed: DataFrame) -> tuple[Merge, Failure | None]:
-    """Merge typed staging rows by release name, then date, up to the first release that fails.
-
-    A release fails if any of its rows has a ``fault`` or clashes. It is returned too.
-    """
-    faulty = first_failure(row_faults(typed))
-    merge, clash = merge_until_clash(history, typed.where(ahead_of(faulty)), BY_RELEASE_AND_DATE)
-    return merge, clash or faulty
-
-
-def merge_until_clash(
-    history: DataFrame, staged: DataFrame, order: Sequence[str]
-) -> tuple[Merge, Failure | None]:
-    """Merge whole releases up to the first that has a clashing row, which is returned too.
-
-    ``staged`` holds sound, typed rows; ``order`` begins with ``release_name``.
-    """
-    merge = merge_releases(history, with_step(staged, order))
-    failure = first_failure(merge.clashes())
-    return merge.before(F.lit(failure.release_name)) if failure else merge, failure
-
-
-def merge_each_group(
-    history: DataFrame, typed: DataFrame, groups: DataFrame
-) -> tuple[Merge, DataFrame]:
-    """As ``merge_until_failure``, but a failure stops only its own group. Also returns those.
-
-    ``groups`` gives each ``release_name`` a ``group_name``. No code may occur in two groups.
-    """
-    merge = merge_releases(history, with_step(typed.where("fault IS NULL"), BY_RELEASE_AND_DATE))
-    failures = materialize(
-        join_lookup(row_faults(typed).unionByName(merge.clashes()), groups, ["release_name"])
-        .groupBy("group_name")
-        # Within a release, a faulty row is found before the merge could clash.
-        .agg(F.expr("min(struct(release_name, stage = 'merge', stage, reason, detail)) AS first"))
-        .select("group_name", *(f"first.{name}" for name in _FAILURE_FIELDS))
-    )
-    stops = groups.join(failures.selectExpr("group_name", "release_name AS stops_at"), "group_name")
-    stopped_codes = join_lookup(typed, stops, ["release_name"], "inner").select("code", "stops_at")
-    versions = join_lookup(merge.versions, stopped_codes.distinct(), ["code"])
-    stopped = replace(merge, versions=versions).before(F.col("stops_at"))
-    return replace(stopped, versions=materialize(stopped.versions.drop("stops_at"))), failures
-
-
-def merge_around_clashes(
-    history: DataFrame, staged: DataFrame, order: Sequence[str], reopen: bool = False
-) -> tuple[Merge, DataFrame]:
-    """Merge all sound, typed rows in the given order except those that clash, returned apart."""
-    demand = Demand.of(staged, "start_date")
-    fitting, clashing = split_off_clashes(history, with_step(staged, order), reopen, demand)
-    return merge_releases(history, fitting, reopen, demand), clashing
-
-
-def split_off_clashes(
-    history: DataFrame, staged: DataFrame, reopen: bool = False, demand: Demand | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The staged rows that can be applied in the order of their ``step``, and those that clash."""
-    years = (demand or Demand.of(staged, "start_date")).years
-    in_reach = history.where(F.col("yr").isin(years) | _dated_in(years))
-    clashing = rows_to_set_aside(in_reach, staged, _blocking_values(in_reach, reopen), reopen)
-    key = ["code", "step"]
-    return staged.join(clashing, key, "left_anti"), staged.join(clashing, key, "left_semi")
+def with_step(staged: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the ``step``, which places a row in a load order and carries its date and its stamp."""
+    carried = [name for name in ("start_date", "inserted_at") if name not in order]
+    return staged.withColumn("step", F.struct(*order, *carried))
 
 
 def merge_releases(
@@ -205,12 +103,6 @@ def merge_releases(
     return Merge(demand.years, materialize(versions), other_years)
 
 
-def with_step(staged: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add the ``step``, which places a row in a load order and carries its date and its stamp."""
-    carried = [name for name in ("start_date", "inserted_at") if name not in order]
-    return staged.withColumn("step", F.struct(*order, *carried))
-
-
 def value_changes(staged: DataFrame, demand: Demand | None = None) -> DataFrame:
     """The staged rows that are the first of their year and code or change its value.
 
@@ -263,6 +155,17 @@ def close_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def split_off_clashes(
+    history: DataFrame, staged: DataFrame, reopen: bool = False, demand: Demand | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The staged rows that can be applied in the order of their ``step``, and those that clash."""
+    years = (demand or Demand.of(staged, "start_date")).years
+    in_reach = history.where(F.col("yr").isin(years) | _dated_in(years))
+    clashing = rows_to_set_aside(in_reach, staged, _blocking_values(in_reach, reopen), reopen)
+    key = ["code", "step"]
+    return staged.join(clashing, key, "left_anti"), staged.join(clashing, key, "left_semi")
+
+
 def _blocking_values(history: DataFrame, reopen: bool) -> DataFrame:
     """The codes, years and values whose stored rows keep an equal staged row from inserting."""
     blocking = history.where("end_date IS NULL") if reopen else history

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import graphs
 from ratebook.operators.merge import BY_RELEASE_AND_DATE, value_changes, with_step
-from ratebook.operators.skew import OrderedGroups, join_lookup, max_before
+from ratebook.operators.skew import join_lookup
+from ratebook.operators.windows import OrderedGroups, max_before
 from ratebook.schemas import CODE_AND_YEAR, VALUE_KEY
 from ratebook.sources.scratch import materialize
 

@@ -22,7 +22,8 @@ from ratebook.operators.rates import (
     with_days_in_force,
     with_rate,
 )
-from ratebook.operators.skew import OrderedGroups, join_lookup, join_salted, sum_before
+from ratebook.operators.skew import join_lookup, join_salted
+from ratebook.operators.windows import OrderedGroups, sum_before
 from ratebook.schemas import CODE_AND_YEAR
 from ratebook.sources.scratch import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import duration_literal, microseconds_between
-from ratebook.operators.skew import OrderedGroups, following, previous, sum_before
+from ratebook.operators.windows import OrderedGroups, following, previous, sum_before
 
 RUN_TIME_LIMIT = timedelta(hours=1)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.text import first_number, parse_rate, series_of_release
 from ratebook.functions.times import month_in_text, month_of_abbreviation
-from ratebook.operators.skew import OrderedGroups, following, join_lookup, previous
+from ratebook.operators.skew import join_lookup
+from ratebook.operators.windows import OrderedGroups, following, previous
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.sources.scratch import materialize
 

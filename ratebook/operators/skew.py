@@ -1,28 +1,29 @@
-"""Joins and windows that stay parallel when one key holds a large share of the rows."""
+"""Finding the keys that hold a large share of the rows, and joins that stay parallel on them."""
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.session import parallelism
-from ratebook.sources.scratch import materialize
 
 # Session setting: a group of at most this many rows is never split, whatever its share.
 MIN_HOT_ROWS = "spark.ratebook.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 2000
 
 _MAX_HOT_GROUPS = 512
-_PARTS_PER_TASK = 4
-_EARLIER_ROWS = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_PARTS_PER_CORE = 4
 
 
 def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
+def parts_in_all(spark: SparkSession) -> int:
+    """How finely a whole table would be split. A hot group gets its share of these parts."""
+    return max(parallelism(spark), _PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share out rows that are costly to parse, if their scan would leave most cores idle.
 
@@ -56,22 +57,27 @@ def join_lookup(
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], *also: Column) -> Row:
-    """Find the groups that are each more than one task's fair share of the rows.
+    """Find the groups that are each more than half a task's fair share of the rows.
 
     The result's ``hot`` maps each one's hash to the number of parts to split it into. It takes
     one pass, in which other aggregates are ``also`` computed, and a sketch of fixed size per task.
     """
     spark = rows.sparkSession
     n_tasks = parallelism(spark)
-    n_shares = min(n_tasks, _MAX_HOT_GROUPS)
+    n_shares = min(2 * n_tasks, _MAX_HOT_GROUPS)
     leaders = f"approx_top_k({_hash(keys)}, {n_shares}, {8 * n_shares})"
     is_hot = f"g.count > greatest(count(*) / {n_shares}, {min_hot_rows(spark)})"
-    n_parts = f"int(ceil({_PARTS_PER_TASK * n_tasks} * g.count / count(*)))"
+    n_parts = f"int(ceil({parts_in_all(spark)} * g.count / count(*)))"
     entries = f"transform(filter({leaders}, g -> {is_hot}), g -> struct(g.item, {n_parts}))"
     # One task combines the sketches, so a scan of very many splits must not make one for each.
     return rows.coalesce(n_tasks).agg(F.expr(f"map_from_entries({entries}) AS hot"), *also).first()
 
 
+def is_among(keys: Sequence[str], hashes: Collection[int]) -> str:
+    """SQL for whether a row belongs to one of the ``hot_groups``."""
+    return f"{_hash(keys)} IN ({', '.join(map(str, hashes))})"
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -88,129 +94,13 @@ def join_salted(
     if not hot:
         return join_lookup(rows, lookup, keys, how, condition)
     parts = ", ".join(f"{group}L, {n_parts}" for group, n_parts in hot.items())
-    n_parts = f"IF({_is_among(keys, hot)}, map({parts})[{_hash(keys)}], 1)"
+    n_parts = f"IF({is_among(keys, hot)}, map({parts})[{_hash(keys)}], 1)"
     rows = rows.withColumn("salt", F.expr(f"pmod(hash(*), {n_parts})"))
     every_salt = F.expr(f"explode(sequence(0, {n_parts} - 1))")
     lookup = _with_key_types_of(rows, lookup, keys).withColumn("salt", every_salt)
     return join_lookup(rows, lookup, [*keys, "salt"], how, condition).drop("salt")
 
 
-@dataclass(frozen=True)
-class Running:
-    """A figure drawn from the rows before or after the current one; null if they give none.
-
-    ``window_function`` is SQL that takes it from the ``value`` of other rows. ``summarize``
-    reduces a block's values, given their positions, to one that stands for them all. ``combine``
-    joins the figure from a row's own block with that from the other blocks.
-    """
-
-    value: str
-    window_function: str
-    summarize: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-    def over(self, keys: Sequence[str], order: Sequence[str], value: str | None = None) -> Column:
-        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-        return F.expr(self.window_function.format(value=value or self.value, window=window))
-
-
-def previous(value: str) -> Running:
-    """The nearest earlier value that is not null."""
-    return Running(value, "lag({value}) IGNORE NULLS OVER ({window})", F.max_by, F.coalesce)
-
-
-def following(value: str) -> Running:
-    """The nearest later value that is not null."""
-    return Running(value, "lead({value}) IGNORE NULLS OVER ({window})", F.min_by, F.coalesce)
-
-
-def sum_before(value: str) -> Running:
-    """The sum of the earlier values."""
-    return Running(
-        value,
-        "sum({value}) OVER " + _EARLIER_ROWS,
-        lambda values, _: F.sum(values),
-        lambda own, other: F.coalesce(own + other, own, other),
-    )
-
-
-def max_before(value: str) -> Running:
-    """The greatest of the earlier values."""
-    return Running(
-        value, "max({value}) OVER " + _EARLIER_ROWS, lambda values, _: F.max(values), F.greatest
-    )
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Windows over ordered groups that never send a hot group through one task.
-
-    Without ``hot`` groups, ``scan`` is a plain window. Otherwise the rows are range-partitioned,
-    which cuts each hot group into blocks of consecutive rows. The window then runs per block, and
-    each block is handed a summary of the others. The cuts affect only how the work is spread,
-    never the result.
-
-    Null is a key like any other. Within a group, no two scanned rows may tie in ``order``.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    hot: Collection[int]
-
-    @classmethod
-    def of(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Take the hot groups from rows that are cheap to read and keyed like those to scan."""
-        return cls(keys, order, hot_groups(like, keys).hot)
-
-    def scan(self, rows: DataFrame, **figures: Running) -> DataFrame:
-        """Add one column for each named figure."""
-        if not self.hot:
-            return rows.withColumns(
-                {name: figure.over(self.keys, self.order) for name, figure in figures.items()}
-            )
-
-        blocks, block_keys = self._cut_into_blocks(rows), [*self.keys, "_block"]
-        # At most one row per range partition and one more per hot group, whatever the data.
-        carried = F.broadcast(self._from_other_blocks(blocks, figures))
-        combined = {
-            name: figure.combine(figure.over(block_keys, self.order), F.col(f"_carried.{name}"))
-            for name, figure in figures.items()
-        }
-        return (
-            join_lookup(blocks, carried, block_keys, match_nulls=True)
-            .withColumns(combined)
-            .drop("_block", "_carried")
-        )
-
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's place in its group, from 1."""
-        counted = self.scan(rows, **{name: sum_before("1")})
-        return counted.withColumn(name, F.expr(f"zeroifnull({name}) + 1"))
-
-    def _cut_into_blocks(self, rows: DataFrame) -> DataFrame:
-        """Number the blocks of hot groups. The rows are stored so that every reader agrees."""
-        n_blocks = _PARTS_PER_TASK * parallelism(rows.sparkSession)
-        is_hot = F.expr(_is_among(self.keys, self.hot))
-        ranges = rows.repartitionByRange(n_blocks, *self.keys, *self.order)
-        return materialize(ranges.withColumn("_block", F.when(is_hot, F.spark_partition_id())))
-
-    def _from_other_blocks(self, blocks: DataFrame, figures: dict[str, Running]) -> DataFrame:
-        def summary(figure: Running) -> Column:
-            value = F.expr(figure.value)
-            return figure.summarize(value, F.when(value.isNotNull(), F.struct(*self.order)))
-
-        summaries = (
-            blocks.where("_block IS NOT NULL")
-            .groupBy(*self.keys, "_block")
-            .agg(*(summary(figure).alias(name) for name, figure in figures.items()))
-        )
-        carried = [
-            figure.over(self.keys, ["_block"], name).alias(name)
-            for name, figure in figures.items()
-        ]
-        return summaries.select(*self.keys, "_block", F.struct(*carried).alias("_carried"))
-
-
 def _with_key_types_of(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal values hash alike only if they are of one type."""
     ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)
@@ -218,9 +108,5 @@ def _with_key_types_of(rows: DataFrame, lookup: DataFrame, keys: Sequence[str])
     return lookup.withColumns(casts) if casts else lookup
 
 
-def _is_among(keys: Sequence[str], hashes: Collection[int]) -> str:
-    return f"{_hash(keys)} IN ({', '.join(map(str, hashes))})"
-
-
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

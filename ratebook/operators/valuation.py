@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratebook.functions.aggregates import days_in_one_year, total
 from ratebook.operators.billing import charges_in_units, each_charge_once
 from ratebook.operators.rates import Demand, with_rate
-from ratebook.operators.skew import OrderedGroups, join_lookup, sum_before
+from ratebook.operators.skew import join_lookup
+from ratebook.operators.windows import OrderedGroups, sum_before
 from ratebook.schemas import CODE_AND_YEAR, MONEY
 from ratebook.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.functions.text import series_of_release
-from ratebook.loader import default_load_time
+from ratebook.loader import current_billed_codes, default_load_time
 from ratebook.operators import backlog, charge_checks, discovery, rates, sheets, sketches
 from ratebook.operators.billing import billed_codes, charges_in_units
 from ratebook.operators.extract import Extract, extract_rates, queued_archives
@@ -117,7 +117,7 @@ def archive_rejects(
     spark: SparkSession, source: str, target: str | None = None, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
     """Check every landed archive, and log and return why each bad one cannot be loaded."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
+    inputs, warehouse = Inputs(spark, source, target), Warehouse(spark, target)
     extract = _extract(inputs, _archives(inputs, publisher), publisher)
     errors = RunLog(warehouse, "archive_rejects").errors("extract", extract.rejected)
     warehouse.commit(errors)
@@ -197,5 +197,5 @@ def _sheets(spark: SparkSession, source: str, publisher: Publisher) -> DataFrame
 def _extract(
     inputs: Inputs, archives: DataFrame, publisher: Publisher, load_time: datetime | None = None
 ) -> Extract:
-    billed = billed_codes(inputs.charges, inputs.units)
-    return extract_rates(archives, billed, load_time or default_load_time(inputs.target), publisher)
+    load_time = load_time or default_load_time(inputs.target)
+    return extract_rates(archives, current_billed_codes(inputs), load_time, publisher)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.models import clusters, forecast, prices
 from ratebook.operators import billing, charge_checks, restatement, sketches, valuation
-from ratebook.operators.merge import merge_until_failure
+from ratebook.operators.discovery import pending_releases
+from ratebook.operators.merge_policies import merge_until_failure
 from ratebook.operators.staging import type_staging
 from ratebook.sources.inputs import Inputs
 from ratebook.sources.scratch import materialize
@@ -68,8 +69,8 @@ def rvu_growth_split(spark: SparkSession, source: str, target: str | None = None
 def staged_release_impact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How merging the staged releases would change each unit's monthly relative value."""
     inputs = Inputs(spark, source, target)
-    history = inputs.history
-    merge, _ = merge_until_failure(history, materialize(type_staging(inputs.staged)))
+    history, pending = inputs.history, pending_releases(inputs.staged, inputs.loaded_releases)
+    merge, _ = merge_until_failure(history, materialize(type_staging(pending)))
     return valuation.release_impact(inputs.charges, inputs.units, history, merge.history)
 
 

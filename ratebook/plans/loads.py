@@ -16,7 +16,6 @@ from ratebook.loader import Loader, default_load_time
 from ratebook.operators.discovery import pending_downloads
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.schemas import HISTORY, LEDGER, STAGED_RATES, STAGING
-from ratebook.sources.inputs import Inputs
 from ratebook.sources.run_log import logged_run
 from ratebook.sources.warehouse import Warehouse
 
@@ -159,7 +158,7 @@ def _run(
     publisher: Publisher = FEE_SCHEDULE,
 ) -> Iterator[Loader]:
     with logged_run(warehouse, job) as log:
-        yield Loader(log, Inputs(warehouse.spark, source), load_time, publisher)
+        yield Loader(log, source, load_time, publisher)
 
 
 def _scheduled_run(

@@ -25,9 +25,8 @@ def stream_archives_to_history(
     spark: SparkSession, source: str, load_time: datetime = TRIAL_LOAD_TIME
 ) -> DataFrame:
     """The history as it comes out when archives are merged on the day on which they land."""
-    inputs = Inputs(spark, source)
-    stored = {schemas.RELEASE_ARCHIVES: inputs.landed_files}
-    warehouse = _replay(stored, "landed_at", jobs.keep_history, inputs, load_time)
+    stored = {schemas.RELEASE_ARCHIVES: Inputs(spark, source).landed_files}
+    warehouse = _replay(stored, "landed_at", jobs.keep_history, source, load_time)
     return warehouse.read(schemas.HISTORY)
 
 
@@ -40,9 +39,8 @@ def stream_release_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_billed_codes(spark: SparkSession, source: str) -> DataFrame:
     """The billed codes as kept from the charge feed, which spares loads a scan of all charges."""
-    inputs = Inputs(spark, source)
-    stored = {jobs.CHARGE_POSTINGS: inputs.charges}
-    return _replay(stored, "posted_at", jobs.keep_billed_codes, inputs).read(schemas.BILLED_CODES)
+    stored = {jobs.CHARGE_POSTINGS: Inputs(spark, source).charges}
+    return _replay(stored, "posted_at", jobs.keep_billed_codes, source).read(schemas.BILLED_CODES)
 
 
 def stream_latest_rates(spark: SparkSession, source: str) -> DataFrame:
@@ -53,9 +51,8 @@ def stream_latest_rates(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_daily_unit_rvu(spark: SparkSession, source: str) -> DataFrame:
     """Each unit's daily relative value as kept from a feed with repeated and very late lines."""
-    inputs = Inputs(spark, source)
-    stored = {jobs.CHARGE_QUANTITIES: inputs.charges}
-    warehouse = _replay(stored, "posted_at", jobs.keep_daily_unit_rvu, inputs)
+    stored = {jobs.CHARGE_QUANTITIES: Inputs(spark, source).charges}
+    warehouse = _replay(stored, "posted_at", jobs.keep_daily_unit_rvu, source)
     return warehouse.read(schemas.DAILY_UNIT_RVU)
 
 

@@ -1,6 +1,7 @@
 """The input tables, read with their declared schemas."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,10 @@ class Inputs:
     source: str
     target: str | None = None
 
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        return Warehouse(self.spark, self.target) if self.target else None
+
     @property
     def charges(self) -> DataFrame:
         return self.read(schemas.CHARGES)
@@ -54,16 +59,16 @@ class Inputs:
 
     @property
     def history(self) -> DataFrame:
-        if self.target and self._warehouse.has(schemas.HISTORY):
-            return self._warehouse.read(schemas.HISTORY)
+        if self.warehouse and self.warehouse.has(schemas.HISTORY):
+            return self.warehouse.read(schemas.HISTORY)
         return self.read(schemas.HISTORY)
 
     @property
     def loaded_releases(self) -> DataFrame:
         """The ledger's entries for what the warehouse has merged; none without a target."""
-        if not self.target:
+        if not self.warehouse:
             return no_rows(self.spark, schemas.LEDGER)
-        return self._warehouse.read(schemas.LEDGER).where("status = 'loaded'")
+        return self.warehouse.read(schemas.LEDGER).where("status = 'loaded'")
 
     @property
     def process_log(self) -> DataFrame:
@@ -100,12 +105,8 @@ class Inputs:
             land_files(self.landed_files, folder)
         return scan_folder(self.spark, folder)
 
-    @property
-    def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.target)
-
     def _log(self, table: Table) -> DataFrame:
-        return self._warehouse.read(table) if self.target else self.read(table)
+        return self.warehouse.read(table) if self.warehouse else self.read(table)
 
     def _read_as_stored(self, table: Table) -> DataFrame:
         if self.source.startswith(CATALOG_PREFIX):

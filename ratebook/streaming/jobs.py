@@ -1,4 +1,7 @@
-"""The streaming jobs. Each starts a query that keeps warehouse tables current from a feed."""
+"""The streaming jobs. Each starts a query that keeps warehouse tables current from a feed.
+
+Tables that do not arrive on the feed are read afresh from the ``source`` for every batch.
+"""
 
 from datetime import datetime
 
@@ -31,7 +34,7 @@ CHARGE_QUANTITIES = schemas.CHARGES.only("charge_id", *VALUED_COLUMNS)
 def keep_history(
     feed: Feed,
     warehouse: Warehouse,
-    inputs: Inputs,
+    source: str,
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
 ) -> StreamingQuery:
@@ -42,7 +45,7 @@ def keep_history(
     log = RunLog(warehouse, "keep_history")
 
     def apply(files: DataFrame) -> list[Write]:
-        loader = Loader(log, inputs, load_time or datetime.now(), publisher)
+        loader = Loader(log, source, load_time or datetime.now(), publisher)
         return loader.load_around_faults(files, ["landed_on", *BY_RELEASE_AND_FILE])
 
     files = feed.read(schemas.RELEASE_ARCHIVES).withColumn("landed_on", F.to_date("landed_at"))
@@ -73,11 +76,12 @@ def keep_release_catalog(
     return feed.start("keep_release_catalog", links, warehouse, apply)
 
 
-def keep_billed_codes(feed: Feed, warehouse: Warehouse, inputs: Inputs) -> StreamingQuery:
+def keep_billed_codes(feed: Feed, warehouse: Warehouse, source: str) -> StreamingQuery:
     """Keep the codes that the listed units bill, with when each was first and last posted.
 
     Loads into the same warehouse then go by this table, so the feed must hold all charges.
     """
+    inputs = Inputs(feed.spark, source)
     combined = [
         F.min("first_posted_at").alias("first_posted_at"),
         F.max("last_posted_at").alias("last_posted_at"),
@@ -123,13 +127,14 @@ def keep_latest_rates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     return feed.start(log.source_name, type_rows(feed.read(schemas.STAGED_RATES)), warehouse, apply)
 
 
-def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, inputs: Inputs) -> StreamingQuery:
+def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, source: str) -> StreamingQuery:
     """Keep each unit's relative value per service day, counting each charge once however late.
 
     The ids already counted are stored by service year. A repeat has the same date as its
     original, so a batch reads only the ids and the rates of the years that it touches, and skips
-    the files whose ids lie outside its own range.
+    the files whose ids lie outside its own range. A charge keeps the rate known when it arrived.
     """
+    inputs = Inputs(feed.spark, source, warehouse.root)
     sums = [
         F.sum("n_charges").alias("n_charges"),
         F.sum("n_unrated").alias("n_unrated"),

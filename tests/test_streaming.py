@@ -9,7 +9,6 @@ import pytest
 
 from ratebook import cli, schemas
 from ratebook.plans import loads, replays_sql
-from ratebook.sources.inputs import Inputs
 from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming import jobs
 from ratebook.streaming.feeds import Feed
@@ -25,7 +24,6 @@ class Rig:
 
     def __init__(self, spark, folder: Path):
         self.source = write_tables(folder / "tables", **TABLES)
-        self.inputs = Inputs(spark, self.source)
         self.feed = Feed(spark, str(folder / "feed"), max_files_per_batch=1)
         self.target = folder / "warehouse"
         self.warehouse = Warehouse(spark, str(self.target))
@@ -69,12 +67,12 @@ def rig(spark, tmp_path):
 
 
 def test_billed_codes(rig):
-    rig.run_shuffled(jobs.keep_billed_codes, [schemas.CHARGES], rig.inputs)
+    rig.run_shuffled(jobs.keep_billed_codes, [schemas.CHARGES], rig.source)
     rig.assert_table(schemas.BILLED_CODES, replays_sql.BILLED_CODE_POSTINGS)
 
 
 def test_daily_unit_rvu(rig):
-    rig.run_shuffled(jobs.keep_daily_unit_rvu, [schemas.CHARGES], rig.inputs)
+    rig.run_shuffled(jobs.keep_daily_unit_rvu, [schemas.CHARGES], rig.source)
     rig.assert_table(schemas.DAILY_UNIT_RVU, replays_sql.DAILY_UNIT_RVU)
 
 
@@ -101,9 +99,9 @@ def test_history_is_the_same_when_archives_are_delivered_again(rig):
     files = TABLES[schemas.RELEASE_ARCHIVES.name]
     for month in (3, 7, 12):
         rig.deliver(schemas.RELEASE_ARCHIVES, [file for file in files if file[2].month <= month])
-        assert rig.run(jobs.keep_history, rig.inputs, LOAD_TIME) == 1
+        assert rig.run(jobs.keep_history, rig.source, LOAD_TIME) == 1
     rig.lose_last_acknowledgement(jobs.keep_history)
-    assert rig.run(jobs.keep_history, rig.inputs, LOAD_TIME) == 1
+    assert rig.run(jobs.keep_history, rig.source, LOAD_TIME) == 1
 
     expected = BruteForce(rig.source)
     assert_rows(rig.warehouse.read(schemas.HISTORY), expected.stream_archives_to_history())
@@ -129,7 +127,7 @@ def test_a_late_end_withdraws_an_alert_even_across_new_year(rig):
 
 def test_loads_go_by_the_billed_codes_that_a_stream_keeps(spark, rig, tmp_path):
     rig.deliver(schemas.CHARGES, [(1, 1, "A", "U1", 1, None, LOAD_TIME)])
-    rig.run(jobs.keep_billed_codes, rig.inputs)
+    rig.run(jobs.keep_billed_codes, rig.source)
     archive = ("rvu22a.zip", None, LOAD_TIME, release_archive("2022 May", A="1", B="2"))
     without_charges = write_tables(tmp_path / "other", release_archives=[archive])
     history = loads.backfill_history(spark, without_charges, str(rig.target))
