@@ -7,6 +7,7 @@ parameters are the command's options.
 import argparse
 import inspect
 import json
+import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -14,10 +15,12 @@ from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from ratebook.functions.times import time_literal
 from ratebook.plans import archives, charges, history, loads, monitoring, replays, site, staged
 from ratebook.publisher import Publisher
-from ratebook.schemas import LEDGER
+from ratebook.schemas import LOAD_ERRORS
 from ratebook.session import build_session
 from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming import jobs as streams
@@ -41,6 +44,9 @@ STREAMS = _public_functions(streams)
 # These return the history even if a release failed; the command then exits with status 1.
 _STOPPING_LOADS = (loads.load_new_releases, loads.merge_staged_releases, loads.merge_by_load_group)
 
+# The warehouse's error log has all of a run's errors; this many are printed too.
+_ERRORS_SHOWN = 20
+
 _HELP = {
     "source": "folder of <table>.parquet, or catalog:<database>",
     "target": "root folder of the warehouse",
@@ -60,15 +66,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run_batch(spark: SparkSession, job: Callable, output: str | None, **options: object) -> int:
+    started = datetime.now()
     result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
-    if job in _STOPPING_LOADS and options["target"]:
-        failed = Warehouse(spark, options["target"]).read(LEDGER).where("status = 'failed'")
-        return 0 if failed.isEmpty() else 1
-    return 0
+    if not options.get("target"):
+        return 0
+
+    is_ours = (F.col("source_name") == job.__name__) & (F.col("logged_at") >= time_literal(started))
+    logged = Warehouse(spark, options["target"]).read(LOAD_ERRORS).where(is_ours)
+    errors = logged.select("error_desc").take(_ERRORS_SHOWN)
+    for error in errors:
+        print(error.error_desc, file=sys.stderr)
+    return 1 if errors and job in _STOPPING_LOADS else 0
 
 
 def _run_stream(

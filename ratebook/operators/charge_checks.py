@@ -23,6 +23,8 @@ def withdrawals(rates: DataFrame) -> DataFrame:
     return (
         rates.groupBy("code", F.to_date("effective_date").alias("listed_on"))
         .agg(F.expr(f"max(coalesce(date(next_sheet.effective_date), {forever})) AS listed_until"))
+        # A sheet that is corrected on its own date was never in force.
+        .where("listed_on < listed_until")
         .select(
             "code",
             F.max("listed_until").over(by_day).alias("withdrawn_on"),

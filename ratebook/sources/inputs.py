@@ -31,7 +31,7 @@ class Inputs:
 
     @cached_property
     def warehouse(self) -> Warehouse | None:
-        return Warehouse(self.spark, self.target) if self.target else None
+        return Warehouse.existing(self.spark, self.target) if self.target else None
 
     @property
     def charges(self) -> DataFrame:

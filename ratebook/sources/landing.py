@@ -77,4 +77,5 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(uri.removeprefix("file:"))
+    """PyArrow's view of a folder that is addressed as Hadoop writes it."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.removeprefix("file:")))

@@ -3,10 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.times import time_literal
 from ratebook.schemas import LOAD_ERRORS, PROCESS_LOG, QUARANTINED_RATES, Table
 from ratebook.sources.warehouse import Append, Warehouse
 
@@ -40,14 +42,15 @@ class RunLog:
         return self._stamped(QUARANTINED_RATES, rows)
 
     def _described(self, problems: DataFrame) -> Append:
+        subject = [name for name in ("file_name", "release_name") if name in problems.columns]
         # Alerting tools paste this text into SQL literals, so it never holds a single quote.
-        text = F.translate(F.concat_ws(": ", "stage", "detail"), "'", '"')
+        text = F.translate(F.concat_ws(": ", "stage", *subject[:1], "detail"), "'", '"')
         described = problems.withColumns({"error_desc": text, "warning_desc": F.lit("")})
         return self._stamped(LOAD_ERRORS, described)
 
     def _stamped(self, table: Table, rows: DataFrame) -> Append:
         absent = {name: F.lit(None) for name in table.columns if name not in rows.columns}
-        stamps = {"source_name": F.lit(self.source_name), "logged_at": F.localtimestamp()}
+        stamps = {"source_name": F.lit(self.source_name), "logged_at": time_literal(datetime.now())}
         return Append(table, rows.withColumns(absent | stamps))
 
     def _one_row(self, **values: str) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from ratebook.schemas import MAX_TEXT_LENGTH, TEXT, Table
 from ratebook.sources.files import Location
 from ratebook.sources.scratch import shared_folder
 
+_COMMITS = "_commits"
 _publishing = threading.Lock()
 
 
@@ -55,13 +57,25 @@ Write = Append | Replace
 
 
 class Warehouse:
-    """The tables under one root. Without a root, a new trial warehouse in the shared folder."""
+    """The tables under one root, which is created if need be.
+
+    Without a root, it is a new trial warehouse in the shared folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         folder = Location(spark, root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
         self.root = folder.uri
-        self._manifests = folder / "_commits"
+        self._manifests = folder / _COMMITS
+        if not self._manifests.exists():
+            self._manifests.make_folder()
+
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """For readers, to whom a mistyped root must not look like an empty warehouse."""
+        if not (Location(spark, root) / _COMMITS).exists():
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        return cls(spark, root)
 
     def has(self, table: Table) -> bool:
         return table.name in self._manifest()["tables"]

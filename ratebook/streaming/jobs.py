@@ -17,6 +17,7 @@ from ratebook.operators import runs
 from ratebook.operators.billing import charges_in_units, each_charge_once
 from ratebook.operators.discovery import release_links
 from ratebook.operators.merge import BY_RELEASE_AND_FILE
+from ratebook.operators.skew import join_lookup
 from ratebook.operators.staging import type_rows
 from ratebook.operators.valuation import VALUED_COLUMNS, with_rvu
 from ratebook.publisher import FEE_SCHEDULE, Publisher
@@ -149,7 +150,8 @@ def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, source: str) -> Stream
         counted = counted.where(F.col("charge_id").between(first_id, last_id))
         charges = each_charge_once(charges_in_units(batch, inputs.units), *VALUED_COLUMNS)
         new = materialize(charges.join(counted, "charge_id", "left_anti"))
-        valued = with_rvu(new, inputs.history).selectExpr(
+        history = join_lookup(inputs.history, new.select("code").distinct(), ["code"], "left_semi")
+        valued = with_rvu(new, history).selectExpr(
             "*", "1 AS n_charges", "int(rate IS NULL) AS n_unrated"
         )
         return [

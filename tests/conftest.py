@@ -28,9 +28,10 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any step that lets zoneless times depend on it.
     settings = {
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any step that lets zoneless times depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)

@@ -10,7 +10,7 @@ N_ROWS = 30_000
 SHUFFLED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.shuffle.partitions": "48",
 }
 
 
@@ -33,7 +33,7 @@ def largest_share(rows, *needed: str) -> float:
 
 def test_hot_groups_are_found_and_sized(lopsided):
     hot = skew.hot_groups(lopsided, ["key"]).hot
-    assert len(hot) == 2 and all(n_parts > 16 / 3 for n_parts in hot.values())
+    assert len(hot) == 2 and all(n_parts >= 48 / 3 for n_parts in hot.values())
     assert skew.hot_groups(lopsided, ["id"]).hot == {}
     assert skew.hot_groups(lopsided.limit(0), ["key"]).hot == {}
 
