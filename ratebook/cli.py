@@ -1,6 +1,6 @@
 """The command line: ``ratebook <job> --source <tables> [--target <warehouse>] ...``.
 
-Every job and report of ``plans`` and every stream of ``streaming.jobs`` is a command, and its
+Every public function of ``plans``, ``streaming.jobs`` and ``upkeep`` is a command, and its
 parameters are the command's options.
 """
 
@@ -17,6 +17,7 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from ratebook import upkeep
 from ratebook.functions.times import time_literal
 from ratebook.plans import archives, charges, history, loads, monitoring, replays, site, staged
 from ratebook.publisher import Publisher
@@ -50,6 +51,7 @@ _ERRORS_SHOWN = 20
 _HELP = {
     "source": "folder of <table>.parquet, or catalog:<database>",
     "target": "root folder of the warehouse",
+    "table": "name of a table of the warehouse",
     "folder": "landing folder of archives",
     "load_time": "stamp for new versions, like 2024-01-01T06:00",
     "cutoff": "undo the loads after this time",
@@ -103,15 +105,12 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job, run=run)
-        parameters = inspect.signature(job).parameters
-        if "source" in parameters:
-            command.add_argument("--source", required=True, help=_HELP["source"])
-        for parameter in parameters.values():
-            if parameter.default is not parameter.empty:
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.annotation not in (SparkSession, Feed, Warehouse):
                 _add_option(command, parameter)
         return command
 
-    for job in BATCH_JOBS:
+    for job in BATCH_JOBS + _public_functions(upkeep):
         command = add_command(job, _run_batch)
         command.add_argument("--output", help="write the result to this new folder, as Parquet")
     for job in STREAMS:
@@ -124,13 +123,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
+    hint = _HELP.get(parameter.name, "default: %(default)s")
     kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
-    if kind is bool:
+    if parameter.default is parameter.empty:
+        command.add_argument(flag, required=True, help=hint)
+    elif kind is bool:
         command.add_argument(flag, action="store_true")
-        return
-    parse = {datetime: datetime.fromisoformat, Publisher: _read_publisher}.get(kind, kind)
-    hint = _HELP.get(parameter.name, "default: %(default)s")
-    command.add_argument(flag, type=parse, default=parameter.default, help=hint)
+    else:
+        parse = {datetime: datetime.fromisoformat, Publisher: _read_publisher}.get(kind, kind)
+        command.add_argument(flag, type=parse, default=parameter.default, help=hint)
 
 
 def _read_publisher(path: str) -> Publisher:

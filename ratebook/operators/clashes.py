@@ -32,19 +32,14 @@ def clashing_steps(versions: DataFrame) -> DataFrame:
     then on. A step clashes if it brings a row to a key that another has not yet left. Stored
     rows that merely repeat each other are no step's fault until one closes them together.
     """
-    open_stays = versions.where("end_date IS NULL OR closed_by IS NOT NULL").selectExpr(
-        "code", "start_date", "opened_by AS step", "closed_by AS leaves"
-    )
-    closed_stays = versions.where("end_date IS NOT NULL").selectExpr(
-        *HISTORY.key, "closed_by AS step"
-    )
-    stays = open_stays.unionByName(closed_stays, allowMissingColumns=True)
+    changed = versions.where("opened_by IS NOT NULL OR closed_by IS NOT NULL")
+    stays = _stays(versions)
     arrivals = stays.groupBy(*HISTORY.key, "step").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("max(struct(leaves IS NULL AS forever, leaves)) AS stay"),
     )
     return (
-        OrderedGroups.of(stays.where("step IS NOT NULL"), HISTORY.key, ["step"])
+        OrderedGroups.of(_stays(changed), HISTORY.key, ["step"])
         .scan(arrivals, held=max_before("stay"))
         .where("step IS NOT NULL AND (n_rows > 1 OR held.forever OR held.leaves >= step)")
         .select("code", "step")
@@ -78,6 +73,14 @@ def rows_to_set_aside(
         events = walked.withColumn("in_every_lane", in_every_lane).drop("outcome")
 
 
+def _stays(versions: DataFrame) -> DataFrame:
+    """Each key that a version holds, from the ``step`` that brings it there until it ``leaves``."""
+    while_open = "end_date IS NULL OR closed_by IS NOT NULL, NULL, opened_by, closed_by"
+    once_closed = "end_date IS NOT NULL, end_date, closed_by, NULL"
+    both = f"stack(2, {while_open}, {once_closed}) AS (happens, end_date, step, leaves)"
+    return versions.selectExpr("code", "start_date", both).where("happens")
+
+
 def _starts(history: DataFrame, staged: DataFrame, reopen: bool) -> DataFrame:
     """Each code and start, with whether two different versions could come to begin on it."""
     columns = [*VALUE_KEY, "start_date"]

@@ -66,6 +66,9 @@ def extract_rates(
         .transform(with_effective_date, publisher)
         .transform(with_layout, publisher)
         .transform(_with_sheet_faults, publisher)
+        .withColumnRenamed("effective_date", "start_date")
+        .withColumn("effective_date", format_time(F.col("start_date")))
+        .withColumn("yr", F.year("start_date"))
     )
     # Record 0 stands for its archive, so that one with no billed rate still gets a verdict.
     lines = (
@@ -75,7 +78,9 @@ def extract_rates(
             *(name for name in archives.columns if name != "file_bytes"),
             "reason",
             "detail",
-            "effective_date AS start_date",
+            "effective_date",
+            "start_date",
+            "yr",
             "rec_no",
             "IF(is_rate, code, NULL) AS code",
             "IF(is_rate, rvu, NULL) AS rvu",
@@ -90,12 +95,7 @@ def extract_rates(
         .withColumn("unit_value", parse_rate(F.col("rvu")))
     )
     stamp = time_literal(load_time)
-    stamps = {
-        "yr": F.year("start_date"),
-        "inserted_at": stamp,
-        "effective_date": format_time(F.col("start_date")),
-        "insert_dttm": format_time(stamp),
-    }
+    stamps = {"inserted_at": stamp, "insert_dttm": format_time(stamp)}
     candidates = lines.where("code IS NOT NULL").drop("reason", "detail", "rec_no")
     return Extract(materialize(_verdicts(lines)), candidates.withColumns(stamps))
 

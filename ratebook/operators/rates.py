@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import first_midnight
-from ratebook.operators.skew import hot_groups, join_salted
+from ratebook.operators.skew import bucket_of, join_salted, oversized_buckets
 from ratebook.schemas import CODE_AND_YEAR
 
 _QUARTER_MONTHS = (1, 4, 7, 10)
@@ -81,7 +81,7 @@ def in_period(day: str) -> str:
 
 @dataclass(frozen=True)
 class Demand:
-    """What rows with a code and a day will ask of the history: its years, and which are hot."""
+    """What rows with a code and a day ask of the history: which years, and the ``hot_groups``."""
 
     years: list[int]
     hot: dict[int, int]
@@ -90,8 +90,9 @@ class Demand:
     def of(cls, rows: DataFrame, day: str) -> Self:
         """Find out in one pass over the two columns. The calendar bounds the list of years."""
         keys = rows.selectExpr("code", f"year({day}) AS yr")
-        hot, years = hot_groups(keys, CODE_AND_YEAR, F.collect_set("yr"))
-        return cls(sorted(years), hot)
+        sizes = keys.groupBy(bucket_of(CODE_AND_YEAR), "yr").count()
+        years, hot = sizes.agg(F.collect_set("yr"), oversized_buckets(rows.sparkSession)).first()
+        return cls(sorted(years), dict(hot))
 
     def needed_from(self, history: DataFrame) -> DataFrame:
         return history.where(F.col("yr").isin(self.years))

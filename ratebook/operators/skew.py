@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.session import parallelism
@@ -11,7 +11,8 @@ from ratebook.session import parallelism
 MIN_HOT_ROWS = "spark.ratebook.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 2000
 
-_MAX_HOT_GROUPS = 512
+_N_BUCKETS = 4096
+_LEAST_HOT_SHARE = 1 / 512
 _PARTS_PER_CORE = 4
 
 
@@ -56,26 +57,33 @@ def join_lookup(
     return rows.join(lookup, F.expr(" AND ".join([*terms, f"({condition})"])), how).drop(*theirs)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], *also: Column) -> Row:
-    """Find the groups that are each more than half a task's fair share of the rows.
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Find the groups that each hold a large share of the rows, in one pass over their keys.
 
-    The result's ``hot`` maps each one's hash to the number of parts to split it into. It takes
-    one pass, in which other aggregates are ``also`` computed, and a sketch of fixed size per task.
+    The result maps the hash bucket of each to the number of parts to split it into. The few
+    other keys of such a bucket are split along with it, which does no harm.
     """
-    spark = rows.sparkSession
-    n_tasks = parallelism(spark)
-    n_shares = min(2 * n_tasks, _MAX_HOT_GROUPS)
-    leaders = f"approx_top_k({_hash(keys)}, {n_shares}, {8 * n_shares})"
-    is_hot = f"g.count > greatest(count(*) / {n_shares}, {min_hot_rows(spark)})"
-    n_parts = f"int(ceil({parts_in_all(spark)} * g.count / count(*)))"
-    entries = f"transform(filter({leaders}, g -> {is_hot}), g -> struct(g.item, {n_parts}))"
-    # One task combines the sketches, so a scan of very many splits must not make one for each.
-    return rows.coalesce(n_tasks).agg(F.expr(f"map_from_entries({entries}) AS hot"), *also).first()
-
-
-def is_among(keys: Sequence[str], hashes: Collection[int]) -> str:
+    sizes = rows.groupBy(bucket_of(keys)).count()
+    return dict(sizes.agg(oversized_buckets(rows.sparkSession)).first()[0])
+
+
+def bucket_of(keys: Sequence[str]) -> Column:
+    return F.expr(f"{_bucket(keys)} AS bucket")
+
+
+def oversized_buckets(spark: SparkSession) -> Column:
+    """An aggregate over each ``bucket`` and its ``count``: the hot ones, with their parts."""
+    n_parts = parts_in_all(spark)
+    hot_share = max(2 / n_parts, _LEAST_HOT_SHARE)
+    is_hot = f"b.count > greatest(sum(count) * {hot_share}D, {min_hot_rows(spark)})"
+    hot = f"sort_array(filter(collect_list(struct(bucket, count)), b -> {is_hot}))"
+    own_parts = f"int(ceil({n_parts} * b.count / sum(count)))"
+    return F.expr(f"transform({hot}, b -> struct(b.bucket, {own_parts}))")
+
+
+def is_among(keys: Sequence[str], hot: Collection[int]) -> str:
     """SQL for whether a row belongs to one of the ``hot_groups``."""
-    return f"{_hash(keys)} IN ({', '.join(map(str, hashes))})"
+    return f"{_bucket(keys)} IN ({', '.join(map(str, hot))})"
 
 
 def join_salted(
@@ -93,8 +101,8 @@ def join_salted(
     """
     if not hot:
         return join_lookup(rows, lookup, keys, how, condition)
-    parts = ", ".join(f"{group}L, {n_parts}" for group, n_parts in hot.items())
-    n_parts = f"IF({is_among(keys, hot)}, map({parts})[{_hash(keys)}], 1)"
+    parts = ", ".join(f"{bucket}L, {n_parts}" for bucket, n_parts in hot.items())
+    n_parts = f"IF({is_among(keys, hot)}, map({parts})[{_bucket(keys)}], 1)"
     rows = rows.withColumn("salt", F.expr(f"pmod(hash(*), {n_parts})"))
     every_salt = F.expr(f"explode(sequence(0, {n_parts} - 1))")
     lookup = _with_key_types_of(rows, lookup, keys).withColumn("salt", every_salt)
@@ -108,5 +116,9 @@ def _with_key_types_of(rows: DataFrame, lookup: DataFrame, keys: Sequence[str])
     return lookup.withColumns(casts) if casts else lookup
 
 
+def _bucket(keys: Sequence[str]) -> str:
+    return f"pmod({_hash(keys)}, {_N_BUCKETS})"
+
+
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.skew import hot_groups, is_among, join_lookup, parts_in_all
@@ -78,7 +78,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Take the hot groups from rows that are cheap to read and keyed like those to scan."""
-        return cls(keys, order, hot_groups(like, keys).hot)
+        return cls(keys, order, hot_groups(like, keys))
 
     def scan(self, rows: DataFrame, **figures: Running) -> DataFrame:
         """Add one column for each named figure."""
@@ -88,7 +88,7 @@ class OrderedGroups:
             )
 
         blocks, block_keys = self._cut_into_blocks(rows), [*self.keys, "_block"]
-        # At most one row per range partition and one more per hot group, whatever the data.
+        # Only groups that cross a cut are handed anything: at most two rows per range partition.
         carried = F.broadcast(self._from_other_blocks(blocks, figures))
         combined = {
             name: figure.combine(figure.over(block_keys, self.order), F.col(f"_carried.{name}"))
@@ -126,4 +126,9 @@ class OrderedGroups:
             figure.over(self.keys, ["_block"], name).alias(name)
             for name, figure in figures.items()
         ]
-        return summaries.select(*self.keys, "_block", F.struct(*carried).alias("_carried"))
+        return (
+            summaries.withColumn("_carried", F.struct(*carried))
+            .withColumn("n_blocks", F.count("*").over(Window.partitionBy(*self.keys)))
+            .where("n_blocks > 1")
+            .select(*self.keys, "_block", "_carried")
+        )

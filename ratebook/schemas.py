@@ -184,3 +184,27 @@ RUN_ALERTS = Table(
     key=("source_name", "started_at"),
     partition="year(started_at)",
 )
+
+WAREHOUSE_TABLES = (
+    HISTORY,
+    PROCESS_LOG,
+    STAGING,
+    LEDGER,
+    LOAD_ERRORS,
+    QUARANTINED_RATES,
+    REFUSED_HISTORY,
+    DATED_HISTORY,
+    HISTORY_STATISTICS,
+    HISTORY_SKETCHES,
+    DOWNLOADS,
+    SHEET_RECORDS,
+    BILLED_FILTER,
+    RELEASE_CATALOG,
+    BILLED_CODES,
+    SEEN_RATES,
+    LATEST_RATES,
+    COUNTED_CHARGES,
+    DAILY_UNIT_RVU,
+    RUN_EVENTS,
+    RUN_ALERTS,
+)

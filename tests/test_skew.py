@@ -32,10 +32,10 @@ def largest_share(rows, *needed: str) -> float:
 
 
 def test_hot_groups_are_found_and_sized(lopsided):
-    hot = skew.hot_groups(lopsided, ["key"]).hot
+    hot = skew.hot_groups(lopsided, ["key"])
     assert len(hot) == 2 and all(n_parts >= 48 / 3 for n_parts in hot.values())
-    assert skew.hot_groups(lopsided, ["id"]).hot == {}
-    assert skew.hot_groups(lopsided.limit(0), ["key"]).hot == {}
+    assert skew.hot_groups(lopsided, ["id"]) == {}
+    assert skew.hot_groups(lopsided.limit(0), ["key"]) == {}
 
 
 def test_a_scan_in_blocks_equals_a_plain_window(lopsided):
@@ -64,7 +64,7 @@ def test_rows_are_numbered_across_blocks(lopsided):
 
 def test_a_salted_join_spreads_the_hot_keys(spark, lopsided):
     lookup = spark.range(500).selectExpr("int(id) AS key", "id * 2 AS doubled")
-    hot = skew.hot_groups(lopsided, ["key"]).hot
+    hot = skew.hot_groups(lopsided, ["key"])
     salted = skew.join_salted(lopsided, lookup, ["key"], hot)
     assert_rows(salted, lopsided.join(lookup, "key", "left").select(*salted.columns))
     assert largest_share(salted, "doubled") < 0.2

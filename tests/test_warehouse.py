@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from ratebook import upkeep
 from ratebook.plans.history import create_rate_tables
 from ratebook.schemas import ACCOUNTING_UNITS, HISTORY, REFUSED_HISTORY, STAGING, Table
 from ratebook.sources import scratch
@@ -46,6 +47,17 @@ def test_jobs_of_one_application_can_commit_side_by_side(spark, warehouse):
     assert_rows(years_and_codes(warehouse), [(year, "a") for year in range(4)])
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
+    for code in "abc":
+        warehouse.commit(Append(HISTORY, frame(spark, HISTORY, [(1, code)])))
+    before = upkeep.read_table(spark, warehouse.root, HISTORY.name)
+    after = upkeep.compact_table(spark, warehouse.root, HISTORY.name)
+    assert_rows(after, before)
+    assert (len(before.inputFiles()), len(after.inputFiles())) == (3, 1)
+    with pytest.raises(ValueError, match="it can have rate_history"):
+        upkeep.read_table(spark, warehouse.root, "history")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
