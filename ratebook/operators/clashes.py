@@ -182,6 +182,7 @@ class _KeysOfCode:
         self._last_value = {}
 
     def add_stored(self, yr: int, value: str, start: str, end: str, copies: int) -> None:
+        """Take the copies of a stored row. Two that close together clash as surely as more."""
         if end is not None:
             self._closed.add((start, end))
             return

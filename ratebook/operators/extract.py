@@ -37,6 +37,7 @@ class Extract:
 
     @property
     def failures(self) -> DataFrame:
+        """The rejected archives, with the fields of a merge's ``Failure``."""
         return self.rejected.selectExpr("release_name", "'extract' AS stage", "reason", "detail")
 
     @property
@@ -61,6 +62,25 @@ def extract_rates(
     Values and the staging key are checked after the billed filter, so a fault in a code that
     nobody bills does not hold up a release. Other columns of ``archives`` are carried along.
     """
+    # Until they are stored, Spark takes the billed codes to be as large as the charges.
+    billed = materialize(billed.select("code")).withColumn("is_billed", F.lit(True))
+    lines = materialize(
+        join_lookup(_rate_lines(archives, publisher), billed, ["code"])
+        .where("is_billed OR rec_no = 0")
+        .drop("is_billed")
+        .withColumn("unit_value", parse_rate(F.col("rvu")))
+    )
+    stamp = time_literal(load_time)
+    stamps = {"inserted_at": stamp, "insert_dttm": format_time(stamp)}
+    candidates = lines.where("code IS NOT NULL").drop("reason", "detail", "rec_no")
+    return Extract(materialize(_verdicts(lines)), candidates.withColumns(stamps))
+
+
+def _rate_lines(archives: DataFrame, publisher: Publisher) -> DataFrame:
+    """The unmodified rates of the sheets that have a date and labels, and record 0 of all.
+
+    That record has no code and stands for its archive, so one with no rate still gets a verdict.
+    """
     sheets = (
         read_sheets(archives, publisher)
         .transform(with_effective_date, publisher)
@@ -70,8 +90,7 @@ def extract_rates(
         .withColumn("effective_date", format_time(F.col("start_date")))
         .withColumn("yr", F.year("start_date"))
     )
-    # Record 0 stands for its archive, so that one with no billed rate still gets a verdict.
-    lines = (
+    return (
         sheet_lines(sheets, publisher)
         .where("rec_no = 0 OR (is_rate AND reason IS NULL)")
         .selectExpr(
@@ -86,18 +105,6 @@ def extract_rates(
             "IF(is_rate, rvu, NULL) AS rvu",
         )
     )
-    # Until they are stored, Spark takes the billed codes to be as large as the charges.
-    billed = materialize(billed.select("code")).withColumn("is_billed", F.lit(True))
-    lines = materialize(
-        join_lookup(lines, billed, ["code"])
-        .where("is_billed OR rec_no = 0")
-        .drop("is_billed")
-        .withColumn("unit_value", parse_rate(F.col("rvu")))
-    )
-    stamp = time_literal(load_time)
-    stamps = {"inserted_at": stamp, "insert_dttm": format_time(stamp)}
-    candidates = lines.where("code IS NOT NULL").drop("reason", "detail", "rec_no")
-    return Extract(materialize(_verdicts(lines)), candidates.withColumns(stamps))
 
 
 def _with_sheet_faults(sheets: DataFrame, publisher: Publisher) -> DataFrame:

@@ -95,6 +95,7 @@ class Demand:
         return cls(sorted(years), dict(hot))
 
     def needed_from(self, history: DataFrame) -> DataFrame:
+        """The rows of just these years, by a filter that reaches the scan."""
         return history.where(F.col("yr").isin(self.years))
 
 

@@ -68,6 +68,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def bucket_of(keys: Sequence[str]) -> Column:
+    """A key's hash ``bucket``. There is a fixed number of them, so counting by bucket is cheap."""
     return F.expr(f"{_bucket(keys)} AS bucket")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.schemas import MAX_TEXT_LENGTH, STAGED_RATES
-from ratebook.sources.scratch import is_one_process
+from ratebook.session import is_one_process
 
 # Session setting: the JDBC address to use when a job is given none.
 DATABASE_URL = "spark.ratebook.databaseUrl"

@@ -12,8 +12,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ratebook.session import parallelism
 from ratebook.sources.files import Location
@@ -22,6 +23,7 @@ from ratebook.sources.files import Location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _AWKWARD = re.compile(r"^[._]|_$|[^A-Za-z0-9._ -]")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def land_files(files: DataFrame, folder: str) -> int:
@@ -58,24 +60,35 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
         names = [entry.base_name for entry in entries if entry.is_file and entry.size == 0]
         yield pa.record_batch([pa.array(names, pa.string())], ["name"])
 
+    # Spark reckons 4 MB for opening a file, and would start a task per few dozen archives.
+    filled = load_files(spark.read, uri).drop("landed_at").coalesce(parallelism(spark))
+    # A failed download must be seen to be rejected, even if it left an empty file.
+    names = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, "name string")
+    empty = names.select(_file_name(F.col("name")), F.lit(b"").alias("file_bytes"))
+    return filled.unionByName(empty)
+
+
+def load_files(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
+    """The name, bytes and time of a folder's own files that are not empty, as a batch or stream."""
     # Looking into subfolders and then dropping them stops Spark from taking one named like
     # "year=2022" for a partition and ignoring the files beside it.
     depth = uri.count("/") + 1
-    filled = (
-        spark.read.load(uri, format="binaryFile", recursiveFileLookup=True)
+    return (
+        reader.load(uri, format="binaryFile", schema=_BINARY_FILE, recursiveFileLookup=True)
         .where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
-        .select(F.substring_index("path", "/", -1).alias("name"), "content")
-        # Spark reckons 4 MB for opening a file, and would start a task per few dozen archives.
-        .coalesce(parallelism(spark))
-    )
-    # The binary source skips empty files, but a failed download must be seen to be rejected.
-    empty = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, "name string")
-    decoded = F.try_url_decode(F.replace(F.col("name"), F.lit("+"), F.lit("%2B")))
-    return filled.unionByName(empty.withColumn("content", F.lit(b""))).select(
-        F.coalesce(decoded, "name").alias("file_name"), F.col("content").alias("file_bytes")
+        .select(
+            _file_name(F.substring_index("path", "/", -1)),
+            F.col("content").alias("file_bytes"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        )
     )
 
 
+def _file_name(stored: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(decoded, stored).alias("file_name")
+
+
 def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """PyArrow's view of a folder that is addressed as Hadoop writes it."""
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.removeprefix("file:")))

@@ -22,6 +22,7 @@ class RunLog:
     has_failed: bool = False
 
     def event(self, name: str) -> Append:
+        """Log that the run has reached a point: its ``Start`` or its ``End``."""
         return self._stamped(PROCESS_LOG, self._one_row(event_name=name))
 
     def errors(self, stage: str, problems: DataFrame) -> Append:

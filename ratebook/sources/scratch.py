@@ -14,18 +14,13 @@ from ratebook.sources.files import Location
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def is_one_process(spark: SparkSession) -> bool:
-    """Whether the session's tasks all run in its own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not is_one_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ratebook-"))
     return context.getCheckpointDir()

@@ -78,6 +78,7 @@ class Warehouse:
         return cls(spark, root)
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever committed, even without rows."""
         return table.name in self._manifest()["tables"]
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:

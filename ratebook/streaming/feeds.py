@@ -4,9 +4,11 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ratebook.schemas import Table
+from ratebook.sources.files import Location
+from ratebook.sources.landing import load_files
 from ratebook.sources.scratch import scratch_scope
 from ratebook.sources.warehouse import Replace, Warehouse, Write
 
@@ -28,11 +30,12 @@ class Feed:
         return f"{self.root}/{table.name}"
 
     def read(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(table.schema)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # By default a file is ignored if it is a week older than the newest; none may be.
-        return reader.option("maxFileAge", "36500d").parquet(self.path(table))
+        """The arriving rows of a table, with its declared schema."""
+        return self._reader().schema(table.schema).parquet(self.path(table))
+
+    def read_files(self) -> DataFrame:
+        """The files that arrive in the root itself, taking that for a landing folder."""
+        return load_files(self._reader(), Location(self.spark, self.root).uri)
 
     def start(
         self,
@@ -61,6 +64,13 @@ class Feed:
             .start()
         )
 
+    def _reader(self) -> DataStreamReader:
+        # By default a file is ignored if it is a week older than the newest; none may be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader
+
 
 def upsert(
     warehouse: Warehouse,

@@ -38,10 +38,13 @@ def keep_history(
     source: str,
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
+    as_files: bool = False,
 ) -> StreamingQuery:
     """Merge archives as they land: by day, then by name. A late release is applied when it lands.
 
     Versions are stamped with the time of their batch, unless ``load_time`` fixes the stamp.
+    With ``as_files``, the feed is a landing folder of the archives themselves. Spark takes each
+    name there once, so the replacement for a rejected archive needs a new one.
     """
     log = RunLog(warehouse, "keep_history")
 
@@ -49,8 +52,9 @@ def keep_history(
         loader = Loader(log, source, load_time or datetime.now(), publisher)
         return loader.load_around_faults(files, ["landed_on", *BY_RELEASE_AND_FILE])
 
-    files = feed.read(schemas.RELEASE_ARCHIVES).withColumn("landed_on", F.to_date("landed_at"))
-    return feed.start(log.source_name, files, warehouse, apply)
+    files = feed.read_files() if as_files else feed.read(schemas.RELEASE_ARCHIVES)
+    by_day = files.withColumn("landed_on", F.to_date("landed_at"))
+    return feed.start(log.source_name, by_day, warehouse, apply)
 
 
 def keep_release_catalog(

@@ -1,6 +1,7 @@
 """The streams keep the same tables however their input is batched, restarted or replayed."""
 
 import itertools
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -109,6 +110,26 @@ def test_history_is_the_same_when_archives_are_delivered_again(rig):
     assert_rows(done, [(archive.file_name,) for archive in expected.new])
 
 
+def test_a_landing_folder_is_merged_in_order_of_arrival(rig):
+    def land(name: str, month: str, day: int, value: str) -> None:
+        file = Path(rig.feed.root, name)
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes(release_archive(f"2030 {month}", A01=value))
+        os.utime(file, (datetime(2030, 8, day, 12).timestamp(),) * 2)
+
+    land("rvu30c.zip", "July", day=20, value="3")
+    land("rvu30b.zip", "April", day=25, value="2")
+    land("drafts/rvu30x.zip", "May", day=25, value="9")
+    feed = Feed(rig.feed.spark, rig.feed.root)
+    jobs.keep_history(feed, rig.warehouse, rig.source, as_files=True).awaitTermination()
+    land("rvu30d.zip", "October", day=1, value="4")
+    jobs.keep_history(feed, rig.warehouse, rig.source, as_files=True).awaitTermination()
+
+    versions = rig.warehouse.read(schemas.HISTORY, [2030])
+    months = versions.selectExpr("unit_value", "month(start_date)", "month(end_date)")
+    assert_rows(months, [(3, 7, 4), (2, 4, 10), (4, 10, None)])
+
+
 def test_a_late_end_withdraws_an_alert_even_across_new_year(rig):
     started = datetime(2021, 12, 31, 23, 30)
     command = ["keep_run_alerts", "--feed", rig.feed.root, "--target", str(rig.target)]
