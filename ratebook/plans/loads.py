@@ -101,6 +101,8 @@ def backfill_newly_billed(
     """Add, and return, versions for codes that were first billed after their releases loaded.
 
     The scheduled run never goes back to an archive it has done, so such codes would have no rate.
+    The versions are built apart from the stored rows. If one of those has lost its ``yr``, a new
+    version may share its key; ``history_key_violations`` shows such pairs.
     """
     warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
     with _run("backfill_newly_billed", source, warehouse, load_time, publisher) as loader:

@@ -14,7 +14,7 @@ from tests.helpers import session_settings, write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,awkward",
+        default="awkward",
         help="comma-separated sets of tables for the tests that run whole jobs: folders of "
         "TEST_DATA_DIR, 'empty', or 'awkward' with an optional seed such as 'awkward7'",
     )
@@ -60,7 +60,7 @@ def source(spark, table_set):
 
 @pytest.fixture(scope="session")
 def realistic_source() -> str:
-    """Tables large enough for models and sketches to be judged on."""
+    """Tables with everyday content, and enough of it to measure models and sketches on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

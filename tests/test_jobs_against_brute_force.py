@@ -54,3 +54,13 @@ def test_job_matches_brute_force(spark, source, brute_force, job):
     # The wording of an error is free.
     actual = job(spark, source).drop("error_desc", "detail")
     assert_rows(actual, getattr(brute_force, job.__name__)())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [loads.load_new_releases, loads.merge_staged_releases, archives.sheet_records, site.page_links],
+    ids=lambda job: job.__name__,
+)
+def test_core_job_on_realistic_tables(spark, realistic_source, job):
+    expected = getattr(BruteForce(realistic_source), job.__name__)()
+    assert_rows(job(spark, realistic_source), expected)

@@ -57,3 +57,8 @@ def test_job_matches_its_statement(spark, source, job):
     actual, expected = job(spark, source), query_duckdb(source, STATEMENTS[job])
     assert actual.columns == [name for name, *_ in expected.description]
     assert_rows(actual, expected.fetchall())
+
+
+def test_valuation_on_realistic_tables(spark, realistic_source):
+    expected = query_duckdb(realistic_source, charges_sql.VALUE_CHARGES).fetchall()
+    assert_rows(charges.value_charges(spark, realistic_source), expected)
