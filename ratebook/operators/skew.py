@@ -13,18 +13,16 @@ _DEFAULT_MIN_HOT_ROWS = 2000
 
 _N_BUCKETS = 4096
 _LEAST_HOT_SHARE = 1 / 512
-_PARTS_PER_CORE = 4
+
+# Parts reach tasks by hash, so each must be much smaller than a task for the load to even out.
+_PARTS_PER_TASK = 4
+_LEAST_PARTS_PER_TABLE = 1024
 
 
 def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
-def parts_in_all(spark: SparkSession) -> int:
-    """How finely a whole table would be split. A hot group gets its share of these parts."""
-    return max(parallelism(spark), _PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
-
-
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share out rows that are costly to parse, if their scan would leave most cores idle.
 
@@ -74,8 +72,9 @@ def bucket_of(keys: Sequence[str]) -> Column:
 
 def oversized_buckets(spark: SparkSession) -> Column:
     """An aggregate over each ``bucket`` and its ``count``: the hot ones, with their parts."""
-    n_parts = parts_in_all(spark)
-    hot_share = max(2 / n_parts, _LEAST_HOT_SHARE)
+    n_tasks = parallelism(spark)
+    n_parts = max(_PARTS_PER_TASK * n_tasks, _LEAST_PARTS_PER_TABLE)
+    hot_share = max(0.5 / n_tasks, _LEAST_HOT_SHARE)
     is_hot = f"b.count > greatest(sum(count) * {hot_share}D, {min_hot_rows(spark)})"
     hot = f"sort_array(filter(collect_list(struct(bucket, count)), b -> {is_hot}))"
     own_parts = f"int(ceil({n_parts} * b.count / sum(count)))"

@@ -7,9 +7,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.skew import hot_groups, is_among, join_lookup, parts_in_all
+from ratebook.operators.skew import hot_groups, is_among, join_lookup
+from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
+_BLOCKS_PER_CORE = 4
 _EARLIER_ROWS = "({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
@@ -107,7 +109,8 @@ class OrderedGroups:
 
     def _cut_into_blocks(self, rows: DataFrame) -> DataFrame:
         """Number the blocks of hot groups. The rows are stored so that every reader agrees."""
-        n_blocks = parts_in_all(rows.sparkSession)
+        spark = rows.sparkSession
+        n_blocks = max(parallelism(spark), _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
         is_hot = F.expr(is_among(self.keys, self.hot))
         ranges = rows.repartitionByRange(n_blocks, *self.keys, *self.order)
         return materialize(ranges.withColumn("_block", F.when(is_hot, F.spark_partition_id())))

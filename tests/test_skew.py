@@ -67,7 +67,7 @@ def test_a_salted_join_spreads_the_hot_keys(spark, lopsided):
     hot = skew.hot_groups(lopsided, ["key"])
     salted = skew.join_salted(lopsided, lookup, ["key"], hot)
     assert_rows(salted, lopsided.join(lookup, "key", "left").select(*salted.columns))
-    assert largest_share(salted, "doubled") < 0.2
+    assert largest_share(salted, "doubled") < 0.05
 
 
 def test_adaptive_execution_can_split_a_lookup_on_an_aggregate(spark, lopsided):
