@@ -34,7 +34,8 @@ from ratebook.sources.files import Location
 from ratebook.sources.scratch import materialize
 
 _MAGIC = b"S8BIDS01"
-_HEADER = struct.Struct("<8s4q")
+_HEADER = "<8s4q"
+_HEADER_SIZE = struct.calcsize(_HEADER)
 _MANIFEST = "name string, start long, n_ids long"
 
 _TEXT_PER_FRAME = 4 * MEGABYTE
@@ -191,15 +192,15 @@ def _frame(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray) -> bytes:
     coded = [packed.block_offsets, packed.words, packed.escapes]
     sections = [doc_ids.fill_null(0).to_numpy(), is_null, ends, *coded]
     body = b"".join(section.astype("<u8").tobytes() for section in sections)
-    header = _HEADER.pack(_MAGIC, len(doc_ids), *map(len, coded))
+    header = struct.pack(_HEADER, _MAGIC, len(doc_ids), *map(len, coded))
     return header + body + zlib.crc32(body).to_bytes(8, "little")
 
 
 def _frames(shard: pa.NativeFile, name: str) -> Iterator[tuple[pa.Array, np.ndarray, simple8b.Packed]]:
-    while header := shard.read(_HEADER.size):
-        if len(header) < _HEADER.size or not header.startswith(_MAGIC):
+    while header := shard.read(_HEADER_SIZE):
+        if len(header) < _HEADER_SIZE or not header.startswith(_MAGIC):
             raise ValueError(f"shard {name} is damaged: a frame has no header")
-        _, n_docs, *n_coded = _HEADER.unpack(header)
+        _, n_docs, *n_coded = struct.unpack(_HEADER, header)
         sizes = [n_docs, n_docs, n_docs, *n_coded]
         body = shard.read(min(8 * sum(sizes), shard.size()))
         if shard.read(8) != zlib.crc32(body).to_bytes(8, "little"):
