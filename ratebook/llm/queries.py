@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm import warc
+from ratebook.llm.decontamination import contamination
+from ratebook.llm.html_templates import extract_main_text
+from ratebook.llm.jaccard_join import jaccard_components
 from ratebook.llm.piece_codec import decode_pieces, encode_pieces
+from ratebook.llm.positional_index import build_index, find_matches
+from ratebook.llm.quality_classifier import fit_classifier, score_quality
+from ratebook.llm.quality_rules import COUNTS, apply_quality_rules, fit_ngram_model
+from ratebook.llm.suffix_dedup import remove_repeats
 from ratebook.llm.tasks import MEGABYTE, spread_if_small, text_or_empty
 from ratebook.llm.token_counts import count_tokens
 from ratebook.llm.token_store import read_tokens, write_tokens
@@ -32,6 +39,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 CONTEXT_TOKENS = 4096
 
+# The quarter of the documents whose labels no model learns from.
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+# The only metadata that a score may depend on: the order of magnitude of the declared length.
+METADATA = ("floor(log2(n_chars))",)
+MIN_SCORE = 0.7
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -49,6 +62,12 @@ def piece_ids(spark: SparkSession, source: str, tokenizer_dir: str | None = None
     )
 
 
+def main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's article, without what its host's template puts around it."""
+    extracted = extract_main_text(Inputs(spark, source).read(PAGES))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def stored_token_ids(
     spark: SparkSession, source: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -61,6 +80,48 @@ def stored_token_ids(
     )
 
 
+def near_copy_components(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's family of near copies: 85% similar in shingles of four words."""
+    docs = Inputs(spark, source).read(DOCUMENTS)
+    return jaccard_components(docs, shingle_words=4, threshold=0.85)
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's counts, and whether it passes the base rules and the n-gram model."""
+    inputs = Inputs(spark, source)
+    docs = inputs.read(DOCUMENTS)
+    model = fit_ngram_model(docs, inputs.read(LABELS).where(f"NOT {HELD_OUT}"))
+    judged = apply_quality_rules(spread_if_small(docs), model)
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "probability")
+
+
+def benchmark_overlap(spark: SparkSession, source: str, index_path: str | None = None) -> DataFrame:
+    """How much of each document lies in ten-word windows of the benchmark, and from which items."""
+    inputs = Inputs(spark, source)
+    index = build_index(inputs.read(DOCUMENTS), index_path or scratch_path(spark))
+    matches = find_matches(index, inputs.read(BENCHMARK), window_words=10)
+    return contamination(index, matches).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest."""
+    n_bytes = F.octet_length(text_or_empty("text")).cast("long")
+    return remove_repeats(Inputs(spark, source).read(DOCUMENTS), min_bytes=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, then report each record as read back."""
     archives = warc.write_warc(Inputs(spark, source).read(PAGES), folder or scratch_path(spark))
@@ -77,6 +138,16 @@ def archived_pages(spark: SparkSession, source: str, folder: str | None = None)
     return resolved.select("page_id", *payload, "record_type", "refers_to")
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's quality score, from a model that has not seen the held-out labels."""
+    inputs = Inputs(spark, source)
+    docs = inputs.read(DOCUMENTS)
+    model = fit_classifier(docs, inputs.read(LABELS).where(f"NOT {HELD_OUT}"), METADATA)
+    return score_quality(spread_if_small(docs), model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {MIN_SCORE}D) AS predicted"
+    )
+
+
 def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows the context."""
     docs = spread_if_small(Inputs(spark, source).read(DOCUMENTS))

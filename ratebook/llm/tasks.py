@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratebook.session import parallelism
@@ -99,8 +100,9 @@ def add_columns(
             results.append(pa.StructArray.from_arrays([result[name] for name in names], names))
         return pa.concat_arrays(results)
 
-    holder = names[0]
-    rows = rows.withColumn(holder, computed(*inputs))
+    # Otherwise Spark would compute the columns a second time for a filter on them.
+    once, holder = computed.asNondeterministic(), names[0]
+    rows = rows.withColumn(holder, once(*inputs))
     return rows.withColumns({name: F.col(holder)[name] for name in names})
 
 
@@ -113,6 +115,25 @@ def rebatch(
             yield batch.slice(start, stop - start)
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def in_batches(
+    sized_rows: Iterable[tuple[dict, int]], schema: pa.Schema, max_bytes: int = 4 * MEGABYTE
+) -> Iterator[pa.RecordBatch]:
+    """Gather rows, each given with its size in bytes, into batches of about ``max_bytes``."""
+    rows, size = [], 0
+    for row, n_bytes in sized_rows:
+        rows.append(row)
+        size += n_bytes + _ROW_OVERHEAD
+        if size >= max_bytes:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def stretches(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose sizes add up to at most ``most``, or that hold one index."""
     totals = np.cumsum(sizes, dtype=np.int64)

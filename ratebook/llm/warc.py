@@ -17,14 +17,14 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ratebook.llm.tasks import (
     MEGABYTE,
+    arrow_schema,
     count_parts,
     file_system_of,
     fits_broadcast,
+    in_batches,
     rebatch,
     spread_if_small,
     text_or_empty,
@@ -50,6 +50,7 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 
 _BYTES_PER_ORIGINAL = 128
+_BYTES_PER_HEADER = 1024
 _READ_AHEAD = MEGABYTE
 _INFLATE_STEP = 16 * 1024
 _BATCH_BYTES = 4 * MEGABYTE
@@ -124,27 +125,20 @@ def read_warc(archives: DataFrame, split_bytes: int = 32 * MEGABYTE) -> DataFram
     The ``payload`` of an HTTP message is its body as sent; that of any other record is its whole
     block. A field that a record lacks is null. Damage raises an error that names the place.
     """
-    schema = StructType.fromDDL(RECORDS)
-    arrow_schema = to_arrow_schema(schema)
+    schema = arrow_schema(RECORDS)
 
-    def read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
         for split in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
             files, path = file_system_of(split["path"])
             with files.open_input_file(path) as file:
                 for record in _Archive(file, path).records(split["start"], split_bytes):
-                    rows.append(_as_row(split["path"], record))
-                    size += len(record.block) + record.end - record.start
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    yield _as_row(split["path"], record), len(record.block) + _BYTES_PER_HEADER
 
     starts = f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
     splits = archives.where("length > 0").selectExpr("path", starts)
     n_bytes = archives.agg(F.sum("length")).first()[0] or 0
     n_tasks = count_parts(archives.sparkSession, n_bytes, max(split_bytes, MEGABYTE))
-    return splits.repartition(n_tasks).mapInArrow(read_splits, schema)
+    return splits.repartition(n_tasks).mapInArrow(lambda some: in_batches(rows(some), schema), RECORDS)
 
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
