@@ -44,7 +44,7 @@ from ratebook.sources.scratch import materialize
 _SPANS = "owner long, checksum long, start long, end long"
 _SPAN_LISTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-_TEXT_PER_RUN = 16 * MEGABYTE
+_TEXT_PER_RUN = 12 * MEGABYTE
 _TEXT_PER_BUCKET = 4 * MEGABYTE
 _WINDOWS_AT_ONCE = 1 << 17
 _HASHED_BYTES = 8

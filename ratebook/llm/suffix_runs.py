@@ -41,7 +41,7 @@ def encode_run(suffixes: Sequence[Suffix]) -> bytes:
         stored += before, text[lcp:]
         previous = text
     columns = np.array(numbers, "<i8").T.tobytes()
-    return zstandard.compress(b"".join([len(numbers).to_bytes(8, "little"), columns, *stored]), 1)
+    return zstandard.compress(b"".join([len(numbers).to_bytes(8, "little"), columns, *stored]))
 
 
 def decode_run(run: bytes) -> Iterator[tuple[int, Suffix]]:
