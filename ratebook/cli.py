@@ -54,6 +54,10 @@ _HELP = {
     "table": "name of a table of the warehouse",
     "folder": "landing folder of archives",
     "load_time": "stamp for new versions, like 2024-01-01T06:00",
+    "as_of": "act as at this time",
+    "streamed_codes": "take the billed codes that keep_billed_codes keeps, not the charges",
+    "as_files": "the feed is a landing folder of archives",
+    "own_staging": "merge what stage_releases left in the warehouse",
     "cutoff": "undo the loads after this time",
     "publisher": "JSON file with the fields in which the publisher differs from the default",
     "url": "JDBC address of the database",
@@ -82,6 +86,8 @@ def _run_batch(spark: SparkSession, job: Callable, output: str | None, **options
     errors = logged.select("error_desc").take(_ERRORS_SHOWN)
     for error in errors:
         print(error.error_desc, file=sys.stderr)
+    if len(errors) == _ERRORS_SHOWN and (n_more := logged.count() - _ERRORS_SHOWN):
+        print(f"and {n_more} more, in the table {LOAD_ERRORS.name}", file=sys.stderr)
     return 1 if errors and job in _STOPPING_LOADS else 0
 
 
@@ -128,7 +134,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         command.add_argument(flag, required=True, help=hint)
     elif kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=hint)
     else:
         parse = {datetime: datetime.fromisoformat, Publisher: _read_publisher}.get(kind, kind)
         command.add_argument(flag, type=parse, default=parameter.default, help=hint)

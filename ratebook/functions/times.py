@@ -1,6 +1,7 @@
 """Dates and zoneless timestamps. Nothing here depends on the session's time zone."""
 
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def duration_literal(duration: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(duration.total_seconds()))
 
 
+def is_one_of(day: str, days: Collection[date]) -> Column:
+    """Whether the named column holds one of the days, by a filter that reaches the scan."""
+    literals = ", ".join(f"DATE '{each}'" for each in days)
+    return F.expr(f"{day} IN ({literals})") if days else F.lit(False)
+
+
 def parse_time(text: Column) -> Column:
     """Read ``2022-04-01 00:00:00``, with up to six digits of fraction; null for anything else."""
     return F.when(text.rlike(_STAGED_TIME), text).try_cast("timestamp_ntz")

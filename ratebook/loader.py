@@ -8,14 +8,12 @@ loaded is never merged again: replaying an old release would close the versions
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import time_literal
 from ratebook.operators import discovery
-from ratebook.operators.billing import billed_codes
 from ratebook.operators.extract import Extract, extract_rates, queued_archives
 from ratebook.operators.history import key_statistics
 from ratebook.operators.merge import BY_RELEASE_AND_DATE, BY_RELEASE_AND_FILE, Merge
@@ -41,9 +39,10 @@ from ratebook.schemas import (
     STAGING,
 )
 from ratebook.sources.inputs import Inputs
+from ratebook.sources.landing import open_files
 from ratebook.sources.run_log import RunLog
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Write, no_rows
+from ratebook.sources.warehouse import Replace, Write, no_rows
 
 TRIAL_LOAD_TIME = datetime(2024, 1, 1)
 
@@ -55,39 +54,52 @@ def default_load_time(target: str | None) -> datetime:
     return datetime.now() if target else TRIAL_LOAD_TIME
 
 
-def current_billed_codes(inputs: Inputs) -> DataFrame:
-    """The billed codes: from a scan of the charges, unless a stream keeps them in the warehouse."""
-    if inputs.warehouse and inputs.warehouse.has(BILLED_CODES):
-        return inputs.warehouse.read(BILLED_CODES)
-    return billed_codes(inputs.charges, inputs.units)
+def fresh_statistics(history: DataFrame) -> Write:
+    """The write that must go with every change to the history."""
+    return Replace(HISTORY_STATISTICS, key_statistics(history))
+
+
+def discover(log: RunLog, inputs: Inputs, publisher: Publisher) -> DataFrame:
+    """The ``pending_downloads``. Unusable links are logged at once, whatever happens later."""
+    log.stage = "discover"
+    unusable = discovery.release_link_warnings(inputs.pages, publisher).selectExpr(
+        "href AS subject",
+        "reason",
+        "n_links AS n_items",
+        "concat('the release link ', href, ' has no whole number to date it by') AS message",
+    )
+    log.warehouse.commit(log.warnings("discover", unusable))
+    loaded = inputs.loaded_releases
+    return discovery.pending_downloads(inputs.pages, inputs.held_files, loaded, publisher)
 
 
 @dataclass(frozen=True)
 class Loader:
-    """One load into the warehouse of ``log``, starting from the source's history if it has none.
+    """One load into the warehouse of ``log``, which must be the target of the ``inputs``.
 
     Versions made from archives are stamped with ``load_time``; staged rows bring their own stamp.
     """
 
     log: RunLog
-    source: str
+    inputs: Inputs
     load_time: datetime
     publisher: Publisher = FEE_SCHEDULE
 
-    @cached_property
-    def inputs(self) -> Inputs:
-        return Inputs(self.log.warehouse.spark, self.source, self.log.warehouse.root)
-
-    def load_in_order(self, downloads: DataFrame, files: DataFrame) -> list[Write]:
+    def load_in_order(self, downloads: DataFrame) -> list[Write]:
         """Merge pending downloads from the landed files, up to the first release that fails."""
-        archives = discovery.archives_among(files, self.publisher)
-        listed = discovery.in_load_order(discovery.with_landed_file(downloads, archives))
-        queue = discovery.pending_releases(listed, self.inputs.loaded_releases)
+        self.log.stage = "fetch"
+        archives = discovery.archives_among(self.inputs.landed_files, self.publisher)
+        queue = discovery.in_load_order(discovery.with_landed_file(downloads, archives))
 
         # Each check looks only at the releases ahead of what the checks before it found.
         failure = first_failure(discovery.missing_archives(queue))
-        extract = self._extract(queued_archives(queue.where(ahead_of(failure)), archives))
+        # Other kinds of load go by a file's own name, which need not be that on the site.
+        loaded_otherwise = self.inputs.loaded_releases.where("load_seq IS NULL")
+        wanted = discovery.pending_files(queue.where(ahead_of(failure)), loaded_otherwise)
+        extract = self._extract(queued_archives(wanted, archives), wanted.isEmpty())
         failure = first_failure(extract.failures) or failure
+
+        self.log.stage = "merge"
         staged = extract.candidates.where(ahead_of(failure))
         merge, clash = merge_until_clash(self.inputs.history, staged, BY_RELEASE_AND_FILE)
         failure = clash or failure
@@ -123,71 +135,110 @@ class Loader:
         )
         refused = typed.where("fault IS NOT NULL").unionByName(clashing.drop("step"))
         return [
-            self._store(merge),
+            *self._store(merge),
             self._add_to_ledger(_ledger(_staged_releases(typed), merge)),
             self.log.quarantine(refused.withColumn("reason", F.expr("coalesce(fault, 'clash')"))),
         ]
 
     def load_around_faults(
         self, files: DataFrame, order: Sequence[str] = BY_RELEASE_AND_FILE
-    ) -> list[Write]:
-        """Merge the archives that are not held, setting rejects and clashing rows aside."""
-        archives = discovery.pending_releases(self._archives(files), self._held)
-        extract = self._extract(archives.join(self.inputs.loaded_releases, "file_name", "anti"))
+    ) -> tuple[Merge, list[Write]]:
+        """Merge the archives that are neither held nor loaded, setting rejects and clashes aside.
+
+        ``files`` have their ``file_bytes`` or a ``path``. Only the pending ones are opened.
+        """
+        self.log.stage = "discover"
+        names = discovery.archives_among(files.drop("file_bytes", "url"), self.publisher)
+        not_held = discovery.pending_releases(names, self._held)
+        pending = materialize(discovery.pending_files(not_held, self.inputs.loaded_releases))
+        if "path" in files.columns:
+            archives = open_files(pending)
+        else:
+            contents = spread(files.select("file_name", "file_bytes"), "file_name")
+            archives = contents.join(pending, "file_name")
+        extract = self._extract(archives, pending.isEmpty())
+
+        self.log.stage = "merge"
         merge, clashing = merge_around_clashes(self.inputs.history, extract.rates, order)
-        return [
-            self._store(merge),
+        return merge, [
+            *self._store(merge),
             self._add_to_ledger(_ledger(self._stamped(extract.accepted), merge)),
             *self._set_aside(extract, clashing),
         ]
 
-    def rebuild(self, files: DataFrame) -> list[Write]:
+    def rebuild(self) -> list[Write]:
         """Replace the history and the ledger by the outcome of loading archives from nothing."""
-        extract = self._extract(self._archives(files))
-        merge, clashing = self._merge_from_nothing(extract.rates)
+        extract = self._extract(self._landed_archives)
+        self.log.stage = "merge"
+        nothing = no_rows(self.inputs.spark, HISTORY)
+        merge, clashing = merge_around_clashes(nothing, extract.rates, BY_RELEASE_AND_FILE)
         return [
             Replace(HISTORY, merge.versions),
+            fresh_statistics(merge.versions),
             Replace(LEDGER, _ledger(self._stamped(extract.accepted), merge)),
+            self._warn_of_backdating(merge),
             *self._set_aside(extract, clashing),
         ]
 
-    def fill_gaps(self, files: DataFrame) -> tuple[DataFrame, list[Write]]:
-        """Build, from archives done before, the versions of years and codes that are missing."""
+    def fill_gaps(self) -> tuple[Merge, list[Write]]:
+        """Merge, from archives done before, the rates of the years and codes that are missing."""
         history, loaded = self.inputs.history, self.inputs.loaded_releases
-        extract = self._extract(discovery.done_releases(self._archives(files), self._held, loaded))
+        extract = self._extract(discovery.done_releases(self._landed_archives, self._held, loaded))
+        self.log.stage = "merge"
         covered = history.select(*CODE_AND_YEAR).distinct()
         missing = materialize(join_lookup(extract.rates, covered, CODE_AND_YEAR, "left_anti"))
-        merge, clashing = self._merge_from_nothing(missing)
-        added = merge.history
-        rows = added if self.log.warehouse.has(HISTORY) else history.unionByName(added)
-        return added, [Append(HISTORY, rows), *self._set_aside(extract, clashing)]
+        merge, clashing = merge_around_clashes(history, missing, BY_RELEASE_AND_FILE)
+        return merge, [*self._store(merge), *self._set_aside(extract, clashing)]
 
-    @cached_property
+    @property
     def _held(self) -> DataFrame:
         return discovery.held_archives(self.inputs.held_files, self.publisher)
 
-    def _archives(self, files: DataFrame) -> DataFrame:
+    @property
+    def _landed_archives(self) -> DataFrame:
+        files = self.inputs.landed_files.select("file_name", "file_bytes")
         return spread(discovery.archives_among(files, self.publisher), "file_name")
 
-    def _extract(self, archives: DataFrame) -> Extract:
-        contents, billed = archives.drop("url", "landed_at"), current_billed_codes(self.inputs)
-        return extract_rates(contents, billed, self.load_time, self.publisher)
-
-    def _merge_from_nothing(self, rates: DataFrame) -> tuple[Merge, DataFrame]:
-        return merge_around_clashes(no_rows(self.inputs.spark, HISTORY), rates, BY_RELEASE_AND_FILE)
+    def _extract(self, archives: DataFrame, is_idle: bool = False) -> Extract:
+        """An idle load, which has no archives, reads neither files nor charges."""
+        self.log.stage = "extract"
+        if is_idle:
+            archives, billed = archives.limit(0), no_rows(self.inputs.spark, BILLED_CODES)
+        else:
+            billed = self.inputs.billed_codes
+        return extract_rates(archives, billed, self.load_time, self.publisher)
 
     def _type_pending(self, staged: DataFrame) -> DataFrame:
-        pending = discovery.pending_releases(staged, self.inputs.loaded_releases)
-        return materialize(type_staging(pending))
+        self.log.stage = "validate"
+        loaded = self.inputs.loaded_releases
+        if "file_name" in staged.columns:
+            staged = discovery.pending_files(staged, loaded).drop("file_name")
+        typed = materialize(type_staging(discovery.pending_releases(staged, loaded)))
+        self.log.stage = "merge"
+        return typed
 
     def _stamped(self, entries: DataFrame) -> DataFrame:
         return entries.withColumn("loaded_at", time_literal(self.load_time))
 
-    def _store(self, merge: Merge) -> Write:
+    def _store(self, merge: Merge) -> list[Write]:
         """Rewrite the years that a merge touched, or all if the warehouse has no history yet."""
-        if self.log.warehouse.has(HISTORY):
-            return Replace(HISTORY, merge.versions, merge.years)
-        return Replace(HISTORY, merge.history)
+        warehouse = self.log.warehouse
+        if not warehouse.has(HISTORY):
+            rewritten = Replace(HISTORY, merge.history)
+        elif merge.years or not warehouse.has(HISTORY_STATISTICS):
+            rewritten = Replace(HISTORY, merge.versions, merge.years)
+        else:
+            return []
+        return [rewritten, fresh_statistics(merge.history), self._warn_of_backdating(merge)]
+
+    def _warn_of_backdating(self, merge: Merge) -> Write:
+        findings = merge.effects("release_name").selectExpr(
+            "release_name AS subject",
+            "'backdated_close' AS reason",
+            "n_backdated AS n_items",
+            "concat(release_name, ' ended versions before their own start') AS message",
+        )
+        return self.log.warnings("merge", findings.where("n_items > 0"))
 
     def _store_up_to(
         self, failure: Failure | None, merge: Merge, entries: DataFrame
@@ -199,8 +250,7 @@ class Loader:
     def _store_stopped(self, merge: Merge, entries: DataFrame) -> list[Write]:
         """Store a merge that may have stopped. Its entries replace all unfinished ones."""
         return [
-            self._store(merge),
-            Replace(HISTORY_STATISTICS, key_statistics(merge.history)),
+            *self._store(merge),
             Replace(LEDGER, self.inputs.loaded_releases.unionByName(_ledger(entries, merge))),
         ]
 

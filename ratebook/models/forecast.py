@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from ratebook.schemas import RATE
 from ratebook.sources.scratch import materialize
 
-# Months are counted from January of the forecast year. Placeholder dates lie far before this.
-_FIRST_PATTERN_MONTH = -48
+# Months are counted from January of the forecast year.
 _SHOWN_MONTHS = np.arange(-12, 12)
 
 # Pulls growth and season towards none, which matters only when there are few months to go by.
 _RIDGE = 0.25
 
-# A month far below the usual total is a gap in the feed, not a season.
-_LEAST_SHARE_OF_USUAL = 0.1
+# The date that the billing system writes when it does not know the true one.
+_UNKNOWN_DATE = "DATE '1900-01-01'"
+
+# Huber's weights: a month whose logarithm is further off than this counts for less and less.
+_ORDINARY_DEVIATION = 0.25
+_N_REWEIGHTINGS = 30
 
 
 def forecast_units(valued: DataFrame, year: int) -> DataFrame:
@@ -29,7 +32,7 @@ def forecast_units(valued: DataFrame, year: int) -> DataFrame:
     totals = materialize(
         valued.where(F.col("rvu").isNotNull() & (F.col("yr") <= year))
         .groupBy("unit_code", month.alias("month"))
-        .agg(F.sum("rvu").alias("rvu"))
+        .agg(F.expr(f"sum(IF(service_date = {_UNKNOWN_DATE}, 0, rvu)) AS rvu"))
     )
     pattern = F.get(F.lit(_shared_pattern(totals).tolist()), F.col("month") - int(_SHOWN_MONTHS[0]))
     months = (
@@ -55,17 +58,23 @@ def forecast_units(valued: DataFrame, year: int) -> DataFrame:
 
 
 def _shared_pattern(totals: DataFrame) -> np.ndarray:
-    """The relative size of each shown month: steady growth times a yearly wave."""
-    recent = totals.where(F.col("month").between(_FIRST_PATTERN_MONTH, -1))
-    overall = recent.groupBy("month").agg(F.sum("rvu").cast("double").alias("rvu")).where("rvu > 0")
-    observed = np.array(sorted(overall.collect())).reshape(-1, 2)
-    if not observed.size:
+    """The relative size of each shown month: steady growth times a yearly wave.
+
+    It is fitted to all earlier months, of which the calendar bounds the number. A thin month,
+    such as a gap in the feed, weighs in proportion to its total.
+    """
+    overall = totals.where("month < 0").groupBy("month").agg(F.expr("double(sum(rvu)) AS rvu"))
+    months, sums = np.array(sorted(overall.where("rvu > 0").collect())).reshape(-1, 2).T
+    if not months.size:
         return np.ones(len(_SHOWN_MONTHS))
-    usual = np.quantile(observed[:, 1], 0.75)
-    months, sums = observed[observed[:, 1] >= _LEAST_SHARE_OF_USUAL * usual].T
-    terms = _terms(months) - _terms(months).mean(axis=0)
-    weights = np.linalg.solve(terms.T @ terms + _RIDGE * np.eye(3), terms.T @ np.log(sums))
-    return np.exp(_terms(_SHOWN_MONTHS) @ weights)
+    weights = fullness = np.minimum(sums / np.median(sums), 1)
+    for _ in range(_N_REWEIGHTINGS):
+        terms = _terms(months) - np.average(_terms(months), axis=0, weights=weights)
+        logs = np.log(sums) - np.average(np.log(sums), weights=weights)
+        weighted = terms.T * weights
+        fitted = np.linalg.solve(weighted @ terms + _RIDGE * np.eye(3), weighted @ logs)
+        weights = fullness / np.maximum(np.abs(logs - terms @ fitted) / _ORDINARY_DEVIATION, 1)
+    return np.exp(_terms(_SHOWN_MONTHS) @ fitted)
 
 
 def _terms(months: np.ndarray) -> np.ndarray:

@@ -37,17 +37,17 @@ def withdrawals(rates: DataFrame) -> DataFrame:
 def withdrawn_code_charges(
     charges: DataFrame, history: DataFrame, withdrawn: DataFrame
 ) -> DataFrame:
-    """Per code and withdrawal, the charges for services given while it lasted."""
+    """Per code and withdrawal, the charges that got a rate for services given while it lasted."""
     lasts = "withdrawn_on <= service_date AND (relisted_on IS NULL OR service_date < relisted_on)"
     stretch = ["withdrawn_on", "relisted_on"]
     affected = join_lookup(charges, withdrawn, ["code"], "inner", lasts)
     affected = materialize(each_charge_once(affected, *VALUED_COLUMNS, "amount", *stretch))
     return (
         with_rvu(affected, join_lookup(history, withdrawn, ["code"], "left_semi"))
+        .where("rate IS NOT NULL")
         .groupBy("code", *stretch)
         .agg(
             F.count("*").alias("n_charges"),
-            F.count("rate").alias("n_rated"),
             total("rvu").alias("rvu"),
             total("amount", MONEY).alias("amount"),
         )

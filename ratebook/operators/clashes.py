@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratebook.operators.skew import join_lookup, min_hot_rows
 from ratebook.operators.windows import OrderedGroups, max_before
 from ratebook.schemas import HISTORY, VALUE_KEY
+from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
 # Tasks carry this code with them, so the package need not be installed on the executors.
@@ -24,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The walk only compares these columns, so it gets them as text, the fastest to hand to Python.
 _COMPARED = ("yr", "unit_value", "start_date", "end_date")
 
+_LEAST_LANES = 8
+
 
 def clashing_steps(versions: DataFrame) -> DataFrame:
     """The ``code`` and ``step`` at which a merge that applies every row breaks the key.
@@ -53,12 +56,14 @@ def rows_to_set_aside(
 
     Whether a row clashes then depends on which earlier rows of its code did, so this one
     decision has to be taken in order. It is kept small. A clash needs two rows that start
-    together, so only codes with such a start take part, and of their history only the distinct
-    rows on those starts. Spark sorts them, and tasks walk through them a batch at a time.
+    together, so only codes with such a start take part: their staged rows of the years that it
+    can affect, and of their history only the distinct rows on shared starts. Spark sorts them,
+    and tasks walk through them a batch at a time.
 
     A hot code is salted into lanes that are walked side by side. Few of its rows can take effect,
     since each that does uses up a pair of dates. Those found to do so are shown to every lane in
-    the next pass. Once no lane finds another, all have seen the true course of events.
+    the next pass. Once no lane finds another, all have seen the true course of events. Only
+    if most of a code's rows do take effect, each depending on the last, are its lanes rejoined.
     """
     starts = materialize(_starts(history, staged, reopen).where("n_rows > 1 OR n_staged > 0"))
     if starts.where("is_contested").isEmpty():
@@ -69,8 +74,18 @@ def rows_to_set_aside(
         walked = materialize(_walk_lanes(events, reopen))
         if walked.where("outcome = 'applied' AND NOT in_every_lane").isEmpty():
             return walked.where("outcome = 'clash'").select("code", "step")
-        in_every_lane = F.expr("in_every_lane OR outcome = 'applied'")
-        events = walked.withColumn("in_every_lane", in_every_lane).drop("outcome")
+        events = _for_next_pass(walked)
+
+
+def _for_next_pass(walked: DataFrame) -> DataFrame:
+    shown = walked.withColumn("in_every_lane", F.expr("in_every_lane OR outcome = 'applied'"))
+    is_serial = F.expr("2 * count_if(in_every_lane AND step IS NOT NULL) > count(step) AS is_serial")
+    rejoined = {
+        "n_lanes": F.expr("IF(is_serial, 1, n_lanes)"),
+        "in_every_lane": F.expr("in_every_lane OR is_serial"),
+    }
+    judged = join_lookup(shown, shown.groupBy("code").agg(is_serial), ["code"])
+    return judged.withColumns(rejoined).drop("outcome", "is_serial")
 
 
 def _stays(versions: DataFrame) -> DataFrame:
@@ -97,6 +112,8 @@ def _starts(history: DataFrame, staged: DataFrame, reopen: bool) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("sum(is_staged) AS n_staged"),
+            F.expr("min(yr) AS first_yr"),
+            F.expr("max(yr) AS last_yr"),
             F.expr(f"count(*) > 1 AND NOT ({one_version}) AS is_contested"),
         )
     )
@@ -106,17 +123,19 @@ def _events(
     history: DataFrame, staged: DataFrame, blocking_values: DataFrame, starts: DataFrame
 ) -> DataFrame:
     """The stored and staged rows that the walk needs, each with its code's number of lanes."""
-    # With this many lanes, the rows shown to all of them add about as much as there is already.
-    n_lanes = "greatest(int(try_divide(sqrt(sum(n_staged)), count_if(n_staged > 0))), 1)"
+    # With this many lanes, the rows shown to all of them add at most as much as there is already.
+    always_pays = "int(try_divide(sqrt(sum(n_staged)), count_if(n_staged > 0)))"
     is_hot = f"sum(n_staged) > {min_hot_rows(staged.sparkSession)}"
     contested = (
         starts.groupBy("code")
         .agg(
-            F.expr(f"IF({is_hot}, {n_lanes}, 1) AS n_lanes"),
-            F.expr("bool_or(is_contested) AS is_contested"),
+            F.expr(f"IF({is_hot}, greatest({always_pays}, {_LEAST_LANES}), 1) AS n_lanes"),
+            F.expr("min(first_yr) FILTER (WHERE is_contested) AS first_yr"),
+            F.expr("max(last_yr) FILTER (WHERE is_contested) AS last_yr"),
         )
-        .where("is_contested")
+        .where("first_yr IS NOT NULL")
     )
+    can_matter = "step IS NULL OR yr BETWEEN first_yr AND last_yr"
     shared_starts = starts.where("n_rows > 1")
     stored = (
         join_lookup(history, shared_starts, ["code", "start_date"], "left_semi", match_nulls=True)
@@ -127,7 +146,7 @@ def _events(
     blocked = blocking_values.withColumn("is_blocked", F.lit(True))
     return (
         stored.unionByName(arriving, allowMissingColumns=True)
-        .transform(join_lookup, contested, ["code"], "inner")
+        .transform(join_lookup, contested, ["code"], "inner", can_matter)
         .transform(join_lookup, blocked, VALUE_KEY)
         .selectExpr(
             "code",
@@ -162,7 +181,7 @@ def _walk_lanes(events: DataFrame, reopen: bool) -> DataFrame:
     lanes = f"IF(in_every_lane, sequence(0, n_lanes - 1), array({own_lane}))"
     in_lanes = events.withColumn("lane", F.expr(f"explode({lanes})"))
     return (
-        in_lanes.repartition("code", "lane")
+        in_lanes.repartition(parallelism(events.sparkSession), "code", "lane")
         .sortWithinPartitions("code", "lane", "step")
         .mapInArrow(walk, in_lanes.withColumn("outcome", F.lit("")).schema)
         .where(f"lane = {own_lane}")

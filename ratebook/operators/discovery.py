@@ -68,26 +68,48 @@ def done_releases(releases: DataFrame, held: DataFrame, loaded: DataFrame) -> Da
     return join_lookup(releases, names, ["release_name"], "left_semi")
 
 
+def pending_files(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` no loaded entry of the ledger covers.
+
+    An entry covers the file that it names. One made from staged rows names none, and covers every
+    file of its release.
+    """
+    by_file = loaded.select("file_name").where("file_name IS NOT NULL")
+    by_release = loaded.where("file_name IS NULL").selectExpr("release_name AS own_release")
+    return (
+        files.withColumn("own_release", release_of_file(F.col("file_name")))
+        .transform(join_lookup, by_file, ["file_name"], "left_anti")
+        .transform(join_lookup, by_release, ["own_release"], "left_anti")
+        .drop("own_release")
+    )
+
+
 def pending_downloads(
-    pages: DataFrame, held_files: DataFrame, publisher: Publisher = FEE_SCHEDULE
+    pages: DataFrame, held_files: DataFrame, loaded: DataFrame, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
-    """The releases on offer and not held, with the address of each one's page and archive.
+    """The releases on offer, not held and not loaded, with the addresses of page and archive.
 
     ``status`` is ``no_page`` if the release's page was never fetched and ``no_link`` if its
-    latest fetch offers no archive. An address is never borrowed from another release.
+    latest fetch offers no archive. An address is never borrowed from another release. Of the
+    releases' pages, only those latest fetches are parsed.
     """
-    catalog, held = release_catalog(pages, publisher), held_archives(held_files, publisher)
-    archive_url = F.concat(F.lit(publisher.site_url), _last_archive_link(publisher))
-    status = (
-        "CASE WHEN page_id IS NULL THEN 'no_page' WHEN archive_url IS NULL THEN 'no_link'"
-        " ELSE 'ok' END AS status"
-    )
-    return (
-        pending_releases(catalog, held)
+    held = held_archives(held_files, publisher).select("release_name")
+    done = held.union(loaded.select("release_name"))
+    fetches = pages.where("html IS NOT NULL").groupBy("url").agg(F.max("page_id").alias("page_id"))
+    pending = materialize(
+        pending_releases(release_catalog(pages, publisher), done)
         .select("release_name", _page_url("href", publisher).alias("url"))
-        .join(_latest_fetches(pages, archive_url.alias("archive_url")), "url", "left")
-        .selectExpr("release_name", "url AS detail_url", "archive_url", status)
+        .join(fetches, "url", "left")
+        .withColumnRenamed("url", "detail_url")
+    )
+    archive_url = F.concat(F.lit(publisher.site_url), _last_archive_link(publisher))
+    fetched = (
+        pending.join(pages, "page_id")
+        .select("release_name", "detail_url", archive_url.alias("archive_url"))
+        .withColumn("status", F.expr("IF(archive_url IS NULL, 'no_link', 'ok')"))
     )
+    unfetched = pending.where("page_id IS NULL")
+    return fetched.union(unfetched.selectExpr("release_name", "detail_url", "NULL", "'no_page'"))
 
 
 def with_landed_file(downloads: DataFrame, archives: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from ratebook.functions.times import format_time, time_literal
 from ratebook.operators.sheets import sheet_lines, with_effective_date, with_layout
 from ratebook.operators.skew import join_lookup
 from ratebook.publisher import FEE_SCHEDULE, Publisher
+from ratebook.session import parallelism
 from ratebook.sources.archives import read_sheets
 from ratebook.sources.scratch import materialize
 
@@ -51,7 +52,7 @@ def queued_archives(queue: DataFrame, files: DataFrame) -> DataFrame:
     wanted = queue.select("release_name", "file_name")
     archives = wanted.join(files.select("file_name", "file_bytes"), "file_name")
     # Any number of releases may link to one file, and its task must not have to parse them all.
-    return archives.repartition("release_name")
+    return archives.repartition(parallelism(queue.sparkSession), "release_name")
 
 
 def extract_rates(
@@ -82,7 +83,7 @@ def _rate_lines(archives: DataFrame, publisher: Publisher) -> DataFrame:
     That record has no code and stands for its archive, so one with no rate still gets a verdict.
     """
     sheets = (
-        read_sheets(archives, publisher)
+        read_sheets(archives, publisher, rate_cells_only=True)
         .transform(with_effective_date, publisher)
         .transform(with_layout, publisher)
         .transform(_with_sheet_faults, publisher)

@@ -20,12 +20,15 @@ def shortest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each pass carries improved depths along every edge, until none improves, which makes the
     result exact. So that a chain does not take a pass per step, each node also keeps a shortcut
     from either direction, and doubles their length in every pass. They begin at its sources with
-    the least and the greatest position, which therefore affects only the number of passes.
+    the least and the greatest position or, if none has one, at its least and greatest source.
+    That choice affects only the number of passes.
     """
     edges = materialize(edges.where("source <> target").withColumnRenamed("target", "node"))
+    first = "min_by(source, struct(position IS NULL, position, source))"
+    last = "max_by(source, struct(position, source))"
     shortcuts = edges.groupBy("node").agg(
-        F.expr("struct(min_by(source, position) AS origin, 1L AS length) AS from_behind"),
-        F.expr("struct(max_by(source, position) AS origin, 1L AS length) AS from_ahead"),
+        F.expr(f"struct({first} AS origin, 1L AS length) AS from_behind"),
+        F.expr(f"struct({last} AS origin, 1L AS length) AS from_ahead"),
     )
     at_start = nodes.selectExpr("node", "IF(is_root, 0L, NULL) AS depth", "is_root AS improved")
     state = materialize(at_start.join(shortcuts, "node", "left"))
@@ -45,7 +48,9 @@ def _improve_depths(state: DataFrame, edges: DataFrame) -> DataFrame:
             "best": F.expr(f"least(best, depth, try_add(there.depth, {shortcut}.length))"),
             shortcut: F.expr(f"struct(there.{shortcut}.origin, {length} AS length)"),
         }
-        rows = rows.join(origins, F.expr(f"{shortcut}.origin = origin"), "left")
+        # Most shortcuts run out in the end. Those rows go by their own node, not all by null.
+        matches = f"nvl({shortcut}.origin, node) = origin AND {shortcut}.origin IS NOT NULL"
+        rows = rows.join(origins, F.expr(matches), "left")
         rows = rows.withColumns(taken).drop("origin", "there")
     improved = "best IS DISTINCT FROM depth AS improved"
     return rows.selectExpr("node", improved, "best AS depth", "from_behind", "from_ahead")

@@ -1,15 +1,15 @@
 """Checks on the history table, and its upkeep."""
 
-import functools
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import too_long
 from ratebook.functions.times import format_time, time_literal
 from ratebook.operators.skew import join_lookup
-from ratebook.operators.windows import OrderedGroups, sum_before
+from ratebook.operators.windows import OrderedGroups, following, sum_before
 from ratebook.schemas import CODE_AND_YEAR, HISTORY
 from ratebook.sources.scratch import materialize
 
@@ -36,41 +36,93 @@ def screen_export(export: DataFrame) -> DataFrame:
     """Add to each exported row the ``reason`` why the history refuses it; null if it does not.
 
     Of the rows that share a key, the earliest stamp is kept, then the smallest value, then the
-    smallest year, with nulls last. The rows are numbered and stored first, which tells exact
-    copies apart in a way that a rerun task cannot change.
+    smallest year, with nulls last.
     """
-    rows = materialize(export.withColumn("row_id", F.monotonically_increasing_id()))
-    shared_keys = rows.groupBy(*HISTORY.key).count().where("count > 1")
-    merit = ", ".join(f"{name} IS NULL, {name}" for name in ("insert_dttm", "unit_value", "yr"))
-    winners = materialize(
-        join_lookup(rows, shared_keys, HISTORY.key, "left_semi", match_nulls=True)
-        .groupBy(*HISTORY.key)
-        .agg(F.expr(f"min_by(row_id, struct({merit}, row_id)) AS winner"))
+    fault = F.when(too_long("code"), "bad_code")
+    merit = ("insert_dttm", "unit_value", "yr")
+    return _one_per_key(export, fault, HISTORY.key, merit, "repeated_key")
+
+
+def repair(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The history with sound keys and no overlaps, and the rows set aside with their ``reason``.
+
+    Incomplete rows go. Of those with one code and start, the earliest stamp stays, then the
+    smallest value, then the earliest end. A kept row belongs to the year of its start, and ends
+    no later than the next of that year begins; an end that is not after its start is dropped.
+    It keeps what was stored as ``earlier_yr`` and ``earlier_end_date``.
+    """
+    fault = (
+        F.when(F.isnull("code"), "no_code")
+        .when(too_long("code"), "bad_code")
+        .when(F.isnull("unit_value"), "no_value")
+        .when(F.isnull("start_date"), "no_start")
     )
-    reason = F.when(too_long("code"), "bad_code").when(F.expr("row_id <> winner"), "repeated_key")
-    screened = join_lookup(rows, winners, HISTORY.key, match_nulls=True)
-    return screened.select(*HISTORY.columns, reason.alias("reason"))
+    merit = ("insert_dttm", "unit_value", "end_date", "yr")
+    screened = _one_per_key(history, fault, ("code", "start_date"), merit, "repeated_start")
+    kept = screened.where("reason IS NULL").withColumnsRenamed(
+        {"yr": "earlier_yr", "end_date": "earlier_end_date"}
+    )
+    dated = kept.drop("reason").withColumn("yr", F.year("start_date"))
+    end = "least(IF(earlier_end_date > start_date, earlier_end_date, NULL), next_start)"
+    mended = (
+        OrderedGroups.of(dated, CODE_AND_YEAR, ["start_date"])
+        .scan(dated, next_start=following("start_date"))
+        .withColumn("end_date", F.expr(end))
+    )
+    return materialize(mended.drop("next_start")), screened.where("reason IS NOT NULL")
 
 
 def key_statistics(history: DataFrame) -> DataFrame:
-    """Counts and ranges of each key column, and counts of the three together as ``joint``."""
+    """Counts and ranges of each key column, and counts of the three together as ``joint``.
+
+    The history is scanned once, for its distinct keys, and all four rows follow from those.
+    """
 
-    def profile(name: str, *columns: str) -> DataFrame:
-        has_null = " OR ".join(f"{column} IS NULL" for column in columns)
-        figures = [
+    def profile(name: str) -> Column:
+        is_time = HISTORY.types[name] == "timestamp_ntz"
+        is_ours = F.col("column_name") == name
+        value = F.when(is_ours, F.col("moment" if is_time else "text"))
+        bounds = [F.min(value), F.max(value)]
+        return row(
+            name,
+            F.sum(F.when(is_ours & value.isNull(), F.col("n_rows"))),
+            F.count(value),
+            *(map(format_time, bounds) if is_time else bounds),
+        )
+
+    def row(name: str, n_null: Column, n_distinct: Column, least: Column, most: Column) -> Column:
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.expr("zeroifnull(sum(count)) AS n_rows"),
-            F.expr(f"zeroifnull(sum(count) FILTER (WHERE {has_null})) AS n_null"),
-            F.count(name if name in columns else "*").alias("n_distinct"),
-        ]
-        if name in columns:
-            for side, bound in (("min_value", F.min(name)), ("max_value", F.max(name))):
-                is_time = HISTORY.types[name] == "timestamp_ntz"
-                figures.append((format_time(bound) if is_time else bound).alias(side))
-        return history.groupBy(*columns).count().agg(*figures)
+            F.zeroifnull(overall("n_rows")).alias("n_rows"),
+            F.zeroifnull(n_null).alias("n_null"),
+            F.zeroifnull(n_distinct).alias("n_distinct"),
+            least.alias("min_value"),
+            most.alias("max_value"),
+        )
 
-    profiles = [*(profile(name, name) for name in HISTORY.key), profile("joint", *HISTORY.key)]
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), profiles)
+    def overall(count: str) -> Column:
+        return F.expr(f"sum(IF(column_name = 'code', {count}, NULL))")
+
+    each_column = (
+        "stack(3, 'code', code, NULL, 'start_date', NULL, start_date, 'end_date', NULL, end_date)"
+        " AS (column_name, text, moment)"
+    )
+    has_null = " OR ".join(f"{name} IS NULL" for name in HISTORY.key)
+    values = (
+        history.groupBy(*HISTORY.key)
+        .count()
+        .selectExpr(each_column, "count", f"{has_null} AS has_null")
+        .groupBy("text", "moment", "column_name")
+        .agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("count(*) AS n_keys"),
+            F.expr("sum(IF(has_null, count, 0)) AS n_incomplete"),
+        )
+    )
+    nothing = F.lit(None).cast("string")
+    joint = row("joint", overall("n_incomplete"), overall("n_keys"), nothing, nothing)
+    rows = F.array(*map(profile, HISTORY.key), joint)
+    return values.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def interval_audit(history: DataFrame) -> DataFrame:
@@ -122,3 +174,26 @@ def roll_back(history: DataFrame, cutoff: datetime) -> DataFrame:
         .withColumn("end_date", F.expr("IF(is_undone, NULL, end_date)"))
         .select(*HISTORY.columns)
     )
+
+
+def _one_per_key(
+    history: DataFrame, fault: Column, key: Sequence[str], merit: Sequence[str], lost: str
+) -> DataFrame:
+    """Add a ``reason``: a row's ``fault``, or ``lost`` if a sound row of its key comes first.
+
+    Rows come in the order of ``merit``, with nulls last. They are numbered and stored first,
+    which tells exact copies apart in a way that a rerun task cannot change.
+    """
+    numbered = {"row_id": F.monotonically_increasing_id(), "fault": fault}
+    rows = materialize(history.withColumns(numbered))
+    sound = rows.where("fault IS NULL")
+    shared_keys = sound.groupBy(*key).count().where("count > 1")
+    order = ", ".join(f"{name} IS NULL, {name}" for name in merit)
+    winners = materialize(
+        join_lookup(sound, shared_keys, key, "left_semi", match_nulls=True)
+        .groupBy(*key)
+        .agg(F.expr(f"min_by(row_id, struct({order}, row_id)) AS winner"))
+    )
+    reason = F.coalesce("fault", F.when(F.expr("row_id <> winner"), lost))
+    screened = join_lookup(rows, winners, key, match_nulls=True)
+    return screened.select(*HISTORY.columns, reason.alias("reason"))

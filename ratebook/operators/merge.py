@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.times import time_literal
 from ratebook.operators.clashes import clashing_steps, rows_to_set_aside
 from ratebook.operators.rates import Demand
 from ratebook.operators.skew import join_lookup
@@ -49,6 +51,11 @@ class Merge:
     def history(self) -> DataFrame:
         return self.other_years.unionByName(self.versions.select(*HISTORY.columns))
 
+    @property
+    def changed(self) -> DataFrame:
+        """The versions that the merge inserted or closed."""
+        return self.versions.where("opened_by IS NOT NULL OR closed_by IS NOT NULL")
+
     def clashes(self) -> DataFrame:
         """The ``code`` and ``step`` of each row that broke the history key."""
         bystanders = self.other_years.where(_dated_in(self.years))
@@ -173,5 +180,13 @@ def _blocking_values(history: DataFrame, reopen: bool) -> DataFrame:
 
 
 def _dated_in(years: list[int]) -> Column:
-    """Whether a row could share its key with a version of these years, whatever its own ``yr``."""
-    return F.year(F.coalesce("end_date", "start_date")).isin(years)
+    """Whether a row could share its key with a version of these years, whatever its own ``yr``.
+
+    It compares the stored columns themselves with the bounds, so that it reaches the scan.
+    """
+    if not years:
+        return F.lit(False)
+    first, last = datetime.min.replace(year=min(years)), datetime.max.replace(year=max(years))
+    bounds = time_literal(first), time_literal(last)
+    is_open = F.isnull("end_date")
+    return F.col("end_date").between(*bounds) | is_open & F.col("start_date").between(*bounds)

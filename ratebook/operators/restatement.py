@@ -39,9 +39,10 @@ def restated_charges(
     most_compared: int = MOST_VERSIONS_COMPARED,
 ) -> DataFrame:
     """The charges of the listed units whose ``rate_now`` differs from their ``rate_then``."""
-    demand = Demand.of(charges, "service_date")
+    in_scope = charges_in_units(charges, units)
+    demand = Demand.of(in_scope, "service_date")
     history = demand.needed_from(history)
-    suspects = materialize(_posted_before_a_load(charges_in_units(charges, units), history, demand))
+    suspects = materialize(_posted_before_a_load(in_scope, history, demand))
     concerned = suspects.select(*CODE_AND_YEAR).distinct()
     history = materialize(join_lookup(history, concerned, CODE_AND_YEAR, "left_semi"))
 

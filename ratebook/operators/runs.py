@@ -1,11 +1,12 @@
 """Loader runs, as the process and error logs tell of them. Identical log rows count once."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.times import duration_literal, microseconds_between
+from ratebook.functions.times import duration_literal, microseconds_between, time_literal
+from ratebook.operators.skew import join_lookup
 from ratebook.operators.windows import OrderedGroups, following, previous, sum_before
 
 RUN_TIME_LIMIT = timedelta(hours=1)
@@ -85,6 +86,30 @@ def overdue_runs(events: DataFrame, limit: timedelta = RUN_TIME_LIMIT) -> DataFr
     )
 
 
+def update_overdue_runs(
+    overdue: DataFrame, stored: DataFrame, new: DataFrame, limit: timedelta = RUN_TIME_LIMIT
+) -> DataFrame:
+    """The ``overdue_runs`` of stored and new events together, given those of the stored ones.
+
+    Time is cut into slots as long as the limit. An event can affect only the starts of its source
+    in its own slot and the one before, and those depend on no event beyond the one after.
+    """
+
+    def slot_of(moment: str) -> Column:
+        since = microseconds_between(time_literal(datetime.min), F.col(moment))
+        return F.call_function("div", since, F.lit(limit // timedelta(microseconds=1)))
+
+    def near(rows: DataFrame, moment: str, steps: list[int], how: str = "left_semi") -> DataFrame:
+        slots = F.explode(F.array(*(slot_of("logged_at") + step for step in steps))).alias("slot")
+        touched = new.select("source_name", slots).distinct()
+        slotted = rows.withColumn("slot", slot_of(moment))
+        return join_lookup(slotted, touched, ["source_name", "slot"], how).drop("slot")
+
+    decided = overdue_runs(near(stored, "logged_at", [-1, 0, 1]).unionByName(new), limit)
+    untouched = near(overdue, "started_at", [-1, 0], "left_anti")
+    return untouched.unionByName(near(decided, "started_at", [-1, 0]))
+
+
 def error_summary(error_log: DataFrame) -> DataFrame:
     """Errors by month and by the stage that their text names before its first colon."""
     last = F.max(F.struct("logged_at", "error_desc"))

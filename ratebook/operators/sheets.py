@@ -168,8 +168,10 @@ def release_diff(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> Data
     )
 
 
-def rates_in_series(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
-    """The numeric rates of dated sheets, with the ``previous_file`` and the ``next_sheet``.
+def rates_in_series(
+    sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE, numeric_only: bool = True
+) -> DataFrame:
+    """The rates of dated sheets, with the ``previous_file`` and the ``next_sheet``.
 
     Those are the neighbours in the sheet's series, by effective date and then file name.
     """
@@ -177,7 +179,7 @@ def rates_in_series(sheets: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> D
     order = ["effective_date", "file_name"]
     series = series_of_release("release_name").alias("series")
     rates = unmodified_rates(dated, publisher).select(series, *order, "code", "unit_value")
-    rates = materialize(rates).where("unit_value IS NOT NULL")
+    rates = materialize(rates).where("unit_value IS NOT NULL" if numeric_only else "true")
     files = materialize(rates.select("series", *order).distinct())
     neighbours = OrderedGroups.of(files, ["series"], order).scan(
         files,

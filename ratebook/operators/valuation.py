@@ -25,8 +25,9 @@ def value_charges(
     The charge's id, code, unit, service date and quantity are kept, and ``also`` the named
     columns.
     """
-    in_scope = each_charge_once(charges_in_units(charges, units), *VALUED_COLUMNS, *also)
-    return with_rvu(in_scope, history, Demand.of(charges, "service_date"))
+    in_scope = charges_in_units(charges, units)
+    distinct = each_charge_once(in_scope, *VALUED_COLUMNS, *also)
+    return with_rvu(distinct, history, Demand.of(in_scope, "service_date"))
 
 
 def with_rvu(charges: DataFrame, history: DataFrame, demand: Demand | None = None) -> DataFrame:
@@ -170,8 +171,8 @@ def release_impact(
     charges: DataFrame, units: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
     """Per unit and month, how the charges would fare if one history replaced another."""
-    demand = Demand.of(charges, "service_date")
     dated = charges_in_units(charges, units).where("service_date IS NOT NULL")
+    demand = Demand.of(dated, "service_date")
     return (
         each_charge_once(dated, *VALUED_COLUMNS)
         .transform(with_rate, before, "service_date", demand)

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.functions.text import series_of_release
-from ratebook.loader import current_billed_codes, default_load_time
+from ratebook.loader import default_load_time
 from ratebook.operators import backlog, charge_checks, discovery, rates, sheets, sketches
-from ratebook.operators.billing import billed_codes, charges_in_units
+from ratebook.operators.billing import charges_in_units
 from ratebook.operators.extract import Extract, extract_rates, queued_archives
 from ratebook.operators.skew import spread
 from ratebook.publisher import FEE_SCHEDULE, Publisher
@@ -19,7 +19,8 @@ from ratebook.sources.archives import (
     read_sheets,
 )
 from ratebook.sources.inputs import Inputs
-from ratebook.sources.run_log import RunLog
+from ratebook.sources.landing import open_files
+from ratebook.sources.run_log import RunLog, logged_run
 from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import Replace, Warehouse
 
@@ -28,8 +29,8 @@ def archive_members(
     spark: SparkSession, source: str, folder: str | None = None, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
     """The members of every archive in the landing folder, with the rate sheet marked."""
-    files = Inputs(spark, source).landing_folder(folder)
-    return read_members(discovery.archives_among(files, publisher), publisher)
+    files = Inputs(spark, source).landing_folder(folder).select("file_name", "path")
+    return read_members(open_files(discovery.archives_among(files, publisher)), publisher)
 
 
 def sheet_records(
@@ -76,8 +77,7 @@ def sheet_row_funnel(
     spark: SparkSession, source: str, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:
     """Where each sheet's rows go: dropped for a modifier, without a code, unbilled or kept."""
-    inputs = Inputs(spark, source)
-    billed = billed_codes(inputs.charges, inputs.units)
+    billed = Inputs(spark, source).billed_codes
     return sheets.row_funnel(_sheets(spark, source, publisher), billed, publisher)
 
 
@@ -102,14 +102,14 @@ def stage_releases(
     target: str | None = None,
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
+    streamed_codes: bool = False,
 ) -> DataFrame:
     """Refill the staging table with the unmodified rates of billed codes in all sound archives."""
-    inputs, warehouse = Inputs(spark, source, target), Warehouse(spark, target)
-    extract = _extract(inputs, _archives(inputs, publisher), publisher, load_time)
-    warehouse.commit(
-        Replace(STAGING, extract.rates),
-        RunLog(warehouse, "stage_releases").errors("extract", extract.rejected),
-    )
+    warehouse = Warehouse(spark, target)
+    with logged_run(warehouse, "stage_releases", "extract") as log:
+        inputs = Inputs(spark, source, target, streamed_codes=streamed_codes)
+        extract = _extract(inputs, _archives(inputs, publisher), publisher, load_time)
+        log.commit(Replace(STAGING, extract.rates), log.errors("extract", extract.rejected))
     return warehouse.read(STAGING)
 
 
@@ -132,8 +132,8 @@ def pending_release_blockers(
     The run itself reports only the first, so without this they come to light one run at a time.
     """
     inputs = Inputs(spark, source, target)
-    pending = discovery.pending_downloads(inputs.pages, inputs.held_files, publisher)
-    pending = discovery.pending_releases(pending, inputs.loaded_releases)
+    loaded = inputs.loaded_releases
+    pending = discovery.pending_downloads(inputs.pages, inputs.held_files, loaded, publisher)
     landed = discovery.archives_among(inputs.landed_files, publisher)
     queue = discovery.in_load_order(discovery.with_landed_file(pending, landed))
     extract = _extract(inputs, queued_archives(queue, landed), publisher)
@@ -154,7 +154,8 @@ def withdrawn_code_charges(
 ) -> DataFrame:
     """Charges for codes that the schedule had dropped, to which the history still gives a rate."""
     inputs = Inputs(spark, source, target)
-    listed = sheets.rates_in_series(_sheets(spark, source, publisher), publisher)
+    published = _sheets(spark, source, publisher)
+    listed = sheets.rates_in_series(published, publisher, numeric_only=False)
     withdrawn = materialize(charge_checks.withdrawals(listed))
     charges = charges_in_units(inputs.charges, inputs.units)
     return charge_checks.withdrawn_code_charges(charges, inputs.history, withdrawn)
@@ -179,8 +180,7 @@ def approx_billed_filter(
     every billed code and about one in a thousand of the others.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    billed = billed_codes(inputs.charges, inputs.units)
-    warehouse.commit(Replace(BILLED_FILTER, sketches.code_filter(billed)))
+    warehouse.commit(Replace(BILLED_FILTER, sketches.code_filter(inputs.billed_codes)))
     candidates = unmodified_rates(spark, source, publisher).select("code").distinct()
     return sketches.screen_codes(candidates, warehouse.read(BILLED_FILTER))
 
@@ -198,4 +198,4 @@ def _extract(
     inputs: Inputs, archives: DataFrame, publisher: Publisher, load_time: datetime | None = None
 ) -> Extract:
     load_time = load_time or default_load_time(inputs.target)
-    return extract_rates(archives, current_billed_codes(inputs), load_time, publisher)
+    return extract_rates(archives, inputs.billed_codes, load_time, publisher)

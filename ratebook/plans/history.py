@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import time_literal
+from ratebook.loader import fresh_statistics
 from ratebook.operators import history, rates, sketches
 from ratebook.schemas import (
     HISTORY,
     HISTORY_SKETCHES,
     HISTORY_STATISTICS,
     LEDGER,
+    MENDED_HISTORY,
     REFUSED_HISTORY,
     STAGING,
 )
 from ratebook.sources.inputs import Inputs
-from ratebook.sources.warehouse import Replace, Warehouse, no_rows
+from ratebook.sources.run_log import logged_run
+from ratebook.sources.warehouse import Append, Replace, Warehouse, no_rows
 
 TRIAL_CUTOFF = datetime(2021, 6, 1)
 
@@ -34,6 +37,7 @@ def create_rate_tables(spark: SparkSession, source: str, target: str | None = No
         Replace(STAGING, no_rows(spark, STAGING)),
         Replace(LEDGER, no_rows(spark, LEDGER)),
         Replace(HISTORY, screened.where("reason IS NULL")),
+        fresh_statistics(screened.where("reason IS NULL")),
         Replace(REFUSED_HISTORY, screened.where("reason IS NOT NULL")),
     )
     return warehouse.read(HISTORY)
@@ -50,7 +54,8 @@ def roll_back_history(
     if target and cutoff is None:
         raise ValueError("rolling back a warehouse needs a cut-off")
     cutoff, warehouse = cutoff or TRIAL_CUTOFF, Warehouse(spark, target)
-    writes = [Replace(HISTORY, history.roll_back(Inputs(spark, source, target).history, cutoff))]
+    restored = history.roll_back(Inputs(spark, source, target).history, cutoff)
+    writes = [Replace(HISTORY, restored), fresh_statistics(restored)]
     if warehouse.has(LEDGER):
         standing = warehouse.read(LEDGER).where(F.col("loaded_at") <= time_literal(cutoff))
         writes.append(Replace(LEDGER, standing))
@@ -58,6 +63,26 @@ def roll_back_history(
     return warehouse.read(HISTORY)
 
 
+def repair_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Mend what late loads and hand edits did to the history, without needing its releases.
+
+    Afterwards its key holds, and the versions of a year and code never overlap. Rows that had to
+    go are kept in ``refused_history`` with the reason, and changed rows in ``mended_history`` with
+    their earlier year and end. Repairing again changes nothing.
+    """
+    warehouse = Warehouse(spark, target)
+    with logged_run(warehouse, "repair_history", "repair") as log:
+        kept, set_aside = history.repair(Inputs(spark, source, target).history)
+        is_mended = "yr IS DISTINCT FROM earlier_yr OR end_date IS DISTINCT FROM earlier_end_date"
+        log.commit(
+            Replace(HISTORY, kept),
+            fresh_statistics(kept),
+            Append(MENDED_HISTORY, kept.where(is_mended)),
+            Append(REFUSED_HISTORY, set_aside),
+        )
+    return warehouse.read(HISTORY)
+
+
 def history_key_violations(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -75,8 +100,7 @@ def history_interval_audit(
 def history_statistics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Compute and store the exact statistics of the history's key columns."""
     warehouse = Warehouse(spark, target)
-    statistics = history.key_statistics(Inputs(spark, source, target).history)
-    warehouse.commit(Replace(HISTORY_STATISTICS, statistics))
+    warehouse.commit(fresh_statistics(Inputs(spark, source, target).history))
     return warehouse.read(HISTORY_STATISTICS)
 
 

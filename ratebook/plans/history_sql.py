@@ -17,6 +17,22 @@ SELECT * REPLACE (
 FROM rate_history h WHERE insert_dttm IS NULL OR insert_dttm <= TIMESTAMP '2021-06-01'
 """
 
+REPAIR_HISTORY = """
+WITH kept AS (
+    FROM rate_history
+    WHERE length(code) <= 50 AND unit_value IS NOT NULL AND start_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY code, start_date
+        ORDER BY insert_dttm NULLS LAST, unit_value, end_date NULLS LAST) = 1
+)
+SELECT * REPLACE (
+    year(start_date)::INT AS yr,
+    least(CASE WHEN end_date > start_date THEN end_date END,
+          lead(start_date) OVER (PARTITION BY code, year(start_date) ORDER BY start_date)
+    ) AS end_date)
+FROM kept
+"""
+
 HISTORY_KEY_VIOLATIONS = """
 SELECT code, start_date, end_date, count(*) AS n_rows, count(DISTINCT unit_value) AS n_values
 FROM rate_history GROUP BY ALL HAVING count(*) > 1

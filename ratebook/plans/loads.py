@@ -4,21 +4,31 @@ Each reads from ``source`` and keeps its tables in the warehouse at ``target``.
 a warehouse starts from the source's ``rate_history``, and later runs from the warehouse's own.
 New versions are stamped with ``load_time``, by default the clock. Without a target, the run is a
 trial in a new warehouse, with a fixed time that makes it repeatable.
+
+The billed codes come from the charges, unless ``streamed_codes`` asks for those that
+``keep_billed_codes`` keeps in the warehouse.
 """
 
+import functools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratebook.loader import Loader, default_load_time
-from ratebook.operators.discovery import pending_downloads
+from ratebook.functions.times import time_literal
+from ratebook.loader import Loader, default_load_time, discover
+from ratebook.plans.site import download_list
 from ratebook.publisher import FEE_SCHEDULE, Publisher
-from ratebook.schemas import HISTORY, LEDGER, STAGED_RATES, STAGING
-from ratebook.sources.run_log import logged_run
+from ratebook.schemas import HISTORY, HISTORY_STATISTICS, LEDGER, STAGING
+from ratebook.sources.inputs import Inputs
+from ratebook.sources.run_log import log_entries, logged_run
+from ratebook.sources.scratch import materialize, scratch_path
 from ratebook.sources.warehouse import Warehouse
 
+TRIAL_FIRST_RUN = datetime(2023, 1, 1)
+
 
 def load_new_releases(
     spark: SparkSession,
@@ -26,15 +36,60 @@ def load_new_releases(
     target: str | None = None,
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
+    streamed_codes: bool = False,
 ) -> DataFrame:
     """The scheduled run: find new releases, read their archives and merge the billed codes.
 
     Releases load in name order. The first that has no archive, has a bad one or breaks the
     history key is logged, and it and all later ones wait for the next run. Returns the history.
     """
-    warehouse = Warehouse(spark, target)
-    _scheduled_run(source, warehouse, load_time or default_load_time(target), publisher)
-    return warehouse.read(HISTORY)
+    inputs = _inputs(spark, source, target, streamed_codes)
+    _scheduled_run(inputs, load_time or default_load_time(target), publisher)
+    return inputs.warehouse.read(HISTORY)
+
+
+def scheduled_run_log(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime | None = None,
+    publisher: Publisher = FEE_SCHEDULE,
+) -> DataFrame:
+    """Do the scheduled run, and return what it logged: Start, warnings, and End or its error.
+
+    It warns of links that look like releases but cannot be dated, and of merged releases that
+    ended versions before their own start. A warning stops nothing.
+    """
+    inputs, started = _inputs(spark, source, target), time_literal(datetime.now())
+    _scheduled_run(inputs, load_time or default_load_time(target), publisher)
+    is_ours = (F.col("source_name") == "load_new_releases") & (F.col("logged_at") >= started)
+    return log_entries(inputs.warehouse).where(is_ours).drop("source_name", "logged_at")
+
+
+def scheduled_fetch_cycle(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_run: datetime = TRIAL_FIRST_RUN,
+    load_time: datetime | None = None,
+    publisher: Publisher = FEE_SCHEDULE,
+) -> DataFrame:
+    """Run discovery and load three times, and return each run's fetch list with its outcomes.
+
+    The first run sees only what had arrived by ``first_run``, and the other two everything. A
+    release is listed until it has loaded, so the third shows what is stuck.
+    """
+    root, load_time = Warehouse(spark, target).root, load_time or default_load_time(target)
+    lists = []
+    for run_no, as_of in enumerate([first_run, None, None], start=1):
+        inputs = Inputs(spark, source, root, as_of)
+        downloads = download_list(spark, source, root, publisher, as_of)
+        with _run("load_new_releases", "fetch", inputs, as_of or load_time, publisher) as loader:
+            loader.log.commit(*loader.load_in_order(downloads.drop("load_seq")))
+        outcomes = inputs.warehouse.read(LEDGER).selectExpr("release_name", "status AS outcome")
+        columns = F.lit(run_no).alias("run_no"), "release_name", "load_seq", "archive_url", "outcome"
+        lists.append(downloads.join(outcomes, "release_name").select(*columns))
+    return functools.reduce(DataFrame.union, lists)
 
 
 def resume_stopped_load(
@@ -50,12 +105,12 @@ def resume_stopped_load(
     knows only what is stored. The ledger has each release as ``loaded``, with its counts,
     ``failed`` or ``waiting``, and is that of an undisturbed run.
     """
-    load_time, root = load_time or default_load_time(target), Warehouse(spark, target).root
+    inputs, load_time = _inputs(spark, source, target), load_time or default_load_time(target)
     with suppress(_Killed):
-        _scheduled_run(source, Warehouse(spark, root), load_time, publisher, _kill)
-    warehouse = Warehouse(spark, root)
-    _scheduled_run(source, warehouse, load_time, publisher)
-    return warehouse.read(LEDGER).drop("file_name", "n_backdated", "loaded_at")
+        _scheduled_run(inputs, load_time, publisher, _kill)
+    restarted = _inputs(spark, source, inputs.target)
+    _scheduled_run(restarted, load_time, publisher)
+    return restarted.warehouse.read(LEDGER).drop("file_name", "n_backdated", "loaded_at")
 
 
 def load_landed_archives(
@@ -65,16 +120,19 @@ def load_landed_archives(
     folder: str | None = None,
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
+    streamed_codes: bool = False,
 ) -> DataFrame:
     """Load the landing folder's new archives unattended, and return the history.
 
     Bad archives and rows that would break the history key are set aside and stop nothing. A
     rejected archive stays pending, so it loads once it has been replaced.
     """
-    warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
-    with _run("load_landed_archives", source, warehouse, load_time, publisher) as loader:
-        warehouse.commit(*loader.load_around_faults(loader.inputs.landing_folder(folder)))
-    return warehouse.read(HISTORY)
+    inputs = _inputs(spark, source, target, streamed_codes)
+    load_time = load_time or default_load_time(target)
+    with _run("load_landed_archives", "discover", inputs, load_time, publisher) as loader:
+        _, writes = loader.load_around_faults(inputs.landing_folder(folder))
+        loader.log.commit(*writes)
+    return inputs.warehouse.read(HISTORY)
 
 
 def backfill_history(
@@ -83,12 +141,14 @@ def backfill_history(
     target: str | None = None,
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
+    streamed_codes: bool = False,
 ) -> DataFrame:
     """Build the history afresh from all archives, as loading them one by one would have."""
-    warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
-    with _run("backfill_history", source, warehouse, load_time, publisher) as loader:
-        warehouse.commit(*loader.rebuild(loader.inputs.landed_files))
-    return warehouse.read(HISTORY)
+    inputs = _inputs(spark, source, target, streamed_codes)
+    load_time = load_time or default_load_time(target)
+    with _run("backfill_history", "extract", inputs, load_time, publisher) as loader:
+        loader.log.commit(*loader.rebuild())
+    return inputs.warehouse.read(HISTORY)
 
 
 def backfill_newly_billed(
@@ -101,13 +161,14 @@ def backfill_newly_billed(
     """Add, and return, versions for codes that were first billed after their releases loaded.
 
     The scheduled run never goes back to an archive it has done, so such codes would have no rate.
-    The versions are built apart from the stored rows. If one of those has lost its ``yr``, a new
-    version may share its key; ``history_key_violations`` shows such pairs.
+    No stored row changes. A row that would repeat a stored key, whatever its year, is quarantined.
     """
-    warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
-    with _run("backfill_newly_billed", source, warehouse, load_time, publisher) as loader:
-        added, writes = loader.fill_gaps(loader.inputs.landed_files)
-        warehouse.commit(*writes)
+    inputs, load_time = _inputs(spark, source, target), load_time or default_load_time(target)
+    outliving_the_run = scratch_path(spark)
+    with _run("backfill_newly_billed", "extract", inputs, load_time, publisher) as loader:
+        merge, writes = loader.fill_gaps()
+        added = materialize(merge.changed.select(*HISTORY.columns), outliving_the_run)
+        loader.log.commit(*writes)
     return added
 
 
@@ -120,11 +181,11 @@ def merge_staged_releases(
     and all later ones change nothing. The rows are the source's ``staged_rates`` or, with
     ``own_staging``, those that ``stage_releases`` left in the warehouse.
     """
-    warehouse = Warehouse(spark, target)
-    with _run("merge_staged_releases", source, warehouse, default_load_time(target)) as loader:
-        staged = warehouse.read(STAGING) if own_staging else loader.inputs.staged
-        warehouse.commit(*loader.merge_in_order(staged.select(*STAGED_RATES.columns)))
-    return warehouse.read(HISTORY)
+    inputs = _inputs(spark, source, target)
+    with _run("merge_staged_releases", "validate", inputs, default_load_time(target)) as loader:
+        staged = inputs.warehouse.read(STAGING) if own_staging else inputs.staged
+        loader.log.commit(*loader.merge_in_order(staged))
+    return inputs.warehouse.read(HISTORY)
 
 
 def merge_by_load_group(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -133,10 +194,10 @@ def merge_by_load_group(spark: SparkSession, source: str, target: str | None = N
     Releases that share a code, directly or through others, form a group. Each group is merged
     as ``merge_staged_releases`` would merge it alone, so one bad series does not stall the rest.
     """
-    warehouse = Warehouse(spark, target)
-    with _run("merge_by_load_group", source, warehouse, default_load_time(target)) as loader:
-        warehouse.commit(*loader.merge_by_group(loader.inputs.staged))
-    return warehouse.read(HISTORY)
+    inputs = _inputs(spark, source, target)
+    with _run("merge_by_load_group", "validate", inputs, default_load_time(target)) as loader:
+        loader.log.commit(*loader.merge_by_group(inputs.staged))
+    return inputs.warehouse.read(HISTORY)
 
 
 def merge_with_reopening(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -145,36 +206,64 @@ def merge_with_reopening(spark: SparkSession, source: str, target: str | None =
     The standard merge leaves such a code without a current rate. Faulty and clashing rows are
     quarantined and stop nothing. Returns the history.
     """
+    inputs = _inputs(spark, source, target)
+    with _run("merge_with_reopening", "validate", inputs, default_load_time(target)) as loader:
+        loader.log.commit(*loader.merge_reopening(inputs.staged))
+    return inputs.warehouse.read(HISTORY)
+
+
+def catch_up_history(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime | None = None,
+    publisher: Publisher = FEE_SCHEDULE,
+) -> DataFrame:
+    """Bring the history up to date from every source, and return its statistics after each.
+
+    The steps are the backfill of newly billed codes, the scheduled run, the other landed archives
+    and the staged releases. Each skips what is loaded, and a failed release stops only its step.
+    """
     warehouse = Warehouse(spark, target)
-    with _run("merge_with_reopening", source, warehouse, default_load_time(target)) as loader:
-        warehouse.commit(*loader.merge_reopening(loader.inputs.staged))
-    return warehouse.read(HISTORY)
+    for_archives = {"load_time": load_time or default_load_time(target), "publisher": publisher}
+    steps = [
+        (backfill_newly_billed, for_archives),
+        (load_new_releases, for_archives),
+        (load_landed_archives, for_archives),
+        (merge_with_reopening, {}),
+    ]
+    statistics = []
+    for step_no, (job, options) in enumerate(steps, start=1):
+        job(spark, source, warehouse.root, **options)
+        step = F.lit(step_no).alias("step_no"), F.lit(job.__name__).alias("job_name")
+        statistics.append(warehouse.read(HISTORY_STATISTICS).select(*step, "*"))
+    return functools.reduce(DataFrame.union, statistics)
+
+
+def _inputs(
+    spark: SparkSession, source: str, target: str | None, streamed_codes: bool = False
+) -> Inputs:
+    """The inputs of a load, whose warehouse is created if need be."""
+    return Inputs(spark, source, Warehouse(spark, target).root, streamed_codes=streamed_codes)
 
 
 @contextmanager
 def _run(
-    job: str,
-    source: str,
-    warehouse: Warehouse,
-    load_time: datetime,
-    publisher: Publisher = FEE_SCHEDULE,
+    job: str, stage: str, inputs: Inputs, load_time: datetime, publisher: Publisher = FEE_SCHEDULE
 ) -> Iterator[Loader]:
-    with logged_run(warehouse, job) as log:
-        yield Loader(log, source, load_time, publisher)
+    with logged_run(inputs.warehouse, job, stage) as log:
+        yield Loader(log, inputs, load_time, publisher)
 
 
 def _scheduled_run(
-    source: str,
-    warehouse: Warehouse,
+    inputs: Inputs,
     load_time: datetime,
     publisher: Publisher,
     before_publishing: Callable[[], None] | None = None,
 ) -> None:
-    with _run("load_new_releases", source, warehouse, load_time, publisher) as loader:
-        inputs = loader.inputs
-        downloads = pending_downloads(inputs.pages, inputs.held_files, publisher)
-        writes = loader.load_in_order(downloads, inputs.landed_files)
-        warehouse.commit(*writes, before_publishing=before_publishing)
+    with _run("load_new_releases", "discover", inputs, load_time, publisher) as loader:
+        writes = loader.load_in_order(discover(loader.log, inputs, publisher))
+        loader.log.commit(*writes, before_publishing=before_publishing)
 
 
 class _Killed(BaseException):

@@ -20,63 +20,83 @@ from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming import jobs
 from ratebook.streaming.feeds import Feed
 
+# The column that tells when a row of each table arrived.
+_ARRIVAL = {
+    schemas.RELEASE_ARCHIVES.name: "landed_at",
+    schemas.SITE_PAGES.name: "fetched_at",
+    schemas.CHARGES.name: "posted_at",
+    schemas.STAGED_RATES.name: "insert_dttm",
+    schemas.PROCESS_LOG.name: "logged_at",
+    schemas.ERROR_LOG.name: "logged_at",
+}
+
 
 def stream_archives_to_history(
     spark: SparkSession, source: str, load_time: datetime = TRIAL_LOAD_TIME
 ) -> DataFrame:
     """The history as it comes out when archives are merged on the day on which they land."""
     stored = {schemas.RELEASE_ARCHIVES: Inputs(spark, source).landed_files}
-    warehouse = _replay(stored, "landed_at", jobs.keep_history, source, load_time)
+    warehouse = _replay(stored, jobs.keep_history, source, load_time)
     return warehouse.read(schemas.HISTORY)
 
 
+def stream_charge_revaluation(
+    spark: SparkSession, source: str, load_time: datetime = TRIAL_LOAD_TIME
+) -> DataFrame:
+    """Each charge's value as kept while charges arrive and releases land that change its rate."""
+    inputs = Inputs(spark, source)
+    stored = {schemas.RELEASE_ARCHIVES: inputs.landed_files, jobs.CHARGE_QUANTITIES: inputs.charges}
+    return _replay(stored, jobs.keep_charge_values, source, load_time).read(schemas.VALUED_CHARGES)
+
+
 def stream_release_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The catalog of releases, with when each was seen, as built up from arriving pages."""
     stored = {schemas.SITE_PAGES: Inputs(spark, source).pages}
-    warehouse = _replay(stored, "fetched_at", jobs.keep_release_catalog)
+    warehouse = _replay(stored, jobs.keep_release_catalog)
     return warehouse.read(schemas.RELEASE_CATALOG).drop("page_id")
 
 
 def stream_billed_codes(spark: SparkSession, source: str) -> DataFrame:
     """The billed codes as kept from the charge feed, which spares loads a scan of all charges."""
     stored = {jobs.CHARGE_POSTINGS: Inputs(spark, source).charges}
-    return _replay(stored, "posted_at", jobs.keep_billed_codes, source).read(schemas.BILLED_CODES)
+    return _replay(stored, jobs.keep_billed_codes, source).read(schemas.BILLED_CODES)
 
 
 def stream_latest_rates(spark: SparkSession, source: str) -> DataFrame:
     """Each code's latest value per year as kept from arriving staged rows, late ones included."""
     stored = {schemas.STAGED_RATES: Inputs(spark, source).staged}
-    return _replay(stored, "insert_dttm", jobs.keep_latest_rates).read(schemas.LATEST_RATES)
+    return _replay(stored, jobs.keep_latest_rates).read(schemas.LATEST_RATES)
 
 
 def stream_daily_unit_rvu(spark: SparkSession, source: str) -> DataFrame:
     """Each unit's daily relative value as kept from a feed with repeated and very late lines."""
     stored = {jobs.CHARGE_QUANTITIES: Inputs(spark, source).charges}
-    warehouse = _replay(stored, "posted_at", jobs.keep_daily_unit_rvu, source)
+    warehouse = _replay(stored, jobs.keep_daily_unit_rvu, source)
     return warehouse.read(schemas.DAILY_UNIT_RVU)
 
 
 def stream_run_alerts(spark: SparkSession, source: str) -> DataFrame:
-    """The runs that did not end within an hour, as found by watching both logs."""
+    """The runs that did not end within an hour, as found by watching both logs to their end."""
     inputs = Inputs(spark, source)
     stored = {schemas.PROCESS_LOG: inputs.process_log, schemas.ERROR_LOG: inputs.error_log}
-    return _replay(stored, "logged_at", jobs.keep_run_alerts).read(schemas.RUN_ALERTS)
+    return _replay(stored, jobs.keep_run_alerts, datetime.max).read(schemas.RUN_ALERTS)
 
 
 def _replay(
-    stored: dict[Table, DataFrame],
-    arrival: str,
-    job: Callable[..., StreamingQuery],
-    *arguments: object,
+    stored: dict[Table, DataFrame], job: Callable[..., StreamingQuery], *arguments: object
 ) -> Warehouse:
-    """Deliver the rows up to the median day of arrival and run the job, then do so for the rest."""
-    leading = next(iter(stored.values()))
-    spark = leading.sparkSession
+    """Deliver rows up to the first table's median day and run the job, then do so for the rest."""
+
+    def day(table: Table) -> str:
+        return f"zeroifnull(unix_date(try_cast({_ARRIVAL[table.name]} AS date)))"
+
+    leading = next(iter(stored))
+    spark = stored[leading].sparkSession
     feed, warehouse = Feed(spark, scratch_path(spark)), Warehouse(spark)
-    day = f"zeroifnull(unix_date(try_cast({arrival} AS date)))"
-    middle = leading.selectExpr(f"int(zeroifnull(median({day})))").first()[0]
-    for instalment in (f"{day} <= {middle}", f"{day} > {middle}"):
+    middle = stored[leading].selectExpr(f"int(zeroifnull(median({day(leading)})))").first()[0]
+    for comparison in ("<=", ">"):
         for table, rows in stored.items():
-            rows.where(instalment).select(*table.columns).write.parquet(feed.path(table), "append")
+            instalment = rows.where(f"{day(table)} {comparison} {middle}")
+            instalment.select(*table.columns).write.parquet(feed.path(table), "append")
         job(feed, warehouse, *arguments).awaitTermination()
     return warehouse

@@ -1,12 +1,15 @@
 """What the publisher's site offers, and how that compares with the archives at hand."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.loader import discover
 from ratebook.operators import discovery
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.schemas import DOWNLOADS
 from ratebook.sources.inputs import Inputs
-from ratebook.sources.run_log import RunLog
+from ratebook.sources.run_log import logged_run
 from ratebook.sources.warehouse import Replace, Warehouse
 
 
@@ -31,24 +34,27 @@ def release_link_warnings(
 
 
 def download_list(
-    spark: SparkSession, source: str, target: str | None = None, publisher: Publisher = FEE_SCHEDULE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    publisher: Publisher = FEE_SCHEDULE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Write the ordered list of archives still to be fetched, for the fetcher to work through.
 
-    An error is logged for each release whose archive has no address.
+    Releases that the target has loaded are left out, like those held. An error is logged for each
+    release whose archive has no address.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
-    pending = discovery.pending_downloads(inputs.pages, inputs.held_files, publisher)
-    downloads = discovery.in_load_order(pending)
-    unaddressed = downloads.where("status <> 'ok'").selectExpr(
-        "release_name",
-        "status AS reason",
-        "concat('no archive link was found at ', detail_url) AS detail",
-    )
-    warehouse.commit(
-        Replace(DOWNLOADS, downloads),
-        RunLog(warehouse, "download_list").errors("discover", unaddressed),
-    )
+    warehouse = Warehouse(spark, target)
+    with logged_run(warehouse, "download_list", "discover") as log:
+        inputs = Inputs(spark, source, warehouse.root, as_of)
+        downloads = discovery.in_load_order(discover(log, inputs, publisher))
+        unaddressed = downloads.where("status <> 'ok'").selectExpr(
+            "release_name",
+            "status AS reason",
+            "concat('no archive link was found at ', detail_url) AS detail",
+        )
+        log.commit(Replace(DOWNLOADS, downloads), log.errors("discover", unaddressed))
     return warehouse.read(DOWNLOADS)
 
 

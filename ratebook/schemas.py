@@ -21,13 +21,15 @@ class Table:
     """A table's name, columns and unique key.
 
     ``partition`` is SQL that gives a calendar year. The rows of a year are stored together, so a
-    job can read or rewrite them without touching the rest of the table.
+    job can read or rewrite them without touching the rest of the table. Each file is sorted by
+    the column ``order``, so that a reader who filters on it skips most of the file.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition: str | None = None
+    order: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -103,12 +105,20 @@ LOAD_ERRORS = Table(
     "error_log",
     f"{ERROR_LOG.ddl}, stage string, reason string, release_name string, file_name string",
 )
+LOAD_WARNINGS = Table(
+    "warning_log",
+    "source_name string, logged_at timestamp_ntz, stage string, subject string, reason string, "
+    "n_items bigint, message string",
+)
 QUARANTINED_RATES = Table(
     "quarantined_rates",
     f"{STAGED_RATES.ddl}, file_name string, reason string, source_name string, "
     "logged_at timestamp_ntz",
 )
 REFUSED_HISTORY = Table("refused_history", f"{HISTORY.ddl}, reason string")
+MENDED_HISTORY = Table(
+    "mended_history", f"{HISTORY.ddl}, earlier_yr int, earlier_end_date timestamp_ntz"
+)
 DATED_HISTORY = Table(
     "dated_history",
     f"{HISTORY.ddl}, release_name string",
@@ -140,6 +150,7 @@ BILLED_FILTER = Table(
 
 # Kept in the warehouse by the streaming jobs.
 
+SEEN_FILES = Table("seen_files", "file_name string, size_bytes bigint, landed_at timestamp_ntz")
 RELEASE_CATALOG = Table(
     "release_catalog",
     "release_name string, href string, page_id bigint, first_seen_at timestamp_ntz, "
@@ -166,6 +177,15 @@ COUNTED_CHARGES = Table(
     "charge_id bigint, service_date date",
     key=("charge_id",),
     partition="year(service_date)",
+    order="service_date",
+)
+VALUED_CHARGES = Table(
+    "valued_charges",
+    "charge_id bigint, code string, unit_code string, service_date date, quantity int, "
+    f"rate {RATE}, rate_start timestamp_ntz, rvu {RATE}",
+    key=("charge_id",),
+    partition="zeroifnull(year(service_date))",
+    order="service_date",
 )
 DAILY_UNIT_RVU = Table(
     "daily_unit_rvu",
@@ -175,8 +195,10 @@ DAILY_UNIT_RVU = Table(
 )
 RUN_EVENTS = Table(
     "run_events",
-    "source_name string, logged_at timestamp_ntz, event_name string, fingerprint string",
+    "source_name string, logged_at timestamp_ntz, event_name string, fingerprint string, "
+    "logged_on date",
     partition="year(logged_at)",
+    order="logged_on",
 )
 RUN_ALERTS = Table(
     "run_alerts",
@@ -184,6 +206,7 @@ RUN_ALERTS = Table(
     key=("source_name", "started_at"),
     partition="year(started_at)",
 )
+RUNS_UNDER_WAY = Table("runs_under_way", RUN_ALERTS.ddl, RUN_ALERTS.key)
 
 WAREHOUSE_TABLES = (
     HISTORY,
@@ -191,20 +214,25 @@ WAREHOUSE_TABLES = (
     STAGING,
     LEDGER,
     LOAD_ERRORS,
+    LOAD_WARNINGS,
     QUARANTINED_RATES,
     REFUSED_HISTORY,
+    MENDED_HISTORY,
     DATED_HISTORY,
     HISTORY_STATISTICS,
     HISTORY_SKETCHES,
     DOWNLOADS,
     SHEET_RECORDS,
     BILLED_FILTER,
+    SEEN_FILES,
     RELEASE_CATALOG,
     BILLED_CODES,
     SEEN_RATES,
     LATEST_RATES,
     COUNTED_CHARGES,
+    VALUED_CHARGES,
     DAILY_UNIT_RVU,
     RUN_EVENTS,
     RUN_ALERTS,
+    RUNS_UNDER_WAY,
 )

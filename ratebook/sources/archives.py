@@ -65,19 +65,23 @@ def read_sheet_digests(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE)
     return _expand(archives, lambda content: _digest(content, publisher), "digest binary")
 
 
-def read_sheets(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
+def read_sheets(
+    archives: DataFrame, publisher: Publisher = FEE_SCHEDULE, rate_cells_only: bool = False
+) -> DataFrame:
     """Each archive's rate sheet, as rows that hold a bounded chunk of its ``records``.
 
     ``first_rec_no`` places a chunk in its sheet, and is 0 on exactly one row per archive. Every
     chunk repeats the ``head``, the records up to the labels, so it can be read without a join.
     Cells that mean "no value" are null. An archive that cannot be read to its end gives one row
     with a ``reason`` (``not_zip``, ``no_sheet`` or ``unreadable``), a ``detail`` and no records.
+
+    With ``rate_cells_only``, the labels and records have just the code, modifier and value.
     """
     columns = (
         "member_name string, reason string, detail string, first_rec_no bigint, "
         "head array<array<string>>, records array<array<string>>"
     )
-    return _expand(archives, lambda content: _chunks(content, publisher), columns)
+    return _expand(archives, lambda content: _chunks(content, publisher, rate_cells_only), columns)
 
 
 def read_sheet_heads(archives: DataFrame, publisher: Publisher = FEE_SCHEDULE) -> DataFrame:
@@ -152,7 +156,9 @@ def _digest(content: bytes, publisher: Publisher) -> list[dict]:
         return []
 
 
-def _chunks(content: bytes, publisher: Publisher, head_only: bool = False) -> Iterator[dict]:
+def _chunks(
+    content: bytes, publisher: Publisher, rate_cells_only: bool = False, head_only: bool = False
+) -> Iterator[dict]:
     try:
         archive = ZipFile(io.BytesIO(content))
     except _DAMAGE as error:
@@ -168,9 +174,17 @@ def _chunks(content: bytes, publisher: Publisher, head_only: bool = False) -> It
         yield _refusal("unreadable", f"{sheet.filename} cannot be read ({error})")
         return
     nulls = dict.fromkeys(publisher.missing_cells)
-    records = (list(map(nulls.get, cells, cells)) for cells in as_written)
-    head = list(itertools.islice(records, max(publisher.label_record, publisher.title_record) + 1))
-    chunks = itertools.batched(itertools.chain(head, records), RECORDS_PER_CHUNK)
+    n_head = max(publisher.label_record, publisher.title_record) + 1
+    head = [list(map(nulls.get, cells, cells)) for cells in itertools.islice(as_written, n_head)]
+    records = itertools.chain(list(head), as_written)
+    if rate_cells_only and publisher.title_record != publisher.label_record < len(head):
+        labels = head[publisher.label_record]
+        wanted = publisher.code_label, publisher.modifier_label, publisher.value_label
+        places = sorted(labels.index(label) for label in wanted if label in labels)
+        head[publisher.label_record] = [labels[place] for place in places]
+        records = ([cells[place] for place in places if place < len(cells)] for cells in records)
+    with_nulls = (list(map(nulls.get, cells, cells)) for cells in records)
+    chunks = itertools.batched(with_nulls, RECORDS_PER_CHUNK)
     for number, chunk in enumerate(chunks if head and not head_only else [()]):
         yield {
             "member_name": sheet.filename,

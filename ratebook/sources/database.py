@@ -1,5 +1,6 @@
 """The staging table of a relational warehouse, written and read over JDBC by the executors."""
 
+import itertools
 import uuid
 from dataclasses import dataclass, field
 
@@ -82,12 +83,26 @@ class StagingDatabase:
         return rows.select(*(F.col(name).alias(name, metadata={}) for name in STAGED_RATES.columns))
 
     def _code_ranges(self, split_points: list[str]) -> list[str]:
-        """Predicates that give each row to exactly one range, however the database sorts text."""
+        """Plain ranges, which an index can serve, that between them hold each row once.
+
+        The database may sort text differently, so it is asked how many rows lie below each point.
+        """
         stored = self.spark.read.jdbc(self.url, self.table, properties=self.properties).columns
         dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
         code = dialect.quoteIdentifier(next(name for name in stored if name.lower() == "code"))
-        cases = [f"WHEN {code} < '{point}' THEN {n}" for n, point in enumerate(split_points, 1)]
-        return [f"CASE {' '.join(cases)} ELSE 0 END = {n}" for n in range(len(cases) + 1)]
+        counts = ", ".join(
+            f"COUNT(CASE WHEN {code} < '{point}' THEN 1 END) AS below_{number}"
+            for number, point in enumerate(split_points)
+        )
+        query = f"(SELECT {counts} FROM {self.table}) counted"
+        below = self.spark.read.jdbc(self.url, query, properties=self.properties).first()
+        points = [point for _, point in sorted(dict(zip(below, split_points)).items())]
+        between = itertools.pairwise(points)
+        return [
+            f"{code} < '{points[0]}' OR {code} IS NULL",
+            *(f"{code} >= '{low}' AND {code} < '{high}'" for low, high in between),
+            f"{code} >= '{points[-1]}'",
+        ]
 
 
 def _split_points(rows: DataFrame, n_rows: int, n_ranges: int) -> list[str]:

@@ -1,14 +1,18 @@
 """The input tables, read with their declared schemas."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook import schemas
+from ratebook.functions.times import time_literal
+from ratebook.operators import billing
 from ratebook.schemas import Table
-from ratebook.sources.landing import land_files, scan_folder
+from ratebook.sources.landing import land_files, list_folder
 from ratebook.sources.scratch import scratch_path
 from ratebook.sources.warehouse import Warehouse, no_rows
 
@@ -23,11 +27,18 @@ class Inputs:
 
     With a ``target``, the root of a warehouse, the logs are those of that warehouse. So is the
     history once the warehouse has one; the source's is only what the first load starts from.
+
+    With ``as_of``, only the pages, archives and charges that had arrived by then are seen.
+
+    With ``streamed_codes``, the billed codes are those that ``keep_billed_codes`` keeps in the
+    warehouse. That spares a scan of the charges, but is only as current as that stream's feed.
     """
 
     spark: SparkSession
     source: str
     target: str | None = None
+    as_of: datetime | None = None
+    streamed_codes: bool = False
 
     @cached_property
     def warehouse(self) -> Warehouse | None:
@@ -35,19 +46,27 @@ class Inputs:
 
     @property
     def charges(self) -> DataFrame:
-        return self.read(schemas.CHARGES)
+        return self._arrived(schemas.CHARGES, "posted_at")
 
     @property
     def units(self) -> DataFrame:
         return self.read(schemas.ACCOUNTING_UNITS)
 
+    @property
+    def billed_codes(self) -> DataFrame:
+        if not self.streamed_codes:
+            return billing.billed_codes(self.charges, self.units)
+        if not (self.warehouse and self.warehouse.has(schemas.BILLED_CODES)):
+            raise ValueError("no stream keeps billed codes in the target")
+        return self.warehouse.read(schemas.BILLED_CODES)
+
     @property
     def pages(self) -> DataFrame:
-        return self.read(schemas.SITE_PAGES)
+        return self._arrived(schemas.SITE_PAGES, "fetched_at")
 
     @property
     def landed_files(self) -> DataFrame:
-        return self.read(schemas.RELEASE_ARCHIVES)
+        return self._arrived(schemas.RELEASE_ARCHIVES, "landed_at")
 
     @property
     def held_files(self) -> DataFrame:
@@ -96,14 +115,17 @@ class Inputs:
             raise ValueError(f"{table.name} does not match its schema: {'; '.join(faults)}")
 
     def landing_folder(self, folder: str | None = None) -> DataFrame:
-        """The files of a landing folder.
+        """The ``file_name`` and ``path`` of each file in a landing folder.
 
         Without a folder, the one recorded in ``release_archives`` is first restored to scratch.
         """
         if folder is None:
-            folder = scratch_path(self.spark)
-            land_files(self.landed_files, folder)
-        return scan_folder(self.spark, folder)
+            return land_files(self.landed_files, scratch_path(self.spark))
+        return list_folder(self.spark, folder)
+
+    def _arrived(self, table: Table, arrival: str) -> DataFrame:
+        rows = self.read(table)
+        return rows.where(F.col(arrival) <= time_literal(self.as_of)) if self.as_of else rows
 
     def _log(self, table: Table) -> DataFrame:
         return self.warehouse.read(table) if self.warehouse else self.read(table)

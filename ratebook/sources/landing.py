@@ -1,9 +1,13 @@
 """The landing folder, in which downloaded archives lie as files.
 
-Spark's file sources pass over names that begin with ``.`` or ``_`` and stumble over unusual
-characters. ``land_files`` percent-encodes those and ``scan_folder`` decodes them again.
+Spark's own file sources pass over empty files and names that begin with ``.`` or ``_``, and a
+failed download must be seen to be rejected. So a folder is listed here, with every name exactly as
+it is, and tasks then open only the files that a job still wants.
 """
 
+import hashlib
+import itertools
+import os
 import re
 import sys
 import uuid
@@ -12,83 +16,107 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from ratebook.session import parallelism
 from ratebook.sources.files import Location
+from ratebook.sources.scratch import materialize
 
 # Tasks carry this code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_AWKWARD = re.compile(r"^[._]|_$|[^A-Za-z0-9._ -]")
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 * 1024 * 1024
 
 
-def land_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``file_bytes`` into the folder under its ``file_name``; count them.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``path``, ``size_bytes`` and ``landed_at`` of a folder's own files."""
+    uri = Location(spark, folder).uri
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in itertools.batched(_entries(uri), _NAMES_PER_BATCH):
+            yield pa.record_batch(list(zip(*entries)), ["file_name", "size_bytes", "nanoseconds"])
+
+    columns = "file_name string, size_bytes bigint, nanoseconds bigint"
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, columns)
+    return materialize(
+        listing.select(
+            "file_name",
+            F.concat(F.lit(f"{uri}/"), "file_name").alias("path"),
+            "size_bytes",
+            F.expr("CAST(timestamp_micros(nanoseconds DIV 1000) AS timestamp_ntz) AS landed_at"),
+        )
+    )
 
-    Tasks write in parallel. A file takes its name only when complete, so a task that is lost
-    or run twice leaves nothing half-written.
+
+def land_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``file_bytes`` into a folder; return each ``file_name`` with its ``path``.
+
+    A recorded name need not be one that the file system allows, so a file is stored under a digest
+    of it. It takes that name only when complete, so a lost task leaves nothing half-written.
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
     uri = location.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_folder(uri)
+        store, root = file_system_of(uri)
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                draft = f"{path}/.{uuid.uuid4().hex}"
-                with store.open_output_stream(draft, compression=None) as stream:
+            paths = []
+            for name, content in zip(batch["file_name"], batch["file_bytes"]):
+                draft, final = uuid.uuid4().hex, hashlib.sha256(name.as_buffer()).hexdigest()
+                with store.open_output_stream(f"{root}/{draft}", compression=None) as stream:
                     stream.write(content.as_buffer())
-                safe_name = _AWKWARD.sub(lambda found: "%" + found[0].encode().hex("%"), name)
-                store.move(draft, f"{path}/{safe_name}")
-            yield batch.select(["file_name"])
-
-    return files.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()
+                store.move(f"{root}/{draft}", f"{root}/{final}")
+                paths.append(f"{uri}/{final}")
+            yield batch.select(["file_name"]).append_column("path", pa.array(paths, pa.string()))
 
+    contents = files.select("file_name", "file_bytes")
+    return materialize(contents.mapInArrow(write, "file_name string, path string"))
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``file_bytes`` of the files in a folder, without those of subfolders."""
-    uri = Location(spark, folder).uri
-
-    def list_empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_folder(uri)
-        entries = store.get_file_info(pyarrow.fs.FileSelector(path))
-        names = [entry.base_name for entry in entries if entry.is_file and entry.size == 0]
-        yield pa.record_batch([pa.array(names, pa.string())], ["name"])
-
-    # Spark reckons 4 MB for opening a file, and would start a task per few dozen archives.
-    filled = load_files(spark.read, uri).drop("landed_at").coalesce(parallelism(spark))
-    # A failed download must be seen to be rejected, even if it left an empty file.
-    names = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, "name string")
-    empty = names.select(_file_name(F.col("name")), F.lit(b"").alias("file_bytes"))
-    return filled.unionByName(empty)
-
-
-def load_files(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
-    """The name, bytes and time of a folder's own files that are not empty, as a batch or stream."""
-    # Looking into subfolders and then dropping them stops Spark from taking one named like
-    # "year=2022" for a partition and ignoring the files beside it.
-    depth = uri.count("/") + 1
-    return (
-        reader.load(uri, format="binaryFile", schema=_BINARY_FILE, recursiveFileLookup=True)
-        .where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth)
-        .select(
-            _file_name(F.substring_index("path", "/", -1)),
-            F.col("content").alias("file_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        )
-    )
 
+def open_files(listing: DataFrame) -> DataFrame:
+    """Replace each row's ``path`` by the ``file_bytes`` there. The bytes are never shuffled."""
 
-def _file_name(stored: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(decoded, stored).alias("file_name")
-
-
-def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """PyArrow's view of a folder that is addressed as Hadoop writes it."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.removeprefix("file:")))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = {}
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, path in enumerate(batch["path"].to_pylist(), start=1):
+                folder, _, name = path.rpartition("/")
+                if folder not in folders:
+                    folders[folder] = file_system_of(folder)
+                store, root = folders[folder]
+                with store.open_input_file(f"{root}/{name}") as file:
+                    contents.append(file.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _BYTES_PER_BATCH or end == len(batch):
+                    rows = batch[end - len(contents) : end].drop_columns("path")
+                    yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    schema = listing.drop("path").withColumn("file_bytes", F.lit(b"")).schema
+    return listing.repartition(parallelism(listing.sparkSession), "path").mapInArrow(read, schema)
+
+
+def file_system_of(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's view of a location that is addressed as Hadoop writes it, which is unescaped."""
+    scheme, authority, path = re.fullmatch("([^:]+):(//[^/]*)?(.*)", uri, re.DOTALL).groups("")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), path
+    store, root = pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{authority}/")
+    return store, root.rstrip("/") + path
+
+
+def _entries(uri: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and time of each file. A mounted folder is streamed, whatever its size."""
+    store, root = file_system_of(uri)
+    if isinstance(store, pyarrow.fs.LocalFileSystem):
+        with os.scandir(root) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
+                yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
+    else:
+        for info in store.get_file_info(pyarrow.fs.FileSelector(root)):
+            if info.is_file:
+                yield info.base_name, info.size, info.mtime_ns

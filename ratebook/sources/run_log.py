@@ -1,26 +1,36 @@
-"""What a run records about itself: its Start and End, its errors and the rows it set aside."""
+"""What a run records about itself: Start and End, errors, warnings and the rows it set aside."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import time_literal
-from ratebook.schemas import LOAD_ERRORS, PROCESS_LOG, QUARANTINED_RATES, Table
-from ratebook.sources.warehouse import Append, Warehouse
+from ratebook.schemas import LOAD_ERRORS, LOAD_WARNINGS, PROCESS_LOG, QUARANTINED_RATES, Table
+from ratebook.sources.scratch import scratch_scope
+from ratebook.sources.warehouse import Append, Warehouse, Write
 
 
 @dataclass
 class RunLog:
-    """Builds log writes under a job's name, to be committed along with the job's other writes."""
+    """Builds log writes under a job's name, to be committed along with the job's other writes.
+
+    A job keeps ``stage`` current, so that an unexpected failure is logged under the right one.
+    """
 
     warehouse: Warehouse
     source_name: str
+    stage: str = "start"
     has_failed: bool = False
 
+    def commit(self, *writes: Write, **options: object) -> None:
+        """Commit the run's outcome to the warehouse, as the stage ``store``."""
+        self.stage = "store"
+        self.warehouse.commit(*writes, **options)
+
     def event(self, name: str) -> Append:
         """Log that the run has reached a point: its ``Start`` or its ``End``."""
         return self._stamped(PROCESS_LOG, self._one_row(event_name=name))
@@ -38,14 +48,18 @@ class RunLog:
         """As ``failures``, for a single one."""
         return self.failures(self._one_row(**facts))
 
+    def warnings(self, stage: str, findings: DataFrame) -> Append:
+        """Log rows of ``subject``, ``reason``, ``n_items`` and ``message``. They stop nothing."""
+        texts = {"stage": F.lit(stage), "message": _quotable(F.col("message"))}
+        return self._stamped(LOAD_WARNINGS, findings.withColumns(texts))
+
     def quarantine(self, rows: DataFrame) -> Append:
         """Keep staging rows, as text, with the ``reason`` why each was not merged."""
         return self._stamped(QUARANTINED_RATES, rows)
 
     def _described(self, problems: DataFrame) -> Append:
         subject = [name for name in ("file_name", "release_name") if name in problems.columns]
-        # Alerting tools paste this text into SQL literals, so it never holds a single quote.
-        text = F.translate(F.concat_ws(": ", "stage", *subject[:1], "detail"), "'", '"')
+        text = _quotable(F.concat_ws(": ", "stage", *subject[:1], "detail"))
         described = problems.withColumns({"error_desc": text, "warning_desc": F.lit("")})
         return self._stamped(LOAD_ERRORS, described)
 
@@ -60,14 +74,41 @@ class RunLog:
 
 
 @contextmanager
-def logged_run(warehouse: Warehouse, source_name: str) -> Iterator[RunLog]:
-    """Log a Start, then an End unless the run reports a failure or raises an exception."""
-    log = RunLog(warehouse, source_name)
+def logged_run(warehouse: Warehouse, source_name: str, stage: str) -> Iterator[RunLog]:
+    """Log a Start, then an End unless the run reports a failure or raises an exception.
+
+    The run begins in ``stage``. Its scratch tables end with it.
+    """
+    log = RunLog(warehouse, source_name, stage)
     warehouse.commit(log.event("Start"))
     try:
-        yield log
+        with scratch_scope(warehouse.spark):
+            yield log
     except Exception as error:
-        warehouse.commit(log.failure(stage="run", reason=type(error).__name__, detail=str(error)))
+        cause = {"reason": type(error).__name__, "detail": str(error)}
+        warehouse.commit(log.failure(stage=log.stage, **cause))
         raise
     if not log.has_failed:
         warehouse.commit(log.event("End"))
+
+
+def log_entries(warehouse: Warehouse) -> DataFrame:
+    """The events, warnings and errors of all runs as one table."""
+    stamps = "source_name", "logged_at"
+    warnings = warehouse.read(LOAD_WARNINGS).withColumn("event_name", F.lit("Warning"))
+    errors = warehouse.read(LOAD_ERRORS).selectExpr(
+        "'Error' AS event_name",
+        "stage",
+        "release_name AS subject",
+        "reason",
+        "bigint(NULL) AS n_items",
+        "error_desc AS message",
+        *stamps,
+    )
+    events = warehouse.read(PROCESS_LOG)
+    return errors.unionByName(warnings).unionByName(events, allowMissingColumns=True)
+
+
+def _quotable(text: Column) -> Column:
+    """Alerting tools paste logged text into SQL literals, so it never holds a single quote."""
+    return F.translate(text, "'", '"')

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.session import is_one_process
 from ratebook.sources.files import Location
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -16,14 +17,10 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratebook-"))
-    return context.getCheckpointDir()
+    return folder or _local_folder()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -34,7 +31,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Clear away, on leaving, the scratch tables made inside, so a stream does not pile them up."""
+    """Clear away, on leaving, the scratch tables made inside, so that they do not pile up."""
     with Location(spark, shared_folder(spark)).temporary_folder("scratch") as folder:
         token = _scope_folder.set(folder.uri)
         try:
@@ -43,13 +40,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once, write them to the shared folder and return them as read back.
 
     The copy survives the loss of any executor. Unlike a checkpoint it is columnar and has a
-    true size, so later steps prune it and Spark broadcasts it only if it really is small.
+    true size, so later steps prune it and Spark broadcasts it only if it really is small. To
+    outlive its scope, it needs a ``path`` that was taken outside.
     """
-    path = scratch_path(rows.sparkSession)
+    path = path or scratch_path(rows.sparkSession)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -57,3 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @functools.cache
 def _application_folder(spark: SparkSession, shared: str) -> str:
     return Location(spark, shared).folder_until_exit("scratch").uri
+
+
+@functools.cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='ratebook-')}"

@@ -9,6 +9,7 @@ One application at a time may write to a warehouse. Its jobs may run side by sid
 two of them replace the same table.
 """
 
+import copy
 import json
 import threading
 import uuid
@@ -69,6 +70,9 @@ class Warehouse:
         self._manifests = folder / _COMMITS
         if not self._manifests.exists():
             self._manifests.make_folder()
+        latest = self._manifests.last_match("*.json")
+        empty = {"version": 0, "tables": {}, "batches": {}}
+        self._last_seen = json.loads(latest.read_text()) if latest else empty
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
@@ -116,18 +120,20 @@ class Warehouse:
         if before_publishing:
             before_publishing()
         with _publishing:
-            manifest = self._manifest()
+            manifest = copy.deepcopy(self._manifest())
             for write, added in zip(writes, new_folders):
                 folders = write.survivors(_folders(manifest, write.table)) + added
                 manifest["tables"][write.table.name] = {"ddl": write.table.ddl, "folders": folders}
             manifest["batches"] |= batches or {}
             manifest["version"] += 1
-            self._manifests.add_text_file(f"{manifest['version']:010d}.json", json.dumps(manifest))
+            self._manifests.add_text_file(_file_name(manifest["version"]), json.dumps(manifest))
 
     def _manifest(self) -> dict:
-        if latest := self._manifests.last_match("*.json"):
-            return json.loads(latest.read_text())
-        return {"version": 0, "tables": {}, "batches": {}}
+        """The latest manifest. They are numbered without gaps, so none has to be listed."""
+        manifest = self._last_seen
+        while (newer := self._manifests / _file_name(manifest["version"] + 1)).exists():
+            manifest = self._last_seen = json.loads(newer.read_text())
+        return manifest
 
     def _write(self, write: Write) -> list[str]:
         """Write rows where no reader looks yet, and name the folders that hold them."""
@@ -138,6 +144,8 @@ class Warehouse:
             rows.write.parquet(path)
             return [folder]
         rows = rows.withColumn("part", F.expr(write.table.partition))
+        if write.table.order:
+            rows = rows.sortWithinPartitions("part", write.table.order)
         rows.write.partitionBy("part").parquet(path)
         parts = [name for name in Location(self.spark, path).names() if name.startswith("part=")]
         return [f"{folder}/{part}" for part in parts]
@@ -165,6 +173,10 @@ def partitions_of(rows: DataFrame, table: Table) -> list[int]:
     return sorted(rows.selectExpr(f"collect_set({table.partition})").first()[0])
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _folders(manifest: dict, table: Table) -> list[str]:
     return manifest["tables"].get(table.name, {}).get("folders", [])
 

@@ -1,5 +1,6 @@
 """Reading folders of arriving files as streams, and committing their micro-batches."""
 
+import functools
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -7,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ratebook.schemas import Table
-from ratebook.sources.files import Location
-from ratebook.sources.landing import load_files
 from ratebook.sources.scratch import scratch_scope
 from ratebook.sources.warehouse import Replace, Warehouse, Write
 
+Commit = Callable[..., None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,9 +34,9 @@ class Feed:
         """The arriving rows of a table, with its declared schema."""
         return self._reader().schema(table.schema).parquet(self.path(table))
 
-    def read_files(self) -> DataFrame:
-        """The files that arrive in the root itself, taking that for a landing folder."""
-        return load_files(self._reader(), Location(self.spark, self.root).uri)
+    def ticks(self) -> DataFrame:
+        """One row each time the stream looks, for work that is due although no row has arrived."""
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
     def start(
         self,
@@ -44,21 +45,31 @@ class Feed:
         warehouse: Warehouse,
         apply: Callable[[DataFrame], Sequence[Write]],
     ) -> StreamingQuery:
-        """Run a stream that commits the writes which ``apply`` makes of each micro-batch.
+        """Run a stream that commits the writes which ``apply`` makes of each micro-batch."""
+        return self.start_job(name, rows, warehouse, lambda batch, commit: commit(*apply(batch)))
+
+    def start_job(
+        self,
+        name: str,
+        rows: DataFrame,
+        warehouse: Warehouse,
+        run: Callable[[DataFrame, Commit], None],
+    ) -> StreamingQuery:
+        """Run a stream that hands ``run`` each micro-batch and the function to commit it with.
 
         The warehouse's tables are the stream's only state. There is no watermark, so no row is
         too late. The batch id is committed with the writes, so a batch that Spark replays after
         a restart changes nothing. The checkpoint lies in the warehouse: the two belong together.
         """
 
-        def commit(batch: DataFrame, batch_id: int) -> None:
+        def take(batch: DataFrame, batch_id: int) -> None:
             if batch_id > warehouse.last_batch(name):
                 with scratch_scope(self.spark):
-                    warehouse.commit(*apply(batch), batches={name: batch_id})
+                    run(batch, functools.partial(warehouse.commit, batches={name: batch_id}))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(commit)
+            rows.writeStream.foreachBatch(take)
             .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
             .trigger(**trigger)
             .start()

@@ -3,6 +3,7 @@
 Tables that do not arrive on the feed are read afresh from the ``source`` for every batch.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,26 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratebook import schemas
 from ratebook.functions.aggregates import total
-from ratebook.functions.times import duration_literal, time_literal
+from ratebook.functions.times import duration_literal, is_one_of, time_literal
 from ratebook.loader import Loader
 from ratebook.operators import runs
 from ratebook.operators.billing import charges_in_units, each_charge_once
 from ratebook.operators.discovery import release_links
-from ratebook.operators.merge import BY_RELEASE_AND_FILE
+from ratebook.operators.merge import BY_RELEASE_AND_FILE, Merge
 from ratebook.operators.skew import join_lookup
 from ratebook.operators.staging import type_rows
 from ratebook.operators.valuation import VALUED_COLUMNS, with_rvu
 from ratebook.publisher import FEE_SCHEDULE, Publisher
 from ratebook.sources.inputs import Inputs
-from ratebook.sources.run_log import RunLog
+from ratebook.sources.landing import list_folder
+from ratebook.sources.run_log import RunLog, logged_run
 from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import Append, Replace, Warehouse, Write, partitions_of
-from ratebook.streaming.feeds import Feed, upsert
+from ratebook.streaming.feeds import Commit, Feed, upsert
 
-# The columns that the two jobs on the charge feed read.
+# The columns that the jobs on the charge feed read.
 CHARGE_POSTINGS = schemas.CHARGES.only("code", "unit_code", "service_date", "posted_at")
 CHARGE_QUANTITIES = schemas.CHARGES.only("charge_id", *VALUED_COLUMNS)
 
+_BY_LANDING = ("landed_on", *BY_RELEASE_AND_FILE)
+
 
 def keep_history(
     feed: Feed,
@@ -39,22 +43,74 @@ def keep_history(
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
     as_files: bool = False,
+    streamed_codes: bool = False,
 ) -> StreamingQuery:
     """Merge archives as they land: by day, then by name. A late release is applied when it lands.
 
     Versions are stamped with the time of their batch, unless ``load_time`` fixes the stamp.
-    With ``as_files``, the feed is a landing folder of the archives themselves. Spark takes each
-    name there once, so the replacement for a rejected archive needs a new one.
+    Each batch is logged as a run. With ``as_files``, the feed is a landing folder of the archives
+    themselves, in which a file is new if its name, size or time is. So a rejected archive is
+    tried again once it has been replaced.
+    """
+    inputs = Inputs(feed.spark, source, warehouse.root, streamed_codes=streamed_codes)
+
+    def load(files: DataFrame, commit: Commit, *also: Write) -> None:
+        _load_batch("keep_history", inputs, load_time, publisher, files, commit, lambda _: also)
+
+    def load_unseen(_: DataFrame, commit: Commit) -> None:
+        seen = warehouse.read(schemas.SEEN_FILES)
+        unseen = materialize(list_folder(feed.spark, feed.root).join(seen, seen.columns, "anti"))
+        if not unseen.isEmpty():
+            load(unseen, commit, Append(schemas.SEEN_FILES, unseen))
+
+    if as_files:
+        return feed.start_job("keep_history", feed.ticks(), warehouse, load_unseen)
+    return feed.start_job("keep_history", feed.read(schemas.RELEASE_ARCHIVES), warehouse, load)
+
+
+def keep_charge_values(
+    feed: Feed,
+    warehouse: Warehouse,
+    source: str,
+    load_time: datetime | None = None,
+    publisher: Publisher = FEE_SCHEDULE,
+) -> StreamingQuery:
+    """Value charges as they arrive, merge archives as they land, and revalue what those affect.
+
+    It takes the place of ``keep_history``. Both feeds go through one query, so the history and
+    the values are committed together and never disagree. A charge is stored once, however late
+    it comes again. Only the stored charges of the codes and years that changed are revalued.
     """
-    log = RunLog(warehouse, "keep_history")
+    inputs, table = Inputs(feed.spark, source, warehouse.root), schemas.VALUED_CHARGES
+
+    def value_new(batch: DataFrame, history: DataFrame) -> Write:
+        new = _unseen_charges(batch.where("charge_id IS NOT NULL"), inputs, table)
+        return Append(table, _valued(new, history))
+
+    def revalue(merge: Merge) -> Write:
+        changed = materialize(merge.changed.select(*schemas.CODE_AND_YEAR).distinct())
+        years = partitions_of(changed, schemas.HISTORY)
+        stored = warehouse.read(table, years).withColumn("yr", F.year("service_date"))
+        affected, others = (
+            join_lookup(stored, changed, schemas.CODE_AND_YEAR, how) for how in ("semi", "anti")
+        )
+        revalued = with_rvu(affected.select(*CHARGE_QUANTITIES.columns), merge.versions)
+        return Replace(table, others.unionByName(revalued), years)
 
-    def apply(files: DataFrame) -> list[Write]:
-        loader = Loader(log, source, load_time or datetime.now(), publisher)
-        return loader.load_around_faults(files, ["landed_on", *BY_RELEASE_AND_FILE])
+    def run(arrivals: DataFrame, commit: Commit) -> None:
+        def follow(merge: Merge) -> list[Write]:
+            return [revalue(merge), value_new(batch, merge.history)]
 
-    files = feed.read_files() if as_files else feed.read(schemas.RELEASE_ARCHIVES)
-    by_day = files.withColumn("landed_on", F.to_date("landed_at"))
-    return feed.start(log.source_name, by_day, warehouse, apply)
+        batch = materialize(arrivals)
+        files = batch.where("file_name IS NOT NULL").select(*schemas.RELEASE_ARCHIVES.columns)
+        if files.isEmpty():
+            commit(value_new(batch, inputs.history))
+        else:
+            _load_batch("keep_charge_values", inputs, load_time, publisher, files, commit, follow)
+
+    archives = feed.read(schemas.RELEASE_ARCHIVES)
+    both = feed.read(CHARGE_QUANTITIES).unionByName(archives, allowMissingColumns=True)
+    return feed.start_job("keep_charge_values", both, warehouse, run)
 
 
 def keep_release_catalog(
@@ -84,7 +140,7 @@ def keep_release_catalog(
 def keep_billed_codes(feed: Feed, warehouse: Warehouse, source: str) -> StreamingQuery:
     """Keep the codes that the listed units bill, with when each was first and last posted.
 
-    Loads into the same warehouse then go by this table, so the feed must hold all charges.
+    Loads that are given ``streamed_codes`` go by this table, so the feed must hold all charges.
     """
     inputs = Inputs(feed.spark, source)
     combined = [
@@ -135,9 +191,7 @@ def keep_latest_rates(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, source: str) -> StreamingQuery:
     """Keep each unit's relative value per service day, counting each charge once however late.
 
-    The ids already counted are stored by service year. A repeat has the same date as its
-    original, so a batch reads only the ids and the rates of the years that it touches, and skips
-    the files whose ids lie outside its own range. A charge keeps the rate known when it arrived.
+    A charge keeps the rate known when it arrived; ``keep_charge_values`` follows later releases.
     """
     inputs = Inputs(feed.spark, source, warehouse.root)
     sums = [
@@ -147,15 +201,9 @@ def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, source: str) -> Stream
     ]
 
     def apply(batch: DataFrame) -> list[Write]:
-        years, first_id, last_id = batch.selectExpr(
-            "collect_set(year(service_date))", "min(charge_id)", "max(charge_id)"
-        ).first()
-        counted = warehouse.read(schemas.COUNTED_CHARGES, years)
-        counted = counted.where(F.col("charge_id").between(first_id, last_id))
-        charges = each_charge_once(charges_in_units(batch, inputs.units), *VALUED_COLUMNS)
-        new = materialize(charges.join(counted, "charge_id", "left_anti"))
-        history = join_lookup(inputs.history, new.select("code").distinct(), ["code"], "left_semi")
-        valued = with_rvu(new, history).selectExpr(
+        new = _unseen_charges(batch, inputs, schemas.COUNTED_CHARGES)
+        years = partitions_of(new, schemas.DAILY_UNIT_RVU)
+        valued = _valued(new, inputs.history).selectExpr(
             "*", "1 AS n_charges", "int(rate IS NULL) AS n_unrated"
         )
         return [
@@ -167,36 +215,83 @@ def keep_daily_unit_rvu(feed: Feed, warehouse: Warehouse, source: str) -> Stream
     return feed.start("keep_daily_unit_rvu", dated, warehouse, apply)
 
 
-def keep_run_alerts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+def keep_run_alerts(
+    feed: Feed, warehouse: Warehouse, as_of: datetime | None = None
+) -> StreamingQuery:
     """Keep an alert for each run with no End within the time limit. A late End withdraws it.
 
-    A batch decides again the starts that its events can affect, from the stored events near
-    them. A run that is still going is listed until its End arrives.
+    A run whose time is not up, by the clock or at ``as_of``, waits in ``runs_under_way``. The
+    stream looks at those even when nothing has arrived, since a run that has died logs nothing.
+    A batch decides again only the starts of the sources and hours that its events can affect.
     """
     limit = duration_literal(runs.RUN_TIME_LIMIT)
-    reach = [F.min("logged_at") - limit, F.max("logged_at"), F.max("logged_at") + limit]
 
-    def apply(batch: DataFrame) -> list[Write]:
-        first_start, last_start, last_deadline = batch.agg(*reach).first()
-        if first_start is None:
-            return []
-        years = range(first_start.year, last_deadline.year + 1)
-        stored = warehouse.read(schemas.RUN_EVENTS, years)
-        nearby = stored.where(_between("logged_at", first_start, last_deadline))
-        is_affected = _between("started_at", first_start, last_start)
-        decided = runs.overdue_runs(nearby.unionByName(batch)).where(is_affected)
-        alerts = warehouse.read(schemas.RUN_ALERTS, years).where(~is_affected).unionByName(decided)
-        return [Append(schemas.RUN_EVENTS, batch), Replace(schemas.RUN_ALERTS, alerts, years)]
+    def run(batch: DataFrame, commit: Commit) -> None:
+        is_due = F.col("started_at") + limit < time_literal(as_of or datetime.now())
+        events = materialize(batch.where("logged_at IS NOT NULL"))
+        under_way = warehouse.read(schemas.RUNS_UNDER_WAY)
+        moments = events.select("logged_at").union(under_way.where(is_due).select("started_at"))
+        first_day, last_day = (F.to_date(F.col("logged_at") + step) for step in (-limit, limit))
+        near_days = F.explode(F.sequence(F.date_sub(first_day, 1), F.date_add(last_day, 1)))
+        # The calendar bounds this list.
+        days = [day for (day,) in moments.select(near_days).distinct().collect()]
+        if not days:
+            return
+        years = {day.year for day in days}
+        stored = warehouse.read(schemas.RUN_EVENTS, years).where(is_one_of("logged_on", days))
+        earlier = warehouse.read(schemas.RUN_ALERTS, years).unionByName(under_way)
+        unended = materialize(runs.update_overdue_runs(earlier, stored.drop("logged_on"), events))
+        commit(
+            Append(schemas.RUN_EVENTS, events.withColumn("logged_on", F.to_date("logged_at"))),
+            Replace(schemas.RUN_ALERTS, unended.where(is_due), years),
+            Replace(schemas.RUNS_UNDER_WAY, unended.where(~is_due)),
+        )
 
     events = runs.run_events(feed.read(schemas.PROCESS_LOG), feed.read(schemas.ERROR_LOG))
-    return feed.start("keep_run_alerts", events, warehouse, apply)
+    if as_of is None:
+        events = events.unionByName(feed.ticks().select(), allowMissingColumns=True)
+    return feed.start_job("keep_run_alerts", events, warehouse, run)
+
+
+def _load_batch(
+    job: str,
+    inputs: Inputs,
+    load_time: datetime | None,
+    publisher: Publisher,
+    files: DataFrame,
+    commit: Commit,
+    follow: Callable[[Merge], list[Write]],
+) -> None:
+    """Merge landed files as one logged run, and commit with them the writes that ``follow``."""
+    with logged_run(inputs.warehouse, job, "discover") as log:
+        loader = Loader(log, inputs, load_time or datetime.now(), publisher)
+        by_day = files.withColumn("landed_on", F.to_date("landed_at")).drop("landed_at")
+        merge, writes = loader.load_around_faults(by_day, _BY_LANDING)
+        log.stage = "store"
+        commit(*writes, *follow(merge))
+
+
+def _unseen_charges(batch: DataFrame, inputs: Inputs, table: schemas.Table) -> DataFrame:
+    """Each charge of the listed units, unless a table has its id.
+
+    A repeat has the service date of its original, so only the batch's dates are read, of which
+    the calendar bounds the number.
+    """
+    charges = materialize(each_charge_once(charges_in_units(batch, inputs.units), *VALUED_COLUMNS))
+    years, days = charges.selectExpr(
+        f"collect_set({table.partition})", "collect_set(service_date)"
+    ).first()
+    on_those_days = F.isnull("service_date") | is_one_of("service_date", days)
+    stored = inputs.warehouse.read(table, years).where(on_those_days)
+    return materialize(charges.join(stored, "charge_id", "left_anti"))
+
+
+def _valued(charges: DataFrame, history: DataFrame) -> DataFrame:
+    codes = charges.select("code").distinct()
+    return with_rvu(charges, join_lookup(history, codes, ["code"], "left_semi"))
 
 
 def _greatest_by(*columns: str) -> list[Column]:
     """Aggregates that give the named columns of the row that is greatest in them."""
     greatest = F.max(F.struct(*columns))
     return [greatest[name].alias(name) for name in columns]
-
-
-def _between(moment: str, first: datetime, last: datetime) -> Column:
-    return F.col(moment).between(time_literal(first), time_literal(last))

@@ -219,20 +219,33 @@ class History:
         return sum(inserted for inserted, _ in effects), sum(closed for _, closed in effects)
 
     def rate_on(self, code, moment: datetime) -> Decimal | None:
+        return self.version_on(code, moment)[1]
+
+    def version_on(self, code, moment: datetime | None) -> tuple:
         versions = [
             (start, value)
             for yr, _, value, start, end, _ in self.by_code[code]
-            if None not in (code, value, start)
+            if None not in (code, value, start, moment)
             if yr == moment.year and start <= moment < (end or datetime.max)
         ]
-        return max(versions)[1] if versions else None
+        return max(versions, default=(None, None))
+
+
+def statistics(history: list[tuple]):
+    keys = [(code, start, end) for _, code, _, start, end, _ in history]
+    for place, name in enumerate(("code", "start_date", "end_date")):
+        values = [key[place] for key in keys if key[place] is not None]
+        texts = {value.isoformat(" ", "microseconds") if place else value for value in values}
+        bounds = min(texts, default=None), max(texts, default=None)
+        yield name, len(keys), len(keys) - len(values), len(texts), *bounds
+    yield "joint", len(keys), sum(None in key for key in keys), len(set(keys)), None, None
 
 
 class BruteForce:
     """The expected rows of each job, as a method of the same name."""
 
-    def __init__(self, source: str):
-        self.source = source
+    def __init__(self, source: str, as_of: datetime = datetime.max):
+        self.source, self.as_of = source, as_of
         self.pages = sorted(self._read("site_pages"), key=lambda page: page.page_id)
         self.latest = {page.url: page for page in self.pages if page.html is not None}
         self.held = Counter(
@@ -254,7 +267,9 @@ class BruteForce:
 
     def _read(self, table: str) -> list[SimpleNamespace]:
         rows = pq.read_table(f"{self.source}/{table}.parquet").to_pylist()
-        return [SimpleNamespace(**row) for row in rows]
+        arrivals = {"fetched_at", "landed_at", "posted_at"}
+        seen = (row for row in rows if all(row[key] <= self.as_of for key in arrivals & set(row)))
+        return [SimpleNamespace(**row) for row in seen]
 
     def page_links(self):
         return [(p.page_id, p.url, *link) for p in self.pages for link in enumerate(links(p.html))]
@@ -288,8 +303,9 @@ class BruteForce:
                 pages[href, "decimal_number" if number else "no_number"].append(page.page_id)
         return [(*key, len(page_ids), max(page_ids)) for key, page_ids in pages.items()]
 
-    def download_list(self):
-        pending = sorted(row for row in self.release_catalog() if row[0] not in self.held)
+    def download_list(self, loaded=()):
+        done = {*self.held, *loaded}
+        pending = sorted(row for row in self.release_catalog() if row[0] not in done)
         for load_seq, (name, href, _) in enumerate(pending, start=1):
             page = self.latest.get(f"{SITE}/{href}")
             link = page and last_archive_link(page.html)
@@ -390,8 +406,10 @@ class BruteForce:
 
     def withdrawn_code_charges(self):
         in_force, listed, stretches = {}, set(), defaultdict(list)
-        for day, lists in groupby(self._price_lists(), lambda found: found[0].dating[0].date()):
-            in_force |= {archive.series: values for archive, values in lists}
+        dated = [archive for archive in self.archives if archive.dating[0] and archive.rates]
+        dated.sort(key=lambda archive: (archive.dating[0], archive.file_name))
+        for day, archives in groupby(dated, lambda archive: archive.dating[0].date()):
+            in_force |= {a.series: {row[1] for row in a.rates} for a in archives}
             before, listed = listed, set().union(*in_force.values())
             for code in before - listed:
                 stretches[code].append([day, None])
@@ -401,9 +419,9 @@ class BruteForce:
         for c in self.charges.values():
             for first, stop in stretches.get(c.code, []) if c.service_date else []:
                 if first <= c.service_date and (stop is None or c.service_date < stop):
-                    value = history.rate_on(c.code, midnight(c.service_date))
-                    rvu = (c.quantity or 0) * (value or 0)
-                    affected[c.code, first, stop].append((1, value is not None, rvu, c.amount or 0))
+                    if (value := history.rate_on(c.code, midnight(c.service_date))) is not None:
+                        figures = 1, (c.quantity or 0) * value, c.amount or 0
+                        affected[c.code, first, stop].append(figures)
         return [(*key, *map(sum, zip(*figures))) for key, figures in affected.items()]
 
     def release_arrival_delays(self):
@@ -451,9 +469,9 @@ class BruteForce:
         next_stops = [row[1] for row in found[1:]] + [len(queue) + 1]
         return [(*row, stop - row[1]) for row, stop in zip(found, next_stops)]
 
-    def _scheduled_run(self):
-        history, ledger, has_failed = History(self.stored), [], False
-        for name, load_seq, _, url, _ in self.download_list():
+    def _scheduled_run(self, stored, downloads):
+        history, ledger, has_failed = History(stored), [], False
+        for name, load_seq, _, url, _ in downloads:
             archive, effects = self.by_url.get(url), None
             if not has_failed and archive and not archive.reject_reason(self.billed):
                 effects = history.apply_whole(staged := archive.staged(self.billed))
@@ -465,10 +483,62 @@ class BruteForce:
         return history.rows, ledger
 
     def load_new_releases(self):
-        return self._scheduled_run()[0]
+        return self._scheduled_run(self.stored, self.download_list())[0]
 
     def resume_stopped_load(self):
-        return self._scheduled_run()[1]
+        return self._scheduled_run(self.stored, self.download_list())[1]
+
+    def scheduled_run_log(self):
+        def n_inverted(rows) -> int:
+            return sum(None not in row[3:5] and row[4] < row[3] for row in rows)
+
+        yield "Start", None, None, None, None
+        for href, reason, n_links, _ in self.release_link_warnings():
+            yield "Warning", "discover", href, reason, n_links
+        before = self.stored
+        for download in self.download_list():
+            after, [(name, _, status, *_)] = self._scheduled_run(before, [download])
+            if status == "failed":
+                _, _, stage, reason, _ = self.pending_release_blockers()[0]
+                yield "Error", stage, name, reason, None
+                return
+            if n_backdated := n_inverted(after) - n_inverted(before):
+                yield "Warning", "merge", name, "backdated_close", n_backdated
+            before = after
+        yield "End", None, None, None, None
+
+    def scheduled_fetch_cycle(self):
+        stored, loaded = self.stored, set()
+        for run_no, seen in enumerate([BruteForce(self.source, datetime(2023, 1, 1)), self, self], 1):
+            downloads = list(seen.download_list(loaded))
+            stored, ledger = seen._scheduled_run(stored, downloads)
+            loaded |= {name for name, _, outcome, *_ in ledger if outcome == "loaded"}
+            for download, (name, load_seq, outcome, *_) in zip(downloads, ledger):
+                yield run_no, name, load_seq, download[3], outcome
+
+    def catch_up_history(self):
+        steps = {"backfill_newly_billed": self.stored + self.backfill_newly_billed()}
+        downloads = list(self.download_list())
+        stored, ledger = self._scheduled_run(steps["backfill_newly_billed"], downloads)
+        merged = {d[0]: self.by_url[d[3]] for d, row in zip(downloads, ledger) if row[2] == "loaded"}
+        files = {archive.file_name for archive in merged.values()}
+        others = [archive for archive in self.new if archive.file_name not in files]
+        steps |= {"load_new_releases": stored, "load_landed_archives": self._load_each(stored, others)}
+
+        history = History(steps["load_landed_archives"], reopen=True)
+        loaded = {*merged, *(archive.release_name for archive in others)}
+        for name, (sound, _) in self._staged_releases().items():
+            history.apply_each([] if name in loaded else sound)
+        steps["merge_with_reopening"] = history.rows
+        for step_no, (job, rows) in enumerate(steps.items(), start=1):
+            yield from ((step_no, job, *figures) for figures in statistics(rows))
+
+    def stream_charge_revaluation(self):
+        history = History(self.stream_archives_to_history())
+        for c in self.charges.values():
+            start, value = history.version_on(c.code, c.service_date and midnight(c.service_date))
+            rvu = None if None in (value, c.quantity) else value * c.quantity
+            yield c.charge_id, c.code, c.unit_code, c.service_date, c.quantity, value, start, rvu
 
     def _load_each(self, stored, archives):
         history = History(stored)
@@ -485,9 +555,11 @@ class BruteForce:
         return self._load_each([], self.accepted)
 
     def backfill_newly_billed(self):
-        covered = {row[:2] for row in self.stored}
-        built = self._load_each([], [a for a in self.accepted if a.release_name in self.held])
-        return [row for row in built if row[:2] not in covered]
+        covered, history = {row[:2] for row in self.stored}, History(self.stored)
+        held = (archive for archive in self.accepted if archive.release_name in self.held)
+        staged = (row for archive in held for row in archive.staged(self.billed))
+        history.apply_each(row for row in staged if (row[2].year, row[0]) not in covered)
+        return [row for row in history.rows if row[:2] not in covered]
 
     def _staged_releases(self):
         """Per release in load order, its sound rows and its faulty ones."""

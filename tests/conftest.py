@@ -26,6 +26,12 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("table_set", names, indirect=True, scope="session")
 
 
+def stored_tables(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -47,7 +53,7 @@ def table_set(request, tmp_path_factory) -> Path:
     if name.startswith("awkward"):
         tables = awkward_tables(int(name.removeprefix("awkward") or 0))
         return Path(write_tables(tmp_path_factory.mktemp(name), **tables))
-    return Path(os.environ["TEST_DATA_DIR"], name)
+    return stored_tables(name)
 
 
 @pytest.fixture
@@ -61,7 +67,7 @@ def source(spark, table_set):
 @pytest.fixture(scope="session")
 def realistic_source() -> str:
     """Tables with everyday content, and enough of it to measure models and sketches on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(stored_tables("sf0.01"))
 
 
 @pytest.fixture(params=["whole groups", "hot groups split"])

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratebook import cli
 from ratebook.models.anomalies import suspicious_values
 from ratebook.models.forecast import forecast_units
 from ratebook.models.prices import estimate_values
@@ -22,7 +23,10 @@ from ratebook.plans.charges_sql import WITH_VALUED_CHARGES
 from ratebook.schemas import HISTORY, STAGED_RATES
 from ratebook.sources.inputs import Inputs
 from tests.brute_force import BruteForce
+from tests.columns import assert_columns
 from tests.helpers import assert_rows, frame, query_duckdb, write_tables
+from tests.test_jobs_against_brute_force import JOBS
+from tests.test_jobs_against_sql import STATEMENTS
 
 
 def exact(source: str, statement: str) -> list[tuple]:
@@ -146,6 +150,27 @@ def test_the_forecast_beats_last_year_without_seeing_its_year(spark, realistic_s
     assert_rows(forecast_units(past, 2022).drop("actual_rvu"), forecast.drop("actual_rvu"))
 
 
+def test_all_earlier_months_but_the_unknown_date_affect_the_forecast(spark):
+    def forecast(early_factor: int, unknown: int = 1) -> float:
+        days = [date(2015 + month // 12, month % 12 + 1, 9) for month in range(84)]
+        rows = [(day, 100 * (early_factor if day.year < 2018 else 1)) for day in days]
+        valued = spark.createDataFrame([*rows, (date(1900, 1, 1), unknown)], ["service_date", "rvu"])
+        valued = valued.selectExpr("*", "'U1' AS unit_code", "year(service_date) AS yr")
+        return forecast_units(valued, 2022).selectExpr("sum(forecast_rvu)").first()[0]
+
+    assert forecast(1, unknown=10**9) == pytest.approx(1200)
+    assert forecast(2) < 1190
+
+
+@pytest.mark.parametrize(
+    "job",
+    [job for job in cli.BATCH_JOBS if job not in STATEMENTS and job not in JOBS],
+    ids=lambda job: job.__name__,
+)
+def test_columns_of_the_jobs_without_an_exact_result(spark, source, job):
+    assert_columns(job, job(spark, source))
+
+
 def test_clusters_explain_most_of_the_differences_between_providers(spark, source):
     statement = """
         SELECT provider_id, avg((rate < 1)::INT), avg((rate >= 1 AND rate < 2)::INT),

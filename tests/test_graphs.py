@@ -5,7 +5,9 @@ import random
 import pytest
 
 from ratebook.operators import graphs
-from tests.helpers import assert_rows
+from ratebook.operators.discovery import crawl_depths
+from ratebook.schemas import SITE_PAGES
+from tests.helpers import assert_rows, frame
 
 
 @pytest.fixture
@@ -33,6 +35,17 @@ def test_depths_along_a_long_chain_with_a_short_cut(spark, stored_tables):
     assert len(stored_tables) < 30
 
 
+def test_depths_along_a_chain_of_detail_pages(spark, stored_tables):
+    def page(number: int, name: object, kind: str) -> tuple:
+        links = f'<a href="{number + 1}"><a href="{number - 1}">'
+        return number, f"https://fees.example/{name}", kind, None, links
+
+    pages = [page(0, "page=0", "index"), *(page(n, n, "detail") for n in range(1, 201))]
+    depths = crawl_depths(frame(spark, SITE_PAGES, pages)).select("url", "depth")
+    assert_rows(depths, [(url, number) for number, url, *_ in pages])
+    assert len(stored_tables) < 15
+
+
 def test_components_of_shuffled_chains(spark, stored_tables):
     names = random.Random(0).sample(range(1000), 1000)
     chains = [names[:700], names[700:998], names[998:]]

@@ -4,6 +4,7 @@ import pytest
 
 from ratebook.plans import archives, charges, loads, replays, site, staged
 from tests.brute_force import BruteForce
+from tests.columns import assert_columns
 from tests.helpers import assert_rows
 
 JOBS = [
@@ -30,6 +31,8 @@ JOBS = [
     archives.withdrawn_code_charges,
     archives.reconcile_history,
     loads.load_new_releases,
+    loads.scheduled_run_log,
+    loads.scheduled_fetch_cycle,
     loads.resume_stopped_load,
     loads.load_landed_archives,
     loads.backfill_history,
@@ -37,9 +40,11 @@ JOBS = [
     loads.merge_staged_releases,
     loads.merge_by_load_group,
     loads.merge_with_reopening,
+    loads.catch_up_history,
     staged.clashing_staged_rows,
     charges.staged_release_impact,
     replays.stream_archives_to_history,
+    replays.stream_charge_revaluation,
     replays.stream_release_catalog,
 ]
 
@@ -51,9 +56,11 @@ def brute_force(table_set):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_brute_force(spark, source, brute_force, job):
+    actual = job(spark, source)
+    assert_columns(job, actual)
     # The wording of an error is free.
-    actual = job(spark, source).drop("error_desc", "detail")
-    assert_rows(actual, getattr(brute_force, job.__name__)())
+    worded = "error_desc", "detail", "message"
+    assert_rows(actual.drop(*worded), getattr(brute_force, job.__name__)())
 
 
 @pytest.mark.parametrize(

@@ -14,6 +14,7 @@ from ratebook.plans import (
     staged,
     staged_sql,
 )
+from tests.columns import assert_columns
 from tests.helpers import assert_rows, query_duckdb
 
 STATEMENTS = {
@@ -29,6 +30,7 @@ STATEMENTS = {
     charges.restated_charges: charges_sql.RESTATED_CHARGES,
     history.create_rate_tables: history_sql.CREATE_RATE_TABLES,
     history.roll_back_history: history_sql.ROLL_BACK_HISTORY,
+    history.repair_history: history_sql.REPAIR_HISTORY,
     history.history_key_violations: history_sql.HISTORY_KEY_VIOLATIONS,
     history.history_interval_audit: history_sql.HISTORY_INTERVAL_AUDIT,
     history.history_statistics: history_sql.HISTORY_STATISTICS,
@@ -56,6 +58,7 @@ STATEMENTS = {
 def test_job_matches_its_statement(spark, source, job):
     actual, expected = job(spark, source), query_duckdb(source, STATEMENTS[job])
     assert actual.columns == [name for name, *_ in expected.description]
+    assert_columns(job, actual)
     assert_rows(actual, expected.fetchall())
 
 

@@ -10,7 +10,7 @@ from ratebook.operators.extract import extract_rates
 from ratebook.publisher import Publisher
 from ratebook.schemas import BILLED_CODES, RELEASE_ARCHIVES
 from ratebook.sources import archives as readers
-from ratebook.sources.landing import land_files, scan_folder
+from ratebook.sources.landing import land_files, list_folder, open_files
 from tests.helpers import assert_rows, frame, sheet, zipped
 
 FILES = RELEASE_ARCHIVES.only("file_name", "file_bytes")
@@ -127,11 +127,30 @@ def test_another_publisher_needs_only_settings(spark):
     )
 
 
-def test_any_file_name_survives_the_landing_folder(spark, tmp_path):
-    names = ["a.zip", "_b.zip", ".zip", "c d+e%41.zip", "f/g:[h]*.zip", "é.zip", "i.zip._COPYING_"]
+LEGAL_NAMES = [
+    *("a.zip", "_b.zip", ".zip", "c d+e%41.zip", "g:[h]*.zip", "é.zip", "i.zip._COPYING_"),
+    *("rvu%2022d.zip", "rvu22c%2Ev2.zip", "j.zip.gz", "rvu22b-" + "料" * 28 + ".zip"),
+]
+
+
+def scan_folder(spark, folder: str):
+    return open_files(list_folder(spark, folder)).select("file_name", "file_bytes")
+
+
+def test_any_recorded_name_survives_the_landing_folder(spark, tmp_path):
+    names = [*LEGAL_NAMES, "f/g.zip", "k" * 300 + ".zip"]
     files = [(name, name.encode()) for name in names] + [("empty.zip", b"")]
-    assert land_files(frame(spark, FILES, files), str(tmp_path)) == len(files)
-    assert_rows(scan_folder(spark, str(tmp_path)), files)
+    assert_rows(open_files(land_files(frame(spark, FILES, files), str(tmp_path))), files)
+    assert len(list(tmp_path.iterdir())) == len(files)
+
+
+def test_the_files_of_a_real_folder_keep_their_names(spark, tmp_path):
+    folder = tmp_path / "landing%20zone"
+    folder.mkdir()
+    files = [(name, name.encode()) for name in LEGAL_NAMES] + [(".part.zip", b"")]
+    for name, content in files:
+        (folder / name).write_bytes(content)
+    assert_rows(scan_folder(spark, str(folder)), files)
 
 
 def test_subfolders_of_the_landing_folder_are_passed_over(spark, tmp_path):

@@ -5,17 +5,26 @@ import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from ratebook import cli, schemas
+from ratebook.operators.runs import update_overdue_runs
 from ratebook.plans import loads, replays_sql
 from ratebook.sources.warehouse import Warehouse
 from ratebook.streaming import jobs
 from ratebook.streaming.feeds import Feed
 from tests.awkward import awkward_tables
 from tests.brute_force import LOAD_TIME, BruteForce
-from tests.helpers import assert_rows, query_duckdb, release_archive, write_rows, write_tables
+from tests.helpers import (
+    assert_rows,
+    frame,
+    query_duckdb,
+    release_archive,
+    write_rows,
+    write_tables,
+)
 
 TABLES = awkward_tables(seed=1)
 
@@ -34,10 +43,14 @@ class Rig:
         write_rows(Path(self.feed.path(table), f"{next(self._numbers)}.parquet"), table, rows)
 
     def run(self, job, *arguments) -> int:
-        """Start the job, let it take what has arrived, and count the batches that it ran."""
+        """Start the job, let it take what has arrived, and count the batches of files it ran."""
         query = job(self.feed, self.warehouse, *arguments)
         query.awaitTermination()
-        return sum("addBatch" in progress.durationMs for progress in query.recentProgress)
+        return sum(
+            any("File" in s.description and s.startOffset != s.endOffset for s in progress.sources)
+            for progress in query.recentProgress
+            if "addBatch" in progress.durationMs
+        )
 
     def lose_last_acknowledgement(self, job) -> None:
         """Leave the checkpoint as a crash just after the last commit would have."""
@@ -130,6 +143,63 @@ def test_a_landing_folder_is_merged_in_order_of_arrival(rig):
     assert_rows(months, [(3, 7, 4), (2, 4, 10), (4, 10, None)])
 
 
+def test_an_empty_download_is_rejected_and_tried_again_once_replaced(rig):
+    def look() -> None:
+        jobs.keep_history(rig.feed, rig.warehouse, rig.source, as_files=True).awaitTermination()
+
+    file = Path(rig.feed.root, "_rvu30b.zip")
+    file.parent.mkdir()
+    file.write_bytes(b"")
+    look()
+    look()
+    file.write_bytes(release_archive("2030 April", A01="2"))
+    look()
+    errors = rig.warehouse.read(schemas.LOAD_ERRORS).select("file_name", "reason")
+    assert_rows(errors, [(file.name, "not_zip")])
+    assert rig.warehouse.read(schemas.HISTORY, [2030]).count() == 1
+    events = rig.warehouse.read(schemas.PROCESS_LOG).select("source_name", "event_name")
+    assert_rows(events, [("keep_history", "Start"), ("keep_history", "End")] * 2)
+
+
+def test_charges_are_revalued_however_the_two_feeds_interleave(rig):
+    files, charges = TABLES[schemas.RELEASE_ARCHIVES.name], TABLES[schemas.CHARGES.name]
+    early = [file for file in files if file[2].month <= 7]
+    for some_files, some_charges in ([], charges[::2]), (early, charges[::3]), (files, charges):
+        rig.deliver(schemas.RELEASE_ARCHIVES, some_files)
+        rig.deliver(schemas.CHARGES, some_charges)
+        assert rig.run(jobs.keep_charge_values, rig.source, LOAD_TIME) == 1
+        assert not rig.warehouse.read(schemas.VALUED_CHARGES).isEmpty()
+    rig.lose_last_acknowledgement(jobs.keep_charge_values)
+    assert rig.run(jobs.keep_charge_values, rig.source, LOAD_TIME) == 1
+    expected = BruteForce(rig.source).stream_charge_revaluation()
+    assert_rows(rig.warehouse.read(schemas.VALUED_CHARGES), expected)
+
+
+def test_a_run_gets_its_hour_and_is_reported_even_if_nothing_more_arrives(rig, monkeypatch):
+    started = datetime.now() - timedelta(minutes=5)
+    rig.deliver(schemas.ERROR_LOG, [])
+    rig.deliver(schemas.PROCESS_LOG, [("a", "Start", started)])
+    rig.run(jobs.keep_run_alerts)
+    assert rig.warehouse.read(schemas.RUN_ALERTS).isEmpty()
+
+    monkeypatch.setattr(jobs, "datetime", Mock(now=lambda: started + timedelta(minutes=61)))
+    assert rig.run(jobs.keep_run_alerts) == 0
+    assert_rows(rig.warehouse.read(schemas.RUN_ALERTS), [("a", started, 0, None)])
+    assert rig.warehouse.read(schemas.RUNS_UNDER_WAY).isEmpty()
+
+
+def test_a_late_event_decides_only_its_own_source_and_hours_again(spark):
+    def starts(*rows):
+        return spark.createDataFrame(rows, schemas.RUN_ALERTS.schema)
+
+    # With no stored events, any alert that was decided again would vanish.
+    noon, spring = datetime(2022, 1, 1, 12), datetime(2022, 4, 1)
+    ends = [("a", noon, "End", None), ("a", datetime(2022, 7, 1), "End", None)]
+    new = frame(spark, schemas.RUN_EVENTS, ends).drop("logged_on")
+    others = [("b", noon, 0, None), ("a", spring, 0, None)]
+    assert_rows(update_overdue_runs(starts(("a", noon, 0, None), *others), new.limit(0), new), others)
+
+
 def test_a_late_end_withdraws_an_alert_even_across_new_year(rig):
     started = datetime(2021, 12, 31, 23, 30)
     command = ["keep_run_alerts", "--feed", rig.feed.root, "--target", str(rig.target)]
@@ -146,13 +216,18 @@ def test_a_late_end_withdraws_an_alert_even_across_new_year(rig):
     assert_rows(rig.warehouse.read(schemas.RUN_ALERTS), [("b", started, 1, deadline)])
 
 
-def test_loads_go_by_the_billed_codes_that_a_stream_keeps(spark, rig, tmp_path):
+def test_loads_go_by_streamed_billed_codes_only_on_request(spark, rig, tmp_path):
     rig.deliver(schemas.CHARGES, [(1, 1, "A", "U1", 1, None, LOAD_TIME)])
     rig.run(jobs.keep_billed_codes, rig.source)
     archive = ("rvu22a.zip", None, LOAD_TIME, release_archive("2022 May", A="1", B="2"))
-    without_charges = write_tables(tmp_path / "other", release_archives=[archive])
-    history = loads.backfill_history(spark, without_charges, str(rig.target))
-    assert_rows(history.select("code"), [("A",)])
+    charges = [(number, 1, code, "U1") for number, code in enumerate("AB")]
+    source = write_tables(
+        tmp_path / "other", release_archives=[archive], charges=charges, accounting_units=[("U1",)]
+    )
+    for streamed_codes, codes in (False, "AB"), (True, "A"):
+        history = loads.backfill_history(spark, source, str(rig.target), streamed_codes=streamed_codes)
+        assert_rows(history.select("code"), [(code,) for code in codes])
+        assert rig.warehouse.read(schemas.HISTORY_STATISTICS).first().n_rows == len(codes)
 
 
 def test_batches_are_planned_adaptively(rig):
