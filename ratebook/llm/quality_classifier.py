@@ -22,7 +22,7 @@ from ratebook.llm.text_statistics import text_statistics
 from ratebook.llm.words import Words, sums
 
 _N_STEPS = 400
-_N_STATISTICS = 11
+_N_STATISTICS = 12
 _N_METADATA_BUCKETS = 1 << 12
 _N_FEATURES = N_BUCKETS + _N_STATISTICS + _N_METADATA_BUCKETS
 
@@ -84,7 +84,9 @@ def fit_classifier(
     return model
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: FactorisationMachine, text_col: str = "text"
+) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1: the higher, the likelier is label 1.
 
     A null text is scored as an empty one, from its structure and metadata alone. Each row is
@@ -134,8 +136,10 @@ def _structure(counts: dict[str, np.ndarray], n_distinct: np.ndarray) -> np.ndar
     return np.column_stack(
         [
             *(np.sqrt(counts[name] / n_chars) for name in classes),
-            counts["n_dup_lines"] / n_lines,
-            counts["n_repeat_words"] / n_words,
+            # One repeated line is much of a short text, and says little about it.
+            counts["n_dup_lines"] / (n_lines + 4),
+            counts["n_repeat_words"] / (n_words + 40),
+            counts["n_echoes"] / n_words,
             n_distinct / n_words,
             np.tanh(np.log(n_words) / 8),
             np.tanh(n_chars / n_words / 16),

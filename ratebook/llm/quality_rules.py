@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratebook.llm import learning
 from ratebook.llm.learning import N_BUCKETS, Adagrad, Sample, SparseRows, buckets_of, sigmoid
 from ratebook.llm.tasks import MEGABYTE, PerWorker, add_columns, text_or_empty
-from ratebook.llm.text_statistics import text_statistics
+from ratebook.llm.text_statistics import is_echo, text_statistics
 from ratebook.llm.words import Words, ngrams, offsets_of, sums
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -99,7 +99,8 @@ def apply_quality_rules(
     schema = ", ".join([*(f"{name} long" for name in COUNTS), "probability double"])
     measured = add_columns(docs, measure, [text_or_empty(text_col)], schema, MEGABYTE // 2)
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeated_percent * n_words)
+    is_repetitive = 100 * n_repeated > limits.max_repeated_percent * n_words
+    failed = (n_words < limits.min_words) | is_repetitive
     is_likely_good = F.col("probability") >= limits.min_probability
     return measured.withColumns({"base_failed": failed, "kept": ~failed & is_likely_good})
 
@@ -112,11 +113,14 @@ def _split(texts: pa.Array) -> tuple[pa.Array, Words, np.ndarray]:
 def _hashed_ngrams(
     texts: pa.Array, words: Words, hashes: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of n-gram: the bucket of every occurrence, and each text's offset."""
+    """For each kind of n-gram: the bucket of every occurrence, and each text's offset.
+
+    A word that repeats the one before it is read as a ditto mark, whichever word it is.
+    """
     strings = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
     characters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4").astype(np.uint64)
     for symbols, offsets, orders in (
-        (hashes, words.offsets, WORD_ORDERS),
+        (np.where(is_echo(words), 0, hashes), words.offsets, WORD_ORDERS),
         (characters, offsets_of([len(string) for string in strings]), CHARACTER_ORDERS),
     ):
         for order in orders:

@@ -35,8 +35,8 @@ def text_statistics(texts: pa.Array, words: Words, hashes: np.ndarray) -> dict[s
     """Counts per text, given its white-space-separated ``words`` and their ``hashes``.
 
     Beside the classes of characters in words, they are ``n_words``; ``n_lines`` with a word;
-    ``n_dup_lines`` of those that equal an earlier line; and ``n_repeat_words`` that lie in a
-    window of ``REPEAT_WINDOW`` words which the text has more than once.
+    ``n_dup_lines`` of those that equal an earlier line; ``n_repeat_words`` that lie in a
+    window of ``REPEAT_WINDOW`` words which the text has more than once; and ``n_echoes``.
     """
     spellings, bounds = utf8(words.vocabulary)
     counts = {"n_words": words.counts}
@@ -45,9 +45,15 @@ def text_statistics(texts: pa.Array, words: Words, hashes: np.ndarray) -> dict[s
         counts[name] = sums(per_word[words.ids], words.offsets, np.int64)
     counts["n_lines"], counts["n_dup_lines"] = _lines(texts)
     counts["n_repeat_words"] = _repeated_words(hashes, words.offsets)
+    counts["n_echoes"] = sums(is_echo(words), words.offsets, np.int64)
     return counts
 
 
+def is_echo(words: Words) -> np.ndarray:
+    """Whether each word is the same as the one before it in its text."""
+    return ~(first_of_runs(words.ids) | first_of_runs(owners_of(words.offsets)))
+
+
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     by_text = pc.split_pattern(texts, "\n")
     lines = by_text.flatten()
