@@ -160,7 +160,9 @@ def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
             spans = np.array(found, np.int64)
         return pa.table(list(spans.reshape(-1, 4).T), ["owner", "checksum", "start", "end"])
 
-    pieces = spread_if_small(texts).mapInArrow(sort_runs, "bucket long, piece binary")
+    # Sorted, so that a task that is run again cuts its rows into the same runs.
+    in_order = spread_if_small(texts).sortWithinPartitions("owner", "checksum")
+    pieces = in_order.mapInArrow(sort_runs, "bucket long, piece binary")
     return pieces.groupBy("bucket").applyInArrow(merge_bucket, _SPANS)
 
 
@@ -190,7 +192,7 @@ def _plan_layout(texts: DataFrame, min_bytes: int) -> _Layout:
 
 
 def _sample_cores(sample: DataFrame, layout: _Layout) -> DataFrame:
-    """Each ``core`` with its ``count`` of different suffixes, among a share of those in a sample."""
+    """Each ``core`` with its ``count`` of different suffixes, among some of a sample's."""
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, "text", _TEXT_PER_RUN):
