@@ -45,6 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     families = jaccard_components(docs, shingle_words=5, threshold=0.8)
     copies = materialize(families.where("doc_id <> component_id").select("doc_id"))
     kept = docs.select(DOCUMENTS.columns).join(broadcast_if_small(copies), "doc_id", "left_anti")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
     same_row = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("lang", "source", "n_chars")
     return kept.withColumn("place", F.row_number().over(same_row)).where("place = 1").drop("place")
 
