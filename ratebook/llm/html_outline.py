@@ -10,7 +10,8 @@ import xxhash
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>])(.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s/>])
+             (.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z)
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,

@@ -112,7 +112,8 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_articles: int
             m -> struct(
                 m.token, IF(array_contains(invalid, m.vector), m.token, m.vector) AS vector,
                 m.support, m.repeats, m.is_element, m.mean_prose))"""
-    checked = classes.join(invalid, "host", "left").withColumn("invalid", F.expr("nvl(invalid, array())"))
+    checked = classes.join(invalid, "host", "left")
+    checked = checked.withColumn("invalid", F.coalesce("invalid", F.array()))
     return materialize(checked.selectExpr("host", f"{members} AS members"))
 
 
@@ -150,8 +151,8 @@ def _prose_by_slot(nodes: list[Node], among: Iterable[Node] | None = None) -> di
 
 def _frequent_classes(outlines: DataFrame, min_share: float, min_articles: int) -> DataFrame:
     """Per host, its frequent tokens as ``members``. Those with one ``vector`` are a class."""
-    is_varied = F.approx_count_distinct("article") >= min_articles
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("n_pages"), is_varied.alias("is_varied"))
+    is_varied = (F.approx_count_distinct("article") >= min_articles).alias("is_varied")
+    hosts = outlines.groupBy("host").agg(F.count("*").alias("n_pages"), is_varied)
     tokens = (
         outlines.selectExpr("host", "page", "inline(arrays_zip(tokens, counts, prose))")
         .where("counts > 0")
@@ -165,7 +166,8 @@ def _frequent_classes(outlines: DataFrame, min_share: float, min_articles: int)
         .where("support > 1")
         .withColumn("is_element", F.col("mean_prose") != _NOT_AN_ELEMENT)
     )
-    is_frequent = f"IF(is_element, support >= {min_share} * n_pages, is_varied AND support > n_pages / 2)"
+    is_frequent = f"""
+        IF(is_element, support >= {min_share} * n_pages, is_varied AND support > n_pages / 2)"""
     member = F.struct("token", "vector", "support", "repeats", "is_element", "mean_prose")
     return (
         join_lookup(tokens, hosts, ["host"], "inner", is_frequent)
@@ -268,7 +270,8 @@ class _Template:
             if not node.text or is_furniture[place] or node.token in self._class_of:
                 continue
             slot = nodes[node.parent]
-            is_menu = not (node.prose or in_article[place] or slot.name in HEADINGS or usual_prose(slot.token))
+            has_prose = node.prose or usual_prose(slot.token)
+            is_menu = not (has_prose or in_article[place] or slot.name in HEADINGS)
             if is_inside[place] and not is_menu:
                 blocks.append(node.text)
             if slot.name == "h1" and (place < wrapper or is_inside[place]):

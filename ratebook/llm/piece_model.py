@@ -19,7 +19,7 @@ UNIGRAM, BYTE_PAIR = 1, 2
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A model's pieces, with their ``scores`` and ``kinds``, by id, and its normaliser's settings."""
+    """The pieces with their ``scores`` and ``kinds``, by id, and the normaliser's settings."""
 
     pieces: list[str]
     scores: list[float]

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm.tasks import MEGABYTE, PerWorker, id_and_text, rebatch, spread_if_small, stretches
-from ratebook.llm.words import LETTER_OR_DIGIT, Words, binaries, lists, offsets_of, owners_of, ranges, utf8
+from ratebook.llm.words import (
+    LETTER_OR_DIGIT,
+    Words,
+    binaries,
+    lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    utf8,
+)
 from ratebook.sources.scratch import scratch_path
 
 MATCHES = "segment long, ordinal int, doc_id long, item_id long, window int, start int, end int"
@@ -151,7 +160,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The windows of a block of items. A row of ``terms`` has a window's places in ``vocabulary``."""
+    """The windows of a block of items, each a row of ``terms``: places in the ``vocabulary``."""
 
     vocabulary: pa.Array
     terms: np.ndarray
@@ -194,7 +203,8 @@ class _Postings:
 
     def positions(self, terms: np.ndarray) -> np.ndarray:
         """The lists of these terms, back to back."""
-        return self._keys[1 + ranges(self._offsets[terms], self.lengths[terms])] & 2**_POSITION_BITS - 1
+        keys = self._keys[1 + ranges(self._offsets[terms], self.lengths[terms])]
+        return keys % 2**_POSITION_BITS
 
     def first_from(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position at or after the given one; far beyond the segment if none."""
@@ -213,7 +223,8 @@ def _search_segments(
     phrases = block.get()
     for segment in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
         postings = _Postings(segment, phrases.vocabulary)
-        doc_ids, doc_starts = pa.array(segment["doc_ids"], pa.int64()), offsets_of(segment["doc_lengths"])
+        doc_ids = pa.array(segment["doc_ids"], pa.int64())
+        doc_starts = offsets_of(segment["doc_lengths"])
         for found, starts, ends in _occurrences(postings, phrases.terms, slop):
             docs = np.searchsorted(doc_starts, starts, "right") - 1
             whole = ends <= doc_starts[docs + 1]
@@ -249,7 +260,8 @@ def _occurrences(postings: _Postings, terms: np.ndarray, slop: int) -> Iterator[
         for rank in range(1, terms.shape[1]):
             offsets = rarest_first[phrases, rank]
             term, expected = terms[phrases, offsets], starts + offsets
-            alive = (postings.first_from(term, expected - slop) <= expected + slop) | (term == _NO_WORD)
+            is_there = postings.first_from(term, expected - slop) <= expected + slop
+            alive = is_there | (term == _NO_WORD)
             phrases, starts = phrases[alive], starts[alive]
         ends = starts + sizes[phrases]
         if slop:

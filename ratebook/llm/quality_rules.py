@@ -1,4 +1,4 @@
-"""Quality rules: fixed thresholds on a text's counts and on a calibrated n-gram model's probability.
+"""Quality rules: fixed thresholds on a text's counts and on an n-gram model's probability.
 
 The model is a logistic regression on hashed word unigrams and bigrams and character trigrams and
 4-grams. Platt scaling, fitted on rows that the regression did not see, turns its margin into a

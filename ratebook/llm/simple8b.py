@@ -24,7 +24,7 @@ _TOO_WIDE = 255
 
 @dataclass(frozen=True)
 class Packed:
-    """Coded values. Block ``b`` begins with value ``b * BLOCK_SIZE``, in word ``block_offsets[b]``."""
+    """Coded values. Block ``b`` has them from ``b * BLOCK_SIZE``, at word ``block_offsets[b]``."""
 
     words: np.ndarray
     block_offsets: np.ndarray

@@ -45,7 +45,9 @@ class Similarity:
         share = 2 * self.threshold / (1 + self.threshold)
         return sizes + (-sizes * share.numerator // share.denominator) + 1
 
-    def holds(self, overlaps: np.ndarray, our_sizes: np.ndarray, their_sizes: np.ndarray) -> np.ndarray:
+    def holds(
+        self, overlaps: np.ndarray, our_sizes: np.ndarray, their_sizes: np.ndarray
+    ) -> np.ndarray:
         unions = our_sizes[:, None] + their_sizes - overlaps
         return overlaps * self.threshold.denominator >= unions * self.threshold.numerator
 
@@ -70,7 +72,8 @@ class TokenGroup:
         doc_ids, sizes = np.array(doc_ids), np.array([len(tokens) for tokens in sets])
         if len(members) == 1:
             return cls(sets[0], np.arange(sizes[0], dtype=np.int32), sizes, doc_ids)
-        union, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        tokens = np.concatenate(sets)
+        union, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
         group = cls(union, places.astype(np.int32), sizes, doc_ids)
         linked = group._linked_members(counts > 1, group, counts > 1, similarity)
         return replace(group, roots=doc_ids[least_reachable(len(members), *linked)])
@@ -83,7 +86,8 @@ class TokenGroup:
         theirs[places[ours]] = True
         lefts, rights = self._linked_members(ours, other, theirs, similarity)
         roots, numbers = np.unique(np.concatenate([self.roots, other.roots]), return_inverse=True)
-        least = roots[least_reachable(len(roots), numbers[lefts], numbers[len(self.roots) + rights])]
+        links = numbers[lefts], numbers[len(self.roots) + rights]
+        least = roots[least_reachable(len(roots), *links)]
         return np.stack([roots, least])[:, roots != least]
 
     def search_plan(self, n_groups: np.ndarray, similarity: Similarity) -> dict[str, np.ndarray]:
@@ -120,7 +124,8 @@ class TokenGroup:
             columns = range(first, min(first + _COLUMNS_AT_ONCE, n_columns))
             left = _incidence(len(queries), columns, *query_cells)
             overlaps += (left @ _incidence(len(targets), columns, *target_cells).T).astype(np.int64)
-        lefts, rights = similarity.holds(overlaps, self.sizes[queries], other.sizes[targets]).nonzero()
+        is_link = similarity.holds(overlaps, self.sizes[queries], other.sizes[targets])
+        lefts, rights = is_link.nonzero()
         return queries[lefts], targets[rights]
 
     def _qualifying(self, common: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, tuple]:

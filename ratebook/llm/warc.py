@@ -138,7 +138,8 @@ def read_warc(archives: DataFrame, split_bytes: int = 32 * MEGABYTE) -> DataFram
     splits = archives.where("length > 0").selectExpr("path", starts)
     n_bytes = archives.agg(F.sum("length")).first()[0] or 0
     n_tasks = count_parts(archives.sparkSession, n_bytes, max(split_bytes, MEGABYTE))
-    return splits.repartition(n_tasks).mapInArrow(lambda some: in_batches(rows(some), schema), RECORDS)
+    shares = splits.repartition(n_tasks)
+    return shares.mapInArrow(lambda batches: in_batches(rows(batches), schema), RECORDS)
 
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:

@@ -92,7 +92,9 @@ def shortest_spans(words: list[str], phrase: tuple[str, ...], slop: int) -> list
 def repeats(rows: list[tuple], size: int) -> list[tuple]:
     """Each id with its repeated spans and the bytes that are left."""
     texts = [(text or "").encode() for _, text in rows]
-    seen = Counter(hash(text[at : at + size]) for text in texts for at in range(len(text) - size + 1))
+    seen = Counter(
+        hash(text[at : at + size]) for text in texts for at in range(len(text) - size + 1)
+    )
     result = []
     for (doc_id, _), text in zip(rows, texts):
         marks = bytearray(len(text))

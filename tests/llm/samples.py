@@ -33,12 +33,20 @@ def prose(seed: int, n_words: int, n_kinds: int = 100_000) -> str:
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
-    """The odd texts, a very long one, a repeated row, a repeated id, and a null and a negative id."""
+    """The odd texts, a very long one, a repeated row, and repeated, null and negative ids."""
     rows = list(enumerate([*ODD_TEXTS, prose(1, 60_000, 3000)]))
-    return [*rows, *[(50, prose(2, 90))] * 2, (50, prose(3, 40)), (None, prose(4, 70)), (-7, "minus")]
-
-
-def table(spark: SparkSession, rows: Iterable[tuple], ddl: str = "doc_id long, text string") -> DataFrame:
+    return [
+        *rows,
+        *[(50, prose(2, 90))] * 2,
+        (50, prose(3, 40)),
+        (None, prose(4, 70)),
+        (-7, "minus"),
+    ]
+
+
+def table(
+    spark: SparkSession, rows: Iterable[tuple], ddl: str = "doc_id long, text string"
+) -> DataFrame:
     schema = arrow_schema(ddl)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(content)

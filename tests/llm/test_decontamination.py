@@ -47,10 +47,14 @@ def test_odd_rows_and_items(spark, tmp_path, no_broadcasts):
     docs = with_clashes(table(spark, odd_rows()), "segment", "n_words", "item_id")
     index = build_index(docs, str(tmp_path / "index"))
     matches = find_matches(index, with_clashes(table(spark, items, ITEMS), "doc_id", "window"))
-    assert bag(contamination(index, matches)) == bag(brute_force.contamination(odd_rows(), items, 10))
+    assert bag(contamination(index, matches)) == bag(
+        brute_force.contamination(odd_rows(), items, 10)
+    )
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], []), ([(1, None)], [(1, "a")])])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], []), ([(1, None)], [(1, "a")])]
+)
 def test_empty_tables(spark, tmp_path, rows, items):
     index = build_index(table(spark, rows), str(tmp_path / "index"))
     result = contamination(index, find_matches(index, table(spark, items, ITEMS)))
@@ -60,7 +64,12 @@ def test_empty_tables(spark, tmp_path, rows, items):
 def test_the_query_on_realistic_documents(spark, realistic_source, stored):
     docs, items = stored("documents", "doc_id", "text"), stored("benchmark", "item_id", "text")
     expected = [
-        (*counts, len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), counts[2] > 0)
+        (
+            *counts,
+            len(found),
+            hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(),
+            counts[2] > 0,
+        )
         for *counts, found in brute_force.contamination(docs, items, 10)
     ]
     assert any(row[-1] for row in expected)

@@ -28,11 +28,13 @@ def unmarked_page(n: int) -> tuple[str, str]:
     """A page whose markup gives no hint of what is what, and its article."""
     blocks = [prose(n, 4), *(prose(100 * n + k, 60 if n else 3) for k in range(1 + n % 4))]
     remarks = "".join(
-        f"<div class=r><div class=u>{prose(-n - k, 1)}</div><div class=v>{prose(7000 + n + k, 80)}</div></div>"
+        f"<div class=r><div class=u>{prose(-n - k, 1)}</div>"
+        f"<div class=v>{prose(7000 + n + k, 80)}</div></div>"
         for k in range((n + 2) % 3)
     )
     page = (
-        f"<title>{n}</title><div class=a><ul><li><a href=/>Home</a><li><a href=/b>More</a></ul></div>"
+        f"<title>{n}</title>"
+        "<div class=a><ul><li><a href=/>Home</a><li><a href=/b>More</a></ul></div>"
         f"<div class=t><h1>{blocks[0]}</h1></div><div class=w><div class=b>"
         + "".join(f"<p>{block}" for block in blocks[1:])
         + f"<p>Tell your friends!</p></div><div class=c>{prose(9000 + n, 12)}</div>"
@@ -65,10 +67,16 @@ def test_shared_passages_and_copies_are_content(spark):
     def page(blocks: list[str]) -> str:
         return f"<title>{blocks[0]}</title><div>" + "".join(f"<p>{block}</p>" for block in blocks)
 
-    sharing = {n: [prose(n, 30), *["A passage that a third share."] * (n % 3 == 0)] for n in range(15)}
+    sharing = {
+        n: [prose(n, 30), *["A passage that a third share."] * (n % 3 == 0)] for n in range(15)
+    }
     copies = {n: ["One headline", prose(1, 30), prose(n, 3)] for n in range(20, 30)}
-    pages = [(n, f"http://{n < 20}.example/", page(blocks)) for n, blocks in (sharing | copies).items()]
-    assert texts_of(spark, pages) == {n: "\n\n".join(blocks) for n, blocks in (sharing | copies).items()}
+    pages = [
+        (n, f"http://{n < 20}.example/", page(blocks)) for n, blocks in (sharing | copies).items()
+    ]
+    assert texts_of(spark, pages) == {
+        n: "\n\n".join(blocks) for n, blocks in (sharing | copies).items()
+    }
 
 
 def test_odd_pages(spark, no_broadcasts):
@@ -77,14 +85,22 @@ def test_odd_pages(spark, no_broadcasts):
         (None, ""),
         ("", ""),
         ("just text, 1 < 2", "just text, 1 < 2"),
-        ("<P>a&nbsp;&amp;lt;&#233;&#x1F600;&bogus;\n b<BR>c<i>d</i></P><p> </p>", "a &lt;é😀&bogus; b cd"),
+        (
+            "<P>a&nbsp;&amp;lt;&#233;&#x1F600;&bogus;\n b<BR>c<i>d</i></P><p> </p>",
+            "a &lt;é😀&bogus; b cd",
+        ),
         ("<p>&#" + "9" * 5000 + ";", "�"),
-        ('<script>"</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes<!-- open', "yes"),
+        (
+            '<script>"</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes<!-- open',
+            "yes",
+        ),
         ("<nav>menu</nav><header>site</header><footer>small print</footer>", ""),
         (
             "<form><div class='page sidebar-left'><article><header><h1>Title</h1></header>"
-            "<p>One<span class=ad><span>buy</span> now</span>.<button>Go</button><div hidden>no</div>"
-            "<ul><li>a<li><a href=x>b</a></ul><section id=comments><p>hi</section></article></form>",
+            "<p>One<span class=ad><span>buy</span> now</span>."
+            "<button>Go</button><div hidden>no</div>"
+            "<ul><li>a<li><a href=x>b</a></ul>"
+            "<section id=comments><p>hi</section></article></form>",
             "Title\n\nOne.\n\na\n\nb",
         ),
         ("<div class=l>left half</div><div class=r>same size</div>", "left half\n\nsame size"),
@@ -94,7 +110,9 @@ def test_odd_pages(spark, no_broadcasts):
     urls = [None, "no host", *(f"//host{n}.example" for n in range(len(cases)))]
     rows = [(n or None, url, page, text) for n, (url, (page, text)) in enumerate(zip(urls, cases))]
     rows += [(50, "http://hot.example", "<p>again", "again")] * 40 + [(51, None, "<p>lost", "lost")]
-    pages = with_clashes(table(spark, [row[:3] for row in rows], PAGES), "text", "host", "page", "members")
+    pages = with_clashes(
+        table(spark, [row[:3] for row in rows], PAGES), "text", "host", "page", "members"
+    )
     with session_settings(spark, {MIN_HOT_ROWS: "4"}):
         result = bag(extract_main_text(pages).select("page_id", "url", "text", "host"))
     assert result == bag((page_id, url, text, "mine") for page_id, url, _, text in rows)
@@ -105,14 +123,23 @@ def test_no_pages(spark):
 
 
 def test_the_query_on_realistic_pages(spark, realistic_source, stored):
-    pages = [(page_id, url, article_of(page)) for page_id, url, page in stored("pages", "page_id", "url", "html")]
-    assert bag(queries.main_texts(spark, realistic_source)) == bag((*page, len(page[2])) for page in pages)
+    pages = [
+        (page_id, url, article_of(page))
+        for page_id, url, page in stored("pages", "page_id", "url", "html")
+    ]
+    assert bag(queries.main_texts(spark, realistic_source)) == bag(
+        (*page, len(page[2])) for page in pages
+    )
 
 
 def test_realistic_pages_stripped_of_telling_tags(spark, realistic_source, stored):
-    opened = F.regexp_replace("html", '<(nav|article|footer)>|<div class="(ad)">', '<div class="x$1$2">')
+    opened = F.regexp_replace(
+        "html", '<(nav|article|footer)>|<div class="(ad)">', '<div class="x$1$2">'
+    )
     pages = spark.read.parquet(f"{realistic_source}/pages.parquet")
     plain = pages.withColumn("html", F.regexp_replace(opened, "</(nav|article|footer)>", "</div>"))
     texts = dict(extract_main_text(plain).select("page_id", "text").collect())
-    right = [texts[page_id] == article_of(page) for page_id, page in stored("pages", "page_id", "html")]
+    right = [
+        texts[page_id] == article_of(page) for page_id, page in stored("pages", "page_id", "html")
+    ]
     assert sum(right) >= 0.98 * len(right)

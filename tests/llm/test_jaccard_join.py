@@ -15,12 +15,15 @@ def families(seed: int) -> list[tuple[int, str]]:
     """Chains and stars of edited copies, many near the threshold, some with a common opening."""
     chance, texts = random.Random(seed), []
     for family in range(25):
-        members = [(prose(0, 25) + " " if family % 3 else "") + prose(family + 1, chance.randint(3, 120), 400)]
+        opening = prose(0, 25) + " " if family % 3 else ""
+        members = [opening + prose(family + 1, chance.randint(3, 120), 400)]
         for _ in range(chance.choice([0, 1, 3, 10, 60])):
             words = chance.choice([members[0], members[-1], chance.choice(members)]).split()
             for _ in range(chance.randrange(4)):
                 at = chance.randrange(len(words) + 1)
-                words[at : at + chance.randrange(3)] = prose(chance.getrandbits(30), chance.randrange(3), 400).split()
+                words[at : at + chance.randrange(3)] = prose(
+                    chance.getrandbits(30), chance.randrange(3), 400
+                ).split()
             members.append(" ".join(words))
         texts += members
     chance.shuffle(texts)
@@ -32,7 +35,9 @@ def families(seed: int) -> list[tuple[int, str]]:
 )
 def test_families_near_the_threshold(spark, shingle_words, threshold, group_size):
     rows = families(group_size)
-    result = jaccard_components(table(spark, rows), shingle_words, float(threshold), group_size=group_size)
+    result = jaccard_components(
+        table(spark, rows), shingle_words, float(threshold), group_size=group_size
+    )
     assert bag(result) == bag(brute_force.components(rows, shingle_words, threshold))
 
 
@@ -40,11 +45,19 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark, no_broadcasts):
     words = prose(9, 23).split()
     ties = [(60, " ".join(words)), (61, " ".join(words[:20])), (62, " ".join(words[4:]))]
     short = [(70, "two\twords"), (71, "words two"), (72, "É"), (73, "é"), (74, "")]
-    rows = [*odd_rows(), *ties, *short, (80, prose(3, 40)), (81, prose(4, 70)), (82, prose(1, 59_000, 3000))]
+    rows = [
+        *odd_rows(),
+        *ties,
+        *short,
+        (80, prose(3, 40)),
+        (81, prose(4, 70)),
+        (82, prose(1, 59_000, 3000)),
+    ]
     docs = with_clashes(table(spark, rows), "component_id", "min_hash", "token", "group", "node")
     result = bag(jaccard_components(docs, 4, 0.85))
     assert result == bag(brute_force.components(rows, 4, "0.85"))
-    assert {(61, 17, 60), (62, 16, 62), (70, 1, 5), (74, 0, 74), (80, 37, 50), (None, 67, None)} <= set(result)
+    assert {(61, 17, 60), (62, 16, 62), (70, 1, 5), (74, 0, 74)} <= set(result)
+    assert {(80, 37, 50), (None, 67, None)} <= set(result)
 
 
 def test_no_rows(spark):

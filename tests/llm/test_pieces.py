@@ -44,7 +44,9 @@ def test_any_text_is_encoded_and_counted_as_the_library_does(library, compiled,
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705), max_size=12))
 def test_any_ids_are_decoded_as_the_library_does(library, compiled, ids):
-    assert compiled[1].decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == library.decode(ids)
+    assert compiled[1].decode(
+        pa.array([ids], pa.list_(pa.int32()))
+    )[0].as_py() == library.decode(ids)
 
 
 def test_merges_go_by_rank_then_from_the_left():
@@ -60,8 +62,8 @@ def test_a_unigram_model_with_rewrite_rules_and_no_byte_fallback(model_message,
     for number, piece in enumerate(model_message.pieces[3:]):
         piece.score = -5 - number**0.5 / 20
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
-    normaliser = model_message.normalizer_spec
-    normaliser.precompiled_charsmap = model_message.FromString(rules).normalizer_spec.precompiled_charsmap
+    normaliser, nfkc = model_message.normalizer_spec, model_message.FromString(rules)
+    normaliser.precompiled_charsmap = nfkc.normalizer_spec.precompiled_charsmap
     normaliser.remove_extra_whitespaces = True
     (tmp_path / "unigram.model").write_bytes(model_message.SerializeToString())
 
@@ -71,7 +73,9 @@ def test_a_unigram_model_with_rewrite_rules_and_no_byte_fallback(model_message,
     texts += ["Ｆｕｌｌ width ㈱ 𓀀𓀁 𓀂 internationalisation", "The quick  brown fox\tjumps."]
     ids = Encoder(model).encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
-    assert Decoder(model).decode(ids).to_pylist() == [library.decode(row) for row in ids.to_pylist()]
+    assert Decoder(model).decode(ids).to_pylist() == [
+        library.decode(row) for row in ids.to_pylist()
+    ]
 
 
 def test_an_unsupported_model_is_refused(model_message, tmp_path):
@@ -95,7 +99,9 @@ def test_odd_rows(spark, piece_model, library):
 
 def test_null_and_foreign_ids_are_decoded(spark, piece_model):
     rows = table(spark, [(None,), ([],), ([None, -1, 32_000],)], "ids array<int>")
-    assert bag(decode_pieces(rows, piece_model).select("decoded")) == bag([("",), ("",), (" ⁇ " * 3,)])
+    assert bag(decode_pieces(rows, piece_model).select("decoded")) == bag(
+        [("",), ("",), (" ⁇ " * 3,)]
+    )
 
 
 def test_no_rows(spark, piece_model):
@@ -104,7 +110,10 @@ def test_no_rows(spark, piece_model):
 
 
 def test_the_queries_on_realistic_documents(spark, realistic_source, stored, library):
-    docs = [(doc_id, text, library.encode(text)) for doc_id, text in stored("documents", "doc_id", "text")]
+    docs = [
+        (doc_id, text, library.encode(text))
+        for doc_id, text in stored("documents", "doc_id", "text")
+    ]
     assert bag(queries.piece_ids(spark, realistic_source)) == bag(
         (doc_id, ids, len(ids), True) for doc_id, _, ids in docs
     )

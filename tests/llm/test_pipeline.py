@@ -14,7 +14,9 @@ def documents(spark, rows):
     return with_clashes(table(spark, full, DOCUMENTS.ddl), "score", "spans", "key", "place", "ids")
 
 
-def test_the_stages_in_turn_on_realistic_documents(spark, realistic_source, stored, piece_model, tmp_path):
+def test_the_stages_in_turn_on_realistic_documents(
+    spark, realistic_source, stored, piece_model, tmp_path
+):
     result = corpus_pipeline.run(spark, realistic_source, str(tmp_path))
     tables = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(kept.dtypes == list(DOCUMENTS.types.items()) for kept in tables)
@@ -27,13 +29,18 @@ def test_the_stages_in_turn_on_realistic_documents(spark, realistic_source, stor
     assert distinct == {doc_id: good[doc_id] for doc_id, _, least in families if doc_id == least}
     rests = brute_force.repeats(list(distinct.items()), corpus_pipeline.MIN_REPEAT_BYTES)
     assert all(cut[doc_id] == distinct[doc_id] for doc_id, spans, _ in rests if not spans)
-    assert all(len(cut.get(doc_id, "").encode()) <= len(rest) + 6 * len(spans) for doc_id, spans, rest in rests)
+    assert all(
+        len(cut.get(doc_id, "").encode()) <= len(rest) + 6 * len(spans)
+        for doc_id, spans, rest in rests
+    )
     hits = brute_force.contamination(list(cut.items()), stored("benchmark", "item_id", "text"), 10)
     assert clean == {doc_id: cut[doc_id] for doc_id, _, n_hit, _ in hits if not n_hit}
     assert len(good) > len(distinct) and cut != distinct and len(cut) > len(clean)
 
     library = sentencepiece.SentencePieceProcessor(model_file=str(piece_model))
-    assert bag(result.select("doc_id", "ids")) == bag((i, library.encode(text)) for i, text in clean.items())
+    assert bag(result.select("doc_id", "ids")) == bag(
+        (i, library.encode(text)) for i, text in clean.items()
+    )
 
 
 def test_odd_rows_through_each_stage(spark, realistic_source, stored):
@@ -47,9 +54,13 @@ def test_odd_rows_through_each_stage(spark, realistic_source, stored):
     assert kept_by(corpus_pipeline.drop_near_copies, rows) == bag(rows) - repeated
     all_repeats = repeated + repeated + bag(rows[11:13])
     assert kept_by(corpus_pipeline.cut_repeated_passages, rows) == bag(rows) - all_repeats
-    leaks = [(doc_id, f"Before. {stored('benchmark', 'text')[0][0]} After.") for doc_id in (None, 90)]
+    leaks = [
+        (doc_id, f"Before. {stored('benchmark', 'text')[0][0]} After.") for doc_id in (None, 90)
+    ]
     assert kept_by(corpus_pipeline.drop_contaminated, rows + leaks) == bag(rows)
-    assert corpus_pipeline.encode(spark, documents(spark, rows), realistic_source).count() == len(rows)
+    assert corpus_pipeline.encode(
+        spark, documents(spark, rows), realistic_source
+    ).count() == len(rows)
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

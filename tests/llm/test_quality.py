@@ -15,7 +15,19 @@ from tests.llm import brute_force
 from tests.llm.samples import bag, odd_rows, prose, table, with_clashes
 
 LABELS = "doc_id long, quality int"
-ODD_LABELS = [(0, 1), (1, 0), (4, 1), (4, 1), (5, 0), (5, 1), (6, None), (None, 1), (7, 3), (13, 1), (50, 0)]
+ODD_LABELS = [
+    (0, 1),
+    (1, 0),
+    (4, 1),
+    (4, 1),
+    (5, 0),
+    (5, 1),
+    (6, None),
+    (None, 1),
+    (7, 3),
+    (13, 1),
+    (50, 0),
+]
 
 
 def is_held_out(doc_id: int) -> bool:
@@ -24,7 +36,11 @@ def is_held_out(doc_id: int) -> bool:
 
 @pytest.fixture(scope="module")
 def held_out(stored) -> dict[int, int]:
-    return {doc_id: label for doc_id, label in stored("labels", "doc_id", "quality") if is_held_out(doc_id)}
+    return {
+        doc_id: label
+        for doc_id, label in stored("labels", "doc_id", "quality")
+        if is_held_out(doc_id)
+    }
 
 
 def test_the_linear_time_score_equals_the_sum_over_pairs():
@@ -51,53 +67,82 @@ def test_the_classifier_learns_what_no_linear_model_can(spark):
 def test_held_out_accuracy_of_the_classifier(spark, realistic_source, held_out):
     scores = {row.doc_id: row for row in queries.quality_scores(spark, realistic_source).collect()}
     assert all(row.held_out == is_held_out(doc_id) for doc_id, row in scores.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores.values())
-    assert np.mean([scores[doc_id].predicted == label for doc_id, label in held_out.items()]) >= 0.93
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores.values()
+    )
+    assert np.mean([scores[i].predicted == label for i, label in held_out.items()]) >= 0.93
 
 
 def test_scores_ignore_held_out_labels_language_and_source(spark, realistic_source, tmp_path):
     docs = spark.read.parquet(f"{realistic_source}/documents.parquet").repartition(3)
-    docs.withColumns({"lang": F.lit("x"), "source": F.lit("y")}).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.withColumns({"lang": F.lit("x"), "source": F.lit("y")}).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     flipped = F.expr(f"IF({queries.HELD_OUT}, 1 - quality, quality)")
     labels = spark.read.parquet(f"{realistic_source}/labels.parquet")
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(queries.quality_scores(spark, realistic_source))
+    assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(
+        queries.quality_scores(spark, realistic_source)
+    )
 
 
 def test_the_rules_on_realistic_documents(spark, realistic_source, stored, held_out):
-    verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, realistic_source).collect()}
+    verdicts = {
+        row.doc_id: row for row in queries.quality_verdicts(spark, realistic_source).collect()
+    }
     docs = stored("documents", "doc_id", "text")
-    assert {i: row[1:7] for i, row in verdicts.items()} == {i: brute_force.base_counts(text) for i, text in docs}
+    assert {i: row[1:7] for i, row in verdicts.items()} == {
+        i: brute_force.base_counts(text) for i, text in docs
+    }
     assert not any(row.kept and row.base_failed for row in verdicts.values())
-    assert np.mean([verdicts[doc_id].kept == label for doc_id, label in held_out.items() if not verdicts[doc_id].base_failed]) >= 0.93
+    judged = [doc_id for doc_id in held_out if not verdicts[doc_id].base_failed]
+    assert np.mean([verdicts[doc_id].kept == held_out[doc_id] for doc_id in judged]) >= 0.93
     errors = np.array([verdicts[doc_id].probability - label for doc_id, label in held_out.items()])
     assert np.mean(errors**2) < 0.06 and abs(errors.mean()) < 0.05
 
 
 def test_odd_rows_and_labels(spark):
     at_the_limit = f"{prose(5, 5)} {prose(6, 40)} {prose(5, 5)}"
-    rows = [*odd_rows(), (60, at_the_limit), (61, prose(7, 9)), (62, prose(7, 10)), (63, "a # " * 9)]
+    rows = [
+        *odd_rows(),
+        (60, at_the_limit),
+        (61, prose(7, 9)),
+        (62, prose(7, 10)),
+        (63, "a # " * 9),
+    ]
     docs = with_clashes(table(spark, rows), "n_words", "kept", "score", "label", "quality", "order")
-    docs, labels = docs.withColumn("site", F.nullif(F.col("doc_id") % 2, F.lit(0))), table(spark, ODD_LABELS, LABELS)
+    docs = docs.withColumn("site", F.nullif(F.col("doc_id") % 2, F.lit(0)))
+    labels = table(spark, ODD_LABELS, LABELS)
 
     judged = apply_quality_rules(docs, fit_ngram_model(docs, labels))
-    counts = judged.where("probability BETWEEN 0 AND 1").select("doc_id", *COUNTS, "base_failed", "label")
-    assert bag(counts) == bag((doc_id, *brute_force.base_counts(text), "mine") for doc_id, text in rows)
-
-    scored = score_quality(docs, fit_classifier(docs, labels, ["site"])).select("doc_id", "score").collect()
+    counts = judged.where("probability BETWEEN 0 AND 1").select(
+        "doc_id", *COUNTS, "base_failed", "label"
+    )
+    assert bag(counts) == bag(
+        (doc_id, *brute_force.base_counts(text), "mine") for doc_id, text in rows
+    )
+
+    scored = score_quality(docs, fit_classifier(docs, labels, ["site"])).select(
+        "doc_id", "score"
+    ).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert len({row.score for row in scored if row.doc_id == 50}) == 2
 
 
 def test_without_labels_nothing_is_rejected_and_no_rows_give_none(spark):
     nothing, docs = table(spark, []), table(spark, [(1, prose(1, 30))])
-    ngram_model, classifier = (fit(nothing, table(spark, [], LABELS)) for fit in (fit_ngram_model, fit_classifier))
+    ngram_model, classifier = (
+        fit(nothing, table(spark, [], LABELS)) for fit in (fit_ngram_model, fit_classifier)
+    )
     assert apply_quality_rules(docs, ngram_model).first().kept
     assert score_quality(docs, classifier).first().score == pytest.approx(0.9, abs=0.01)
     assert score_quality(apply_quality_rules(nothing, ngram_model), classifier).collect() == []
 
 
-@pytest.mark.parametrize(("sample", "n_rows"), [(Sample(max_rows=7), 7), (Sample(max_bytes=450), 4)])
+@pytest.mark.parametrize(
+    ("sample", "n_rows"), [(Sample(max_rows=7), 7), (Sample(max_bytes=450), 4)]
+)
 def test_the_sample_keeps_to_its_bounds(spark, sample, n_rows):
-    docs, labels = table(spark, [(n, "x" * 100) for n in range(50)]), table(spark, [(n, 1) for n in range(50)], LABELS)
+    docs = table(spark, [(n, "x" * 100) for n in range(50)])
+    labels = table(spark, [(n, 1) for n in range(50)], LABELS)
     assert sum(map(len, sample.draw(docs, labels, "doc_id", "text", "quality"))) == n_rows

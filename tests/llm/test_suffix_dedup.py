@@ -1,4 +1,4 @@
-"""The merge sorts, and the sparse suffix array finds every repeat that counting all windows does."""
+"""The merge sorts, and the sparse suffix array finds the repeats that counting all windows does."""
 
 import hashlib
 import os
@@ -16,7 +16,9 @@ from tests.llm.samples import bag, odd_rows, prose, table, with_clashes
 
 
 def merge(runs: list[list[bytes]]) -> list[tuple[int, bytes]]:
-    coded = [suffix_runs.encode_run([(text, b"", (0, 0, 0)) for text in sorted(run)]) for run in runs]
+    coded = [
+        suffix_runs.encode_run([(text, b"", (0, 0, 0)) for text in sorted(run)]) for run in runs
+    ]
     merged = suffix_runs.merge_runs([suffix_runs.decode_run(run) for run in coded])
     return [(lcp, text) for lcp, (text, _, _) in merged]
 
@@ -26,7 +28,11 @@ def removed(spark, rows, min_bytes):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.text("ab\0", max_size=40).map(str.encode), max_size=9), min_size=1, max_size=9))
+@given(
+    st.lists(
+        st.lists(st.text("ab\0", max_size=40).map(str.encode), max_size=9), min_size=1, max_size=9
+    )
+)
 def test_merged_runs_are_sorted_and_carry_their_lcps(runs):
     texts = sorted(text for run in runs for text in run)
     lcps = [len(os.path.commonprefix(pair)) for pair in zip([b"", *texts], texts)]
@@ -35,7 +41,9 @@ def test_merged_runs_are_sorted_and_carry_their_lcps(runs):
 
 def test_the_merge_never_compares_a_known_prefix_again(monkeypatch):
     texts = [b"x" * 1000 + b"%04d" % n for n in range(800)]
-    runs = [suffix_runs.encode_run([(text, b"", (0, 0, 0)) for text in texts[k::8]]) for k in range(8)]
+    runs = [
+        suffix_runs.encode_run([(text, b"", (0, 0, 0)) for text in texts[k::8]]) for k in range(8)
+    ]
     compared, common_prefix = [], suffix_runs.common_prefix
 
     def counting(ours, theirs, known):
@@ -66,7 +74,11 @@ def test_patchworks_of_shared_pieces(spark, min_bytes):
 def test_the_threshold_is_exact_and_matches_never_cross_documents(spark):
     long, short, split = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 99)[:500]
     texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", split[:250], split[250:], split]
-    spans = dict(remove_repeats(table(spark, enumerate(texts)).coalesce(1)).select("doc_id", "spans").collect())
+    spans = dict(
+        remove_repeats(table(spark, enumerate(texts)).coalesce(1)).select(
+            "doc_id", "spans"
+        ).collect()
+    )
     assert spans == {0: [(1, 401)], 1: [(1, 401)], 2: [], 3: [], 4: [], 5: [], 6: []}
 
 
@@ -75,7 +87,9 @@ def test_a_passage_in_every_document_is_spread_over_buckets_and_still_found(spar
     rows = [(n, f"{prose(n, 12)} {passage} {prose(-n - 5000, 12)}") for n in range(1, 1500)]
     assert removed(spark, rows, 400) == bag(brute_force.repeats(rows, 400))
 
-    texts = table(spark, rows).selectExpr("doc_id AS owner", "crc32(text) AS checksum", "binary(text) AS text")
+    texts = table(spark, rows).selectExpr(
+        "doc_id AS owner", "crc32(text) AS checksum", "binary(text) AS text"
+    )
     layout = suffix_dedup._plan_layout(texts, 400)
     (batch,) = texts.toArrow().combine_chunks().to_batches()
     distinct = {(core, text, before) for core, (text, before, _) in layout.suffixes(batch)}
@@ -86,7 +100,9 @@ def test_a_passage_in_every_document_is_spread_over_buckets_and_still_found(spar
 def test_odd_rows(spark, no_broadcasts):
     docs = with_clashes(table(spark, odd_rows()), "spans", "kept", "owner", "row", "checksum")
     result = remove_repeats(docs).select("doc_id", "spans", "kept", "owner", "row")
-    assert bag(result) == bag((*row, "mine", "mine") for row in brute_force.repeats(odd_rows(), 400))
+    assert bag(result) == bag(
+        (*row, "mine", "mine") for row in brute_force.repeats(odd_rows(), 400)
+    )
 
 
 def test_whole_characters_are_kept_on_request(spark):
@@ -104,5 +120,7 @@ def test_the_query_on_realistic_documents(spark, realistic_source, stored):
     expected = []
     for doc_id, spans, kept in brute_force.repeats(stored("documents", "doc_id", "text"), 400):
         n_removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, n_removed + len(kept), n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, n_removed + len(kept), n_removed, len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert bag(queries.repeated_bytes(spark, realistic_source)) == bag(expected)

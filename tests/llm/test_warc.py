@@ -66,9 +66,14 @@ def test_odd_pages_round_trip(spark, tmp_path, no_broadcasts):
     frame = with_clashes(table(spark, pages, PAGES), "payload", "digest", "original")
     records = warc.read_warc(warc.write_warc(frame, str(tmp_path), max_file_bytes=900), 50_000)
     resolved = warc.resolve_revisits(records, ["payload"])
-    assert bag(resolved.select("page_id", "payload", "record_type", "refers_to")) == bag(expected_records(pages))
-    assert records.where("page_id = 16").first().url == "http://a.example/a%20b%0D%0AWARC-Type:%20revisit"
-    assert all(gzip.decompress(p.read_bytes()).startswith(b"WARC/1.1\r\n") for p in tmp_path.glob("*.gz"))
+    assert bag(resolved.select("page_id", "payload", "record_type", "refers_to")) == bag(
+        expected_records(pages)
+    )
+    escaped = "http://a.example/a%20b%0D%0AWARC-Type:%20revisit"
+    assert records.where("page_id = 16").first().url == escaped
+    assert all(
+        gzip.decompress(p.read_bytes()).startswith(b"WARC/1.1\r\n") for p in tmp_path.glob("*.gz")
+    )
     with pytest.raises(FileExistsError):
         warc.write_warc(frame, str(tmp_path))
 
