@@ -79,7 +79,8 @@ def rows_to_set_aside(
 
 def _for_next_pass(walked: DataFrame) -> DataFrame:
     shown = walked.withColumn("in_every_lane", F.expr("in_every_lane OR outcome = 'applied'"))
-    is_serial = F.expr("2 * count_if(in_every_lane AND step IS NOT NULL) > count(step) AS is_serial")
+    n_shown = "count(step) FILTER (WHERE in_every_lane)"
+    is_serial = F.expr(f"2 * {n_shown} > count(step) AS is_serial")
     rejoined = {
         "n_lanes": F.expr("IF(is_serial, 1, n_lanes)"),
         "in_every_lane": F.expr("in_every_lane OR is_serial"),

@@ -87,8 +87,8 @@ def scheduled_fetch_cycle(
         with _run("load_new_releases", "fetch", inputs, as_of or load_time, publisher) as loader:
             loader.log.commit(*loader.load_in_order(downloads.drop("load_seq")))
         outcomes = inputs.warehouse.read(LEDGER).selectExpr("release_name", "status AS outcome")
-        columns = F.lit(run_no).alias("run_no"), "release_name", "load_seq", "archive_url", "outcome"
-        lists.append(downloads.join(outcomes, "release_name").select(*columns))
+        listed = downloads.select(F.lit(run_no).alias("run_no"), "*").join(outcomes, "release_name")
+        lists.append(listed.select("run_no", "release_name", "load_seq", "archive_url", "outcome"))
     return functools.reduce(DataFrame.union, lists)
 
 

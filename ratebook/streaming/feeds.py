@@ -36,7 +36,8 @@ class Feed:
 
     def ticks(self) -> DataFrame:
         """One row each time the stream looks, for work that is due although no row has arrived."""
-        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        clock = self.spark.readStream.format("rate-micro-batch")
+        return clock.load(rowsPerBatch=1, numPartitions=1)
 
     def start(
         self,

@@ -509,7 +509,8 @@ class BruteForce:
 
     def scheduled_fetch_cycle(self):
         stored, loaded = self.stored, set()
-        for run_no, seen in enumerate([BruteForce(self.source, datetime(2023, 1, 1)), self, self], 1):
+        a_year_earlier = BruteForce(self.source, datetime(2023, 1, 1))
+        for run_no, seen in enumerate([a_year_earlier, self, self], start=1):
             downloads = list(seen.download_list(loaded))
             stored, ledger = seen._scheduled_run(stored, downloads)
             loaded |= {name for name, _, outcome, *_ in ledger if outcome == "loaded"}
@@ -520,10 +521,15 @@ class BruteForce:
         steps = {"backfill_newly_billed": self.stored + self.backfill_newly_billed()}
         downloads = list(self.download_list())
         stored, ledger = self._scheduled_run(steps["backfill_newly_billed"], downloads)
-        merged = {d[0]: self.by_url[d[3]] for d, row in zip(downloads, ledger) if row[2] == "loaded"}
+        merged = {
+            d[0]: self.by_url[d[3]] for d, row in zip(downloads, ledger) if row[2] == "loaded"
+        }
         files = {archive.file_name for archive in merged.values()}
         others = [archive for archive in self.new if archive.file_name not in files]
-        steps |= {"load_new_releases": stored, "load_landed_archives": self._load_each(stored, others)}
+        steps |= {
+            "load_new_releases": stored,
+            "load_landed_archives": self._load_each(stored, others),
+        }
 
         history = History(steps["load_landed_archives"], reopen=True)
         loaded = {*merged, *(archive.release_name for archive in others)}

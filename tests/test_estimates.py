@@ -154,7 +154,9 @@ def test_all_earlier_months_but_the_unknown_date_affect_the_forecast(spark):
     def forecast(early_factor: int, unknown: int = 1) -> float:
         days = [date(2015 + month // 12, month % 12 + 1, 9) for month in range(84)]
         rows = [(day, 100 * (early_factor if day.year < 2018 else 1)) for day in days]
-        valued = spark.createDataFrame([*rows, (date(1900, 1, 1), unknown)], ["service_date", "rvu"])
+        valued = spark.createDataFrame(
+            [*rows, (date(1900, 1, 1), unknown)], ["service_date", "rvu"]
+        )
         valued = valued.selectExpr("*", "'U1' AS unit_code", "year(service_date) AS yr")
         return forecast_units(valued, 2022).selectExpr("sum(forecast_rvu)").first()[0]
 

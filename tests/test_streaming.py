@@ -197,7 +197,9 @@ def test_a_late_event_decides_only_its_own_source_and_hours_again(spark):
     ends = [("a", noon, "End", None), ("a", datetime(2022, 7, 1), "End", None)]
     new = frame(spark, schemas.RUN_EVENTS, ends).drop("logged_on")
     others = [("b", noon, 0, None), ("a", spring, 0, None)]
-    assert_rows(update_overdue_runs(starts(("a", noon, 0, None), *others), new.limit(0), new), others)
+    assert_rows(
+        update_overdue_runs(starts(("a", noon, 0, None), *others), new.limit(0), new), others
+    )
 
 
 def test_a_late_end_withdraws_an_alert_even_across_new_year(rig):
@@ -225,7 +227,9 @@ def test_loads_go_by_streamed_billed_codes_only_on_request(spark, rig, tmp_path)
         tmp_path / "other", release_archives=[archive], charges=charges, accounting_units=[("U1",)]
     )
     for streamed_codes, codes in (False, "AB"), (True, "A"):
-        history = loads.backfill_history(spark, source, str(rig.target), streamed_codes=streamed_codes)
+        history = loads.backfill_history(
+            spark, source, str(rig.target), streamed_codes=streamed_codes
+        )
         assert_rows(history.select("code"), [(code,) for code in codes])
         assert rig.warehouse.read(schemas.HISTORY_STATISTICS).first().n_rows == len(codes)
 
