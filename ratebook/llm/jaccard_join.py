@@ -47,25 +47,27 @@ from ratebook.llm.words import (
     binaries,
     first_of_runs,
     is_repeated,
-    lists,
     offsets_of,
     owners_of,
     ranges,
     scramble,
+    utf8,
 )
 from ratebook.operators.skew import join_lookup
 from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
-_PIECES = "shard long, doc_ids array<long>, numbers binary"
-_FIGURES = ["n_shared", "n_shingles", "n_needed", "min_hash", "next_hash", "set_hash"]
-_TALLIES = ", ".join(f"{name} long" for name in ["doc_id", *_FIGURES])
+_TOKEN_PIECES = "shard long, block long, rows binary, numbers binary"
+_SHARED_PIECES = "block long, rows binary, numbers binary"
+_SORT_KEYS = ["min_hash", "next_hash", "set_hash"]
+_FIGURES = ["doc_id", "n_shingles", *_SORT_KEYS, "n_lacking", "has_id"]
 _GROUPS = (
     "group long, links array<struct<node: long, other: long>>, "
     "sets struct<union: array<long>, places: array<int>, sizes: array<long>, roots: array<long>>"
 )
 _CELLS = "token long, is_probe boolean, smallest long, largest long, group long"
 
+# Few enough, even of empty texts, to number the rows of a block in 16 bits.
 _TEXT_PER_BATCH = 4 * MEGABYTE
 _TEXT_PER_SHARD = 32 * MEGABYTE
 
@@ -124,73 +126,96 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     n_shards = count_parts(texts.sparkSession, total_text_bytes(texts), _TEXT_PER_SHARD)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, "text", _TEXT_PER_BATCH):
-            yield from _leading_tokens(batch, similarity, n_shards)
+        first_block = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(rebatch(batches, "text", _TEXT_PER_BATCH), first_block):
+            yield _leading_tokens(batch, block, similarity, n_shards)
 
-    pieces = spread_if_small(texts).mapInArrow(deal, _PIECES)
-    tallies = pieces.groupBy("shard").applyInArrow(_tally, _TALLIES)
-    return tallies.groupBy("doc_id").agg(
-        *(F.max(name).alias(name) for name in ("n_shingles", "min_hash", "next_hash", "set_hash")),
-        F.expr("sum(n_shared) >= min(nullif(n_needed, 0)) AS may_link"),
+    # Sorted, so that a task that is run again cuts its rows into the same blocks.
+    return (
+        spread_if_small(texts)
+        .sortWithinPartitions("doc_id", "text")
+        .mapInArrow(deal, _TOKEN_PIECES)
+        .groupBy("shard")
+        .applyInArrow(_shared_tokens, _SHARED_PIECES)
+        .groupBy("block")
+        .applyInArrow(_tally, ", ".join(f"{name} long" for name in _FIGURES))
+        .groupBy("doc_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("n_shingles", *_SORT_KEYS)),
+            F.expr("bool_or(n_shingles > 0 AND n_lacking <= 0) AS may_link"),
+        )
     )
 
 
 def _leading_tokens(
-    batch: pa.RecordBatch, similarity: Similarity, n_shards: int
-) -> Iterator[pa.RecordBatch]:
-    """A piece of tokens for each shard, and one of the documents' figures under a negative shard.
+    batch: pa.RecordBatch, block: int, similarity: Similarity, n_shards: int
+) -> pa.RecordBatch:
+    """For each shard, a block's tokens with their ``rows``; and without rows, its ``_FIGURES``.
 
-    A token that several documents of the batch have is counted here and sent only once, so no
+    A token that several documents of the block have is counted here and sent only once, so no
     token is common enough to make its shard hot.
     """
     tokens, offsets = similarity.token_sets(batch["text"])
-    doc_ids, sizes = batch["doc_id"], np.diff(offsets)
+    has_id, sizes = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False), np.diff(offsets)
     overlaps = similarity.least_overlap(sizes)
-    lengths = np.minimum(sizes, sizes - overlaps - (-sizes // _SCREEN_MARGIN))
-    lengths *= doc_ids.is_valid().to_numpy(zero_copy_only=False)
+    lengths = np.minimum(sizes, sizes - overlaps + _margin(sizes)) * has_id
 
     leading = tokens[ranges(offsets[:-1], lengths)]
     keys = (leading >> 32) % n_shards << 32 | leading & 0xFFFFFFFF
     order = np.argsort(keys)
-    keys, owners = keys[order], owners_of(offsets_of(lengths))[order]
+    keys, rows = keys[order], owners_of(offsets_of(lengths))[order]
     is_first = first_of_runs(keys)
     is_shared = ~(is_first & np.roll(is_first, -1))
-    keys = keys[is_first]
-    cuts = np.append(np.flatnonzero(first_of_runs(keys >> 32)), len(keys))
-    yield _pieces(keys[cuts[:-1]] >> 32, doc_ids.take(owners[is_first]), keys.astype(np.uint32), cuts)
 
     figures = np.zeros(len(batch), [(name, np.int64) for name in _FIGURES])
-    figures["n_shared"] = np.bincount(owners[is_shared], minlength=len(batch))
-    figures["n_shingles"], figures["n_needed"] = sizes, -(-overlaps // _SCREEN_MARGIN)
+    figures["doc_id"], figures["has_id"] = batch["doc_id"].fill_null(0), has_id
+    figures["n_shingles"] = sizes
+    figures["n_lacking"] = _margin(overlaps) - np.bincount(rows[is_shared], minlength=len(batch))
     starts = offsets[:-1][sizes > 0]
     figures["min_hash"][sizes > 0] = tokens[starts]
     figures["next_hash"][sizes > 0] = np.minimum.reduceat(scramble(tokens.view(np.uint64)), starts)
     figures["set_hash"][sizes > 0] = np.add.reduceat(tokens, starts)
-    own_shard = -1 - abs(hash((doc_ids[0].as_py() or 0, int(tokens.sum())))) // 2
-    yield _pieces(np.array([own_shard]), doc_ids, figures, np.array([0, len(batch)]))
+
+    keys, rows = keys[is_first], rows[is_first]
+    firsts = np.flatnonzero(first_of_runs(keys >> 32))
+    cuts = np.append(firsts, len(keys))
+    return pa.record_batch(
+        {
+            "shard": np.append(keys[firsts] >> 32, hash((block,)) % n_shards),
+            "block": np.full(len(cuts), block),
+            "rows": pa.array([*binaries(rows.astype(np.uint16), cuts).to_pylist(), None], "binary"),
+            "numbers": [*binaries(keys.astype(np.uint32), cuts).to_pylist(), figures.tobytes()],
+        }
+    )
+
+
+def _margin(sizes: np.ndarray) -> np.ndarray:
+    return -(-sizes // _SCREEN_MARGIN)
 
 
-def _pieces(shards: np.ndarray, doc_ids: pa.Array, numbers: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
-    packed = binaries(numbers, cuts).cast(pa.binary())
-    return pa.record_batch({"shard": shards, "doc_ids": lists(doc_ids, cuts), "numbers": packed})
+def _shared_tokens(shard: pa.Table) -> pa.Table:
+    """For each block, a row number for every token that another block has too."""
+    pieces = shard.filter(shard["rows"].is_valid())
+    rows, bounds = utf8(pieces["rows"].combine_chunks())
+    is_shared = is_repeated(utf8(pieces["numbers"].combine_chunks())[0].view(np.uint32))
+    shared = binaries(rows.view(np.uint16)[is_shared], offsets_of(is_shared)[bounds // 2])
+    found = pa.table({"block": pieces["block"], "rows": shared.cast(pa.binary())})
+    figures = shard.filter(shard["rows"].is_null()).drop_columns("shard")
+    return pa.concat_tables([figures, found], promote_options="default")
 
 
-def _tally(pieces: pa.Table) -> pa.Table:
-    """Count each document's tokens of one shard that another has too, or unpack figures."""
-    doc_ids = pieces["doc_ids"].combine_chunks().flatten()
-    numbers = b"".join(pieces["numbers"].to_pylist())
-    if pieces["shard"][0].as_py() < 0:
-        columns = [doc_ids, *np.frombuffer(numbers, np.int64).reshape(-1, len(_FIGURES)).T]
-    else:
-        holders = doc_ids.to_numpy()[is_repeated(np.frombuffer(numbers, np.uint32))]
-        holders, n_shared = np.unique(holders, return_counts=True)
-        columns = [holders, n_shared, *(pa.nulls(len(holders), pa.int64()) for _ in _FIGURES[1:])]
-    return pa.table(columns, ["doc_id", *_FIGURES])
+def _tally(block: pa.Table) -> pa.Table:
+    """A block's figures, with the shared tokens taken off what each document was lacking."""
+    [packed] = block["numbers"].drop_null().to_pylist()
+    figures = dict(zip(_FIGURES, np.frombuffer(packed, np.int64).reshape(-1, len(_FIGURES)).T.copy()))
+    shared = np.frombuffer(b"".join(block["rows"].drop_null().to_pylist()), np.uint16)
+    np.subtract.at(figures["n_lacking"], shared, 1)
+    return pa.table(figures | {"doc_id": pa.array(figures["doc_id"], mask=figures["has_id"] == 0)})
 
 
 def _group(texts: DataFrame, screened: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
     """The groups of the documents that may link. A heavier group has a greater number."""
-    order, schema = ["min_hash", "next_hash", "set_hash", "doc_id"], arrow_schema(_GROUPS)
+    order, schema = [*_SORT_KEYS, "doc_id"], arrow_schema(_GROUPS)
 
     def keyed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
         for batch in rebatch(batches, "text", _TEXT_PER_BATCH):
