@@ -38,7 +38,7 @@ _HEADER = "<8s4q"
 _HEADER_SIZE = struct.calcsize(_HEADER)
 _MANIFEST = "name string, start long, n_ids long"
 
-_TEXT_PER_FRAME = 4 * MEGABYTE
+_TEXT_PER_FRAME = 2 * MEGABYTE
 _SHARDS_PER_TASK = 2
 _WORDS_PER_CALL = 256
 
@@ -53,7 +53,7 @@ def write_tokens(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    frames_per_shard: int = 64,
+    frames_per_shard: int = 128,
 ) -> None:
     """Encode each whole text with a ``tokenizers`` file, append ``end_id`` and store the ids.
 
