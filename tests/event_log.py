@@ -57,4 +57,4 @@ def recorded_events(spark: SparkSession, folder: Path) -> Iterator[Events]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    events += map(json.loads, (folder / "events").read_text().splitlines())
+    events += map(json.loads, (folder / "events").read_bytes().splitlines())
