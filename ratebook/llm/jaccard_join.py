@@ -7,19 +7,16 @@ reaches the threshold.
 
 1. **Screen.** The coarsest group is "everyone else". Most documents fail that bound, and go no
    further.
-2. **Group.** The rest are range-partitioned by min-hashes and cut into bounded groups, so a family
-   of any size is split between tasks.
+2. **Group.** Of the rest, one of each set is range-partitioned by min-hashes, and they are cut
+   into bounded groups, so a family of any size is split between tasks.
 3. **Probe.** The matrix is stored by cell. Each document's rarest tokens name the groups that it
    could qualify for; a phrase that many documents share is never among them.
 4. **Open.** Each such group's bound is computed, and if it qualifies, the exact overlaps.
-
-Groups are first tried against one hub per token. Only pairs of groups that this leaves unconnected
-are tried next, all of them, so a family of copies costs linear work and no component is missed.
 """
 
 import functools
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import fields
 from fractions import Fraction
 from operator import itemgetter
@@ -31,48 +28,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.components import least_linked
+from ratebook.llm.jaccard_screen import SET_HASHES, screen
 from ratebook.llm.tasks import (
     MEGABYTE,
     arrow_schema,
     broadcast_if_small,
-    count_parts,
     id_and_text,
     in_batches,
     rebatch,
-    spread_if_small,
-    total_text_bytes,
 )
 from ratebook.llm.token_groups import Similarity, TokenGroup, form_groups
-from ratebook.llm.words import (
-    binaries,
-    first_of_runs,
-    is_repeated,
-    offsets_of,
-    owners_of,
-    ranges,
-    scramble,
-    utf8,
-)
 from ratebook.operators.skew import join_lookup
 from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
-_TOKEN_PIECES = "shard long, block long, rows binary, numbers binary"
-_SHARED_PIECES = "block long, rows binary, numbers binary"
-_SORT_KEYS = ["min_hash", "next_hash", "set_hash"]
-_FIGURES = ["doc_id", "n_shingles", *_SORT_KEYS, "n_lacking", "has_id"]
 _GROUPS = (
-    "group long, links array<struct<node: long, other: long>>, "
-    "sets struct<union: array<long>, places: array<int>, sizes: array<long>, roots: array<long>>"
+    "group long, sets struct<union: array<long>, places: array<int>, sizes: array<long>, "
+    "doc_ids: array<long>, roots: array<long>>"
 )
 _CELLS = "token long, is_probe boolean, smallest long, largest long, group long"
 
-# Few enough, even of empty texts, to number the rows of a block in 16 bits.
 _TEXT_PER_BATCH = 4 * MEGABYTE
-_TEXT_PER_SHARD = 32 * MEGABYTE
-
-# The screen looks at one token in this many more than the least that would keep it exact.
-_SCREEN_MARGIN = 5
 
 
 def jaccard_components(
@@ -93,129 +69,138 @@ def jaccard_components(
     Rows that share an id are one document, which links through any of its texts and reports the
     size of the largest. A null id links with nothing and has a null component. Other columns are
     ignored, and no rows give no rows. ``group_size`` affects only how the work is spread.
+
+    Groups are first tried against one hub per token. Then all the pairs of groups that this leaves
+    unconnected are tried, so a family of near copies costs linear work and no component is missed.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10_000))
-    texts = id_and_text(docs, id_col, text_col)
-    screened = materialize(_screen(texts, similarity))
-    groups = materialize(_group(texts, screened, similarity, group_size))
-    matrix = materialize(_probed_cells(groups, similarity))
-
-    hub_pairs = materialize(_unordered(matrix.where("is_probe"), "group", "hub"))
-    inner_links = groups.selectExpr("inline(links)")
-    least = least_linked(materialize(inner_links.union(_open(hub_pairs, groups, similarity))))
-
-    other_pairs = _unconnected_pairs(matrix, groups, least, similarity).subtract(hub_pairs)
-    further_links = materialize(_open(other_pairs, groups, similarity))
+    matrix = _Matrix(id_and_text(docs, id_col, text_col), shingle_words, threshold, group_size)
+    ends = ["node", "other"]
+    inner_links = matrix.groups.selectExpr("inline(arrays_zip(sets.doc_ids, sets.roots))")
+    hub_pairs = materialize(_unordered(matrix.cells.where("is_probe"), "group", "hub"))
+    hub_links = matrix.open(hub_pairs, TokenGroup.links_to, ends)
+    least = least_linked(materialize(hub_links.union(inner_links).where("node <> other")))
+
+    other_pairs = matrix.pairs_across(matrix.labels(least)).subtract(hub_pairs)
+    further_links = materialize(matrix.open(other_pairs, TokenGroup.links_to, ends))
     if not further_links.isEmpty():
         least = least_linked(further_links.union(least))
-    return screened.join(least, F.expr("doc_id = node"), "left").selectExpr(
-        "doc_id", "n_shingles", "nvl(least, doc_id) AS component_id"
+
+    nodes = matrix.documents.join(matrix.copies, "doc_id", "left")
+    nodes = nodes.withColumn("node", F.coalesce("original_id", "doc_id"))
+    return join_lookup(nodes, least, ["node"]).selectExpr(
+        "doc_id", "n_shingles", "nvl(least, node) AS component_id"
     )
 
 
-def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's size and min-hashes, and whether it ``may_link`` with any other.
+def jaccard_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    group_size: int = 512,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the copies of each set; see ``jaccard_components``.
 
-    With tokens in hash order, the first k that two linked sets have in common lie within the
-    first ``size - least overlap + k`` of each. So only those are shuffled, packed by shard, and
-    a document may link only if k of them are some other's too. Shortened hashes and repeated
-    rows can only add to that count.
+    A link has ``doc_id`` below ``other_id``, and their ``similarity``. Of documents with equal
+    sets only the least takes part; each other is a copy, with that one as its ``original_id``.
+    Near copies have links by the square of their number, which components avoid.
     """
-    n_shards = count_parts(texts.sparkSession, total_text_bytes(texts), _TEXT_PER_SHARD)
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_block = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(rebatch(batches, "text", _TEXT_PER_BATCH), first_block):
-            yield _leading_tokens(batch, block, similarity, n_shards)
-
-    # Sorted, so that a task that is run again cuts its rows into the same blocks.
-    return (
-        spread_if_small(texts)
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(deal, _TOKEN_PIECES)
-        .groupBy("shard")
-        .applyInArrow(_shared_tokens, _SHARED_PIECES)
-        .groupBy("block")
-        .applyInArrow(_tally, ", ".join(f"{name} long" for name in _FIGURES))
-        .groupBy("doc_id")
-        .agg(
-            *(F.max(name).alias(name) for name in ("n_shingles", *_SORT_KEYS)),
-            F.expr("bool_or(n_shingles > 0 AND n_lacking <= 0) AS may_link"),
-        )
+    matrix = _Matrix(id_and_text(docs, id_col, text_col), shingle_words, threshold, group_size)
+    across = matrix.pairs_across(matrix.groups.selectExpr("group", "group AS label"))
+    within = matrix.groups.where("size(sets.sizes) > 1").select("group", "group")
+    columns = ["one", "other", "n_common", "n_either"]
+    links = (
+        matrix.open(across.union(within), TokenGroup.pairs_with, columns)
+        .where("one <> other")
+        .groupBy(F.expr("least(one, other) AS doc_id"), F.expr("greatest(one, other) AS other_id"))
+        .agg(F.expr("max(n_common / n_either) AS similarity"))
     )
+    return links, matrix.copies
+
+
+class _Matrix:
+    """The stored tables of a join: ``documents``, ``copies``, ``groups`` and probed ``cells``."""
+
+    def __init__(self, texts: DataFrame, shingle_words: int, threshold: float, group_size: int):
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        self._similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10_000))
+        self.documents = materialize(screen(texts, self._similarity))
+        candidates = self.documents.where("may_link")
+        originals = materialize(candidates.groupBy(SET_HASHES).agg(F.min("doc_id").alias("doc_id")))
+        self.copies = (
+            join_lookup(candidates, originals.toDF(*SET_HASHES, "original_id"), SET_HASHES)
+            .where("doc_id <> original_id")
+            .select("doc_id", "original_id")
+        )
+        distinct = texts.join(broadcast_if_small(originals), "doc_id")
+        self.groups = materialize(_group(distinct, self._similarity, group_size))
+        self.cells = materialize(_probed_cells(self.groups, self._similarity))
+
+    def labels(self, least: DataFrame) -> DataFrame:
+        """Each ``group`` with a ``label``, which those wholly within one component share."""
+        label = "IF(min(least) = max(least), array(0L, min(least)), array(1L, group)) AS label"
+        return (
+            self.groups.selectExpr("group", "explode(array_distinct(sets.roots)) AS node")
+            .join(least, "node", "left")
+            .withColumn("least", F.coalesce("least", "node"))
+            .groupBy("group")
+            .agg(F.expr(label))
+        )
 
+    def pairs_across(self, labels: DataFrame) -> DataFrame:
+        """The pairs of a probing and a probed group whose labels differ and whose sizes allow it.
 
-def _leading_tokens(
-    batch: pa.RecordBatch, block: int, similarity: Similarity, n_shards: int
-) -> pa.RecordBatch:
-    """For each shard, a block's tokens with their ``rows``; and without rows, its ``_FIGURES``.
+        Labels are paired before groups are, so the pairs within a label are never made.
+        """
 
-    A token that several documents of the block have is counted here and sent only once, so no
-    token is common enough to make its shard hot.
-    """
-    tokens, offsets = similarity.token_sets(batch["text"])
-    has_id, sizes = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False), np.diff(offsets)
-    overlaps = similarity.least_overlap(sizes)
-    lengths = np.minimum(sizes, sizes - overlaps + _margin(sizes)) * has_id
-
-    leading = tokens[ranges(offsets[:-1], lengths)]
-    keys = (leading >> 32) % n_shards << 32 | leading & 0xFFFFFFFF
-    order = np.argsort(keys)
-    keys, rows = keys[order], owners_of(offsets_of(lengths))[order]
-    is_first = first_of_runs(keys)
-    is_shared = ~(is_first & np.roll(is_first, -1))
-
-    figures = np.zeros(len(batch), [(name, np.int64) for name in _FIGURES])
-    figures["doc_id"], figures["has_id"] = batch["doc_id"].fill_null(0), has_id
-    figures["n_shingles"] = sizes
-    figures["n_lacking"] = _margin(overlaps) - np.bincount(rows[is_shared], minlength=len(batch))
-    starts = offsets[:-1][sizes > 0]
-    figures["min_hash"][sizes > 0] = tokens[starts]
-    figures["next_hash"][sizes > 0] = np.minimum.reduceat(scramble(tokens.view(np.uint64)), starts)
-    figures["set_hash"][sizes > 0] = np.add.reduceat(tokens, starts)
-
-    keys, rows = keys[is_first], rows[is_first]
-    firsts = np.flatnonzero(first_of_runs(keys >> 32))
-    cuts = np.append(firsts, len(keys))
-    return pa.record_batch(
-        {
-            "shard": np.append(keys[firsts] >> 32, hash((block,)) % n_shards),
-            "block": np.full(len(cuts), block),
-            "rows": pa.array([*binaries(rows.astype(np.uint16), cuts).to_pylist(), None], "binary"),
-            "numbers": [*binaries(keys.astype(np.uint32), cuts).to_pylist(), figures.tobytes()],
-        }
-    )
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            figures = F.struct(*rows.drop("token", "label").columns).alias(name)
+            return rows.select("token", F.col("label").alias(f"{name}_label"), figures)
 
+        def by_label(rows: DataFrame) -> DataFrame:
+            sizes = F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
+            return rows.groupBy("token", "label").agg(*sizes)
 
-def _margin(sizes: np.ndarray) -> np.ndarray:
-    return -(-sizes // _SCREEN_MARGIN)
+        cells = materialize(self.cells.drop("hub").join(labels, "group"))
+        threshold, probes = self._similarity.threshold, cells.where("is_probe")
+        sizes_allow = (
+            "query.smallest <= target.largest AND "
+            f"{threshold.numerator} * target.smallest <= {threshold.denominator} * query.largest"
+        )
+        pairs = (
+            side(by_label(probes), "query")
+            .join(side(by_label(cells), "target"), "token")
+            .where(f"query_label <> target_label AND {sizes_allow}")
+            .drop("query", "target")
+            .join(side(probes, "query"), ["token", "query_label"])
+            .join(side(cells, "target"), ["token", "target_label"])
+            .where(sizes_allow)
+        )
+        return _unordered(pairs, "query.group", "target.group")
 
+    def open(self, pairs: DataFrame, compare: Callable, columns: list[str]) -> DataFrame:
+        """What ``compare`` finds in paired groups. Only the lighter is shuffled once per pair."""
+        similarity = self._similarity
 
-def _shared_tokens(shard: pa.Table) -> pa.Table:
-    """For each block, a row number for every token that another block has too."""
-    pieces = shard.filter(shard["rows"].is_valid())
-    rows, bounds = utf8(pieces["rows"].combine_chunks())
-    is_shared = is_repeated(utf8(pieces["numbers"].combine_chunks())[0].view(np.uint32))
-    shared = binaries(rows.view(np.uint16)[is_shared], offsets_of(is_shared)[bounds // 2])
-    found = pa.table({"block": pieces["block"], "rows": shared.cast(pa.binary())})
-    figures = shard.filter(shard["rows"].is_null()).drop_columns("shard")
-    return pa.concat_tables([figures, found], promote_options="default")
+        def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                both = zip(_groups_in(batch["lighter_sets"]), _groups_in(batch["heavier_sets"]))
+                for some in itertools.batched(both, 16):
+                    found = np.hstack([compare(ours, theirs, similarity) for ours, theirs in some])
+                    yield pa.record_batch(list(found), columns)
 
+        def fetch(rows: DataFrame, side: str) -> DataFrame:
+            return join_lookup(rows, self.groups.toDF(side, f"{side}_sets"), [side], "inner")
 
-def _tally(block: pa.Table) -> pa.Table:
-    """A block's figures, with the shared tokens taken off what each document was lacking."""
-    [packed] = block["numbers"].drop_null().to_pylist()
-    figures = dict(zip(_FIGURES, np.frombuffer(packed, np.int64).reshape(-1, len(_FIGURES)).T.copy()))
-    shared = np.frombuffer(b"".join(block["rows"].drop_null().to_pylist()), np.uint16)
-    np.subtract.at(figures["n_lacking"], shared, 1)
-    return pa.table(figures | {"doc_id": pa.array(figures["doc_id"], mask=figures["has_id"] == 0)})
+        paired = functools.reduce(fetch, ["lighter", "heavier"], pairs)
+        return paired.mapInArrow(compare_all, ", ".join(f"{name} long" for name in columns))
 
 
-def _group(texts: DataFrame, screened: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
-    """The groups of the documents that may link. A heavier group has a greater number."""
-    order, schema = [*_SORT_KEYS, "doc_id"], arrow_schema(_GROUPS)
+def _group(texts: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
+    """The groups of texts that come with their ``SET_HASHES``. A heavier has a greater number."""
+    schema = arrow_schema(_GROUPS)
 
     def keyed_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
         for batch in rebatch(batches, "text", _TEXT_PER_BATCH):
@@ -226,16 +211,13 @@ def _group(texts: DataFrame, screened: DataFrame, similarity: Similarity, group_
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
         numbers = itertools.count(TaskContext.get().partitionId() << 32)
         for _, similar in itertools.groupby(keyed_sets(batches), itemgetter(0)):
-            for group, links in form_groups(map(itemgetter(1), similar), similarity, group_size):
+            for group in form_groups(map(itemgetter(1), similar), similarity, group_size):
                 number = len(group.places).bit_length() << 56 | next(numbers)
-                n_bytes = group.union.nbytes + group.places.nbytes + 64 * len(links)
-                yield {"group": number, "links": links, "sets": vars(group)}, n_bytes
+                yield {"group": number, "sets": vars(group)}, 3 * group.places.nbytes
 
-    candidates = broadcast_if_small(screened.where("may_link").select(*order))
     return (
-        texts.join(candidates, "doc_id")
-        .repartitionByRange(parallelism(texts.sparkSession), *order)
-        .sortWithinPartitions(*order)
+        texts.repartitionByRange(parallelism(texts.sparkSession), *SET_HASHES)
+        .sortWithinPartitions(*SET_HASHES)
         .mapInArrow(lambda batches: in_batches(rows(batches), schema), _GROUPS)
     )
 
@@ -243,98 +225,40 @@ def _group(texts: DataFrame, screened: DataFrame, similarity: Similarity, group_
 def _probed_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The cells of the matrix in the columns that someone probes, with each column's ``hub``."""
 
+    def plans(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        groups, counted = _groups_in(batch["sets"]), _rows_of(batch["tokens"], batch["counts"])
+        for number, group, (tokens, counts) in zip(batch["group"].to_pylist(), groups, counted):
+            n_groups = np.ones(len(group.union), np.int64)
+            n_groups[np.searchsorted(group.union, tokens)] = counts
+            if plan := group.search_plan(n_groups, similarity):
+                yield pa.record_batch(plan | {"group": np.full(len(plan["token"]), number)})
+
     def plan_searches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            plans = []
-            shared = _as_arrays(batch["shared"].flatten().flatten(), batch["shared"])
-            for number, group, (tokens, counts) in zip(batch["group"], _groups_in(batch["sets"]), shared):
-                n_groups = np.ones(len(group.union), np.int64)
-                n_groups[np.searchsorted(group.union, tokens)] = counts
-                if plan := group.search_plan(n_groups, similarity):
-                    plans.append(plan | {"group": np.full(len(plan["token"]), number.as_py())})
-            if plans:
-                yield pa.record_batch({key: np.concatenate([p[key] for p in plans]) for key in plans[0]})
+        return (pa.concat_batches(found) for batch in batches if (found := list(plans(batch))))
 
     cells = groups.selectExpr("group", "explode(sets.union) AS token")
     frequencies = cells.groupBy("token").count().where("count > 1")
     shared = join_lookup(cells, frequencies, ["token"], "inner").groupBy("group")
     shared = shared.agg(F.collect_list(F.struct("token", "count")).alias("shared"))
-    rows = groups.select("group", "sets").join(shared, "group")
-    useful = materialize(rows.mapInArrow(plan_searches, _CELLS))
+    shared = shared.selectExpr("group", "shared.token AS tokens", "shared.count AS counts")
+    useful = materialize(groups.join(shared, "group").mapInArrow(plan_searches, _CELLS))
     columns = useful.groupBy("token").agg(
         F.max("group").alias("hub"), F.expr("bool_or(is_probe) AND count(*) > 1 AS is_probed")
     )
     return join_lookup(useful, columns.where("is_probed").drop("is_probed"), ["token"], "inner")
 
 
-def _unconnected_pairs(
-    matrix: DataFrame, groups: DataFrame, least: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs of a probing and a probed group, except those wholly within one component.
-
-    Such groups get one label, and labels are paired before groups are, so the pairs within a
-    component are never made.
-    """
-    reached = groups.selectExpr("group", "explode(array_distinct(sets.roots)) AS node")
-    reached = reached.join(least, "node", "left").selectExpr("group", "nvl(least, node) AS least")
-    label = "IF(min(least) = max(least), array(0L, min(least)), array(1L, group)) AS label"
-    cells = materialize(matrix.join(reached.groupBy("group").agg(F.expr(label)), "group"))
-
-    def side(rows: DataFrame, name: str, key: str) -> DataFrame:
-        figures = F.struct(F.col(key).alias("key"), "smallest", "largest").alias(name)
-        return rows.select("token", F.col("label").alias(f"{name}_label"), figures)
-
-    def labels(rows: DataFrame) -> DataFrame:
-        sizes = F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
-        return rows.groupBy("token", "label").agg(*sizes)
-
-    threshold, probes = similarity.threshold, cells.where("is_probe")
-    sizes_allow = (
-        "query.smallest <= target.largest AND "
-        f"{threshold.numerator} * target.smallest <= {threshold.denominator} * query.largest"
-    )
-    pairs = (
-        side(labels(probes), "query", "label")
-        .join(side(labels(cells), "target", "label"), "token")
-        .where(f"query_label <> target_label AND {sizes_allow}")
-        .drop("query", "target")
-        .join(side(probes, "query", "group"), ["token", "query_label"])
-        .join(side(cells, "target", "group"), ["token", "target_label"])
-        .where(sizes_allow)
-    )
-    return _unordered(pairs, "query.key", "target.key")
-
-
 def _unordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     lighter, heavier = F.least(one, other).alias("lighter"), F.greatest(one, other).alias("heavier")
     return pairs.select(lighter, heavier).where("lighter < heavier").distinct()
 
 
-def _open(pairs: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links between paired groups. Only the lighter of two is shuffled once per pair."""
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(_groups_in(batch["lighter_sets"]), _groups_in(batch["heavier_sets"]))
-            links = np.hstack([ours.links_to(theirs, similarity) for ours, theirs in both])
-            yield pa.record_batch(list(np.unique(links, axis=1)), ["node", "other"])
-
-    def fetch(rows: DataFrame, side: str) -> DataFrame:
-        sets = groups.select("group", "sets").toDF(side, f"{side}_sets")
-        return join_lookup(rows, sets, [side], "inner")
-
-    paired = functools.reduce(fetch, ["lighter", "heavier"], pairs)
-    return paired.mapInArrow(compare, "node long, other long")
-
-
 def _groups_in(sets: pa.StructArray) -> Iterator[TokenGroup]:
-    columns = [sets.field(field.name) for field in fields(TokenGroup)]
-    for parts in zip(*(_as_arrays([column.flatten()], column) for column in columns)):
-        yield TokenGroup(*itertools.chain.from_iterable(parts))
+    columns = (sets.field(field.name) for field in fields(TokenGroup))
+    return itertools.starmap(TokenGroup, _rows_of(*columns))
 
 
-def _as_arrays(flat: list[pa.Array], like: pa.ListArray) -> Iterator[list[np.ndarray]]:
-    """Cut flattened columns back into the rows of a list column."""
-    columns, offsets = [column.to_numpy() for column in flat], like.offsets.to_numpy()
-    for start, stop in itertools.pairwise((offsets - offsets[0]).tolist()):
-        yield [column[start:stop] for column in columns]
+def _rows_of(*columns: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows of list columns, as views of their values."""
+    cuts = (column.offsets.to_numpy() for column in columns)
+    return zip(*(np.split(c.values.to_numpy(), at)[1:-1] for c, at in zip(columns, cuts)))

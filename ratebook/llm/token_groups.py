@@ -1,5 +1,6 @@
 """The work that a task of the Jaccard join does on shingle sets and on bounded groups of them."""
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -12,7 +13,6 @@ from ratebook.llm.components import least_reachable
 from ratebook.llm.words import Words, first_of_runs, ngrams, offsets_of, owners_of, ranges, sums
 
 _MAX_TOKENS_PER_GROUP = 1 << 18
-_MAX_COPIES_PER_GROUP = 1 << 16
 _COLUMNS_AT_ONCE = 1 << 13
 
 
@@ -57,12 +57,13 @@ class TokenGroup:
     """A bounded number of similar sets, and the ``union`` of their tokens: a row of the matrix.
 
     ``places`` has each member's tokens as places in the union, member after member, and ``sizes``
-    says how many each has. ``roots`` names, for each member, a document that it is known to reach.
+    says how many each has. ``roots`` names, for each of the ``doc_ids``, one that links reach.
     """
 
     union: np.ndarray
     places: np.ndarray
     sizes: np.ndarray
+    doc_ids: np.ndarray
     roots: np.ndarray
 
     @classmethod
@@ -71,25 +72,27 @@ class TokenGroup:
         doc_ids, sets = zip(*members)
         doc_ids, sizes = np.array(doc_ids), np.array([len(tokens) for tokens in sets])
         if len(members) == 1:
-            return cls(sets[0], np.arange(sizes[0], dtype=np.int32), sizes, doc_ids)
+            return cls(sets[0], np.arange(sizes[0], dtype=np.int32), sizes, doc_ids, doc_ids)
         tokens = np.concatenate(sets)
         union, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        group = cls(union, places.astype(np.int32), sizes, doc_ids)
-        linked = group._linked_members(counts > 1, group, counts > 1, similarity)
+        group = cls(union, places.astype(np.int32), sizes, doc_ids, doc_ids)
+        *linked, _ = group._linked_members(counts > 1, group, counts > 1, similarity)
         return replace(group, roots=doc_ids[least_reachable(len(members), *linked)])
 
     def links_to(self, other: "TokenGroup", similarity: Similarity) -> np.ndarray:
         """Pairs of roots, no more than there are members, that connect all that the links do."""
-        places = np.searchsorted(other.union, self.union).clip(max=len(other.union) - 1)
-        ours = other.union[places] == self.union
-        theirs = np.zeros(len(other.union), bool)
-        theirs[places[ours]] = True
-        lefts, rights = self._linked_members(ours, other, theirs, similarity)
+        lefts, rights, _ = self._open(other, similarity)
         roots, numbers = np.unique(np.concatenate([self.roots, other.roots]), return_inverse=True)
         links = numbers[lefts], numbers[len(self.roots) + rights]
         least = roots[least_reachable(len(roots), *links)]
         return np.stack([roots, least])[:, roots != least]
 
+    def pairs_with(self, other: "TokenGroup", similarity: Similarity) -> np.ndarray:
+        """Every link: the two documents, and the sizes of their intersection and their union."""
+        lefts, rights, overlaps = self._open(other, similarity)
+        unions = self.sizes[lefts] + other.sizes[rights] - overlaps
+        return np.stack([self.doc_ids[lefts], other.doc_ids[rights], overlaps, unions])
+
     def search_plan(self, n_groups: np.ndarray, similarity: Similarity) -> dict[str, np.ndarray]:
         """The cells by which this group finds partners or is found, given each token's groups.
 
@@ -111,13 +114,20 @@ class TokenGroup:
             "largest": np.full(len(cells), self.sizes[can_link].max()),
         }
 
+    def _open(self, other: "TokenGroup", similarity: Similarity) -> tuple[np.ndarray, ...]:
+        places = np.searchsorted(other.union, self.union).clip(max=len(other.union) - 1)
+        ours = other.union[places] == self.union
+        theirs = np.zeros(len(other.union), bool)
+        theirs[places[ours]] = True
+        return self._linked_members(ours, other, theirs, similarity)
+
     def _linked_members(
         self, ours: np.ndarray, other: "TokenGroup", theirs: np.ndarray, similarity: Similarity
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which members of two groups link, given which tokens of each union the other has."""
+    ) -> tuple[np.ndarray, ...]:
+        """The members that link and their overlaps, given which tokens the two unions share."""
         queries, query_cells = self._qualifying(ours, similarity)
         if not len(queries):
-            return queries, queries
+            return queries, queries, queries
         targets, target_cells = other._qualifying(theirs, similarity)
         overlaps, n_columns = np.zeros((len(queries), len(targets)), np.int64), int(ours.sum())
         for first in range(0, n_columns, _COLUMNS_AT_ONCE):
@@ -126,7 +136,7 @@ class TokenGroup:
             overlaps += (left @ _incidence(len(targets), columns, *target_cells).T).astype(np.int64)
         is_link = similarity.holds(overlaps, self.sizes[queries], other.sizes[targets])
         lefts, rights = is_link.nonzero()
-        return queries[lefts], targets[rights]
+        return queries[lefts], targets[rights], overlaps[lefts, rights]
 
     def _qualifying(self, common: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, tuple]:
         """The members whose overlap with the other union, a bound on any overlap, is enough.
@@ -143,38 +153,28 @@ class TokenGroup:
 
 def form_groups(
     sets: Iterable[tuple[int, np.ndarray]], similarity: Similarity, max_members: int
-) -> Iterator[tuple[TokenGroup, list[tuple[int, int]]]]:
-    """Cut a stream of similar documents' sets into groups, each with the links found in it.
+) -> Iterator[TokenGroup]:
+    """Cut a stream of similar documents' sets into groups.
 
-    A set equal to the one before it is only linked, not stored. When most of a full group is
-    connected, the rest wait for the next, so that a large family makes wholly connected groups.
+    When most of a full group is connected, the rest wait for the next, so that a large family
+    makes wholly connected groups.
     """
-
-    def with_links(group: TokenGroup, members: list) -> tuple[TokenGroup, list[tuple[int, int]]]:
-        pairs = zip((doc_id for doc_id, _ in members), group.roots.tolist())
-        return group, [*copies, *(pair for pair in pairs if pair[0] != pair[1])]
-
-    members, copies, n_tokens = [], [], 0
+    members, n_tokens = [], 0
     for doc_id, tokens in sets:
-        if members and np.array_equal(tokens, members[-1][1]):
-            copies.append((doc_id, members[-1][0]))
-        else:
-            members.append((doc_id, tokens.copy()))
-            n_tokens += len(tokens)
-        has_room = n_tokens < _MAX_TOKENS_PER_GROUP and len(copies) < _MAX_COPIES_PER_GROUP
-        if has_room and len(members) < max_members:
+        members.append((doc_id, tokens.copy()))
+        n_tokens += len(tokens)
+        if len(members) < max_members and n_tokens < _MAX_TOKENS_PER_GROUP:
             continue
         group, waiting = TokenGroup.of(members, similarity), []
         # A root that most members have is also their median.
         connected = group.roots == np.sort(group.roots)[len(members) // 2]
         if len(members) / 2 < connected.sum() < len(members):
-            waiting = [member for member, stays in zip(members, connected) if not stays]
-            members = [member for member, stays in zip(members, connected) if stays]
-            group = TokenGroup.of(members, similarity)
-        yield with_links(group, members)
-        members, copies, n_tokens = waiting, [], sum(len(tokens) for _, tokens in waiting)
+            waiting = list(itertools.compress(members, ~connected))
+            group = TokenGroup.of(list(itertools.compress(members, connected)), similarity)
+        yield group
+        members, n_tokens = waiting, sum(len(tokens) for _, tokens in waiting)
     if members:
-        yield with_links(TokenGroup.of(members, similarity), members)
+        yield TokenGroup.of(members, similarity)
 
 
 def _incidence(n_rows: int, wanted: range, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

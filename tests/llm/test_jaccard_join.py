@@ -1,12 +1,13 @@
 """The token-group join finds the components that comparing every pair finds."""
 
+import itertools
 import random
 
 import pytest
 
 from ratebook.llm import queries
 from ratebook.llm.components import least_linked
-from ratebook.llm.jaccard_join import jaccard_components
+from ratebook.llm.jaccard_join import jaccard_components, jaccard_pairs
 from tests.llm import brute_force
 from tests.llm.samples import bag, odd_rows, prose, table, with_clashes
 
@@ -41,6 +42,21 @@ def test_families_near_the_threshold(spark, shingle_words, threshold, group_size
     assert bag(result) == bag(brute_force.components(rows, shingle_words, threshold))
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    rows = families(seed=3)
+    sets = {
+        doc_id: frozenset(brute_force.windows(text.split(), 5)) for doc_id, text in rows if text
+    }
+    originals = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    links, copies = jaccard_pairs(table(spark, rows), group_size=8)
+    assert bag(copies) == bag((i, originals[own]) for i, own in sets.items() if i != originals[own])
+    assert bag(links) == bag(
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in itertools.combinations(sorted(originals.values()), 2)
+        if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+    )
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark, no_broadcasts):
     words = prose(9, 23).split()
     ties = [(60, " ".join(words)), (61, " ".join(words[:20])), (62, " ".join(words[4:]))]
