@@ -173,7 +173,8 @@ def _plan_layout(texts: DataFrame, min_bytes: int) -> _Layout:
     n_samples = n_buckets * _SAMPLES_PER_BUCKET
     bytes_per_anchor = min_bytes / 2
     share = n_samples * _SUFFIXES_PER_SAMPLE * bytes_per_anchor / max(n_bytes, 1)
-    sample = materialize(texts.where(F.col("checksum") < share * 2**32))
+    drawn_texts = texts.where(F.col("checksum") < share * 2**32)
+    sample = materialize(drawn_texts.withColumn("owner", F.lit(0)).distinct())
 
     layout = _Layout(min_bytes)
     while True:
