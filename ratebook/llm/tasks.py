@@ -8,7 +8,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,13 +144,6 @@ def stretches(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which a task reaches a location that Spark has qualified."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         sizes = pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64) * 4

@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratebook.llm import simple8b
-from ratebook.llm.tasks import MEGABYTE, PerWorker, count_parts, file_system_of, id_and_text, rebatch
-from ratebook.llm.words import WordMemo, Words, binaries, lists
+from ratebook.llm.tasks import MEGABYTE, PerWorker, count_parts, id_and_text, rebatch
+from ratebook.llm.words import WordMemo, Words, binaries
 from ratebook.session import parallelism
 from ratebook.sources.files import Location
-from ratebook.sources.scratch import materialize
+from ratebook.sources.landing import file_system_of
 
 _MAGIC = b"S8BIDS01"
 _HEADER = "<8s4q"
@@ -82,7 +82,8 @@ def write_tokens(
                     ids = np.insert(encoded.values.to_numpy(), ends, end_id)
                     shard.write(_frame(batch["doc_id"], ids, ends + np.arange(1, len(ends) + 1)))
                     n_ids += len(ids)
-            yield pa.record_batch({"name": [name], "place": [part << 32 | number], "n_ids": [n_ids]})
+            place = part << 32 | number
+            yield pa.record_batch({"name": [name], "place": [place], "n_ids": [n_ids]})
 
     shards = (
         id_and_text(docs, id_col, text_col)
@@ -91,8 +92,9 @@ def write_tokens(
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write_shards, "name string, place long, n_ids long")
     )
+    # One task numbers the shards, of which a petabyte makes a few million.
     start = "sum(n_ids) OVER (ORDER BY place) - n_ids AS start"
-    materialize(shards).selectExpr("name", start, "n_ids").write.parquet(f"{store_uri}/manifest")
+    shards.selectExpr("name", start, "n_ids").write.parquet(f"{store_uri}/manifest")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +169,12 @@ def _treats_words_alone(definition: dict) -> bool:
     # Contractions, runs of letters, single digits and runs of other visible characters.
     word_pattern = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
     splitters = [
-        {"type": "Split", "pattern": {"Regex": word_pattern}, "behavior": "Removed", "invert": True},
+        {
+            "type": "Split",
+            "pattern": {"Regex": word_pattern},
+            "behavior": "Removed",
+            "invert": True,
+        },
         {"type": "Whitespace"},
         {"type": "WhitespaceSplit"},
     ]
@@ -177,11 +184,12 @@ def _treats_words_alone(definition: dict) -> bool:
 
     first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
     normalisers = steps("normalizer", "normalizers")
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         first in splitters
         and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and all(step["type"] in within_word or step == squeeze for step in normalisers)
-        and all([token["content"]] == token["content"].split() for token in definition["added_tokens"])
+        and all([token] == token.split() for token in added)
         and not definition["model"].get("dropout")
     )
 
@@ -196,7 +204,9 @@ def _frame(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray) -> bytes:
     return header + body + zlib.crc32(body).to_bytes(8, "little")
 
 
-def _frames(shard: pa.NativeFile, name: str) -> Iterator[tuple[pa.Array, np.ndarray, simple8b.Packed]]:
+def _frames(shard: pa.NativeFile, name: str) -> Iterator[
+    tuple[pa.Array, np.ndarray, simple8b.Packed]
+]:
     while header := shard.read(_HEADER_SIZE):
         if len(header) < _HEADER_SIZE or not header.startswith(_MAGIC):
             raise ValueError(f"shard {name} is damaged: a frame has no header")

@@ -22,7 +22,6 @@ from ratebook.llm.tasks import (
     MEGABYTE,
     arrow_schema,
     count_parts,
-    file_system_of,
     fits_broadcast,
     in_batches,
     rebatch,
@@ -31,6 +30,7 @@ from ratebook.llm.tasks import (
 )
 from ratebook.operators.skew import join_lookup
 from ratebook.sources.files import Location
+from ratebook.sources.landing import file_system_of
 from ratebook.sources.scratch import materialize
 
 RECORDS = (
