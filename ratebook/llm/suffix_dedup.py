@@ -39,6 +39,7 @@ from ratebook.llm.tasks import (
 )
 from ratebook.llm.words import GOLDEN, first_of_runs, utf8
 from ratebook.operators.skew import join_lookup
+from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
 _SPANS = "owner long, checksum long, start long, end long"
@@ -147,7 +148,8 @@ def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     def sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, "text", _TEXT_PER_RUN):
             if pieces := _sorted_pieces(layout, batch):
-                yield pa.record_batch({"bucket": list(pieces), "piece": list(pieces.values())})
+                buckets = pa.array(pieces, pa.int32())
+                yield pa.record_batch({"bucket": buckets, "piece": list(pieces.values())})
 
     def merge_bucket(pieces: pa.Table) -> pa.Table:
         contents = pieces["piece"].to_pylist()
@@ -162,8 +164,9 @@ def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     # Sorted, so that a task that is run again cuts its rows into the same runs.
     in_order = spread_if_small(texts).sortWithinPartitions("owner", "checksum")
-    pieces = in_order.mapInArrow(sort_runs, "bucket long, piece binary")
-    return pieces.groupBy("bucket").applyInArrow(merge_bucket, _SPANS)
+    pieces = in_order.mapInArrow(sort_runs, "bucket int, piece binary")
+    dealt_evenly = pieces.repartitionById(parallelism(texts.sparkSession), "bucket")
+    return dealt_evenly.groupBy("bucket").applyInArrow(merge_bucket, _SPANS)
 
 
 def _plan_layout(texts: DataFrame, min_bytes: int) -> _Layout:
@@ -267,7 +270,7 @@ def _sorted_pieces(layout: _Layout, batch: pa.RecordBatch) -> dict[int, bytes]:
         pieces[bucket] = suffix_runs.encode_run(run)
     if settled:
         spans = _coalesced(np.array(sorted(settled), np.int64)).tobytes()
-        pieces[-1 - zlib.crc32(spans)] = spans
+        pieces[-1 - zlib.crc32(spans) // 2] = spans
     return pieces
 
 
