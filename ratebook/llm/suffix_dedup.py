@@ -19,7 +19,6 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm import suffix_runs
-from ratebook.llm.suffix_runs import Suffix
+from ratebook.llm.suffix_runs import Place, Suffix
 from ratebook.llm.tasks import (
     MEGABYTE,
     add_columns,
@@ -256,29 +255,33 @@ def _sorted_pieces(layout: _Layout, batch: pa.RecordBatch) -> dict[int, bytes]:
     Their spans travel under a negative bucket of their own, and no number of copies makes a
     bucket hot.
     """
-    by_bucket, settled = defaultdict(list), []
-    for core, suffix in layout.suffixes(batch):
-        by_bucket[layout.bucket_of(core)].append(suffix)
-    pieces = {}
-    for bucket, suffixes in by_bucket.items():
-        run = []
-        for (text, before), equals in itertools.groupby(sorted(suffixes), itemgetter(0, 1)):
-            run.append(next(equals))
-            if others := list(equals):
-                places = (place for _, _, place in [run[-1], *others])
-                settled += ((*doc, at - len(before), at + len(text)) for *doc, at in places)
-        pieces[bucket] = suffix_runs.encode_run(run)
+    by_bucket, repeated, settled = defaultdict(dict), set(), []
+    for core, (text, before, place) in layout.suffixes(batch):
+        first_place = by_bucket[layout.bucket_of(core)].setdefault((text, before), place)
+        if first_place is not place:
+            repeated.add((first_place, len(before), len(text)))
+            _add_span(settled, place, len(before), len(text))
+    for extent in sorted(repeated):
+        _add_span(settled, *extent)
+
+    pieces = {
+        bucket: suffix_runs.encode_run(sorted((*key, place) for key, place in places.items()))
+        for bucket, places in by_bucket.items()
+    }
     if settled:
-        spans = _coalesced(np.array(sorted(settled), np.int64)).tobytes()
+        spans = np.array(settled, np.int64).tobytes()
         pieces[-1 - zlib.crc32(spans) // 2] = spans
     return pieces
 
 
-def _coalesced(spans: np.ndarray) -> np.ndarray:
-    """Join each of sorted spans to the one before it, if they touch."""
-    apart = (spans[1:, :2] != spans[:-1, :2]).any(axis=1) | (spans[1:, 2] > spans[:-1, 3])
-    firsts = np.flatnonzero(np.append(True, apart))
-    return np.column_stack([spans[firsts, :3], np.maximum.reduceat(spans[:, 3], firsts)])
+def _add_span(spans: list[list[int]], place: Place, left: int, right: int) -> None:
+    """Add the span around a place, or widen the last if they touch, as in periodic text."""
+    *doc, at = place
+    start, end = at - left, at + right
+    if spans and spans[-1][:2] == doc and start <= spans[-1][3] and spans[-1][2] <= end:
+        spans[-1][2:] = min(start, spans[-1][2]), max(end, spans[-1][3])
+    else:
+        spans.append([*doc, start, end])
 
 
 def _spans_of(cluster: list[tuple[int, Suffix]], min_bytes: int) -> Iterator[tuple[int, ...]]:

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,6 +99,15 @@ def test_a_passage_in_every_document_is_spread_over_buckets_and_still_found(spar
     assert max(Counter(core for core, _, _ in distinct).values()) < len(rows) / 2
 
 
+def test_periodic_text_is_settled_in_bounded_memory():
+    batch = pa.record_batch({"owner": [1], "checksum": [1], "text": [b"ab" * 150_000]})
+    tracemalloc.start()
+    pieces = suffix_dedup._sorted_pieces(suffix_dedup._Layout(400), batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30_000_000 and sum(map(len, pieces.values())) < 1000
+
+
 def test_odd_rows(spark, no_broadcasts):
     docs = with_clashes(table(spark, odd_rows()), "spans", "kept", "owner", "row", "checksum")
     result = remove_repeats(docs).select("doc_id", "spans", "kept", "owner", "row")
