@@ -163,7 +163,7 @@ class _Matrix:
             sizes = F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
             return rows.groupBy("token", "label").agg(*sizes)
 
-        cells = materialize(self.cells.drop("hub").join(labels, "group"))
+        cells = materialize(join_lookup(self.cells.drop("hub"), materialize(labels), ["group"]))
         threshold, probes = self._similarity.threshold, cells.where("is_probe")
         sizes_allow = (
             "query.smallest <= target.largest AND "
