@@ -111,6 +111,8 @@ class _Builder:
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(name, ()):
                 self._close_innermost()
         self._in_link |= name == "a"
+        # In a listing, a class such as "comment" marks a part of the code.
+        is_furniture &= not self._n_open["pre"]
         parent, place = self._open[-1][1], None
         if name in _EMPTY:
             self.add_text(" " if name == "br" else "")

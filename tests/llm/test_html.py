@@ -94,6 +94,7 @@ def test_odd_pages(spark, no_broadcasts):
             '<script>"</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes<!-- open',
             "yes",
         ),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<nav>menu</nav><header>site</header><footer>small print</footer>", ""),
         (
             "<form><div class='page sidebar-left'><article><header><h1>Title</h1></header>"
