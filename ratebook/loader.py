@@ -93,9 +93,8 @@ class Loader:
 
         # Each check looks only at the releases ahead of what the checks before it found.
         failure = first_failure(discovery.missing_archives(queue))
-        # Other kinds of load go by a file's own name, which need not be that on the site.
-        loaded_otherwise = self.inputs.loaded_releases.where("load_seq IS NULL")
-        wanted = discovery.pending_files(queue.where(ahead_of(failure)), loaded_otherwise)
+        wanted = discovery.unread_downloads(queue, self.inputs.loaded_releases)
+        wanted = wanted.where(ahead_of(failure))
         extract = self._extract(queued_archives(wanted, archives), wanted.isEmpty())
         failure = first_failure(extract.failures) or failure
 

@@ -84,6 +84,14 @@ def pending_files(files: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def unread_downloads(queue: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The queued downloads whose file no other kind of load has merged.
+
+    Those go by a file's own name, which need not be that of its release on the site.
+    """
+    return pending_files(queue, loaded.where("load_seq IS NULL"))
+
+
 def pending_downloads(
     pages: DataFrame, held_files: DataFrame, loaded: DataFrame, publisher: Publisher = FEE_SCHEDULE
 ) -> DataFrame:

@@ -136,7 +136,8 @@ def pending_release_blockers(
     pending = discovery.pending_downloads(inputs.pages, inputs.held_files, loaded, publisher)
     landed = discovery.archives_among(inputs.landed_files, publisher)
     queue = discovery.in_load_order(discovery.with_landed_file(pending, landed))
-    extract = _extract(inputs, queued_archives(queue, landed), publisher)
+    unread = discovery.unread_downloads(queue, loaded)
+    extract = _extract(inputs, queued_archives(unread, landed), publisher)
     return backlog.blockers(queue, extract, inputs.history)
 
 
