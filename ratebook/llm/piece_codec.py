@@ -32,19 +32,27 @@ _START = ""
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model_path: str | Path, text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str | Path, text_col: str = "text", decode_again: bool = False
+) -> DataFrame:
     """Add ``ids``: each whole text as the ids of a SentencePiece model, without begin or end.
 
+    With ``decode_again``, the same worker also adds ``decoded``, as ``decode_pieces`` would.
+
     A null or empty text has no ids. Each row is encoded on its own, repeated or not, without a
     shuffle. Of paths that tie, that with the longest last piece wins. Other columns pass
-    through; an existing ``ids`` is replaced.
+    through, and the new ones replace any of their names.
     """
     model = PieceModel.read(model_path)
-    encoder = PerWorker(docs.sparkSession, lambda: Encoder(model))
-    text = F.make_valid_utf8(text_or_empty(text_col))
-    return add_columns(
-        docs, lambda texts: {"ids": encoder.get().encode(texts)}, [text], "ids array<int>"
-    )
+    compiled = PerWorker(docs.sparkSession, lambda: (Encoder(model), Decoder(model)))
+
+    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        encoder, decoder = compiled.get()
+        ids = encoder.encode(texts)
+        return {"ids": ids, "decoded": decoder.decode(ids)} if decode_again else {"ids": ids}
+
+    schema = "ids array<int>, decoded string" if decode_again else "ids array<int>"
+    return add_columns(docs, encode, [F.make_valid_utf8(text_or_empty(text_col))], schema)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | Path, ids_col: str = "ids") -> DataFrame:
@@ -103,7 +111,7 @@ class MergeOrder:
 
 
 class Encoder:
-    """The compiled cascade. It is composed lazily, and with each distinct unit of text only once."""
+    """The compiled cascade. It is composed lazily, once with each distinct unit of text."""
 
     def __init__(self, model: PieceModel):
         costs = model.costs()
@@ -151,7 +159,7 @@ class Encoder:
         return lattice
 
     def _shortest_path(self, text: str) -> list[str]:
-        """Relax the lattice's arcs composed with ``M``. A state is a position and a state of ``M``."""
+        """Relax the lattice's arcs composed with ``M``. A state is a position and a context."""
         weight_after = self._order.weight if self._order else None
         best = [{_START: (0.0, None, None)}, *({} for _ in text)]
         for start, end, (piece, cost) in self._compose(text):

@@ -15,7 +15,7 @@ from ratebook.llm import warc
 from ratebook.llm.decontamination import contamination
 from ratebook.llm.html_templates import extract_main_text
 from ratebook.llm.jaccard_join import jaccard_components
-from ratebook.llm.piece_codec import decode_pieces, encode_pieces
+from ratebook.llm.piece_codec import encode_pieces
 from ratebook.llm.positional_index import build_index, find_matches
 from ratebook.llm.quality_classifier import fit_classifier, score_quality
 from ratebook.llm.quality_rules import COUNTS, apply_quality_rules, fit_ngram_model
@@ -54,7 +54,7 @@ def piece_ids(spark: SparkSession, source: str, tokenizer_dir: str | None = None
     """Every document as SentencePiece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     docs = spread_if_small(Inputs(spark, source).read(DOCUMENTS))
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model, decode_again=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
