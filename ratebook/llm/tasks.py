@@ -92,16 +92,15 @@ def add_columns(
     names = fields.names
 
     @F.arrow_udf(fields)
-    def computed(*columns: pa.Array) -> pa.Array:
-        results = []
-        for start, stop in stretches(_row_bytes(columns[0]), max_bytes):
-            result = compute(*(column[start:stop] for column in columns))
-            results.append(pa.StructArray.from_arrays([result[name] for name in names], names))
-        return pa.concat_arrays(results)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start, stop in stretches(_row_bytes(batch.field(0)), max_bytes):
+                result = compute(*batch[start:stop].flatten())
+                yield pa.StructArray.from_arrays([result[name] for name in names], names)
 
     # Otherwise Spark would compute the columns a second time for a filter on them.
     once, holder = computed.asNondeterministic(), names[0]
-    rows = rows.withColumn(holder, once(*inputs))
+    rows = rows.withColumn(holder, once(F.struct(*inputs)))
     return rows.withColumns({name: F.col(holder)[name] for name in names})
 
 
