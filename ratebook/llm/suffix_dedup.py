@@ -8,8 +8,11 @@ anchor suffixes that sort together: the LCP says how far two anchors agree to th
 bytes carried before each say how far to the left.
 
 1. Each task sorts the anchor suffixes of a batch, cuts the run at splitters, and front-codes it.
-2. One shuffle brings each range's runs together, where a loser tree merges them.
+2. A shuffle brings each bucket's runs together, where a loser tree merges them.
 3. A sweep over the LCP array gives the repeated spans, which are joined back and cut out.
+
+A large corpus has more buckets than a run has suffixes. Its runs are then cut coarsely, and relayed
+through buckets that merge them and cut them finer, so that none gets a run from every task.
 """
 
 import bisect
@@ -22,7 +25,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratebook.llm import suffix_runs
@@ -38,19 +41,22 @@ from ratebook.llm.tasks import (
 )
 from ratebook.llm.words import GOLDEN, first_of_runs, utf8
 from ratebook.operators.skew import join_lookup
-from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
+_PIECES = "bucket int, core_bytes int, piece binary"
+_PIECE_SCHEMA = pa.schema({"bucket": pa.int32(), "core_bytes": pa.int32(), "piece": pa.binary()})
 _SPANS = "owner long, checksum long, start long, end long"
 _SPAN_LISTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 _TEXT_PER_RUN = 12 * MEGABYTE
 _TEXT_PER_BUCKET = 4 * MEGABYTE
+_BUCKETS_PER_TASK = 16
 _WINDOWS_AT_ONCE = 1 << 17
 _HASHED_BYTES = 8
 _SHORTEST_CORE = 24
 
 _MAX_RANGES = 512
+_MAX_HOT_CORES = 1 << 16
 _SAMPLES_PER_BUCKET = 32
 _SUFFIXES_PER_SAMPLE = 8
 _PARTS_PER_SPLIT = 4
@@ -62,6 +68,7 @@ def remove_repeats(
     whole_characters: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_fan_out: int = 8192,
 ) -> DataFrame:
     """Add the ``spans`` of each text that repeat, and the bytes ``kept`` without them.
 
@@ -74,16 +81,21 @@ def remove_repeats(
     A null text is empty. Every row is a document, whether its id is null, repeated or unique,
     so repeated rows remove each other. Other columns pass through, and the two new ones replace
     any of their names. No rows give no rows.
+
+    A run is cut for at most ``max_fan_out`` buckets, which affects only how the work is spread.
+    The default takes one shuffle of the suffixes up to 32 GiB of text, and two up to 256 TiB.
     """
     if min_bytes < _HASHED_BYTES:
         raise ValueError(f"min_bytes must be at least {_HASHED_BYTES}")
+    if max_fan_out < 2:
+        raise ValueError("max_fan_out must be at least 2")
     text = text_or_empty(text_col).cast("binary")
     identity = [
         F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)).alias("owner"),
         F.crc32(text).alias("checksum"),
     ]
     spans = (
-        _repeated_spans(docs.select(*identity, text.alias("text")), min_bytes)
+        _repeated_spans(docs.select(*identity, text.alias("text")), min_bytes, max_fan_out)
         .groupBy("owner", "checksum")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
@@ -118,6 +130,16 @@ class _Layout:
     def reach(self) -> int:
         return max(self.min_bytes - _SHORTEST_CORE, 0)
 
+    @property
+    def n_buckets(self) -> int:
+        return (len(self.splitters) + 1) * self.lanes_per_range
+
+    def strides(self, max_fan_out: int) -> list[int]:
+        """For each shuffle, how many neighbouring buckets share a piece. In the last, none do."""
+        n_levels = next(n for n in itertools.count(1) if max_fan_out**n >= self.n_buckets)
+        fan_out = next(n for n in itertools.count(1) if n**n_levels >= self.n_buckets)
+        return [fan_out**level for level in reversed(range(n_levels))]
+
     def bucket_of(self, core: bytes) -> int:
         lane = zlib.crc32(core) % self.lanes_per_range
         return bisect.bisect(self.splitters, core) * self.lanes_per_range + lane
@@ -140,15 +162,14 @@ class _Layout:
                     yield core, (raw[anchor : last + size], raw[first:anchor], place)
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, min_bytes: int, max_fan_out: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated windows."""
     layout = _plan_layout(texts, min_bytes)
+    coarsest, *finer = layout.strides(max_fan_out)
 
     def sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, "text", _TEXT_PER_RUN):
-            if pieces := _sorted_pieces(layout, batch):
-                buckets = pa.array(pieces, pa.int32())
-                yield pa.record_batch({"bucket": buckets, "piece": list(pieces.values())})
+            yield from _sorted_pieces(layout, layout.suffixes(batch), coarsest).to_batches()
 
     def merge_bucket(pieces: pa.Table) -> pa.Table:
         contents = pieces["piece"].to_pylist()
@@ -163,13 +184,43 @@ def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     # Sorted, so that a task that is run again cuts its rows into the same runs.
     in_order = spread_if_small(texts).sortWithinPartitions("owner", "checksum")
-    pieces = in_order.mapInArrow(sort_runs, "bucket int, piece binary")
-    dealt_evenly = pieces.repartitionById(parallelism(texts.sparkSession), "bucket")
-    return dealt_evenly.groupBy("bucket").applyInArrow(merge_bucket, _SPANS)
+    pieces = in_order.mapInArrow(sort_runs, _PIECES)
+    for stride in finer:
+        pieces = _relay(pieces, layout, stride)
+    return _by_bucket(pieces, layout).applyInArrow(merge_bucket, _SPANS)
+
+
+def _by_bucket(pieces: DataFrame, layout: _Layout) -> GroupedData:
+    n_tasks = count_parts(pieces.sparkSession, layout.n_buckets, _BUCKETS_PER_TASK)
+    return pieces.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+
+def _relay(pieces: DataFrame, layout: _Layout, stride: int) -> DataFrame:
+    """Merge each bucket's runs, settle the copies that meet there, and cut the rest finer."""
+
+    def merged(received: pa.Table) -> Iterator[tuple[bytes, Suffix]]:
+        runs = defaultdict(list)
+        for row in received.to_pylist():
+            runs[row["core_bytes"]].append(suffix_runs.decode_run(row["piece"]))
+        for core_bytes, alike in runs.items():
+            for _, suffix in suffix_runs.merge_runs(alike):
+                yield suffix[0][:core_bytes], suffix
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        if received["bucket"][0].as_py() < 0:
+            return received
+        # Sorted, so that a task that is run again passes on the same one of equal suffixes.
+        in_order = received.sort_by([("core_bytes", "ascending"), ("piece", "ascending")])
+        return _sorted_pieces(layout, merged(in_order), stride)
+
+    return _by_bucket(pieces, layout).applyInArrow(pass_on, _PIECES)
 
 
 def _plan_layout(texts: DataFrame, min_bytes: int) -> _Layout:
-    """Find the hot cores and the splitters from a few dozen suffixes per bucket."""
+    """Find the hot cores and the splitters from a few dozen suffixes per bucket.
+
+    Every task is sent the layout, so it lists only the hottest cores. Others are merged unsplit.
+    """
     n_bytes = total_text_bytes(texts)
     n_buckets = count_parts(texts.sparkSession, n_bytes, _TEXT_PER_BUCKET)
     n_samples = n_buckets * _SAMPLES_PER_BUCKET
@@ -182,7 +233,8 @@ def _plan_layout(texts: DataFrame, min_bytes: int) -> _Layout:
     while True:
         cores = materialize(_sample_cores(sample, layout).coalesce(math.ceil(n_samples / 1e6)))
         is_hot = (F.col("count") > _SAMPLES_PER_BUCKET // 2) & (F.length("core") < min_bytes)
-        hot = {bytes(row.core) for row in cores.where(is_hot).collect()}
+        hottest = cores.where(is_hot).orderBy(F.desc("count"), "core")
+        hot = {bytes(row.core) for row in hottest.take(_MAX_HOT_CORES - len(layout.hot))}
         if not hot:
             break
         layout = replace(layout, hot=layout.hot | hot)
@@ -248,30 +300,36 @@ def _split(first: int, last: int, anchor: int, reach: int) -> list[tuple[int, in
     return [part for part in parts if part[0] <= part[1]]
 
 
-def _sorted_pieces(layout: _Layout, batch: pa.RecordBatch) -> dict[int, bytes]:
-    """A batch's sorted run, as a front-coded piece for each bucket.
+def _sorted_pieces(
+    layout: _Layout, suffixes: Iterable[tuple[bytes, Suffix]], stride: int
+) -> pa.Table:
+    """A sorted run, as a front-coded piece for every ``stride`` buckets and length of core.
+
+    A piece goes to one of those buckets, picked by its content, so that they share the relaying.
 
     Suffixes that are equal in all they carry are repeats already, so only one of them is sorted.
     Their spans travel under a negative bucket of their own, and no number of copies makes a
     bucket hot.
     """
-    by_bucket, repeated, settled = defaultdict(dict), set(), []
-    for core, (text, before, place) in layout.suffixes(batch):
-        first_place = by_bucket[layout.bucket_of(core)].setdefault((text, before), place)
+    by_piece, repeated, settled = defaultdict(dict), set(), []
+    for core, (text, before, place) in suffixes:
+        places = by_piece[layout.bucket_of(core) // stride, len(core)]
+        first_place = places.setdefault((text, before), place)
         if first_place is not place:
             repeated.add((first_place, len(before), len(text)))
             _add_span(settled, place, len(before), len(text))
     for extent in sorted(repeated):
         _add_span(settled, *extent)
 
-    pieces = {
-        bucket: suffix_runs.encode_run(sorted((*key, place) for key, place in places.items()))
-        for bucket, places in by_bucket.items()
-    }
+    rows = []
+    for (number, core_bytes), places in by_piece.items():
+        piece = suffix_runs.encode_run(sorted((*key, place) for key, place in places.items()))
+        bucket = number * stride + zlib.crc32(piece) % stride
+        rows.append({"bucket": bucket, "core_bytes": core_bytes, "piece": piece})
     if settled:
         spans = np.array(settled, np.int64).tobytes()
-        pieces[-1 - zlib.crc32(spans) // 2] = spans
-    return pieces
+        rows.append({"bucket": -1 - zlib.crc32(spans) // 2, "piece": spans})
+    return pa.Table.from_pylist(rows, _PIECE_SCHEMA)
 
 
 def _add_span(spans: list[list[int]], place: Place, left: int, right: int) -> None:

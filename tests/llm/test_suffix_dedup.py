@@ -25,8 +25,20 @@ def merge(runs: list[list[bytes]]) -> list[tuple[int, bytes]]:
     return [(lcp, text) for lcp, (text, _, _) in merged]
 
 
-def removed(spark, rows, min_bytes):
-    return bag(remove_repeats(table(spark, rows), min_bytes).select("doc_id", "spans", "kept"))
+def removed(spark, rows, min_bytes, **options):
+    result = remove_repeats(table(spark, rows), min_bytes, **options)
+    return bag(result.select("doc_id", "spans", "kept"))
+
+
+def identified(spark, rows):
+    return table(spark, rows).selectExpr(
+        "doc_id AS owner", "crc32(text) AS checksum", "binary(text) AS text"
+    )
+
+
+def around_one_passage(n_rows: int) -> list[tuple[int, str]]:
+    passage = prose(0, 80)
+    return [(n, f"{prose(n, 12)} {passage} {prose(-n - 5000, 12)}") for n in range(1, n_rows)]
 
 
 @settings(max_examples=300, deadline=None)
@@ -57,8 +69,10 @@ def test_the_merge_never_compares_a_known_prefix_again(monkeypatch):
     assert sum(compared) < 8 * 1000 + 4 * 800
 
 
-@pytest.mark.parametrize("min_bytes", [8, 26, 60, 400])
-def test_patchworks_of_shared_pieces(spark, min_bytes):
+@pytest.mark.parametrize(
+    ("min_bytes", "max_fan_out"), [(8, 64), (26, 64), (60, 64), (400, 64), (26, 4), (400, 2)]
+)
+def test_patchworks_of_shared_pieces(spark, min_bytes, max_fan_out):
     chance = random.Random(min_bytes)
     source = "".join(chance.choices("abé", k=min_bytes * 12))
 
@@ -70,28 +84,25 @@ def test_patchworks_of_shared_pieces(spark, min_bytes):
         return chance.choice([copied, copied, copied, fresh, fresh, periodic])
 
     rows = [(n, "".join(piece() for _ in range(chance.randrange(6)))) for n in range(150)]
-    assert removed(spark, rows, min_bytes) == bag(brute_force.repeats(rows, min_bytes))
+    found = removed(spark, rows, min_bytes, max_fan_out=max_fan_out)
+    assert found == bag(brute_force.repeats(rows, min_bytes))
 
 
 def test_the_threshold_is_exact_and_matches_never_cross_documents(spark):
     long, short, split = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 99)[:500]
     texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", split[:250], split[250:], split]
-    spans = dict(
-        remove_repeats(table(spark, enumerate(texts)).coalesce(1)).select(
-            "doc_id", "spans"
-        ).collect()
-    )
+    cut = remove_repeats(table(spark, enumerate(texts)).coalesce(1))
+    spans = dict(cut.select("doc_id", "spans").collect())
     assert spans == {0: [(1, 401)], 1: [(1, 401)], 2: [], 3: [], 4: [], 5: [], 6: []}
 
 
 def test_a_passage_in_every_document_is_spread_over_buckets_and_still_found(spark):
-    passage = prose(0, 80)
-    rows = [(n, f"{prose(n, 12)} {passage} {prose(-n - 5000, 12)}") for n in range(1, 1500)]
-    assert removed(spark, rows, 400) == bag(brute_force.repeats(rows, 400))
+    rows = around_one_passage(1500)
+    expected = bag(brute_force.repeats(rows, 400))
+    assert removed(spark, rows, 400) == expected
+    assert removed(spark, rows, 400, max_fan_out=2) == expected
 
-    texts = table(spark, rows).selectExpr(
-        "doc_id AS owner", "crc32(text) AS checksum", "binary(text) AS text"
-    )
+    texts = identified(spark, rows)
     layout = suffix_dedup._plan_layout(texts, 400)
     (batch,) = texts.toArrow().combine_chunks().to_batches()
     distinct = {(core, text, before) for core, (text, before, _) in layout.suffixes(batch)}
@@ -99,13 +110,40 @@ def test_a_passage_in_every_document_is_spread_over_buckets_and_still_found(spar
     assert max(Counter(core for core, _, _ in distinct).values()) < len(rows) / 2
 
 
+def test_hot_cores_that_the_layout_has_no_room_for_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_MAX_HOT_CORES", 1)
+    rows = around_one_passage(1500)
+    assert len(suffix_dedup._plan_layout(identified(spark, rows), 400).hot) == 1
+    assert removed(spark, rows, 400) == bag(brute_force.repeats(rows, 400))
+
+
+@pytest.mark.parametrize(
+    ("n_buckets", "strides"), [(1, [1]), (8192, [1]), (8193, [91, 1]), (25_000_000, [5000, 1])]
+)
+def test_shuffles_are_as_few_as_the_fan_out_allows(n_buckets, strides):
+    assert suffix_dedup._Layout(400, lanes_per_range=n_buckets).strides(8192) == strides
+
+
+def test_after_a_relay_no_bucket_gets_a_run_from_every_task_that_has_a_copy(spark):
+    layout, text, n_tasks = suffix_dedup._Layout(400, lanes_per_range=16), prose(0, 300), 200
+    coarse, fine = layout.strides(4)
+    batches = (
+        pa.record_batch({"owner": [n], "checksum": [0], "text": [text.encode()]})
+        for n in range(n_tasks)
+    )
+    sent = [suffix_dedup._sorted_pieces(layout, layout.suffixes(b), coarse) for b in batches]
+    relayed = suffix_dedup._relay(spark.createDataFrame(pa.concat_tables(sent)), layout, fine)
+    assert max(bag(relayed.where("bucket >= 0").select("bucket")).values()) <= coarse
+
+
 def test_periodic_text_is_settled_in_bounded_memory():
     batch = pa.record_batch({"owner": [1], "checksum": [1], "text": [b"ab" * 150_000]})
+    layout = suffix_dedup._Layout(400)
     tracemalloc.start()
-    pieces = suffix_dedup._sorted_pieces(suffix_dedup._Layout(400), batch)
+    pieces = suffix_dedup._sorted_pieces(layout, layout.suffixes(batch), stride=1)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert peak < 30_000_000 and sum(map(len, pieces.values())) < 1000
+    assert peak < 30_000_000 and sum(map(len, pieces["piece"].to_pylist())) < 1000
 
 
 def test_odd_rows(spark, no_broadcasts):
