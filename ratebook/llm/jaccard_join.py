@@ -33,13 +33,13 @@ from ratebook.llm.tasks import (
     MEGABYTE,
     arrow_schema,
     broadcast_if_small,
+    count_parts,
     id_and_text,
     in_batches,
     rebatch,
 )
 from ratebook.llm.token_groups import Similarity, TokenGroup, form_groups
 from ratebook.operators.skew import join_lookup
-from ratebook.session import parallelism
 from ratebook.sources.scratch import materialize
 
 _GROUPS = (
@@ -49,6 +49,7 @@ _GROUPS = (
 _CELLS = "token long, is_probe boolean, smallest long, largest long, group long"
 
 _TEXT_PER_BATCH = 4 * MEGABYTE
+_SHINGLES_PER_TASK = 1 << 24
 
 
 def jaccard_components(
@@ -135,7 +136,9 @@ class _Matrix:
             .select("doc_id", "original_id")
         )
         distinct = texts.join(broadcast_if_small(originals), "doc_id")
-        self.groups = materialize(_group(distinct, self._similarity, group_size))
+        n_shingles = candidates.agg(F.sum("n_shingles")).first()[0] or 0
+        n_tasks = count_parts(texts.sparkSession, n_shingles, _SHINGLES_PER_TASK)
+        self.groups = materialize(_group(distinct, self._similarity, group_size, n_tasks))
         self.cells = materialize(_probed_cells(self.groups, self._similarity))
 
     def labels(self, least: DataFrame) -> DataFrame:
@@ -198,7 +201,7 @@ class _Matrix:
         return paired.mapInArrow(compare_all, ", ".join(f"{name} long" for name in columns))
 
 
-def _group(texts: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
+def _group(texts: DataFrame, similarity: Similarity, group_size: int, n_tasks: int) -> DataFrame:
     """The groups of texts that come with their ``SET_HASHES``. A heavier has a greater number."""
     schema = arrow_schema(_GROUPS)
 
@@ -216,7 +219,7 @@ def _group(texts: DataFrame, similarity: Similarity, group_size: int) -> DataFra
                 yield {"group": number, "sets": vars(group)}, 3 * group.places.nbytes
 
     return (
-        texts.repartitionByRange(parallelism(texts.sparkSession), *SET_HASHES)
+        texts.repartitionByRange(n_tasks, *SET_HASHES)
         .sortWithinPartitions(*SET_HASHES)
         .mapInArrow(lambda batches: in_batches(rows(batches), schema), _GROUPS)
     )

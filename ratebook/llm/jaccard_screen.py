@@ -37,6 +37,7 @@ _SHARED_PIECES = "block long, rows binary, numbers binary"
 # Few enough, even of empty texts, to number the rows of a block in 16 bits.
 _TEXT_PER_BLOCK = 4 * MEGABYTE
 _TEXT_PER_SHARD = 32 * MEGABYTE
+_BYTES_PER_PORTION = 32 * MEGABYTE
 
 # k is one in this many of a document's tokens.
 _SCREEN_MARGIN = 5
@@ -75,8 +76,7 @@ def _leading_tokens(
 ) -> pa.RecordBatch:
     """For each shard, a block's tokens with their ``rows``; and without rows, its ``_FIGURES``.
 
-    A token that several documents of the block have is counted here and sent only once, so no
-    token is common enough to make its shard hot.
+    A token that several documents of the block have is counted here and sent only once.
     """
     tokens, offsets = similarity.token_sets(batch["text"])
     has_id, sizes = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False), np.diff(offsets)
@@ -116,16 +116,49 @@ def _margin(sizes: np.ndarray) -> np.ndarray:
     return -(-sizes // _SCREEN_MARGIN)
 
 
-def _shared_tokens(shard: pa.Table) -> pa.Table:
-    """For each block, a row number for every token that another block has too."""
-    pieces = shard.filter(shard["rows"].is_valid())
+def _shared_tokens(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, a row number for every token that another block has too.
+
+    The shard is taken in portions. Between them a token is held once, however many blocks send it.
+    """
+    known, lone = np.zeros(0, np.uint32), []
+    for portion in _portions(shard):
+        yield from portion.filter(portion["rows"].is_null()).drop_columns("shard").to_batches()
+        sent = _unpack(portion.filter(portion["rows"].is_valid()))
+        tokens, blocks, rows = map(np.concatenate, zip(*lone, sent))
+        is_shared = is_repeated(np.concatenate([tokens, known]))[: len(tokens)]
+        known = np.union1d(known, tokens[is_shared])
+        lone = [(tokens[~is_shared], blocks[~is_shared], rows[~is_shared])]
+
+        blocks, rows = blocks[is_shared], rows[is_shared]
+        firsts = np.flatnonzero(first_of_runs(blocks))
+        yield pa.record_batch(
+            {
+                "block": blocks[firsts],
+                "rows": binaries(rows, np.append(firsts, len(rows))).cast(pa.binary()),
+                "numbers": pa.nulls(len(firsts), pa.binary()),
+            }
+        )
+
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    gathered, n_bytes = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BYTES_PER_PORTION:
+            yield pa.Table.from_batches(gathered)
+            gathered, n_bytes = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def _unpack(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token of the pieces, with the block and the row that it came from."""
+    tokens, _ = utf8(pieces["numbers"].combine_chunks())
     rows, bounds = utf8(pieces["rows"].combine_chunks())
-    is_shared = is_repeated(utf8(pieces["numbers"].combine_chunks())[0].view(np.uint32))
-    shared = binaries(rows.view(np.uint16)[is_shared], offsets_of(is_shared)[bounds // 2])
-    found = pa.table({"block": pieces["block"], "rows": shared.cast(pa.binary())})
-    found = found.filter(pc.binary_length(found["rows"]).cast(pa.bool_()))
-    figures = shard.filter(shard["rows"].is_null()).drop_columns("shard")
-    return pa.concat_tables([figures, found], promote_options="default")
+    blocks = np.repeat(pieces["block"].to_numpy(), np.diff(bounds) // 2)
+    return tokens.view(np.uint32), blocks, rows.view(np.uint16)
 
 
 def _tally(block: pa.Table) -> pa.Table:

@@ -2,15 +2,23 @@
 
 import itertools
 import random
+import tracemalloc
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ratebook.llm import queries
+from ratebook.llm import jaccard_screen, queries
 from ratebook.llm.components import least_linked
 from ratebook.llm.jaccard_join import jaccard_components, jaccard_pairs
+from ratebook.llm.token_groups import Similarity
+from tests.helpers import session_settings
 from tests.llm import brute_force
 from tests.llm.samples import bag, odd_rows, prose, table, with_clashes
 
+PIECE = ["shard", "block", "rows", "numbers"]
+
 
 def families(seed: int) -> list[tuple[int, str]]:
     """Chains and stars of edited copies, many near the threshold, some with a common opening."""
@@ -42,6 +50,40 @@ def test_families_near_the_threshold(spark, shingle_words, threshold, group_size
     assert bag(result) == bag(brute_force.components(rows, shingle_words, threshold))
 
 
+def test_the_screen_is_the_same_however_small_the_portions(spark, monkeypatch):
+    rows, similarity = families(seed=7), Similarity(5, Fraction(4, 5))
+    texts = table(spark, rows)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        whole = bag(jaccard_screen.screen(texts, similarity))
+        assert {may_link for *_, may_link in whole} == {True, False}
+        monkeypatch.setattr(jaccard_screen, "_BYTES_PER_PORTION", 1)
+        assert bag(jaccard_screen.screen(texts, similarity)) == whole
+        assert bag(jaccard_components(texts)) == bag(brute_force.components(rows, 5, "0.8"))
+
+
+def test_a_token_shared_across_portions_is_reported_once_to_each_block(monkeypatch):
+    monkeypatch.setattr(jaccard_screen, "_BYTES_PER_PORTION", 1)
+    shard = (
+        pa.record_batch([[0], [block], [b"\1\0\2\0"], [np.uint32(tokens).tobytes()]], PIECE)
+        for block, tokens in enumerate([(5, 6), (7, 8), (5, 9), (8, 5)])
+    )
+    reported = pa.Table.from_batches(jaccard_screen._shared_tokens(shard)).to_pylist()
+    shared = [(r["block"], row) for r in reported for row in np.frombuffer(r["rows"], np.uint16)]
+    assert sorted(shared) == [(0, 1), (1, 2), (2, 1), (3, 1), (3, 2)]
+
+
+def test_tokens_that_every_block_sends_are_screened_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(jaccard_screen, "_BYTES_PER_PORTION", 200_000)
+    n_blocks, rows, tokens = 1000, bytes(2 * 5000), np.arange(5000, dtype=np.uint32).tobytes()
+    shard = (pa.record_batch([[0], [n], [rows], [tokens]], PIECE) for n in range(n_blocks))
+    tracemalloc.start()
+    found = jaccard_screen._shared_tokens(shard)
+    n_bytes = sum(len(shared) for batch in found for shared in batch["rows"].to_pylist())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_bytes == n_blocks * len(rows) and peak < n_blocks * len(tokens) / 4
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     rows = families(seed=3)
     sets = {
