@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Normaliser, PieceModel
-from ratebook.llm.tasks import PerWorker, add_columns, text_or_empty
+from ratebook.llm.tasks import MEGABYTE, PerWorker, add_columns, text_or_empty
 from ratebook.llm.token_counts import merges
 from ratebook.llm.words import WordMemo, first_of_runs, lists, offsets_of, owners_of, utf8
 
@@ -52,7 +52,7 @@ def encode_pieces(
         return {"ids": ids, "decoded": decoder.decode(ids)} if decode_again else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if decode_again else "ids array<int>"
-    return add_columns(docs, encode, [F.make_valid_utf8(text_or_empty(text_col))], schema)
+    return add_columns(docs, encode, [F.make_valid_utf8(text_or_empty(text_col))], schema, MEGABYTE)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | Path, ids_col: str = "ids") -> DataFrame:

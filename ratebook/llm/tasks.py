@@ -1,7 +1,10 @@
 """How the operators hand their work to Spark tasks."""
 
+import ctypes
+import gc
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -35,6 +38,8 @@ class PerWorker:
     def get(self) -> Any:
         slot = self._slot.value
         if "value" not in slot:
+            # An earlier job's value may be a reference cycle, which would linger beside this one.
+            gc.collect()
             slot["value"] = pickle.loads(slot["build"])()
         return slot["value"]
 
@@ -94,6 +99,7 @@ def add_columns(
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            _return_freed_memory()
             for start, stop in stretches(_row_bytes(batch.field(0)), max_bytes):
                 result = compute(*batch[start:stop].flatten())
                 yield pa.StructArray.from_arrays([result[name] for name in names], names)
@@ -109,6 +115,7 @@ def rebatch(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of a column, or one longer value."""
     for batch in batches:
+        _return_freed_memory()
         for start, stop in stretches(_row_bytes(batch[column]), max_bytes):
             yield batch.slice(start, stop - start)
 
@@ -143,6 +150,16 @@ def stretches(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def _return_freed_memory() -> None:
+    """Keep a long-lived worker from growing to the sum of its allocators' peaks.
+
+    Arrow, NumPy and Python allocate apart, and none can use what another has freed but kept.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         sizes = pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64) * 4

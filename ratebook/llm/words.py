@@ -75,11 +75,9 @@ class WordMemo:
         missing = [i for i, result in enumerate(results) if result is None]
         for i, result in zip(missing, self._compute([words[i] for i in missing])):
             results[i] = result
-            if len(words[i]) <= _LONGEST_REMEMBERED:
+            # Common words turn up early, so the latest arrivals are the least worth keeping.
+            if len(words[i]) <= _LONGEST_REMEMBERED and len(self._known) < _MEMO_ENTRIES:
                 self._known[words[i]] = result
-        # Common words turn up early, so the latest arrivals are the least worth keeping.
-        while len(self._known) > _MEMO_ENTRIES:
-            self._known.popitem()
         return results
 
 
