@@ -29,7 +29,6 @@ from tokenizers import Tokenizer
 from ratebook.llm import simple8b
 from ratebook.llm.tasks import MEGABYTE, PerWorker, count_parts, id_and_text, rebatch
 from ratebook.llm.words import WordMemo, Words, binaries
-from ratebook.session import parallelism
 from ratebook.sources.files import Location
 from ratebook.sources.landing import file_system_of
 
@@ -39,6 +38,7 @@ _HEADER_SIZE = struct.calcsize(_HEADER)
 _MANIFEST = "name string, start long, n_ids long"
 
 _TEXT_PER_FRAME = 2 * MEGABYTE
+_DOCUMENTS_PER_TASK = 50_000
 _SHARDS_PER_TASK = 2
 _WORDS_PER_CALL = 256
 
@@ -57,9 +57,10 @@ def write_tokens(
 ) -> None:
     """Encode each whole text with a ``tokenizers`` file, append ``end_id`` and store the ids.
 
-    Documents are stored by ascending id, null first, and those that tie by text. Repeated rows
-    are all stored. A null or empty text is the end id alone. No rows make an empty store. Other
-    columns are ignored. Raises ``FileExistsError`` if the folder holds a store already.
+    Documents are stored by ascending id, null first, and those that tie by the SHA-256 of their
+    text. Repeated rows are all stored. A null or empty text is the end id alone. No rows make an
+    empty store. Other columns are ignored. Raises ``FileExistsError`` if the folder holds a store
+    already.
     """
     spark = docs.sparkSession
     store = Location(spark, folder)
@@ -85,11 +86,15 @@ def write_tokens(
             place = part << 32 | number
             yield pa.record_batch({"name": [name], "place": [place], "n_ids": [n_ids]})
 
+    # These let a range end among the rows of one id, or among the copies of one row.
+    tie_breaks = {"digest": F.unhex(F.sha2("text", 256)), "origin": F.spark_partition_id()}
+    n_tasks = count_parts(spark, docs.count(), _DOCUMENTS_PER_TASK)
     shards = (
         id_and_text(docs, id_col, text_col)
-        .repartitionByRange(parallelism(spark), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("text", F.make_valid_utf8("text"))
+        .withColumns(tie_breaks)
+        .repartitionByRange(n_tasks, "doc_id", *tie_breaks)
+        .sortWithinPartitions("doc_id", "digest")
+        .select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(write_shards, "name string, place long, n_ids long")
     )
     # One task numbers the shards, of which a petabyte makes a few million.

@@ -1,5 +1,6 @@
 """Simple-8b coding round-trips, and a token store gives back the ids of the tokenizers library."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -16,8 +17,12 @@ from tests.llm.samples import bag, odd_rows, table, with_clashes
 
 
 def stream_of(rows, tokenizer_path) -> list[tuple]:
+    def place(row: tuple) -> tuple:
+        doc_id, text = row
+        return doc_id is not None, doc_id, hashlib.sha256((text or "").encode()).digest()
+
     tokenizer, start, result = Tokenizer.from_file(str(tokenizer_path)), 0, []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=place):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         result.append((doc_id, start, np.array(ids, "<u4").tobytes()))
         start += len(ids)
@@ -67,6 +72,17 @@ def test_odd_rows_round_trip(spark, word_tokenizer, tmp_path):
         write_tokens(docs, folder, word_tokenizer, end_id=2)
 
 
+@pytest.mark.parametrize("n_texts", [1, 900])
+def test_the_rows_of_one_id_are_shared_between_tasks(spark, word_tokenizer, tmp_path, n_texts):
+    docs = spark.range(0, 900, numPartitions=9).selectExpr(
+        "bigint(NULL) AS doc_id", f"concat('text ', id % {n_texts}) AS text"
+    )
+    write_tokens(docs, str(tmp_path), word_tokenizer, end_id=2)
+    assert bag(read_tokens(spark, str(tmp_path))) == bag(stream_of(docs.collect(), word_tokenizer))
+    sizes = [shard.n_ids for shard in spark.read.parquet(f"{tmp_path}/manifest").collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_no_rows_make_an_empty_store(spark, word_tokenizer, tmp_path):
     write_tokens(table(spark, []), str(tmp_path), word_tokenizer, end_id=2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
