@@ -1,12 +1,18 @@
 """SentencePiece encoding, decoding and counting agree with the sentencepiece library."""
 
+import gc
+import random
+import string
+import sys
+import weakref
+
 import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratebook.llm import queries
+from ratebook.llm import queries, words
 from ratebook.llm.piece_codec import Decoder, Encoder, decode_pieces, encode_pieces
 from ratebook.llm.piece_model import PieceModel
 from ratebook.llm.token_counts import TokenCounter, count_tokens, merges
@@ -120,3 +126,40 @@ def test_the_queries_on_realistic_documents(spark, realistic_source, stored, lib
     assert bag(queries.token_counts(spark, realistic_source)) == bag(
         (doc_id, len(text.encode()), len(ids), len(ids) > 4096) for doc_id, text, ids in docs
     )
+
+
+def test_an_encoder_keeps_no_objects_for_the_words_that_it_has_seen(piece_model, library):
+    encoder, letters = Encoder(PieceModel.read(piece_model)), random.Random(0)
+
+    def objects_after_new_words() -> int:
+        text = " ".join("".join(letters.choices(string.ascii_letters, k=10)) for _ in range(20_000))
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+        gc.collect()
+        return sys.getallocatedblocks()
+
+    # The first two batches fill the bounded cache of neighbouring pieces.
+    objects_after_new_words()
+    before = objects_after_new_words()
+    assert objects_after_new_words() - before < 2_000
+
+
+def test_an_encoder_is_freed_without_waiting_for_the_garbage_collector(piece_model):
+    encoder = Encoder(PieceModel.read(piece_model))
+    encoder.encode(pa.array(["a few words"]))
+    parts = [weakref.ref(encoder), weakref.ref(encoder._order)]
+    del encoder
+    assert [part() for part in parts] == [None, None]
+
+
+def test_a_full_memo_still_answers_for_every_word(monkeypatch):
+    monkeypatch.setattr(words, "_MEMO_ENTRIES", 50)
+    memo, computed = words.PackedMemo(), []
+    asked = [b"long" * 20, b"", *(b"%d" % number for number in range(100))]
+
+    def doubled(word: bytes) -> bytes:
+        computed.append(word)
+        return 2 * word
+
+    for _ in range(2):
+        assert memo.results(asked, doubled) == [2 * word for word in asked]
+    assert computed == [*asked, asked[0], *asked[51:]]
