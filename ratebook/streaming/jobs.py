@@ -18,6 +18,7 @@ from ratebook.operators import runs
 from ratebook.operators.billing import charges_in_units, each_charge_once
 from ratebook.operators.discovery import release_links
 from ratebook.operators.merge import BY_RELEASE_AND_FILE, Merge
+from ratebook.operators.rates import Demand
 from ratebook.operators.skew import join_lookup
 from ratebook.operators.staging import type_rows
 from ratebook.operators.valuation import VALUED_COLUMNS, with_rvu
@@ -35,6 +36,9 @@ CHARGE_QUANTITIES = schemas.CHARGES.only("charge_id", *VALUED_COLUMNS)
 
 _BY_LANDING = ("landed_on", *BY_RELEASE_AND_FILE)
 
+# A batch counts as small if the history has more than this many rows for each of its charges.
+_VERSIONS_PER_CHARGE = 2
+
 
 def keep_history(
     feed: Feed,
@@ -94,15 +98,18 @@ def keep_charge_values(
         affected, others = (
             join_lookup(stored, changed, schemas.CODE_AND_YEAR, how) for how in ("semi", "anti")
         )
-        revalued = with_rvu(affected.select(*CHARGE_QUANTITIES.columns), merge.versions)
+        versions = join_lookup(merge.versions, changed, schemas.CODE_AND_YEAR, "semi")
+        demand = Demand.of(stored, "service_date")
+        revalued = with_rvu(affected.select(*CHARGE_QUANTITIES.columns), versions, demand)
         return Replace(table, others.unionByName(revalued), years)
 
-    def run(arrivals: DataFrame, commit: Commit) -> None:
+    def run(batch: DataFrame, commit: Commit) -> None:
         def follow(merge: Merge) -> list[Write]:
             return [revalue(merge), value_new(batch, merge.history)]
 
-        batch = materialize(arrivals)
-        files = batch.where("file_name IS NOT NULL").select(*schemas.RELEASE_ARCHIVES.columns)
+        # Stored among the charges, the archives would all be parsed by a few of the scan's tasks.
+        landed = batch.where("file_name IS NOT NULL").select(*schemas.RELEASE_ARCHIVES.columns)
+        files = materialize(landed)
         if files.isEmpty():
             commit(value_new(batch, inputs.history))
         else:
@@ -278,17 +285,22 @@ def _unseen_charges(batch: DataFrame, inputs: Inputs, table: schemas.Table) -> D
     the calendar bounds the number.
     """
     charges = materialize(each_charge_once(charges_in_units(batch, inputs.units), *VALUED_COLUMNS))
-    years, days = charges.selectExpr(
+    dates = charges.select("service_date").distinct()
+    years, days = dates.selectExpr(
         f"collect_set({table.partition})", "collect_set(service_date)"
     ).first()
     on_those_days = F.isnull("service_date") | is_one_of("service_date", days)
     stored = inputs.warehouse.read(table, years).where(on_those_days)
+    if stored.isEmpty():
+        return charges
     return materialize(charges.join(stored, "charge_id", "left_anti"))
 
 
 def _valued(charges: DataFrame, history: DataFrame) -> DataFrame:
-    codes = charges.select("code").distinct()
-    return with_rvu(charges, join_lookup(history, codes, ["code"], "left_semi"))
+    """Value stored charges. Narrowing the history to their codes pays only if they are few."""
+    if _VERSIONS_PER_CHARGE * charges.count() < history.count():
+        history = join_lookup(history, charges.select("code").distinct(), ["code"], "left_semi")
+    return with_rvu(charges, history)
 
 
 def _greatest_by(*columns: str) -> list[Column]:

@@ -175,6 +175,19 @@ def test_charges_are_revalued_however_the_two_feeds_interleave(rig):
     assert_rows(rig.warehouse.read(schemas.VALUED_CHARGES), expected)
 
 
+def test_first_charges_are_copied_once_and_apart_from_the_archives(rig, monkeypatch):
+    monkeypatch.setattr(jobs, "materialize", Mock(wraps=jobs.materialize))
+    for table in (schemas.RELEASE_ARCHIVES, schemas.CHARGES):
+        rig.deliver(table, TABLES[table.name])
+    rig.run(jobs.keep_charge_values, rig.source, LOAD_TIME)
+
+    copies = [call.args[0].columns for call in jobs.materialize.call_args_list]
+    [of_charges] = [columns for columns in copies if "charge_id" in columns]
+    assert "file_bytes" not in of_charges
+    expected = BruteForce(rig.source).stream_charge_revaluation()
+    assert_rows(rig.warehouse.read(schemas.VALUED_CHARGES), expected)
+
+
 def test_a_run_gets_its_hour_and_is_reported_even_if_nothing_more_arrives(rig, monkeypatch):
     started = datetime.now() - timedelta(minutes=5)
     rig.deliver(schemas.ERROR_LOG, [])
