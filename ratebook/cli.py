@@ -112,7 +112,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job, run=run)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation not in (SparkSession, Feed, Warehouse):
+            is_for_code = parameter.kind is parameter.KEYWORD_ONLY
+            if parameter.annotation not in (SparkSession, Feed, Warehouse) and not is_for_code:
                 _add_option(command, parameter)
         return command
 

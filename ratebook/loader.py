@@ -42,7 +42,7 @@ from ratebook.sources.inputs import Inputs
 from ratebook.sources.landing import open_files
 from ratebook.sources.run_log import RunLog
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Replace, Write, no_rows
+from ratebook.sources.warehouse import Replace, Write, no_rows, partitions_of
 
 TRIAL_LOAD_TIME = datetime(2024, 1, 1)
 
@@ -184,7 +184,8 @@ class Loader:
         history, loaded = self.inputs.history, self.inputs.loaded_releases
         extract = self._extract(discovery.done_releases(self._landed_archives, self._held, loaded))
         self.log.stage = "merge"
-        covered = history.select(*CODE_AND_YEAR).distinct()
+        in_their_years = history.where(F.col("yr").isin(partitions_of(extract.candidates, HISTORY)))
+        covered = in_their_years.select(*CODE_AND_YEAR).distinct()
         missing = materialize(join_lookup(extract.rates, covered, CODE_AND_YEAR, "left_anti"))
         merge, clashing = merge_around_clashes(history, missing, BY_RELEASE_AND_FILE)
         return merge, [*self._store(merge), *self._set_aside(extract, clashing)]

@@ -73,7 +73,8 @@ def rows_to_set_aside(
     while True:
         walked = materialize(_walk_lanes(events, reopen))
         if walked.where("outcome = 'applied' AND NOT in_every_lane").isEmpty():
-            return walked.where("outcome = 'clash'").select("code", "step")
+            # Once stored, the clashes are seen to be few, which spares the staged rows a shuffle.
+            return materialize(walked.where("outcome = 'clash'").select("code", "step"))
         events = _for_next_pass(walked)
 
 
@@ -137,7 +138,7 @@ def _events(
         .where("first_yr IS NOT NULL")
     )
     can_matter = "step IS NULL OR yr BETWEEN first_yr AND last_yr"
-    shared_starts = starts.where("n_rows > 1")
+    shared_starts = starts.where("n_rows > 1 AND n_rows > n_staged")
     stored = (
         join_lookup(history, shared_starts, ["code", "start_date"], "left_semi", match_nulls=True)
         .groupBy(*HISTORY.key, "yr", F.expr("IF(end_date IS NULL, unit_value, NULL) AS unit_value"))

@@ -80,13 +80,11 @@ def key_statistics(history: DataFrame) -> DataFrame:
 
     def profile(name: str) -> Column:
         is_time = HISTORY.types[name] == "timestamp_ntz"
-        is_ours = F.col("column_name") == name
-        value = F.when(is_ours, F.col("moment" if is_time else "text"))
-        bounds = [F.min(value), F.max(value)]
+        bounds = [F.min(name), F.max(name)]
         return row(
             name,
-            F.sum(F.when(is_ours & value.isNull(), F.col("n_rows"))),
-            F.count(value),
+            F.expr(f"sum(n_rows) FILTER (WHERE {is_of(name)} AND {name} IS NULL)"),
+            F.count(name),
             *(map(format_time, bounds) if is_time else bounds),
         )
 
@@ -101,19 +99,21 @@ def key_statistics(history: DataFrame) -> DataFrame:
         )
 
     def overall(count: str) -> Column:
-        return F.expr(f"sum(IF(column_name = 'code', {count}, NULL))")
+        return F.expr(f"sum({count}) FILTER (WHERE {is_of('code')})")
+
+    def is_of(name: str) -> str:
+        """SQL for whether values are those of a column. A grouping id has a bit for each other."""
+        bits = "".join("0" if other == name else "1" for other in HISTORY.key)
+        return f"grouped_by = {int(bits, 2)}"
 
-    each_column = (
-        "stack(3, 'code', code, NULL, 'start_date', NULL, start_date, 'end_date', NULL, end_date)"
-        " AS (column_name, text, moment)"
-    )
     has_null = " OR ".join(f"{name} IS NULL" for name in HISTORY.key)
     values = (
         history.groupBy(*HISTORY.key)
         .count()
-        .selectExpr(each_column, "count", f"{has_null} AS has_null")
-        .groupBy("text", "moment", "column_name")
+        .withColumn("has_null", F.expr(has_null))
+        .groupingSets([[name] for name in HISTORY.key], *HISTORY.key)
         .agg(
+            F.expr("grouping_id() AS grouped_by"),
             F.expr("sum(count) AS n_rows"),
             F.expr("count(*) AS n_keys"),
             F.expr("sum(IF(has_null, count, 0)) AS n_incomplete"),

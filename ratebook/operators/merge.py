@@ -100,9 +100,9 @@ def merge_releases(
     """Apply every staged row in the order of its ``step``, without regard to clashes."""
     demand = demand or Demand.of(staged, "start_date")
     stored = demand.needed_from(history)
-    # Spark would add these filters for one of the two joins only, and shuffle the rows for each.
     keyed = demand.needed_from(staged).where("code IS NOT NULL AND yr IS NOT NULL")
-    changes = value_changes(keyed.select(*VALUE_KEY, "step"), demand)
+    # Stored, or Spark would sort and scan the staged rows again for each of the two joins.
+    changes = materialize(value_changes(keyed.select(*VALUE_KEY, "step"), demand))
     versions = close_versions(stored, changes).unionByName(
         new_versions(changes, stored, reopen), allowMissingColumns=True
     )

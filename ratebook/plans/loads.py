@@ -6,7 +6,8 @@ New versions are stamped with ``load_time``, by default the clock. Without a tar
 trial in a new warehouse, with a fixed time that makes it repeatable.
 
 The billed codes come from the charges, unless ``streamed_codes`` asks for those that
-``keep_billed_codes`` keeps in the warehouse.
+``keep_billed_codes`` keeps in the warehouse. Loads that run together can share one scan of the
+charges through ``billed``, a function that returns the codes.
 """
 
 import functools
@@ -37,13 +38,15 @@ def load_new_releases(
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
     streamed_codes: bool = False,
+    *,
+    billed: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """The scheduled run: find new releases, read their archives and merge the billed codes.
 
     Releases load in name order. The first that has no archive, has a bad one or breaks the
     history key is logged, and it and all later ones wait for the next run. Returns the history.
     """
-    inputs = _inputs(spark, source, target, streamed_codes)
+    inputs = _inputs(spark, source, target, streamed_codes, billed)
     _scheduled_run(inputs, load_time or default_load_time(target), publisher)
     return inputs.warehouse.read(HISTORY)
 
@@ -121,13 +124,15 @@ def load_landed_archives(
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
     streamed_codes: bool = False,
+    *,
+    billed: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Load the landing folder's new archives unattended, and return the history.
 
     Bad archives and rows that would break the history key are set aside and stop nothing. A
     rejected archive stays pending, so it loads once it has been replaced.
     """
-    inputs = _inputs(spark, source, target, streamed_codes)
+    inputs = _inputs(spark, source, target, streamed_codes, billed)
     load_time = load_time or default_load_time(target)
     with _run("load_landed_archives", "discover", inputs, load_time, publisher) as loader:
         _, writes = loader.load_around_faults(inputs.landing_folder(folder))
@@ -157,13 +162,16 @@ def backfill_newly_billed(
     target: str | None = None,
     load_time: datetime | None = None,
     publisher: Publisher = FEE_SCHEDULE,
+    *,
+    billed: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Add, and return, versions for codes that were first billed after their releases loaded.
 
     The scheduled run never goes back to an archive it has done, so such codes would have no rate.
     No stored row changes. A row that would repeat a stored key, whatever its year, is quarantined.
     """
-    inputs, load_time = _inputs(spark, source, target), load_time or default_load_time(target)
+    inputs = _inputs(spark, source, target, billed=billed)
+    load_time = load_time or default_load_time(target)
     outliving_the_run = scratch_path(spark)
     with _run("backfill_newly_billed", "extract", inputs, load_time, publisher) as loader:
         merge, writes = loader.fill_gaps()
@@ -224,8 +232,15 @@ def catch_up_history(
     The steps are the backfill of newly billed codes, the scheduled run, the other landed archives
     and the staged releases. Each skips what is loaded, and a failed release stops only its step.
     """
-    warehouse = Warehouse(spark, target)
-    for_archives = {"load_time": load_time or default_load_time(target), "publisher": publisher}
+    warehouse, load_time = Warehouse(spark, target), load_time or default_load_time(target)
+    outliving_the_steps = scratch_path(spark)
+
+    # Called within the first step, so that unreadable charges are logged as its failure.
+    @functools.cache
+    def billed() -> DataFrame:
+        return materialize(Inputs(spark, source).billed_codes, outliving_the_steps)
+
+    for_archives = {"load_time": load_time, "publisher": publisher, "billed": billed}
     steps = [
         (backfill_newly_billed, for_archives),
         (load_new_releases, for_archives),
@@ -241,10 +256,15 @@ def catch_up_history(
 
 
 def _inputs(
-    spark: SparkSession, source: str, target: str | None, streamed_codes: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    streamed_codes: bool = False,
+    billed: Callable[[], DataFrame] | None = None,
 ) -> Inputs:
     """The inputs of a load, whose warehouse is created if need be."""
-    return Inputs(spark, source, Warehouse(spark, target).root, streamed_codes=streamed_codes)
+    root = Warehouse(spark, target).root
+    return Inputs(spark, source, root, streamed_codes=streamed_codes, billed=billed)
 
 
 @contextmanager
