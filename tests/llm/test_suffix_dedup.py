@@ -173,3 +173,12 @@ def test_the_query_on_realistic_documents(spark, realistic_source, stored):
             (doc_id, n_removed + len(kept), n_removed, len(spans), hashlib.sha256(kept).hexdigest())
         )
     assert bag(queries.repeated_bytes(spark, realistic_source)) == bag(expected)
+
+
+def test_the_query_counts_a_passage_as_repeated_by_its_bytes_not_its_words(spark, tmp_path):
+    short, long = ("".join(f"{mark}{n:03} " for n in range(80)) for mark in "ab")
+    passages = [short[:399], short[:399], long, long, "no passage"]
+    rows = [(doc_id, f"{doc_id}{passage}{doc_id}") for doc_id, passage in enumerate(passages)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert bag(found) == bag([(0, 401, 0), (1, 401, 0), (2, 402, 400), (3, 402, 400), (4, 12, 0)])
