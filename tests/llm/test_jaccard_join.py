@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratebook.llm import jaccard_screen, queries
+from ratebook.llm import jaccard_join, jaccard_screen, queries
 from ratebook.llm.components import least_linked
 from ratebook.llm.jaccard_join import jaccard_components, jaccard_pairs
 from ratebook.llm.token_groups import Similarity
@@ -39,6 +39,18 @@ def families(seed: int) -> list[tuple[int, str]]:
     return list(enumerate(texts))
 
 
+def edited_copies(n_rows: int, n_edits: tuple[int, ...]) -> list[tuple[int, str]]:
+    """An original, then copies with words replaced. At 80%, three edits link to it; four do not."""
+    chance, original = random.Random(n_rows), prose(1, 150)
+    rows = [(0, original)]
+    for doc_id in range(1, n_rows):
+        words = original.split()
+        for at in chance.sample(range(5, 145, 5), chance.choice(n_edits)):
+            words[at] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
 @pytest.mark.parametrize(
     ("shingle_words", "threshold", "group_size"), [(4, "0.85", 512), (5, "0.8", 6), (2, "0.6", 1)]
 )
@@ -50,6 +62,28 @@ def test_families_near_the_threshold(spark, shingle_words, threshold, group_size
     assert bag(result) == bag(brute_force.components(rows, shingle_words, threshold))
 
 
+def test_a_family_mixed_with_near_misses_is_not_compared_pair_by_pair(spark, monkeypatch):
+    opened, open_pairs = [], jaccard_join._Matrix.open
+
+    def counting(matrix, pairs, *arguments):
+        opened.append(pairs.count())
+        return open_pairs(matrix, pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join._Matrix, "open", counting)
+    rows = edited_copies(400, n_edits=(3, 4))
+    result = jaccard_components(table(spark, rows), group_size=4)
+    assert bag(result) == bag(brute_force.components(rows, 5, "0.8"))
+    assert sum(opened) < len(rows)
+
+
+def test_copies_of_several_lengths_link_without_their_original(spark):
+    copies = edited_copies(300, n_edits=(2, 3, 4))[1:]
+    rows = [(doc_id, " ".join(text.split()[doc_id % 7 * 3 :])) for doc_id, text in copies]
+    expected = bag(brute_force.components(rows, 5, "0.8"))
+    assert 1 < len({component for *_, component in expected}) < len(rows)
+    assert bag(jaccard_components(table(spark, rows), group_size=4)) == expected
+
+
 def test_the_screen_is_the_same_however_small_the_portions(spark, monkeypatch):
     rows, similarity = families(seed=7), Similarity(5, Fraction(4, 5))
     texts = table(spark, rows)
